@@ -24,8 +24,9 @@ EXTREME_FARE_PER_MILE = 10_000
 LONG_MILES = 100
 LONG_HOURS = 10
 
-# Trip models learn from pickups before this date. The forecast has periods of its own.
-TRAINING_CUTOFF = date(2023, 11, 1)
+# Trip models learn from pickups before November and score the rest. The forecast has its own.
+TRAINING_PERIOD = Period(date.min, date(2023, 10, 31))
+SCORING_PERIOD = Period(date(2023, 11, 1), date.max)
 FORECAST_HISTORY = Period.of("2023-01-01", "2023-11-30")
 FORECAST_DAYS = 14
 

@@ -12,17 +12,16 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def split_csv_line(line: Column) -> Column:
-    """The line's fields as an array, or null if its quoting is broken.
+def split_fields(line: Column) -> Column:
+    """The line's fields as written, quotes included, or null if its quoting is broken.
 
     Double quotes may enclose a whole field and are doubled inside it. They occur nowhere else.
     """
-    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_LINE), F.transform(written, _unquote)
-    )
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), quoted)
+
+
+def unquote(field: Column) -> Column:
+    """The text that one of the fields from :func:`split_fields` stands for."""
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -54,6 +54,11 @@ def round_down(value: Column, step: float) -> Column:
     return F.when(F.abs(steps) < 2.0**53, F.floor(steps)).otherwise(steps) * step
 
 
+def log_band(value: Column, unit: float, per_doubling: int) -> Column:
+    """Number bands that widen with the value: 0 around zero, negative for negative values."""
+    return (F.signum(value) * F.log2(1 + F.abs(value) / unit) * per_doubling).try_cast("int")
+
+
 def is_outside(value: Column, lower: Column, upper: Column) -> Column:
     """Whether ``value`` lies strictly beyond either bound. Never null."""
     return F.coalesce((value < lower) | (value > upper), F.lit(False))

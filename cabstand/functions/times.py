@@ -8,23 +8,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_HOUR = 3600
+SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
 
 def parse_wall_clock(text: Column) -> Column:
     """The time written exactly ``yyyy-MM-dd HH:mm:ss``; null for any other or impossible text.
 
-    This runs on every row of every job, and Spark's cast is several times faster than a pattern
-    or a regular expression. The cast is lenient, though. Fixing the length and two separators
-    leaves one possible width for each field, and the appended fraction makes the cast fail unless
-    the text ends with its seconds, which rules out zones, fractions and padding.
+    This runs on every row of every job, and Spark's cast is its fastest parser. The cast is
+    lenient, though, so the text is first padded to the longest form that it takes: a six-digit
+    year and a fraction. That leaves no room for a sign, white space, a zone or another fraction,
+    and 19 bytes are then reached only with every field at its full width.
     """
-    shaped = (
-        (F.octet_length(text) == 19)
-        & (F.instr(text, "-") == 5)
-        & (F.instr(text, " ") == 11)
-        & (text >= "0001")
-    )
-    return F.when(shaped, F.concat(text, F.lit(".0")).try_cast("timestamp_ntz"))
+    shaped = (F.octet_length(text) == 19) & text.contains(" ") & (text >= "0001")
+    return F.when(shaped, F.concat(F.lit("00"), text, F.lit(".0")).try_cast("timestamp_ntz"))
 
 
 def seconds_between(start: Column, end: Column) -> Column:
@@ -36,14 +32,19 @@ def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
-def to_instant(wall_clock: Column) -> Column:
-    """Read a wall-clock time as UTC. Watermarks need an instant, and UTC has no clock changes."""
-    return F.timestamp_seconds(seconds_between(_epoch(), wall_clock))
+def to_seconds(wall_clock: Column) -> Column:
+    """Seconds since 1970 on a clock that never changes, so that all days are equally long."""
+    return seconds_between(_epoch(), wall_clock)
 
 
-def to_wall_clock(instant: Column) -> Column:
-    """Undo :func:`to_instant`."""
-    return _epoch() + F.unix_seconds(instant).cast("interval second")
+def from_seconds(seconds: Column) -> Column:
+    """Undo :func:`to_seconds`."""
+    return _epoch() + seconds.cast("interval second")
+
+
+def start_of(seconds: Column, length: int) -> Column:
+    """The start of the hour, day or other span of ``length`` seconds that holds ``seconds``."""
+    return seconds - F.pmod(seconds, F.lit(length))
 
 
 def days_in_month(day: Column) -> Column:

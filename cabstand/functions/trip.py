@@ -30,6 +30,11 @@ def pickup_hour() -> Column:
     return F.hour("pickup_ts").alias("pickup_hour")
 
 
+def pickup_weekday() -> Column:
+    """1 for Monday to 7 for Sunday."""
+    return (F.weekday("pickup_ts") + 1).alias("pickup_weekday")
+
+
 def weekend() -> Column:
     """Whether the pickup falls on a Saturday or Sunday."""
     return (F.weekday("pickup_ts") >= 5).alias("weekend")

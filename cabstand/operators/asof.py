@@ -21,13 +21,10 @@ def join_latest(
     searched month by month, so a hot key spreads over tasks. A row with no match in its own month
     takes the last one of the months before.
     """
-    instants = checkpoint(
-        union_all(
-            [
-                left.select(*keys, time, F.lit(True).alias("_asked")).dropna(),
-                right.select(*keys, time, value, F.lit(False).alias("_asked")).dropna(),
-            ]
-        )
+    questions = left.select(*keys, time, F.lit(True).alias("_asked")).dropna()
+    offers = right.select(*keys, time, value, F.lit(False).alias("_asked")).dropna()
+    instants = (
+        union_all([questions, offers])
         .groupBy(*keys, time)
         .agg(F.min(value).alias(value), F.max("_asked").alias("_asked"))
         .withColumn("_month", F.trunc(F.to_date(time), "month"))
@@ -36,24 +33,27 @@ def join_latest(
         F.col(value).isNotNull(),
         F.struct(F.col(time).alias("matched_time"), F.col(value).alias("matched_value")),
     )
-    month_so_far = (
-        Window.partitionBy(*keys, "_month")
-        .orderBy(time)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    month = Window.partitionBy(*keys, "_month").orderBy(time)
+    month_so_far = month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    searched = checkpoint(
+        instants.select(
+            *keys,
+            time,
+            "_month",
+            "_asked",
+            F.last(offer, ignorenulls=True).over(month_so_far).alias("_recent"),
+            F.lead(time).over(month).isNull().alias("_closes_month"),
+        ).where("_asked OR _closes_month")
     )
-    months_before = (
-        Window.partitionBy(*keys).orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*keys).orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
+    carried = searched.where("_closes_month").select(
+        *keys, "_month", F.last("_recent", ignorenulls=True).over(before).alias("_carried")
     )
-    carried = (
-        instants.groupBy(*keys, "_month")
-        .agg(F.max(offer).alias("_closing"))
-        .select(*keys, "_month", F.max("_closing").over(months_before).alias("_carried"))
-    )
-    answers = (
-        instants.withColumn("_recent", F.last(offer, ignorenulls=True).over(month_so_far))
-        .where("_asked")
+    asked = searched.where("_asked")
+    from_own_month = asked.where("_recent IS NOT NULL").select(*keys, time, "_recent.*")
+    from_earlier = (
+        asked.where("_recent IS NULL")
         .join(carried, [*keys, "_month"])
-        .withColumn("_match", F.coalesce("_recent", "_carried"))
-        .select(*keys, time, "_match.*")
+        .select(*keys, time, "_carried.*")
     )
-    return left.join(answers, [*keys, time], "left")
+    return left.join(from_own_month.unionByName(from_earlier), [*keys, time], "left")

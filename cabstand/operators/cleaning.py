@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from cabstand.functions import trip
 from cabstand.functions.numbers import is_non_negative, parse_whole
 from cabstand.functions.times import parse_wall_clock
-from cabstand.operators.frames import named, union_all, with_columns_once
+from cabstand.operators.frames import quoted, union_all, with_columns_once
 from cabstand.periods import Period
 from cabstand.schema import COLUMN_TYPES, DATETIME_COLUMNS, MEASURES
 
-_PARSED_NAMES = {"pickup_text": "pickup_ts", "dropoff_text": "dropoff_ts"}
+# What the datetimes are called before and after they have been checked.
+DATETIME_NAMES = {"pickup_text": "pickup_ts", "dropoff_text": "dropoff_ts"}
 
 
 def service_of(raw: DataFrame) -> str:
@@ -41,7 +42,7 @@ def cast_columns(rows: DataFrame) -> DataFrame:
     """Give the known trip columns their declared types. A value that does not fit becomes null."""
     casts = {}
     for name, data_type in rows.dtypes:
-        if name in _PARSED_NAMES and data_type != "string":
+        if name in DATETIME_NAMES and data_type != "string":
             casts[name] = F.substring_index(F.col(name).cast("string"), ".", 1)
         elif COLUMN_TYPES.get(name, data_type) != data_type:
             casts[name] = _cast(F.col(name), COLUMN_TYPES[name])
@@ -50,7 +51,7 @@ def cast_columns(rows: DataFrame) -> DataFrame:
 
 def _normalize_one(raw: DataFrame) -> DataFrame:
     service = service_of(raw)
-    renames = dict(zip(DATETIME_COLUMNS[service], _PARSED_NAMES))
+    renames = dict(zip(DATETIME_COLUMNS[service], DATETIME_NAMES))
     renamed = raw.toDF(*(renames.get(name.lower(), name.lower()) for name in raw.columns))
     return cast_columns(renamed).select(F.lit(service).alias("service_color"), "*")
 
@@ -64,13 +65,18 @@ def normalize(*raw: DataFrame) -> DataFrame:
     return union_all(map(_normalize_one, raw))
 
 
+def with_times(rows: DataFrame) -> DataFrame:
+    """Add ``pickup_ts`` and ``dropoff_ts`` to normalized rows, null where the text is invalid."""
+    times = {parsed: parse_wall_clock(F.col(text)) for text, parsed in DATETIME_NAMES.items()}
+    return with_columns_once(rows, times)
+
+
 def valid_timestamps(rows: DataFrame) -> DataFrame:
     """Keep normalized rows whose datetimes both parse, as ``pickup_ts`` and ``dropoff_ts``."""
-    times = {parsed: parse_wall_clock(F.col(text)) for text, parsed in _PARSED_NAMES.items()}
     return (
-        with_columns_once(rows, times)
-        .where(F.col("pickup_ts").isNotNull() & F.col("dropoff_ts").isNotNull())
-        .select(*(named(_PARSED_NAMES.get(name, name)) for name in rows.columns))
+        with_times(rows)
+        .where("pickup_ts IS NOT NULL AND dropoff_ts IS NOT NULL")
+        .selectExpr(*(quoted(DATETIME_NAMES.get(name, name)) for name in rows.columns))
     )
 
 
@@ -91,18 +97,27 @@ def clean(rows: DataFrame, period: Period | None = None) -> DataFrame:
     return valid_timestamps(non_negative(rows))
 
 
+def failed_checks() -> dict[str, Column]:
+    """Per check, whether a row from :func:`with_times` fails it. Never null."""
+    return {
+        "bad_pickup": F.col("pickup_ts").isNull(),
+        "bad_dropoff": F.col("dropoff_ts").isNull(),
+        "bad_distance": ~is_non_negative(F.col("trip_distance")).eqNullSafe(True),
+        "bad_fare": ~is_non_negative(F.col("fare_amount")).eqNullSafe(True),
+    }
+
+
 def rejected(rows: DataFrame) -> DataFrame:
     """The normalized rows that :func:`clean` drops, whole, with a flag for each failed check."""
-    passed = {
-        "bad_pickup": parse_wall_clock(F.col("pickup_text")).isNotNull(),
-        "bad_dropoff": parse_wall_clock(F.col("dropoff_text")).isNotNull(),
-        "bad_distance": is_non_negative(F.col("trip_distance")),
-        "bad_fare": is_non_negative(F.col("fare_amount")),
-    }
-    flagged = rows.withColumns({flag: ~check.eqNullSafe(True) for flag, check in passed.items()})
-    return flagged.where(reduce(or_, map(F.col, passed)))
+    flags = failed_checks()
+    flagged = with_times(rows).withColumns(flags).drop(*DATETIME_NAMES.values())
+    return flagged.where(reduce(or_, map(F.col, flags)))
 
 
 def in_period(trips: DataFrame, period: Period) -> DataFrame:
     """Keep the clean trips picked up in ``period``."""
     return trips.where(period.covers(trip.pickup_date()))
+
+
+def of_service(rows: DataFrame, service: str) -> DataFrame:
+    return rows.where(F.col("service_color") == service)

@@ -1,7 +1,7 @@
 """Counts, shares, rankings and gap filling.
 
-:func:`count_by` is the only function here that is meant for trips. Its partial aggregation shrinks
-a hot key to one row per task. The others put a group into one window and are meant for counts.
+Counting is safe on any number of trips, because partial aggregation shrinks a hot key to one row
+per task. Shares, running totals and gap filling put a group into one task and are meant for counts.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.functions.numbers import percent
+from cabstand.schema import SERVICES
 
 
 def trip_count() -> Column:
@@ -21,6 +22,17 @@ def count_by(trips: DataFrame, *keys: Column | str) -> DataFrame:
     return trips.groupBy(*keys).agg(trip_count())
 
 
+def service_counts() -> list[Column]:
+    """Aggregates that count trips side by side, as ``count_yellow`` and ``count_green``."""
+    color = F.col("service_color")
+    return [F.count_if(color == service).alias(f"count_{service}") for service in SERVICES]
+
+
+def sum_where(condition: Column) -> Column:
+    """An aggregate that adds up ``trip_count`` where ``condition`` holds, 0 if it never does."""
+    return F.sum(F.when(condition, F.col("trip_count")).otherwise(0))
+
+
 def sums(*columns: str) -> list[Column]:
     """Aggregates that add up each column under its own name."""
     return [F.sum(name).alias(name) for name in columns]

@@ -10,9 +10,19 @@ from pyspark.sql import functions as F
 from cabstand.schema import ddl
 
 
-def named(name: str) -> Column:
-    """The column of exactly this name, even if a delivered header holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """A column name that Spark takes literally, even if a delivered header holds dots."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def aliased(columns: Mapping[str, Column]) -> list[Column]:
+    return [value.alias(name) for name, value in columns.items()]
+
+
+def per_key(key: str, values: Mapping[str, list[float]]) -> Column:
+    """The array that a small mapping holds for the row's ``key``; null for any other key."""
+    entries = F.create_map(*(F.lit(part) for entry in values.items() for part in entry))
+    return F.try_element_at(entries, F.col(key))
 
 
 def local_frame(spark: SparkSession, rows: Sequence[tuple], columns: dict[str, str]) -> DataFrame:
@@ -31,13 +41,9 @@ def union_tagged(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
     return union_all(frame.select(F.lit(key).alias(tag), "*") for key, frame in frames.items())
 
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An equi-join on shared column names in which null matches null."""
-    twins = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
+def rows_of(*records: Mapping[str, Column]) -> Column:
+    """A generator that turns each input row into these records, which share their field names."""
+    return F.inline(F.array(*(F.struct(*aliased(record)) for record in records)))
 
 
 def with_columns_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -46,13 +52,26 @@ def with_columns_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFr
     Spark copies a projected expression into every later filter that mentions it, but it does not
     copy the output of a generator. Filters on other columns still reach the scan.
     """
-    record = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return frame.select("*", F.inline(F.array(record)))
+    return frame.select("*", rows_of(columns))
+
+
+def with_overall(frame: DataFrame, name: str, aggregate: Column) -> DataFrame:
+    """Repeat an aggregate of the whole frame on every row, without shuffling the rows."""
+    return frame.withColumn(name, frame.agg(aggregate).scalar())
+
+
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An equi-join on shared column names in which null matches null."""
+    twins = {key: f"_right_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
 def stringify(frame: DataFrame) -> DataFrame:
     """Turn every column into text, keeping names, order and nulls."""
-    return frame.select(*(named(name).cast("string").alias(name) for name in frame.columns))
+    return frame.select(*(F.col(quoted(name)).cast("string").alias(name) for name in frame.columns))
 
 
 def table_schema(frame: DataFrame) -> DataFrame:

@@ -5,15 +5,19 @@ Everything goes to the shared folder that the cluster names in ``spark.checkpoin
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 
-from cabstand.operators.frames import named
+from cabstand.operators.frames import quoted
+from cabstand.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-BROADCAST_LIMIT_BYTES = 64 * 2**20
+BROADCAST_LIMIT_SETTING = "cabstand.broadcastLimitBytes"
+DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,20 +44,21 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame, purpose: str) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet: smaller, and later passes read only their columns."""
-    folder = new_work_folder(frame.sparkSession, purpose)
-    frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+@contextmanager
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """Hold ``frame`` as Parquet while the block runs, so each pass reads only its own columns."""
+    spark = frame.sparkSession
+    with filesystem.scratch_folder(spark, shared_folder(spark)) as scratch:
+        frame.write.parquet(f"{scratch}/rows")
+        yield spark.read.schema(frame.schema).parquet(f"{scratch}/rows")
 
 
 def _size_in_bytes(frame: DataFrame) -> int:
     row_bytes = F.lit(8 * (len(frame.columns) + 1))
     for field in frame.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)) or not isinstance(
-            field.dataType, AtomicType
-        ):
-            row_bytes += F.coalesce(F.octet_length(named(field.name).cast("string")), F.lit(0))
+        if not isinstance(field.dataType, (NumericType, BooleanType, DatetimeType)):
+            as_text = F.col(quoted(field.name)).cast("string")
+            row_bytes += F.coalesce(F.octet_length(as_text), F.lit(0))
     return frame.agg(F.sum(row_bytes)).first()[0] or 0
 
 
@@ -63,5 +68,6 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     Spark cannot foresee that an aggregate of the trips is small, and would shuffle the trips to
     meet it. Beyond the limit that shuffle does happen, and adaptive execution splits its hot keys.
     """
+    limit = frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
     pinned = checkpoint(frame)
-    return F.broadcast(pinned) if _size_in_bytes(pinned) <= BROADCAST_LIMIT_BYTES else pinned
+    return pinned.hint("broadcast" if _size_in_bytes(pinned) <= int(limit) else "merge")

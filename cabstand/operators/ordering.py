@@ -12,6 +12,11 @@ RANGE = "_range"
 SERIAL = "_serial"
 
 
+def _pin_places(frame: DataFrame) -> DataFrame:
+    places = {RANGE: F.spark_partition_id(), SERIAL: F.monotonically_increasing_id()}
+    return checkpoint(frame.withColumns(places))
+
+
 def split_by_range(frame: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort rows into ranges of about equal size, adding ``RANGE`` and ``SERIAL``.
 
@@ -19,19 +24,19 @@ def split_by_range(frame: DataFrame, order: Sequence[str]) -> DataFrame:
     each. The input partition breaks ties, so a huge run of equal rows is split over ranges too.
     Range borders come from a random sample; the checkpoint makes all readers see the same ones.
     """
-    ranges = (
+    return _pin_places(
         frame.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*order, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*order)
     )
-    places = {RANGE: F.spark_partition_id(), SERIAL: F.monotonically_increasing_id()}
-    return checkpoint(ranges.withColumns(places))
 
 
-def with_row_index(frame: DataFrame, order: Sequence[str], name: str = "row_index") -> DataFrame:
-    """Number all rows from 0 without gaps, ascending by ``order``."""
-    ranged = split_by_range(frame, order)
+def with_row_index(
+    frame: DataFrame, order: Sequence[str] = (), name: str = "row_index"
+) -> DataFrame:
+    """Number all rows from 0 without gaps: ascending by ``order``, or else as they come."""
+    ranged = split_by_range(frame, order) if order else _pin_places(frame)
     sizes = ranged.groupBy(RANGE).agg(F.count("*").alias("size"), F.min(SERIAL).alias("first"))
     rows_before = running_total("size", [], RANGE) - F.col("size")
     # One row per shuffle partition, however many rows are numbered.

@@ -38,10 +38,14 @@ def only_listed(rows: DataFrame, zones: DataFrame, *id_columns: str) -> DataFram
     return rows
 
 
-def flag_listed(rows: DataFrame, zones: DataFrame, id_column: str, flag: str) -> DataFrame:
-    """Add a boolean ``flag`` that tells whether ``id_column`` names a zone of the lookup."""
-    listed = zones.select(F.col("locationid").alias(id_column), F.lit(True).alias(flag))
-    return rows.join(listed, id_column, "left").withColumn(flag, F.col(flag).isNotNull())
+def flag_listed(rows: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add ``pickup_listed`` and ``dropoff_listed``: whether the lookup has that end's id."""
+    for end, name in LOCATION_COLUMNS.items():
+        flag = f"{end}_listed"
+        ids = zones.select(F.col("locationid").alias(flag))
+        rows = rows.join(ids, F.col(name) == F.col(flag), "left")
+        rows = rows.withColumn(flag, F.col(flag).isNotNull())
+    return rows
 
 
 def trip_ends(trips: DataFrame, *carry: str) -> DataFrame:

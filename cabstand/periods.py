@@ -1,7 +1,7 @@
 """Runs of calendar days."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,9 +27,16 @@ class Period:
     def days(self) -> int:
         return (self.last - self.first).days + 1
 
+    def following(self, days: int) -> "Period":
+        """The ``days`` days that come next."""
+        return Period(self.last + timedelta(1), self.last + timedelta(days))
+
     def covers(self, day: Column) -> Column:
-        return day.between(self.first, self.last)
+        return day.between(*self._ends())
 
     def dates(self) -> Column:
         """Every date of the period, as an array."""
-        return F.sequence(F.lit(self.first), F.lit(self.last))
+        return F.sequence(*self._ends())
+
+    def _ends(self) -> list[Column]:
+        return [F.lit(day.isoformat()).cast("date") for day in (self.first, self.last)]

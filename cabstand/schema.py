@@ -10,7 +10,8 @@ DATETIME_COLUMNS = {
     GREEN: ("lpep_pickup_datetime", "lpep_dropoff_datetime"),
 }
 
-SHARED_COLUMN_TYPES = {
+# Every other delivered column, and those among them that only one service has.
+COLUMN_TYPES = {
     "vendorid": "bigint",
     "passenger_count": "int",
     "trip_distance": "double",
@@ -24,16 +25,18 @@ SHARED_COLUMN_TYPES = {
     "tip_amount": "double",
     "tolls_amount": "double",
     "total_amount": "double",
+    "airport_fee": "double",
+    "ehail_fee": "double",
+    "trip_type": "int",
     "taxi_type": "string",
     "note": "string",
     "source_file": "string",
     "file_month": "date",
 }
-OWN_COLUMN_TYPES = {
-    YELLOW: {"airport_fee": "double"},
-    GREEN: {"ehail_fee": "double", "trip_type": "int"},
-}
-COLUMN_TYPES = SHARED_COLUMN_TYPES | OWN_COLUMN_TYPES[YELLOW] | OWN_COLUMN_TYPES[GREEN]
+ONLY_IN = {"airport_fee": YELLOW, "ehail_fee": GREEN, "trip_type": GREEN}
+
+# The columns of a clean trip of either service, in their usual order.
+TRIP_COLUMNS = ("service_color", "vendorid", "pickup_ts", "dropoff_ts", *list(COLUMN_TYPES)[1:])
 
 MEASURES = ("trip_distance", "fare_amount")
 LOCATION_COLUMNS = {"pickup": "pulocationid", "dropoff": "dolocationid"}
@@ -48,7 +51,7 @@ def ddl(column_types: dict[str, str]) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in column_types.items())
 
 
-def delivery_schema(service: str) -> str:
-    """The declared schema of a service's files. Datetimes arrive as unchecked text."""
-    datetimes = dict.fromkeys(DATETIME_COLUMNS[service], "string")
-    return ddl(datetimes | SHARED_COLUMN_TYPES | OWN_COLUMN_TYPES[service])
+def delivery_columns(service: str) -> dict[str, str]:
+    """The declared columns of a service's files. Datetimes arrive as unchecked text."""
+    own = {name: kind for name, kind in COLUMN_TYPES.items() if ONLY_IN.get(name) in (None, service)}
+    return dict.fromkeys(DATETIME_COLUMNS[service], "string") | own

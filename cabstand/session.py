@@ -1,6 +1,7 @@
-"""The session that the command line uses. The library itself runs in any session."""
+"""Session settings. The library runs in any session; the command line builds its own."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,3 +18,16 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with skew handling on. Master and sizing are left to ``spark-submit``."""
     builder = SparkSession.builder.appName("cabstand")
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the length of the block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

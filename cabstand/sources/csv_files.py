@@ -1,15 +1,17 @@
 """Headered CSV files: trip folders, the zone lookup, raw lines and written results."""
 
+from collections import defaultdict
 from collections.abc import Sequence
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cabstand.functions.numbers import parse_whole
 from cabstand.operators.counting import running_total
-from cabstand.operators.frames import named, union_all
-from cabstand.operators.materialize import broadcast_if_small, stage
+from cabstand.operators.frames import quoted, union_all
+from cabstand.operators.materialize import broadcast_if_small, checkpoint
 from cabstand.sources import filesystem
 
 # Quotes are doubled inside a quoted field, and white space is part of a value.
@@ -30,7 +32,10 @@ ZONE_HEADERS = {
 
 
 def read_csv(
-    spark: SparkSession, path: str | list[str], schema: str | None = None, multiline: bool = False
+    spark: SparkSession,
+    path: str | list[str],
+    schema: StructType | str | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Read files that share one header; without a ``schema`` all columns are text.
 
@@ -41,6 +46,24 @@ def read_csv(
     return spark.read.csv(path, schema=schema, multiLine=multiline, enforceSchema=False, **_DIALECT)
 
 
+def read_csv_folder(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
+    """Read all files below ``folder`` as text, binding each file's columns by its own header.
+
+    Headers may differ in order, case and presence of columns. Names come back in lower case, and
+    a column that a file lacks is null. Only the headers are read ahead, to group the files.
+    """
+    uris = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
+    paths = sorted(map(unquote, uris))
+    paths_by_header = defaultdict(list)
+    for path, header in zip(paths, filesystem.first_lines(spark, paths)):
+        if header:
+            paths_by_header[header].append(path)
+    if not paths_by_header:
+        raise FileNotFoundError(f"no CSV file with a header in {folder}")
+    groups = [read_csv(spark, group, multiline=multiline) for group in paths_by_header.values()]
+    return union_all(group.toDF(*map(str.lower, group.columns)) for group in groups)
+
+
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write a dataset in parallel, a file per task. Fails if ``path`` exists."""
     writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -52,51 +75,26 @@ def write_single_csv(summary: DataFrame, path: str, order: Sequence[Column | str
     write_csv(summary.repartition(1).sortWithinPartitions(*order), path)
 
 
-def _text_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.text(folder, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_uri"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line_text"),
-    )
-
-
-def read_mixed_csv(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
-    """Read files whose headers differ in order, case or presence of columns, all as text.
-
-    This costs one more pass over the text than :func:`read_csv`, to sort the files by header.
-    """
-    files_by_header = (
-        _text_lines(spark, folder)
-        .where((F.col("block") == 0) & (F.trim("line_text") != ""))
-        .groupBy("file_uri")
-        .agg(F.min_by("line_text", "serial").alias("header"))
-        .groupBy("header")
-        .agg(F.collect_list("file_uri"))
-        .collect()
-    )
-    if not files_by_header:
-        raise FileNotFoundError(f"no CSV file with a header in {folder}")
-    groups = [
-        read_csv(spark, [unquote(uri) for uri in uris], multiline=multiline)
-        for _, uris in sorted(files_by_header)
-    ]
-    return union_all(group.toDF(*map(str.lower, group.columns)) for group in groups)
-
-
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line below ``folder``, unparsed: ``file_path``, ``line_no`` from 1 and ``line_text``.
 
     Paths are relative to the folder. A large file is read in blocks by many tasks, and the line
     counts of the blocks before each one turn its serial numbers into line numbers.
     """
-    lines = stage(_text_lines(spark, folder), "csv-lines")
+    lines = checkpoint(
+        spark.read.text(folder, recursiveFileLookup=True).select(
+            F.col("_metadata.file_path").alias("file_uri"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("line_text"),
+        )
+    )
     blocks = lines.groupBy("file_uri", "block").agg(
         F.count("*").alias("size"), F.min("serial").alias("first")
     )
     lines_before = running_total("size", ["file_uri"], "block") - F.col("size")
     path = F.url_decode(F.replace(F.parse_url("file_uri", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
-    prefix = filesystem.absolute_path(spark, folder).rstrip("/") + "/"
+    prefix = unquote(urlsplit(filesystem.full_uri(spark, folder)).path).rstrip("/") + "/"
     blocks = blocks.select(
         "file_uri",
         "block",
@@ -114,12 +112,12 @@ def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
     A repeated id would multiply trips in every join. ``N/A`` and ``Unknown`` stay text.
     """
     text = read_csv(spark, path, multiline=True)
-    present = {name.lower(): name for name in text.columns}
+    present = {name.lower(): quoted(name) for name in text.columns}
     missing = [header for header in ZONE_HEADERS if header.lower() not in present]
     if missing:
         raise ValueError(f"zone lookup {path} lacks the columns {missing}")
     zones = text.select(
-        *(named(present[header.lower()]).alias(name) for header, name in ZONE_HEADERS.items())
+        *(F.col(present[header.lower()]).alias(name) for header, name in ZONE_HEADERS.items())
     ).withColumn("locationid", parse_whole(F.col("locationid"), "bigint"))
 
     uses = zones.groupBy("locationid").count()

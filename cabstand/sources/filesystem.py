@@ -1,15 +1,26 @@
 """The few file operations that Spark has no DataFrame call for.
 
 They go through Hadoop with the session's settings, so they work on every path that Spark can read.
-Nothing here removes or replaces a file.
+Nothing here replaces a file, and only :func:`scratch_folder` removes one, which it made itself.
 """
 
+import uuid
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager
+
 from pyspark.sql import SparkSession
 
+_PARALLEL_REQUESTS = 32
+
+
+def _settings(spark: SparkSession):
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    return location.getFileSystem(_settings(spark)), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -17,10 +28,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """``path`` from the root of its file system or bucket."""
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as Spark reports it: absolute, with its scheme, and percent-encoded."""
     filesystem, location = _resolve(spark, path)
-    return filesystem.makeQualified(location).toUri().getPath()
+    return filesystem.makeQualified(location).toUri().toString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -34,17 +45,40 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small new file. Fails if the path is taken."""
     filesystem, location = _resolve(spark, path)
-    stream = filesystem.create(location, False)
-    try:
+    with closing(filesystem.create(location, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
 
 
 def read_file(spark: SparkSession, path: str) -> str:
     filesystem, location = _resolve(spark, path)
-    stream = filesystem.open(location)
-    try:
+    with closing(filesystem.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
+
+
+def first_lines(spark: SparkSession, paths: Sequence[str]) -> list[str | None]:
+    """Each file's first line that is not blank, or None. The rest of the file is not fetched."""
+    settings, hadoop, io = _settings(spark), spark._jvm.org.apache.hadoop, spark._jvm.java.io
+    to_location, decode, buffer = hadoop.fs.Path, io.InputStreamReader, io.BufferedReader
+    codecs = hadoop.io.compress.CompressionCodecFactory(settings)
+
+    def first_line(path: str) -> str | None:
+        location = to_location(path)
+        codec = codecs.getCodec(location)
+        with closing(location.getFileSystem(settings).open(location)) as stream:
+            reader = buffer(decode(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+            return next((line for line in iter(reader.readLine, None) if line.strip()), None)
+
+    with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
+        return list(pool.map(first_line, paths))
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a fresh name inside ``parent``, and remove it when the block ends."""
+    scratch = f"{parent}/scratch-{uuid.uuid4().hex}"
+    filesystem, location = _resolve(spark, scratch)
+    filesystem.mkdirs(location)
+    try:
+        yield scratch
     finally:
-        stream.close()
+        filesystem.delete(location, True)

@@ -1,4 +1,4 @@
-"""A Parquet table that grows by whole commits, so that a stopped job leaves no half a change.
+"""A Parquet table that changes by whole commits, so that a stopped job leaves no half a change.
 
 ::
 
@@ -16,86 +16,122 @@ from dataclasses import dataclass
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabstand.sources import filesystem
 
 ROWS = "rows"
-COMMIT = "commit"
+LEDGER = "ledger"
+
+_COMMIT = "commit"
+_ADDS, _REPLACES = "adds", "replaces"
 
 
 def _path_safe(label: str) -> str:
     return quote(label, safe="").replace("%", "+")
 
 
+def save_schema(frame: DataFrame, path: str) -> None:
+    """Keep the columns beside partitioned data, which leaves no file at all when it is empty."""
+    filesystem.create_file(frame.sparkSession, path, frame.schema.json())
+
+
+def load_schema(spark: SparkSession, path: str) -> StructType:
+    return StructType.fromJson(json.loads(filesystem.read_file(spark, path)))
+
+
 @dataclass(frozen=True)
 class StoredTable:
-    """The table in ``folder``. Beside ``rows``, a commit may hold other parts, like a ledger."""
+    """The table in ``folder``. Beside its rows, a commit may keep what its job must remember."""
 
     spark: SparkSession
     folder: str
 
     def commits(self) -> list[str]:
-        """The names of the finished commits, oldest first."""
+        """The finished commits, oldest first, each named ``<number>-<attempt>-<kind>-<label>``."""
         return filesystem.list_names(self.spark, f"{self.folder}/commits")
 
     def has(self, label: str) -> bool:
         """Whether a commit with this label has finished."""
-        return any(name.split("-", 2)[2] == _path_safe(label) for name in self.commits())
-
-    def begin(self, label: str) -> "Commit":
-        number = len(self.commits())
-        return Commit(self, number, f"{number:010d}-{uuid.uuid4().hex[:12]}-{_path_safe(label)}")
-
-    def append(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> None:
-        """Add ``rows`` as one commit."""
-        commit = self.begin(label)
-        commit.write(rows, partition_by=partition_by)
-        commit.finish()
-
-    def history(self, part: str = ROWS) -> DataFrame:
-        """The rows of all commits, with a ``commit`` column that sorts from old to new."""
-        return self.read_commits(self.commits(), part)
+        return any(name.split("-", 3)[3] == _path_safe(label) for name in self.commits())
+
+    def append(
+        self,
+        rows: DataFrame,
+        label: str,
+        partition_by: Sequence[str] = (),
+        ledger: DataFrame | None = None,
+    ) -> None:
+        """Add ``rows``, and the ``ledger`` entries that go with them, all or nothing."""
+        name = self._next_name(_ADDS, label)
+        self._write(rows, name, ROWS, partition_by)
+        if ledger is not None:
+            self._write(ledger, name, LEDGER)
+        self.finish(name)
+
+    def replace(self, rows: DataFrame, label: str) -> None:
+        """Make ``rows`` the table's whole content. Readers no longer open the earlier commits."""
+        name = self._next_name(_REPLACES, label)
+        self._write(rows, name, ROWS)
+        self.finish(name)
+
+    def finish(self, name: str) -> None:
+        """Make a written attempt visible, unless another writer has got in first."""
+        if len(self.commits()) != int(name.partition("-")[0]):
+            raise RuntimeError(f"{self.folder} changed since this commit began; run it again")
+        filesystem.create_file(self.spark, f"{self.folder}/commits/{name}")
 
     def read(self, part: str = ROWS) -> DataFrame:
-        """The rows of all commits."""
-        return self.history(part).drop(COMMIT)
-
-    def latest(self) -> DataFrame:
-        """The rows of the newest commit, for tables in which each commit is a full snapshot."""
-        return self.read_commits(self.commits()[-1:], ROWS).drop(COMMIT)
-
-    def part_folder(self, commit: str, part: str) -> str:
-        return f"{self.folder}/{part}/{COMMIT}={commit}"
-
-    def read_commits(self, commits: Sequence[str], part: str) -> DataFrame:
-        if not commits:
-            raise FileNotFoundError(f"nothing has been committed to {self.folder}")
-        folders = [self.part_folder(commit, part) for commit in commits]
-        saved = filesystem.read_file(self.spark, f"{folders[-1]}/_schema.json")
-        reader = self.spark.read.schema(StructType.fromJson(json.loads(saved)).add(COMMIT, "string"))
-        return reader.option("basePath", f"{self.folder}/{part}").parquet(*folders)
-
-
-@dataclass(frozen=True)
-class Commit:
-    """One attempt to change a table. It stays invisible unless :meth:`finish` is reached."""
-
-    table: StoredTable
-    number: int
-    name: str
-
-    def write(self, frame: DataFrame, part: str = ROWS, partition_by: Sequence[str] = ()) -> None:
-        folder = self.table.part_folder(self.name, part)
+        """The table's rows or its ledger."""
+        return self._read(self._live_commits(), part).drop(_COMMIT)
+
+    def last_ledger(self) -> DataFrame:
+        """The ledger of the newest commit alone, for a job that writes all of it every time."""
+        return self._read(self.commits()[-1:], LEDGER).drop(_COMMIT)
+
+    def read_newest(self, keys: Sequence[str]) -> DataFrame:
+        """The last row written for each key, which makes every append an upsert."""
+        rows = self._read(self._live_commits(), ROWS)
+        number = F.substring_index(_COMMIT, "-", 1).cast("bigint")
+        values = [name for name in rows.columns if name not in (*keys, _COMMIT)]
+        return rows.groupBy(*keys).agg(*(F.max_by(name, number).alias(name) for name in values))
+
+    def unused_folders(self) -> list[str]:
+        """Replaced commits and abandoned attempts, which may be cleared while no job is running."""
+        live = {f"{_COMMIT}={name}" for name in self._live_commits()}
+        return [
+            f"{self.folder}/{part}/{name}"
+            for part in (ROWS, LEDGER)
+            for name in filesystem.list_names(self.spark, f"{self.folder}/{part}")
+            if name not in live
+        ]
+
+    def _next_name(self, kind: str, label: str) -> str:
+        return f"{len(self.commits()):010d}-{uuid.uuid4().hex[:12]}-{kind}-{_path_safe(label)}"
+
+    def _live_commits(self) -> list[str]:
+        names = self.commits()
+        replacing = [at for at, name in enumerate(names) if name.split("-")[2] == _REPLACES]
+        return names[max(replacing, default=0) :]
+
+    def _part_folder(self, name: str, part: str) -> str:
+        return f"{self.folder}/{part}/{_COMMIT}={name}"
+
+    def _write(
+        self, frame: DataFrame, name: str, part: str, partition_by: Sequence[str] = ()
+    ) -> None:
+        if partition_by:
+            # Gathers the few rows of a small partition into one file, and splits a large one.
+            frame = frame.hint("rebalance", *partition_by)
+        folder = self._part_folder(name, part)
         frame.write.partitionBy(*partition_by).parquet(folder)
-        # An empty partitioned write leaves no file from which a reader could learn the columns.
-        filesystem.create_file(self.table.spark, f"{folder}/_schema.json", frame.schema.json())
+        save_schema(frame, f"{folder}/_schema.json")
 
-    def read(self, part: str = ROWS) -> DataFrame:
-        """What this attempt has written."""
-        return self.table.read_commits([self.name], part).drop(COMMIT)
-
-    def finish(self) -> None:
-        if len(self.table.commits()) != self.number:
-            raise RuntimeError(f"{self.table.folder} changed since this commit began; run it again")
-        filesystem.create_file(self.table.spark, f"{self.table.folder}/commits/{self.name}")
+    def _read(self, commits: Sequence[str], part: str) -> DataFrame:
+        folders = [self._part_folder(name, part) for name in commits]
+        if not folders:
+            raise FileNotFoundError(f"nothing has been committed to {self.folder}")
+        schema = load_schema(self.spark, f"{folders[-1]}/_schema.json").add(_COMMIT, "string")
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{part}")
+        return reader.parquet(*folders)
