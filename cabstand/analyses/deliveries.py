@@ -89,9 +89,9 @@ def csv_file_audit(lines: DataFrame) -> DataFrame:
 
 def _kind(text: Column) -> Column:
     return (
-        F.when(text.rlike(r"\A[+-]?\d{1,18}+\z"), _WHOLE)
+        F.when(parse_wall_clock(text).isNotNull(), _TIME)
+        .when(~text.contains(".") & text.rlike(r"\A[+-]?\d{1,18}+\z"), _WHOLE)
         .when(text.rlike(DECIMAL_PATTERN) | text.isin("NaN", "Infinity", "-Infinity"), _DECIMAL)
-        .when(parse_wall_clock(text).isNotNull(), _TIME)
         .otherwise(_TEXT)
     )
 
@@ -111,26 +111,24 @@ def csv_schema_inference(lines: DataFrame) -> DataFrame:
     Empty and malformed lines and copies of the header are skipped. Where a header repeats a
     name, its first column counts.
     """
-    headers = broadcast_if_small(csv_lines.file_headers(lines))
+    numbered = csv_lines.file_headers(lines).withColumn("file_no", F.monotonically_increasing_id())
+    headers = broadcast_if_small(numbered)
     line = F.col("line_text")
     data = lines.join(headers, "file_path").where((line != "") & (line != F.col("header_text")))
     values = (
         csv_lines.with_fields(data)
         .where(F.array_size("fields") == F.array_size("names"))
-        .select("file_path", F.posexplode("fields").alias("place", "field"))
+        .select("file_no", F.posexplode("fields").alias("place", "field"))
         .where(~F.col("field").isin("", '""'))
         .withColumn("value", unquote(F.col("field")))
-        .groupBy("file_path", "place")
+        .groupBy("file_no", "place")
         .agg(F.count("*").alias("value_count"), F.bit_or(_kind(F.col("value"))).alias("kinds"))
     )
     columns = headers.select("*", F.posexplode("names").alias("place", "column_name")).where(
         F.array_position("names", F.col("column_name")) == F.col("place") + 1
     )
     return (
-        union_tagged({"header": columns, "values": values}, "origin")
-        .groupBy("file_path", "place")
-        .agg(*(F.max(name).alias(name) for name in ("column_name", "value_count", "kinds")))
-        .where("column_name IS NOT NULL")
+        columns.join(values, ["file_no", "place"], "left")
         .groupBy(F.substring_index("file_path", "/", 1).alias("folder"), "column_name")
         .agg(
             F.count("*").alias("file_count"),

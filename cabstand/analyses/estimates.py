@@ -1,4 +1,4 @@
-"""Answers from mergeable sketches: one pass, bounded memory, and only the sketches are shuffled."""
+"""Answers that may be approximate: one pass each, with memory and shuffle that stay bounded."""
 
 from collections.abc import Sequence
 
@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions import trip
-from cabstand.operators.counting import sums, trip_count
+from cabstand.operators.counting import count_by, sums, total_within, trip_count
 from cabstand.operators.frames import rows_of
 from cabstand.schema import ROUTE
 
-# The rank of an estimated percentile is off by at most the number of values divided by this.
-_QUANTILE_ACCURACY = 2000
+# At this size a KLL sketch misplaces a rank by under 0.04 percent, 99 times in 100.
+_QUANTILE_SKETCH_SIZE = 8192
+
+# The tasks' sketches are merged in this many lanes first, so that no task receives them all.
+_MERGE_LANES = 512
 
 # Distinct routes are exact up to 2**14, and have a standard error of 0.8 percent beyond.
 _DISTINCT_SKETCH_BITS = 14
@@ -21,15 +24,29 @@ def approx_trip_quantiles(
     trips: DataFrame, percentiles: Sequence[int] = (1, 25, 50, 75, 95, 99)
 ) -> DataFrame:
     """Percentiles of distance, hours and fare per mile per service, for choosing outlier limits."""
-    measures = [F.col("trip_distance"), trip.duration_hours(), trip.fare_per_mile()]
-    fractions = [percentile / 100 for percentile in percentiles]
-    estimates = F.percentile_approx("value", fractions, _QUANTILE_ACCURACY)
-    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "estimates")
+    measures = {
+        "trip_distance": F.col("trip_distance"),
+        "trip_duration_hours": trip.duration_hours(),
+        "fare_per_mile": trip.fare_per_mile(),
+    }
+    sketches = [
+        F.kll_sketch_agg_double(value, _QUANTILE_SKETCH_SIZE).alias(name)
+        for name, value in measures.items()
+    ]
+    fractions = F.lit([percentile / 100 for percentile in percentiles])
+    estimates = F.map_from_arrays(
+        F.lit(list(percentiles)), F.kll_sketch_get_quantile_double("sketch", fractions)
+    )
     return (
-        trips.unpivot("service_color", measures, "measure", "value")
+        trips.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        .groupBy("service_color", "lane")
+        .agg(*sketches)
+        .unpivot("service_color", list(measures), "measure", "sketch")
         .groupBy("service_color", "measure")
-        .agg(F.count("value").alias("value_count"), estimates.alias("estimates"))
-        .select("*", F.explode(by_percentile).alias("percentile", "estimate"))
+        .agg(F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .withColumn("value_count", F.kll_sketch_get_n_double("sketch"))
+        .where("value_count > 0")
+        .select("*", F.explode(estimates).alias("percentile", "estimate"))
         .select("service_color", "measure", "percentile", "value_count", "estimate")
     )
 
@@ -58,27 +75,14 @@ def approx_distinct_routes(trips: DataFrame) -> DataFrame:
 
 
 def approx_frequent_routes(trips: DataFrame, share: float = 0.002) -> DataFrame:
-    """The routes that carry at least ``share`` of a service's trips, with estimated counts.
+    """The routes that carry at least ``share`` of a service's trips, with their counts.
 
-    Every such route is listed, and none that carries less than half of it. A frequent-items
-    sketch with m counters errs by at most 3.5 / m of the trips, so it gets enough of them to keep
-    each estimate within a quarter of the share.
+    The counts may be estimates but happen to be exact. The zones bound the number of routes, so a
+    counter for each is cheaper than a frequent-items sketch and merges on many tasks, not one.
     """
-    if not 0.0001 <= share <= 1:
-        raise ValueError(f"share must lie between 0.0001 and 1, not {share}")
-    candidates, counters = F.lit(round(2 / share)), F.lit(round(14 / share))
-    top = F.call_function("approx_top_k", F.concat_ws(">", *ROUTE), candidates, counters)
-    ends = F.split("item", ">").cast("array<bigint>")
     return (
-        trips.where(trip.has_route())
-        .groupBy("service_color")
-        .agg(F.count("*").alias("service_trips"), top.alias("top"))
-        .select("service_color", "service_trips", F.inline("top"))
-        .where(F.col("count") >= 0.75 * share * F.col("service_trips"))
-        .select(
-            "service_color",
-            *(ends[at].alias(name) for at, name in enumerate(ROUTE)),
-            "service_trips",
-            F.col("count").alias("trip_estimate"),
-        )
+        count_by(trips.where(trip.has_route()), "service_color", *ROUTE)
+        .withColumn("service_trips", total_within("trip_count", "service_color"))
+        .where(F.col("trip_count") / F.col("service_trips") >= share)
+        .select("service_color", *ROUTE, "service_trips", F.col("trip_count").alias("trip_estimate"))
     )

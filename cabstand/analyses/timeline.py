@@ -31,7 +31,7 @@ from cabstand.operators.counting import (
     total_within,
     trip_count,
 )
-from cabstand.operators.frames import rows_of, with_columns_once
+from cabstand.operators.frames import rows_of
 from cabstand.periods import Period
 
 
@@ -211,11 +211,7 @@ def _fleet_changes(trips: DataFrame) -> DataFrame:
 
     A trip that runs past midnight starts once more at midnight, so each day adds up on its own.
     """
-    start, end = F.col("start"), F.col("end")
-    seconds = {
-        "start": times.to_seconds(F.col("pickup_ts")),
-        "end": times.to_seconds(F.col("dropoff_ts")),
-    }
+    start, end = times.to_seconds(F.col("pickup_ts")), times.to_seconds(F.col("dropoff_ts"))
     midnight = times.start_of(end, SECONDS_PER_DAY)
     changes = rows_of(
         {"second": start, "change": F.lit(1)},
@@ -223,8 +219,7 @@ def _fleet_changes(trips: DataFrame) -> DataFrame:
         {"second": end, "change": F.lit(-1)},
     )
     return (
-        with_columns_once(trips, seconds)
-        .where((end > start) & (end - start < LONG_HOURS * SECONDS_PER_HOUR))
+        trips.where((end > start) & (end - start < LONG_HOURS * SECONDS_PER_HOUR))
         .select("service_color", changes)
         .where("second IS NOT NULL")
         .groupBy("service_color", "second")

@@ -23,23 +23,19 @@ def parse_wall_clock(text: Column) -> Column:
     return F.when(shaped, F.concat(F.lit("00"), text, F.lit(".0")).try_cast("timestamp_ntz"))
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """Whole seconds on the wall clock; negative if ``end`` comes first."""
-    return (end - start).cast("bigint")
-
-
-def _epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-
-
 def to_seconds(wall_clock: Column) -> Column:
     """Seconds since 1970 on a clock that never changes, so that all days are equally long."""
-    return seconds_between(_epoch(), wall_clock)
+    return F.unix_timestamp(wall_clock)
 
 
 def from_seconds(seconds: Column) -> Column:
     """Undo :func:`to_seconds`."""
-    return _epoch() + seconds.cast("interval second")
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + seconds.cast("interval second")
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds on the wall clock; negative if ``end`` comes first."""
+    return to_seconds(end) - to_seconds(start)
 
 
 def start_of(seconds: Column, length: int) -> Column:

@@ -17,7 +17,7 @@ from cabstand.functions.numbers import is_non_negative, parse_whole
 from cabstand.functions.times import parse_wall_clock
 from cabstand.operators.frames import quoted, union_all, with_columns_once
 from cabstand.periods import Period
-from cabstand.schema import COLUMN_TYPES, DATETIME_COLUMNS, MEASURES
+from cabstand.schema import COLUMN_TYPES, DATETIME_COLUMNS, MEASURES, OPTIONAL_COLUMNS
 
 # What the datetimes are called before and after they have been checked.
 DATETIME_NAMES = {"pickup_text": "pickup_ts", "dropoff_text": "dropoff_ts"}
@@ -53,7 +53,9 @@ def _normalize_one(raw: DataFrame) -> DataFrame:
     service = service_of(raw)
     renames = dict(zip(DATETIME_COLUMNS[service], DATETIME_NAMES))
     renamed = raw.toDF(*(renames.get(name.lower(), name.lower()) for name in raw.columns))
-    return cast_columns(renamed).select(F.lit(service).alias("service_color"), "*")
+    absent = [name for name in OPTIONAL_COLUMNS if name not in renamed.columns]
+    blanks = [F.lit(None).cast(COLUMN_TYPES[name]).alias(name) for name in absent]
+    return cast_columns(renamed).select(F.lit(service).alias("service_color"), "*", *blanks)
 
 
 def normalize(*raw: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from cabstand.functions.numbers import parse_decimal, parse_whole
 from cabstand.operators.cleaning import DATETIME_NAMES, failed_checks, with_times
 from cabstand.operators.frames import aliased, with_columns_once
 from cabstand.operators.materialize import broadcast_if_small
-from cabstand.schema import COLUMN_TYPES, DATETIME_COLUMNS, MEASURES, ROUTE
+from cabstand.schema import COLUMN_TYPES, DATETIME_COLUMNS, MEASURES, OPTIONAL_COLUMNS
 
 # The verdicts on a line. One that fails a cleaning check gets that check's name instead.
 HEADER = "header"
@@ -22,8 +22,6 @@ WRONG_FIELD_COUNT = "wrong_field_count"
 UNKNOWN_LAYOUT = "unknown_layout"
 ACCEPTED = "accepted"
 
-_WHOLE_NUMBERS = ("passenger_count", *ROUTE)
-
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """Each file's lowest-numbered line: ``header_no``, ``header_text`` and lower-case ``names``.
@@ -53,7 +51,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 def _places() -> dict[str, Column]:
     """Where a header first names each needed column, from 0; negative or null if it does not."""
-    places = {name: F.array_position("names", name) for name in (*_WHOLE_NUMBERS, *MEASURES)}
+    places = {name: F.array_position("names", name) for name in (*OPTIONAL_COLUMNS, *MEASURES)}
     for end, name in enumerate(DATETIME_NAMES):
         places[name] = F.coalesce(
             *(
@@ -93,7 +91,7 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
         F.struct(*aliased(places)).alias("places"),
     )
     texts = {name: unquote(F.get("fields", F.col(f"places.{name}"))) for name in places}
-    numbers = {name: parse_whole(F.col(name), COLUMN_TYPES[name]) for name in _WHOLE_NUMBERS}
+    numbers = {name: parse_whole(F.col(name), COLUMN_TYPES[name]) for name in OPTIONAL_COLUMNS}
     numbers |= {name: parse_decimal(F.col(name)) for name in MEASURES}
     bound = with_fields(lines.join(broadcast_if_small(layouts), "file_path"))
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.operators.frames import rows_of, union_all, with_overall
-from cabstand.operators.materialize import checkpoint
+from cabstand.operators.materialize import broadcast_if_small, checkpoint
 
 _HUB = "hub"
 _STEPS_PER_CHECKPOINT = 8
@@ -55,16 +55,16 @@ def page_rank(
     """
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie strictly between 0 and 1, not {damping}")
-    moves = checkpoint(_moves(nodes, edges, damping))
+    moves = broadcast_if_small(_moves(nodes, edges, damping))
+    node = F.col("target").alias("source")
     inflow = F.sum(F.col("score") * F.col("chance")).alias("score")
     previous = F.max(F.when(F.col("source") == F.col("target"), F.col("score"))).alias("previous")
     change = F.sum(F.abs(F.col("score") - F.col("previous"))) / F.sum("score")
 
-    scores = moves.select("source", F.lit(1.0).alias("score")).distinct()
+    scores = checkpoint(moves.select("source", F.lit(1.0).alias("score")).distinct())
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
-            arrivals = moves.join(scores.hint("shuffle_hash"), "source")
-            scores = arrivals.groupBy(F.col("target").alias("source")).agg(inflow, previous)
+            scores = moves.join(scores, "source").groupBy(node).agg(inflow, previous)
         scores = checkpoint(scores)
         if (scores.agg(change).first()[0] or 0) < tolerance:
             break

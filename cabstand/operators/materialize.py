@@ -16,7 +16,7 @@ from cabstand.operators.frames import quoted
 from cabstand.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-BROADCAST_LIMIT_SETTING = "cabstand.broadcastLimitBytes"
+BROADCAST_LIMIT_SETTING = "spark.cabstand.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
 

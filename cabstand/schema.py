@@ -42,6 +42,9 @@ MEASURES = ("trip_distance", "fare_amount")
 LOCATION_COLUMNS = {"pickup": "pulocationid", "dropoff": "dolocationid"}
 ROUTE = tuple(LOCATION_COLUMNS.values())
 
+# The analyses use these too, but a delivery may lack them. They are then null.
+OPTIONAL_COLUMNS = ("passenger_count", *ROUTE)
+
 # Deliveries carry no trip key. Rows that agree in these columns are taken to be the same trip.
 TRIP_IDENTITY = ("service_color", "pickup_ts", "dropoff_ts", *ROUTE, *MEASURES)
 

@@ -1,5 +1,6 @@
 """Headered CSV files: trip folders, the zone lookup, raw lines and written results."""
 
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from urllib.parse import unquote, urlsplit
@@ -22,6 +23,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Spark takes these characters in a path for a pattern unless they are escaped.
+_WILDCARD = re.compile(r"[\\*?\[\]{}]")
+
 # The lookup file's headers, and the names that the library gives those columns.
 ZONE_HEADERS = {
     "LocationID": "locationid",
@@ -57,7 +61,7 @@ def read_csv_folder(spark: SparkSession, folder: str, multiline: bool = False) -
     paths_by_header = defaultdict(list)
     for path, header in zip(paths, filesystem.first_lines(spark, paths)):
         if header:
-            paths_by_header[header].append(path)
+            paths_by_header[header].append(_WILDCARD.sub(r"\\\g<0>", path))
     if not paths_by_header:
         raise FileNotFoundError(f"no CSV file with a header in {folder}")
     groups = [read_csv(spark, group, multiline=multiline) for group in paths_by_header.values()]
