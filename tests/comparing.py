@@ -1,7 +1,9 @@
 """Comparing a DataFrame with SQL run by DuckDB, or with expected rows."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -56,3 +58,9 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
     assert actual.schema.names == expected.schema.names, actual.schema.names
     assert actual.schema.types == expected.schema.types, actual.schema.types
     assert_rows(rows(actual), rows(expected))
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
