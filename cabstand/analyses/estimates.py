@@ -84,5 +84,5 @@ def approx_frequent_routes(trips: DataFrame, share: float = 0.002) -> DataFrame:
         count_by(trips.where(trip.has_route()), "service_color", *ROUTE)
         .withColumn("service_trips", total_within("trip_count", "service_color"))
         .where(F.col("trip_count") / F.col("service_trips") >= share)
-        .select("service_color", *ROUTE, "service_trips", F.col("trip_count").alias("trip_estimate"))
+        .selectExpr("service_color", *ROUTE, "service_trips", "trip_count AS trip_estimate")
     )

@@ -15,10 +15,10 @@ from cabstand.functions import trip
 from cabstand.operators.asof import join_latest
 from cabstand.operators.cleaning import in_period, of_service
 from cabstand.operators.counting import count_by, sums, total_within, trip_count
-from cabstand.operators.materialize import broadcast_if_small, checkpoint
+from cabstand.operators.materialize import broadcast_if_small
 from cabstand.operators.ordering import split_by_range, with_row_index
 from cabstand.operators.quantiles import lower_middle, ranged_order_statistics, upper_middle
-from cabstand.operators.sampling import sample_fraction
+from cabstand.operators.sampling import mark_sample
 from cabstand.operators.zones import attach_zone
 from cabstand.periods import Period
 from cabstand.schema import GREEN, ROUTE, YELLOW
@@ -99,16 +99,14 @@ def fare_per_mile_sample(
     seed: int = SAMPLE_SEED,
 ) -> DataFrame:
     """A repeatable random ``fraction`` of :func:`fare_per_mile`. The mean stays that of all."""
-    charges = checkpoint(in_period(trips, period).select(*_CHARGE))
-    drawn = sample_fraction(charges, fraction, seed)
-    return _beside_mean(drawn, mean_fare_per_mile(charges, period), "pickup_ts")
+    marked = mark_sample(in_period(trips, period).select(*_CHARGE), fraction, seed)
+    return _beside_mean(marked.where("drawn"), mean_fare_per_mile(marked, period), "pickup_ts")
 
 
 def fare_per_mile_indexed(trips: DataFrame, period: Period = FARE_PER_MILE_PERIOD) -> DataFrame:
     """:func:`fare_per_mile` with a gapless ``row_index`` by pickup time, fare and distance."""
-    charges = checkpoint(in_period(trips, period).select(*_CHARGE))
-    numbered = with_row_index(charges, _CHARGE)
-    return _beside_mean(numbered, mean_fare_per_mile(charges, period), "row_index", "pickup_ts")
+    numbered = with_row_index(in_period(trips, period).select(*_CHARGE), _CHARGE)
+    return _beside_mean(numbered, mean_fare_per_mile(numbered, period), "row_index", "pickup_ts")
 
 
 def fare_per_mile_by_month(trips: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from cabstand.defaults import LONG_HOURS, LONG_MILES, REPORT_YEAR
 from cabstand.functions import trip
-from cabstand.functions.numbers import is_finite
-from cabstand.operators.cleaning import non_negative, valid_timestamps
+from cabstand.functions.numbers import is_finite, percent
+from cabstand.operators.cleaning import failed_checks, non_negative, valid_timestamps, with_times
 from cabstand.operators.counting import count_by, sum_where, sums, trip_count
 from cabstand.operators.frames import local_frame, rows_of, table_schema, union_all, union_tagged
 from cabstand.operators.zones import flag_listed, trip_ends
@@ -78,6 +78,25 @@ def column_profile(rows: DataFrame, columns: Sequence[str] = PROFILED_COLUMNS) -
     )
 
 
+def cleaning_losses(rows: DataFrame) -> DataFrame:
+    """Per service, delivery month and meter maker: the rows that cleaning drops, by check.
+
+    A row may fail several checks. A jump in one maker's share shows a fault worth reporting.
+    """
+    checks = failed_checks()
+    dropped = F.count_if(reduce(or_, checks.values()))
+    return (
+        with_times(rows)
+        .groupBy("service_color", "file_month", "vendorid")
+        .agg(
+            F.count("*").alias("delivered_rows"),
+            *(F.count_if(failed).alias(name) for name, failed in checks.items()),
+            dropped.alias("rejected_rows"),
+            percent(dropped, F.count("*")).alias("percent_rejected"),
+        )
+    )
+
+
 def plausibility_audit(trips: DataFrame, zones: DataFrame, year: Period = REPORT_YEAR) -> DataFrame:
     """Per service and delivery month, how many clean trips are doubtful, and for which reasons."""
     hours, miles = F.col("trip_duration_hours"), F.col("trip_distance")

@@ -123,6 +123,28 @@ def daily_anomalies(
     )
 
 
+def service_outages(
+    trips: DataFrame, period: Period = REPORT_YEAR, min_hours: int = 6
+) -> DataFrame:
+    """The silences of ``min_hours`` or more between two successive pickups of a service.
+
+    They point to a lost file or a stoppage, which daily counts show only if it fills a whole day.
+    No such silence fits inside a clock hour, so only each hour's first and last pickup are sorted.
+    """
+    if min_hours < 1:
+        raise ValueError(f"silences are found from one hour up, not from {min_hours}")
+    in_order = Window.partitionBy("service_color").orderBy("silent_until")
+    silence = times.seconds_between(F.col("silent_from"), F.col("silent_until")) / SECONDS_PER_HOUR
+    return (
+        in_period(trips, period)
+        .groupBy("service_color", trip.pickup_date(), trip.pickup_hour())
+        .agg(F.min("pickup_ts").alias("silent_until"), F.max("pickup_ts").alias("last_pickup_ts"))
+        .withColumn("silent_from", F.lag("last_pickup_ts").over(in_order))
+        .select("service_color", "silent_from", "silent_until", silence.alias("silent_hours"))
+        .where(F.col("silent_hours") >= min_hours)
+    )
+
+
 def flag_days_by_month(
     days: DataFrame, keys: Sequence[str], band: Band = STANDARD_BAND
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from cabstand.defaults import REPORT_YEAR
 from cabstand.jobs import daily_counts, figures, ingest, monthly_load, reissues, report, runs
 from cabstand.operators.cleaning import normalize
 from cabstand.plans.catalog import all_plans
@@ -35,8 +36,9 @@ _STREAMS_WITH_ZONES = {
 
 def _report(spark: SparkSession, given: Namespace) -> None:
     """Publish the report's 16 CSV datasets as a new run."""
+    periods = report.ReportPeriods().in_year(given.year)
     settings = report.ReportSettings(
-        given.yellow, given.green, given.zones, given.output, given.stamp, given.multiline
+        given.yellow, given.green, given.zones, given.output, given.stamp, given.multiline, periods
     )
     if given.object_store:
         published = report.run_report_in_store(spark, ObjectStore.from_environment(), settings)
@@ -54,7 +56,8 @@ def _runs(spark: SparkSession, given: Namespace) -> None:
 
 def _figures(spark: SparkSession, given: Namespace) -> None:
     """Save the points behind a run's figures."""
-    points = figures.write_figure_points(runs.ReportRun(spark, given.root, given.stamp), given.output)
+    run = runs.ReportRun(spark, given.root, given.stamp)
+    points = figures.write_figure_points(run, given.output)
     figures.describe_series(points).orderBy("series").show(_SHOWN_ROWS, truncate=False)
 
 
@@ -126,6 +129,9 @@ def _parser() -> argparse.ArgumentParser:
 
     publish = command("report", _report, **services, zones="zone lookup CSV file", output=root)
     publish.add_argument("--stamp", help="names the run; the default is the current time")
+    publish.add_argument(
+        "--year", type=int, default=REPORT_YEAR.first.year, help="year of the dated analyses"
+    )
     publish.add_argument("--multiline", action="store_true", help="fields may hold line breaks")
     publish.add_argument(
         "--object-store", action="store_true", help="paths are keys in the environment's buckets"

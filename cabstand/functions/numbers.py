@@ -30,10 +30,11 @@ def parse_whole(text: Column, data_type: str) -> Column:
 
     Unusual spellings go through exact decimals, because a double would round large ids.
     """
+    digits = F.substring_index(text, ".", 1)
     rough = parse_decimal(text)
     exact = text.try_cast("decimal(38,19)")
     return (
-        F.when(text.rlike(_SMALL_WHOLE_PATTERN), F.substring_index(text, ".", 1).try_cast(data_type))
+        F.when(text.rlike(_SMALL_WHOLE_PATTERN), digits.try_cast(data_type))
         .when((rough == 0) & text.rlike(_ZERO_PATTERN), F.lit(0).cast(data_type))
         .when((F.abs(rough) >= 1) & (exact % 1 == 0), exact.try_cast(data_type))
     )

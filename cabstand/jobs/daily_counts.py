@@ -52,8 +52,3 @@ def merge_delivery(table: StoredTable, trips: DataFrame, delivery: str) -> bool:
     )
     table.append(touched.drop("touched"), label)
     return True
-
-
-def compact(table: StoredTable) -> None:
-    """Rewrite the current rows as one commit, so that readers skip all superseded ones."""
-    table.replace(read_daily_counts(table), "compaction")

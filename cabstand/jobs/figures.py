@@ -34,8 +34,9 @@ def _summary_points(layout: Layout) -> list[Column]:
         share = F.when(first.isNotNull(), F.col("percent_pass_count"))
         return aliased({"x": first, "y": share, "label": percent_label(share)})
     if layout is datasets.ANOMALY_DAYS:
-        shown = {"x": "pickup_day", "mean": "mean_trips", "lower": "anom_lower", "upper": "anom_upper"}
-        return aliased({"y": count} | {role: F.col(name) for role, name in shown.items()})
+        guides = {"mean": "mean_trips", "lower": "anom_lower", "upper": "anom_upper"}
+        lines = {role: F.col(name) for role, name in guides.items()}
+        return aliased({"x": F.col("pickup_day"), "y": count} | lines)
     if layout is datasets.HIGH_FARE_DAYS:
         return aliased({"x": first, "y": count})
     if layout is datasets.SERVICE_BOROUGHS:

@@ -42,4 +42,5 @@ def store_originals(table: StoredTable, rows: DataFrame) -> None:
 
 def read_current_trips(table: StoredTable) -> DataFrame:
     """The trips of every file's newest revision."""
-    return table.read().join(broadcast_if_small(stored_revisions(table)), _ISSUE, "left_semi")
+    superseded = table.read(LEDGER).join(stored_revisions(table), _ISSUE, "left_anti")
+    return table.read().join(broadcast_if_small(superseded), _ISSUE, "left_anti")

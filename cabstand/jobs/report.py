@@ -36,6 +36,9 @@ class ReportPeriods:
     fare_per_mile: Period = defaults.FARE_PER_MILE_PERIOD
     durations: Period = defaults.DURATION_PERIOD
 
+    def in_year(self, year: int) -> "ReportPeriods":
+        return ReportPeriods(**{name: period.in_year(year) for name, period in vars(self).items()})
+
 
 @dataclass(frozen=True)
 class ReportSettings:

@@ -7,6 +7,7 @@ trips. Predictions are array lookups in a column expression.
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -32,6 +33,11 @@ class Factor:
     level: Column
     levels: int
 
+    def as_category(self, name: str) -> Column:
+        """The level, marked so that Spark ML need not scan the rows to count the levels."""
+        category = {"type": "nominal", "num_vals": self.levels}
+        return self.level.alias(name, metadata={"ml_attr": category})
+
 
 def service_factor() -> Factor:
     return Factor((F.col("service_color") == YELLOW).cast("int"), 2)
@@ -59,8 +65,7 @@ class FactorModel:
         """The intercept plus the effects that apply to a trip."""
         total = F.lit(self.intercept)
         for name, effects in self.effects.items():
-            listed = F.split(F.lit(",".join(map(repr, effects))), ",").cast("array<double>")
-            total += listed[factors[name].level]
+            total += F.lit(np.array(effects))[factors[name].level]
         return total
 
 
@@ -68,10 +73,7 @@ def fit_factors(
     trips: DataFrame, factors: Mapping[str, Factor], label: Column, family: str
 ) -> FactorModel:
     """Fit a ``"gaussian"`` or ``"binomial"`` model of ``label``. Without trips, its total is 0."""
-    levels = [
-        factor.level.alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": factor.levels}})
-        for name, factor in factors.items()
-    ]
+    levels = [factor.as_category(name) for name, factor in factors.items()]
     cells = checkpoint(
         trips.select(*levels, label.alias("label"))
         .groupBy(*factors)

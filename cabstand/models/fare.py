@@ -1,7 +1,7 @@
 """The fare to expect for a trip: its service's tariff, unless its journey has a flat fare.
 
 Overcharges are what the model is meant to expose, so it must not learn from them. The tariff is
-fitted under Huber's loss, and a flat fare needs the majority of its journey's trips.
+fitted under Huber's loss, and a flat fare needs over two thirds of its journey's trips.
 """
 
 from dataclasses import dataclass
@@ -48,7 +48,7 @@ def _fit_tariffs(examples: DataFrame) -> dict[str, list[float]]:
 
 
 def _metered_fare(tariffs: dict[str, list[float]]) -> Column:
-    fare = linear(per_key("service_color", tariffs), ["trip_distance", trip.duration_secs()])
+    fare = linear(per_key("service_color", tariffs), [F.col("trip_distance"), trip.duration_secs()])
     return F.greatest(fare, F.lit(0.0))
 
 
@@ -56,7 +56,7 @@ def _flat_fares(charges: DataFrame, journey: tuple[str, str]) -> DataFrame:
     counts = charges.dropna(subset=journey).groupBy(*journey, "flat_fare").agg(*sums("trip_count"))
     return broadcast_if_small(
         counts.withColumn("journey_trips", total_within("trip_count", *journey))
-        .where("flat_fare IS NOT NULL AND 2 * trip_count > journey_trips")
+        .where("flat_fare IS NOT NULL AND 3 * trip_count > 2 * journey_trips")
         .where(F.col("trip_count") >= _FLAT_FARE_MIN_TRIPS)
         .select(*journey, "flat_fare")
     )
@@ -66,8 +66,8 @@ def fit_fare_model(trips: DataFrame, zones: DataFrame) -> FareModel:
     """Learn from the plausible ones among ``trips``."""
     examples = trips.where(trip.is_plausible()).select("*", trip.duration_secs())
     tariffs = _fit_tariffs(examples)
-    fare = F.col("fare_amount")
-    unmetered = F.when(F.abs(fare - _metered_fare(tariffs)) > _METER_SLACK, F.rint(fare * 100) / 100)
+    fare = F.rint(F.col("fare_amount") * 100) / 100
+    unmetered = F.when(F.abs(fare - _metered_fare(tariffs)) > _METER_SLACK, fare)
     charges = checkpoint(enrich(count_by(examples, *ROUTE, unmetered.alias("flat_fare")), zones))
     return FareModel(tariffs, {journey: _flat_fares(charges, journey) for journey in _JOURNEYS})
 

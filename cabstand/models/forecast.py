@@ -41,7 +41,8 @@ def _weekday_forecasts(means: DataFrame) -> DataFrame:
     }
     week_trips = (F.col("zone_usual") + F.col("zone_recent")) / 2
     own_share = F.try_divide("usual", "zone_usual")
-    city_share = F.try_divide(total_within("usual", "weekday"), total_within("zone_usual", "weekday"))
+    city_day, city_week = total_within("usual", "weekday"), total_within("zone_usual", "weekday")
+    city_share = F.try_divide(city_day, city_week)
     trust = F.col("zone_seen") / (F.col("zone_seen") + _RHYTHM_PRIOR_TRIPS)
     forecast = F.coalesce(week_trips * (trust * own_share + (1 - trust) * city_share), F.lit(0.0))
     return means.withColumns(zone_totals).select(

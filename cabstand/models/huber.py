@@ -75,11 +75,12 @@ def _loss_sums(terms: Sequence[Column], threshold: float) -> list[Column]:
     size = F.abs(residual)
     capped = F.least(size, F.lit(threshold))
     weight = copies * threshold / F.greatest(size, F.lit(threshold))
+    greatest_pull = (F.sum(copies * F.abs(term)) * threshold for term in terms)
     curvature = (F.array(*(F.sum(weight * one * other) for other in terms)) for one in terms)
     return [
         F.sum(copies * capped * (size - capped / 2)).alias("loss"),
         F.array(*(F.sum(weight * residual * term) for term in terms)).alias("pull"),
-        F.array(*(F.sum(copies * F.abs(term)) * threshold for term in terms)).alias("greatest_pull"),
+        F.array(*greatest_pull).alias("greatest_pull"),
         F.array(*curvature).alias("curvature"),
     ]
 
@@ -102,11 +103,12 @@ def fit_huber(
     inlier = (F.abs("residual") <= threshold).alias("inlier")
     searches = {group: _Search(np.zeros(len(terms))) for group in groups}
     for _ in range(_MAX_PASSES):
-        trials = {group: search.trial.tolist() for group, search in searches.items() if not search.done}
+        trials = {name: each.trial.tolist() for name, each in searches.items() if not each.done}
         if not trials:
-            return {group: search.best.coefficients.tolist() for group, search in searches.items()}
-        residual = F.col(target) - linear(per_key(key, trials), features)
-        sums = points.withColumn("residual", residual).groupBy(key, inlier).agg(*aggregates).collect()
+            return {name: each.best.coefficients.tolist() for name, each in searches.items()}
+        residual = F.col(target) - linear(per_key(key, trials), terms[1:])
+        fitted = points.withColumn("residual", residual)
+        sums = fitted.groupBy(key, inlier).agg(*aggregates).collect()
         for group in trials:
             if own := [row for row in sums if row[key] == group]:
                 searches[group].advance(_Fit.of(searches[group].trial, own))
@@ -115,7 +117,6 @@ def fit_huber(
     raise ArithmeticError(f"the fit of {target} did not settle in {_MAX_PASSES} passes")
 
 
-def linear(coefficients: Column, features: Sequence[Column | str]) -> Column:
+def linear(coefficients: Column, features: Sequence[Column]) -> Column:
     """Apply an array of coefficients, as :func:`fit_huber` orders them, to the features."""
-    columns = [F.col(name) if isinstance(name, str) else name for name in features]
-    return sum((coefficients[at] * column for at, column in enumerate(columns, 1)), coefficients[0])
+    return sum((coefficients[at] * value for at, value in enumerate(features, 1)), coefficients[0])

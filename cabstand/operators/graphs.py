@@ -1,7 +1,5 @@
 """Graph algorithms as repeated joins. Each cuts its lineage with checkpoints as it goes."""
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,14 +97,15 @@ def linked_groups(links: DataFrame) -> DataFrame:
     Following successors leads all of a group into the same cycle, whose lowest node labels the
     group. Walks double in length with each join, so a chain of n nodes takes log n joins.
     """
-    walks = checkpoint(
-        links.select(
-            "node", F.coalesce("successor", "node").alias("end"), F.col("node").alias("lowest")
-        )
+    walks = links.select(
+        "node", F.coalesce("successor", "node").alias("end"), F.col("node").alias("lowest")
     )
-    doublings = walks.count().bit_length() + 1
-    for _ in range(math.ceil(doublings / 2)):
+    while True:
         walks = checkpoint(_double(_double(walks)))
+        ahead = walks.select("node", "label").toDF("successor", "label_ahead")
+        labelled = links.join(walks, "node").join(ahead, "successor")
+        if labelled.where("label != label_ahead").isEmpty():
+            break
     group = Window.partitionBy("label")
     return walks.select(
         "node",
@@ -121,8 +120,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     ``edges`` has those three columns, with whole, positive lengths. ``edge_count`` is the fewest
     edges among the shortest paths. Each pass extends only the paths that the last one improved.
     """
-    cost = F.shiftleft(F.col("length").cast("bigint"), _EDGE_COUNT_BITS) + 1
-    steps = checkpoint(edges.where("source != target").select("source", "target", cost.alias("cost")))
+    cost = (F.shiftleft(F.col("length").cast("bigint"), _EDGE_COUNT_BITS) + 1).alias("cost")
+    steps = checkpoint(edges.where("source != target").select("source", "target", cost))
     onward = steps.toDF("target", "next_target", "next_cost")
     paths = improved = steps
     while not improved.isEmpty():

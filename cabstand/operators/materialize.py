@@ -53,13 +53,15 @@ def staged(frame: DataFrame) -> Iterator[DataFrame]:
         yield spark.read.schema(frame.schema).parquet(f"{scratch}/rows")
 
 
-def _size_in_bytes(frame: DataFrame) -> int:
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Measure ``frame``, which takes a pass over it, and compare it with the broadcast limit."""
     row_bytes = F.lit(8 * (len(frame.columns) + 1))
     for field in frame.schema:
         if not isinstance(field.dataType, (NumericType, BooleanType, DatetimeType)):
             as_text = F.col(quoted(field.name)).cast("string")
             row_bytes += F.coalesce(F.octet_length(as_text), F.lit(0))
-    return frame.agg(F.sum(row_bytes)).first()[0] or 0
+    limit = frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= int(limit)
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -68,6 +70,5 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     Spark cannot foresee that an aggregate of the trips is small, and would shuffle the trips to
     meet it. Beyond the limit that shuffle does happen, and adaptive execution splits its hot keys.
     """
-    limit = frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
     pinned = checkpoint(frame)
-    return pinned.hint("broadcast" if _size_in_bytes(pinned) <= int(limit) else "merge")
+    return pinned.hint("broadcast" if fits_broadcast(pinned) else "merge")

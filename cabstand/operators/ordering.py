@@ -18,25 +18,25 @@ def _pin_places(frame: DataFrame) -> DataFrame:
 
 
 def split_by_range(frame: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort rows into ranges of about equal size, adding ``RANGE`` and ``SERIAL``.
+    """Sort rows that differ in ``order`` into ranges of about equal size.
 
     ``RANGE`` numbers the ranges in order, and ``SERIAL`` goes up by one from row to row inside
-    each. The input partition breaks ties, so a huge run of equal rows is split over ranges too.
-    Range borders come from a random sample; the checkpoint makes all readers see the same ones.
+    each. Range borders come from a random sample; the checkpoint makes all readers see the same.
     """
-    return _pin_places(
-        frame.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
-        .drop("_origin")
-        .sortWithinPartitions(*order)
-    )
+    return _pin_places(frame.repartitionByRange(*order).sortWithinPartitions(*order))
 
 
 def with_row_index(
     frame: DataFrame, order: Sequence[str] = (), name: str = "row_index"
 ) -> DataFrame:
-    """Number all rows from 0 without gaps: ascending by ``order``, or else as they come."""
-    ranged = split_by_range(frame, order) if order else _pin_places(frame)
+    """Number all rows from 0 without gaps: ascending by ``order``, or else as they come.
+
+    ``frame`` is computed once. A row's place in it breaks ties, so that a huge run of equal rows
+    is spread over many ranges like any other rows.
+    """
+    ranged = _pin_places(frame)
+    if order:
+        ranged = split_by_range(ranged, [*order, SERIAL])
     sizes = ranged.groupBy(RANGE).agg(F.count("*").alias("size"), F.min(SERIAL).alias("first"))
     rows_before = running_total("size", [], RANGE) - F.col("size")
     # One row per shuffle partition, however many rows are numbered.

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.operators.counting import running_total, total_within
-from cabstand.operators.frames import join_null_safe
+from cabstand.operators.frames import join_null_safe, with_overall
 from cabstand.operators.materialize import broadcast_if_small
 from cabstand.operators.ordering import with_row_index
 
@@ -33,17 +33,15 @@ def _draws_between(start: Column, end: Column, size: Column, total: Column, seed
     return draws_before(end) - draws_before(start)
 
 
-def sample_fraction(frame: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Exactly ``fraction`` of the rows, rounded half to even, drawn without replacement."""
+def mark_sample(frame: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Add ``drawn``, which is true for exactly ``fraction`` of the rows, halves going to even."""
     if not 0 <= fraction <= 1:
         raise ValueError(f"fraction must lie between 0 and 1, not {fraction}")
     shuffled = with_row_index(_with_ticket(frame, seed), ["_ticket", *frame.columns], "_place")
     place, total = F.col("_place"), F.col("_total")
-    return (
-        shuffled.withColumn("_total", shuffled.agg(F.count("*")).scalar())
-        .where(_draws_between(place, place + 1, F.rint(total * fraction), total, seed) > 0)
-        .select(*frame.columns)
-    )
+    drawn = _draws_between(place, place + 1, F.rint(total * fraction), total, seed) > 0
+    counted = with_overall(shuffled, "_total", F.count("*"))
+    return counted.select(*frame.columns, drawn.alias("drawn"))
 
 
 def sample_per_stratum(frame: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
@@ -72,11 +70,12 @@ def sample_per_stratum(frame: DataFrame, strata: Sequence[str], size: int, seed:
         .where(draws > 0)
         .drop("_held")
     )
+    before_in_cell = running_total("_held", cell, "_ticket", *frame.columns) - held
     return (
         join_null_safe(rows, broadcast_if_small(cells), cell)
         .groupBy(*rows.columns, "_start", "stratum_size")
         .agg(F.count("*").alias("_held"))
-        .withColumn("_start", start + running_total("_held", cell, "_ticket", *frame.columns) - held)
+        .withColumn("_start", start + before_in_cell)
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), draws.cast("int"))))
         .select(*frame.columns, total, (total / drawn).alias("weight"))
     )

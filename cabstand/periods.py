@@ -31,6 +31,11 @@ class Period:
         """The ``days`` days that come next."""
         return Period(self.last + timedelta(1), self.last + timedelta(days))
 
+    def in_year(self, year: int) -> "Period":
+        """The same days of the calendar, starting in another year."""
+        shift = year - self.first.year
+        return Period(*(day.replace(year=day.year + shift) for day in (self.first, self.last)))
+
     def covers(self, day: Column) -> Column:
         return day.between(*self._ends())
 

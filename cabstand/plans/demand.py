@@ -82,6 +82,11 @@ def daily_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return timeline.daily_anomalies(read_trips(spark, folder, [YELLOW], ANOMALY_PERIOD))
 
 
+def service_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """The stretches of six hours or more in 2023 in which a service picked nobody up."""
+    return timeline.service_outages(read_trips(spark, folder, period=REPORT_YEAR))
+
+
 def zone_daily_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """The unusually busy or quiet days of 2023 for every service and pickup zone."""
     return timeline.zone_daily_anomalies(read_trips(spark, folder, period=REPORT_YEAR))

@@ -1,6 +1,7 @@
 WITH billed AS (
     SELECT service_color, date_trunc('month', pickup_ts)::DATE AS pickup_month, fare_amount,
-        row(service_color, pickup_ts, dropoff_ts, pulocationid, dolocationid, trip_distance) AS trip,
+        row(service_color, pickup_ts, dropoff_ts, pulocationid, dolocationid, trip_distance)
+            AS trip,
         row_number() OVER (PARTITION BY trip, fare_amount) AS copy_no
     FROM checked
     WHERE pickup_ts IS NOT NULL AND dropoff_ts IS NOT NULL AND good_distance

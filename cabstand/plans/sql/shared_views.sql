@@ -10,9 +10,11 @@ WITH delivered AS (
 ),
 checked AS (
     SELECT *,
-        CASE WHEN pickup_text SIMILAR TO '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d' AND pickup_text >= '0001'
+        CASE WHEN pickup_text SIMILAR TO '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d'
+            AND pickup_text >= '0001'
             THEN try_strptime(pickup_text, '%Y-%m-%d %H:%M:%S') END AS pickup_ts,
-        CASE WHEN dropoff_text SIMILAR TO '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d' AND dropoff_text >= '0001'
+        CASE WHEN dropoff_text SIMILAR TO '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d'
+            AND dropoff_text >= '0001'
             THEN try_strptime(dropoff_text, '%Y-%m-%d %H:%M:%S') END AS dropoff_ts,
         coalesce(isfinite(trip_distance) AND trip_distance >= 0, false) AS good_distance,
         coalesce(isfinite(fare_amount) AND fare_amount >= 0, false) AS good_fare

@@ -56,5 +56,6 @@ def ddl(column_types: dict[str, str]) -> str:
 
 def delivery_columns(service: str) -> dict[str, str]:
     """The declared columns of a service's files. Datetimes arrive as unchecked text."""
-    own = {name: kind for name, kind in COLUMN_TYPES.items() if ONLY_IN.get(name) in (None, service)}
+    foreign = {name for name, owner in ONLY_IN.items() if owner != service}
+    own = {name: data_type for name, data_type in COLUMN_TYPES.items() if name not in foreign}
     return dict.fromkeys(DATETIME_COLUMNS[service], "string") | own

@@ -76,6 +76,10 @@ class StoredTable:
         self._write(rows, name, ROWS)
         self.finish(name)
 
+    def compact(self, keys: Sequence[str]) -> None:
+        """Rewrite a table of upserts as one commit with the newest row of each key."""
+        self.replace(self.read_newest(keys), "compaction")
+
     def finish(self, name: str) -> None:
         """Make a written attempt visible, unless another writer has got in first."""
         if len(self.commits()) != int(name.partition("-")[0]):

@@ -10,7 +10,7 @@ from cabstand.operators.counting import trip_count
 from cabstand.operators.zones import attach_zone, trip_ends
 from cabstand.streaming.job import StreamJob
 
-_WINDOW_KEY = ("window_start", "pickup_borough")
+WINDOW_KEY = ("window_start", "pickup_borough")
 
 
 def start_borough_counts(job: StreamJob, zones: DataFrame) -> StreamingQuery:
@@ -49,10 +49,10 @@ def start_sliding_demand(
         .groupBy(F.window("event_time", length, step), "pickup_borough")
         .agg(trip_count(), F.sum("fare_amount").alias("fare_sum"))
         .withColumn("window_start", times.from_seconds(F.unix_seconds("window.start")))
-        .select(*_WINDOW_KEY, "trip_count", "fare_sum")
+        .select(*WINDOW_KEY, "trip_count", "fare_sum")
     )
     return job.for_each_batch(windows, "update", job.table.append)
 
 
 def read_sliding_demand(job: StreamJob) -> DataFrame:
-    return job.table.read_newest(_WINDOW_KEY)
+    return job.table.read_newest(WINDOW_KEY)

@@ -77,8 +77,8 @@ class StreamJob:
         self, stream: DataFrame, output_mode: str, store: Callable[[DataFrame, str], None]
     ) -> StreamingQuery:
         """Hand each batch to ``store`` with a label. After a stop, the last one may come again."""
-        writer = stream.writeStream.outputMode(output_mode)
-        return self._start(writer.foreachBatch(lambda batch, number: store(batch, f"batch-{number}")))
+        writer = stream.writeStream.foreachBatch(lambda batch, n: store(batch, f"batch-{n}"))
+        return self._start(writer.outputMode(output_mode))
 
     def _arrivals(self, service: str) -> DataFrame:
         reader = self.spark.readStream.schema(ddl(delivery_columns(service)))

@@ -6,8 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cabstand.defaults import EXTREME_FARE_PER_MILE
 from cabstand.functions import trip
-from cabstand.operators.frames import join_null_safe
-from cabstand.operators.materialize import staged
+from cabstand.operators.materialize import checkpoint, fits_broadcast
 from cabstand.operators.zones import attach_zone, enrich
 from cabstand.schema import TRIP_IDENTITY
 from cabstand.sources.stored_table import StoredTable
@@ -44,15 +43,25 @@ def start_fare_alerts(job: StreamJob, zones: DataFrame) -> StreamingQuery:
     return job.append_to_files(fare_alerts(job.trips(), zones), ["service_color"])
 
 
+def _possible_copies(table: StoredTable, arrived: DataFrame) -> DataFrame:
+    """The stored trips of the batch's months or, if it is small, of its very pickup times."""
+    times = checkpoint(arrived.select("pickup_month", "pickup_ts").distinct())
+    months = [row.pickup_month for row in times.select("pickup_month").distinct().collect()]
+    stored = table.read().where(F.col("pickup_month").isin(months))
+    if fits_broadcast(times):
+        return stored.join(F.broadcast(times), "pickup_ts", "left_semi")
+    return stored
+
+
 def append_unseen(table: StoredTable, trips: DataFrame, label: str) -> None:
     """Add the distinct ones among ``trips`` that the table lacks. Doing it twice adds nothing."""
-    with staged(trips.select(*TRIP_IDENTITY, trip.pickup_month())) as arrived:
-        unseen = arrived.distinct()
-        if table.commits():
-            months = [row.pickup_month for row in arrived.select("pickup_month").distinct().collect()]
-            stored = table.read().where(F.col("pickup_month").isin(months))
-            unseen = join_null_safe(unseen, stored, unseen.columns, "left_anti")
-        table.append(unseen, label, partition_by=["pickup_month"])
+    arrived = trips.select(*TRIP_IDENTITY, trip.pickup_month())
+    sightings = arrived.withColumn("stored", F.lit(False))
+    if table.commits():
+        earlier = _possible_copies(table, arrived).withColumn("stored", F.lit(True))
+        sightings = sightings.unionByName(earlier)
+    distinct = sightings.groupBy(*arrived.columns).agg(F.bool_or("stored").alias("stored"))
+    table.append(distinct.where("NOT stored").drop("stored"), label, partition_by=["pickup_month"])
 
 
 def start_distinct_trips(job: StreamJob) -> StreamingQuery:

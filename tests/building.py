@@ -179,8 +179,8 @@ def write_awkward_tables(folder: Path) -> str:
 
 def write_as_csv(tables: str, folder: Path) -> str:
     """The trips as the folders ``yellow`` and ``green``, and the lookup as ``zones.csv``."""
-    files = {"zone_lookup": "zones.csv", "yellow_trips": "yellow/a.csv", "green_trips": "green/a.csv"}
-    for name, file in files.items():
+    files = {f"{service}_trips": f"{service}/trips.csv" for service in (YELLOW, GREEN)}
+    for name, file in (files | {"zone_lookup": "zones.csv"}).items():
         table = pq.read_table(f"{tables}/{name}.parquet")
         header = ZONE_HEADERS if name == "zone_lookup" else table.column_names
         (folder / file).parent.mkdir(exist_ok=True)

@@ -10,6 +10,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from cabstand.plans.catalog import with_shared_views
+
 TABLES = ("yellow_trips", "green_trips", "yellow_reissues", "trip_csv_lines", "zone_lookup")
 
 
@@ -27,6 +29,11 @@ def rows(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in arrow.columns)))
 
 
+def exactly(query: str, folder: str) -> list[tuple]:
+    """The rows of a query over the shared views."""
+    return rows(run_sql(with_shared_views(query), folder))
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that noise in the last digits of a double cannot reorder rows."""
     exact = [repr(value) for value in row if not isinstance(value, float)]

@@ -53,7 +53,7 @@ def test_high_fare_limits_are_strict_and_days_are_ordered(spark):
 
 def test_a_day_on_the_edge_of_the_band_is_ordinary_and_empty_days_lower_the_mean(spark):
     counts = {5: 29, 1: 2, 2: 1, 4: 18}
-    trips = [trip(f"2023-06-0{day} 12:00:00") for day, count in counts.items() for _ in range(count)]
+    trips = [trip(f"2023-06-0{day} 12:00:00") for day, n in counts.items() for _ in range(n)]
     days = timeline.daily_anomalies(cleaned(spark, trips), Period.of("2023-06-01", "2023-06-05"))
     assert [row[1:] for row in rows(days)] == [
         (2, 1, 10.0, 18.0, 2.0, False),
@@ -86,7 +86,8 @@ def test_durations_follow_the_wall_clock_across_a_clock_change(spark):
 def test_the_busiest_month_needs_both_services_and_pools_years_unless_told(spark):
     yellow = ["2022-02", "2023-02", "2023-05", "2023-05", *["2023-07"] * 9]
     green = ["2023-02", "2023-05"]
-    trips = cleaned(spark, *([trip(f"{m}-10 10:00:00") for m in months] for months in (yellow, green)))
+    deliveries = ([trip(f"{month}-10 10:00:00") for month in months] for months in (yellow, green))
+    trips = cleaned(spark, *deliveries)
     assert rows(timeline.busiest_month(trips)) == [(2, 2, 2, 1, 3, "February")]
     assert rows(timeline.busiest_month(trips, by_year=True)) == [(2023, 5, 2, 5, 1, 3, "May")]
 

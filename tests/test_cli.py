@@ -24,7 +24,8 @@ def test_report_runs_and_figures(run, awkward_csv, tmp_path):
     printed = run("report", "--multiline", **inputs, output=tmp_path, stamp="today")
     assert "dropoff_service_zone" in printed and f"published {tmp_path}/cw_out_today" in printed
     assert run("runs", root=tmp_path) == "today: 16 datasets finished\n"
-    assert "yellow_trimmed" in run("figures", root=tmp_path, stamp="today", output=tmp_path / "points")
+    printed = run("figures", root=tmp_path, stamp="today", output=tmp_path / "points")
+    assert "task8/yellow_trimmed" in printed
 
 
 def test_ingest_reads_real_files(run, tmp_path):
@@ -59,7 +60,8 @@ def test_stream_works_off_its_inboxes(run, spark, awkward_tables, awkward_csv, t
     run("stream", "borough-counts", "--files-per-batch=1", **options)
     table = StoredTable(spark, str(tmp_path / "job" / "table"))
     assert len(table.commits()) == 2
-    assert sum(row[3] for row in rows(table.read())) == 2 * read_trips(spark, awkward_tables).count()
+    trip_ends = sum(row[3] for row in rows(table.read()))
+    assert trip_ends == 2 * read_trips(spark, awkward_tables).count()
 
 
 def test_query_shows_or_saves_a_plan(run, spark, small_tables, tmp_path):

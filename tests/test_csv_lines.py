@@ -86,7 +86,9 @@ def judge(names: list[str], line: str) -> tuple[str, tuple | None]:
 
 def test_ingest_stores_accepted_trips_and_quarantines_the_rest(lines, tmp_path):
     judged = [
-        (path, line, *judge(names, line)) for path, _, names, body in files_of(lines) for line in body
+        (path, line, *judge(names, line))
+        for path, _, names, body in files_of(lines)
+        for line in body
     ]
     stored = ingest_csv_lines(lines, str(tmp_path / "ingested"))
     assert_rows(stored.trips, [(path, *trip) for path, _, _, trip in judged if trip])
@@ -137,5 +139,5 @@ def test_types_are_inferred_from_all_values(lines):
             if fields and len(fields) == len(names):
                 for name, text in dict(zip(reversed(names), reversed(fields))).items():
                     values[folder, name] += [text] if text else []
-    expected = [(*key, n, len(values[key]), narrowest_type(values[key])) for key, n in files.items()]
+    expected = [(*key, files[key], len(values[key]), narrowest_type(values[key])) for key in files]
     assert_rows(csv_schema_inference(lines), expected)

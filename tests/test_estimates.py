@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from cabstand.analyses import estimates
 from cabstand.plans import demand, fares, travel
-from cabstand.plans.catalog import with_shared_views
 from tests.building import cleaned, trip
-from tests.comparing import assert_rows, rows, run_sql
+from tests.comparing import assert_rows, exactly, rows
 
 
 @pytest.fixture(params=["large_tables", "awkward_tables"])
@@ -19,10 +18,6 @@ def tables(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def exactly(query: str, tables: str) -> list[tuple]:
-    return rows(run_sql(with_shared_views(query), tables))
-
-
 def test_percentiles_are_real_values_near_their_rank(spark, tables):
     values = defaultdict(list)
     query = "SELECT service_color, trip_distance, hours, fare_per_mile FROM trips"
@@ -111,7 +106,8 @@ def test_the_stratified_sample_mirrors_each_stratum(spark, tables):
     strata, samples = defaultdict(list), defaultdict(list)
     for row in exactly(query, tables):
         strata[row[:2]].append(row[2:])
-    for service, borough, size, weight, *values in rows(demand.borough_stratified_sample(spark, tables)):
+    result = demand.borough_stratified_sample(spark, tables)
+    for service, borough, size, weight, *values in rows(result):
         assert (size, weight) == (len(strata[service, borough]), size / min(size, 1000))
         samples[service, borough].append(tuple(values))
     for key, stratum in strata.items():

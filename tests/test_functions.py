@@ -24,8 +24,9 @@ def evaluate(spark, function, values, data_type="string") -> list:
 
 def garbled_times(count: int) -> list[str]:
     dice, texts = random.Random(1), []
+    sound = ["2023-03-12 02:30:00", "2024-02-29 23:59:59", "0001-01-01 01:01:01"]
     for _ in range(count):
-        text = list(dice.choice(["2023-03-12 02:30:00", "2024-02-29 23:59:59", "0001-01-01 01:01:01"]))
+        text = list(dice.choice(sound))
         for _ in range(dice.randrange(1, 4)):
             del text[dice.randrange(len(text))]
             place = dice.choice([0, len(text), dice.randrange(len(text))])
@@ -71,10 +72,11 @@ def test_seconds_ignore_clock_changes(spark):
 
 
 NUMBER_TEXTS = [
-    *(None, "", "0", "-0", "+7", "007", "1.0", "1.", "1.50", ".8", ".", "-", "1.25E1", "2e1", "5e-1"),
-    *("12,50", "$14.20", "two", "NaN", "Infinity", " 1", "1 ", "1\n", "1d", "0x10", "1e", "٣"),
-    *("2147483647", "2147483648", "-2147483648.00", "9007199254740993", "9223372036854775807"),
-    *("9223372036854775808", "-9223372036854775808", "1e400", "1e-400", "0e400", "1000e-3"),
+    *(None, "", " 1", "1 ", "1\n"),
+    *"0 -0 +7 007 1.0 1. 1.50 .8 . - 1.25E1 2e1 5e-1 1e400 1e-400 0e400 1000e-3".split(),
+    *"12,50 $14.20 two NaN Infinity 1d 0x10 1e ٣".split(),
+    *"2147483647 2147483648 -2147483648.00 9007199254740993".split(),
+    *"9223372036854775807 9223372036854775808 -9223372036854775808".split(),
 ]
 
 
@@ -130,5 +132,6 @@ def test_periods_include_both_ends():
     june = Period.of("2023-06-01", "2023-06-30")
     assert june.days == 30
     assert june.following(2) == Period(date(2023, 7, 1), date(2023, 7, 2))
+    assert june.in_year(2024) == Period.of("2024-06-01", "2024-06-30")
     with pytest.raises(ValueError, match="before it starts"):
         Period.of("2023-06-02", "2023-06-01")

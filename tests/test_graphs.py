@@ -1,7 +1,6 @@
 import random
 
 import numpy as np
-import pytest
 
 from cabstand.analyses.routes import zone_flow_rank
 from cabstand.operators.frames import local_frame

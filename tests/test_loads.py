@@ -68,7 +68,7 @@ def test_daily_counts_merge_a_delivery_once(spark, awkward_tables, table, stop_a
         FROM trips GROUP BY ALL
     """)
     assert_matches_sql(daily_counts.read_daily_counts(table), sql, awkward_tables)
-    daily_counts.compact(table)
+    table.compact(daily_counts.KEY)
     assert not daily_counts.merge_delivery(table, rest, "autumn")
     assert_matches_sql(table.read(), sql, awkward_tables)
 

@@ -16,22 +16,19 @@ from cabstand.plans.catalog import with_shared_views
 from cabstand.schema import GREEN, YELLOW
 from cabstand.sources.tables import read_trips, read_zones
 from tests.building import cleaned, trip
-from tests.comparing import assert_matches_sql, assert_rows, rows, run_sql
+from tests.comparing import assert_matches_sql, assert_rows, exactly, rows
 
 LATER = "pickup_ts >= '2023-11-01'"
 
 
-def exactly(query: str, tables: str) -> list[tuple]:
-    return rows(run_sql(with_shared_views(query), tables))
-
-
 def clip_exactly(ratios: list[float]) -> tuple:
     """Sigma clipping in fractions, which leaves no doubt about a value on the limit."""
     kept, spreads = Counter(map(Fraction, ratios)), []
     while not spreads or spreads[-1][0] != kept.total():
-        mean = sum(value * copies for value, copies in kept.items()) / kept.total()
-        variance = sum((value - mean) ** 2 * copies for value, copies in kept.items()) / kept.total()
-        spreads.append((kept.total(), float(mean), float(variance) ** 0.5))
+        count = kept.total()
+        mean = sum(value * copies for value, copies in kept.items()) / count
+        variance = sum((value - mean) ** 2 * copies for value, copies in kept.items()) / count
+        spreads.append((count, float(mean), float(variance) ** 0.5))
         kept = Counter({v: copies for v, copies in kept.items() if (v - mean) ** 2 <= 9 * variance})
     return *spreads[0][:2], *spreads[-1], len(spreads) - 1
 
@@ -39,7 +36,9 @@ def clip_exactly(ratios: list[float]) -> tuple:
 @pytest.mark.parametrize("tables", ["small_tables", "awkward_tables"])
 def test_the_clipped_mean_matches_exact_arithmetic(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    query = "SELECT service_color, list(fare_per_mile) FROM trips WHERE trip_distance > 0 GROUP BY 1"
+    query = """
+        SELECT service_color, list(fare_per_mile) FROM trips WHERE trip_distance > 0 GROUP BY 1
+    """
     expected = [(service, *clip_exactly(ratios)) for service, ratios in exactly(query, folder)]
     assert_rows(models.fare_per_mile_clipped_mean(spark, folder), expected)
 
@@ -84,7 +83,8 @@ def test_a_line_takes_two_different_distances(spark):
 
 
 def training_median(column: str, tables: str) -> float:
-    return exactly(f"SELECT median({column}) FROM trips WHERE plausible AND NOT {LATER}", tables)[0][0]
+    query = f"SELECT median({column}) FROM trips WHERE plausible AND NOT {LATER}"
+    return exactly(query, tables)[0][0]
 
 
 def test_predicted_durations_halve_the_error_of_the_median(spark, medium_tables):

@@ -14,8 +14,8 @@ from cabstand.operators import materialize, quantiles
 from cabstand.operators.asof import join_latest
 from cabstand.operators.counting import count_by
 from cabstand.operators.frames import local_frame, union_tagged
-from cabstand.operators.ordering import RANGE, split_by_range, with_row_index
-from cabstand.operators.sampling import sample_fraction, sample_per_stratum
+from cabstand.operators.ordering import split_by_range, with_row_index
+from cabstand.operators.sampling import mark_sample, sample_per_stratum
 from cabstand.session import overriding
 from tests.comparing import assert_rows, physical_plan, rows
 
@@ -43,8 +43,9 @@ def test_rows_without_an_order_are_numbered_as_they_come(spark):
 
 
 def test_a_run_of_equal_rows_is_split_over_ranges(spark, pairs):
-    ranged = split_by_range(local_frame(spark, pairs, PAIR).repartition(16), ["value"])
-    assert max(size for _, size in rows(ranged.groupBy(RANGE).count())) < len(pairs) / 5
+    numbered = with_row_index(local_frame(spark, pairs, PAIR).coalesce(1), ["value"])
+    sizes = Counter(rows(numbered.select(F.spark_partition_id())))
+    assert max(sizes.values()) < len(pairs) / 5
 
 
 @pytest.mark.parametrize("ranged", [False, True])
@@ -69,13 +70,13 @@ def test_order_statistics_are_exact(spark, pairs, ranged):
 
 @pytest.mark.parametrize(("size", "half"), [(0, 0), (1, 0), (3, 2), (5, 2), (6, 3)])
 def test_half_a_sample_takes_halves_to_the_even_size(spark, size, half):
-    assert sample_fraction(spark.range(size), 0.5, seed=1).count() == half
+    assert mark_sample(spark.range(size), 0.5, seed=1).where("drawn").count() == half
 
 
 def test_a_sample_depends_on_rows_and_seed_alone(spark, pairs):
     def draw(source: list[tuple], partitions: int, seed: int) -> Counter:
         frame = local_frame(spark, source, PAIR).repartition(partitions)
-        return Counter(rows(sample_fraction(frame, 0.5, seed)))
+        return Counter(rows(mark_sample(frame, 0.5, seed).where("drawn").drop("drawn")))
 
     sample = draw(pairs, 3, seed=1)
     assert sample == draw(pairs[::-1], 11, seed=1) != draw(pairs, 3, seed=2)

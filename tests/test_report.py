@@ -156,23 +156,27 @@ def test_figure_points_carry_what_each_figure_plots(report, expected, tmp_path):
     def series(name: str, *columns: str) -> list[tuple]:
         return rows(points.where(points.series == name).select("x", *columns))
 
-    bars = [(float(at), name, float(n), color) for at, (name, n, color) in enumerate(expected["task9/union"])]
+    ranked = enumerate(expected["task9/union"])
+    bars = [(float(at), name, float(count), color) for at, (name, count, color) in ranked]
     assert_rows(series("task9/union", "label", "y", "service_color"), bars)
     days = [(float(day[2]), float(day[1]), *day[3:6]) for day in expected["task5/yellow"]]
     assert_rows(series("task5/yellow", "y", "mean", "upper", "lower"), days)
     known = [row for row in expected["task7/green"] if row[0] is not None]
     shares = [(float(riders), share, f"{share:.0f}%") for riders, _, share in known]
     assert_rows(series("task7/green", "y", "label"), shares)
-    (_, yellow, _, green, _), = expected["task10/join"]
-    assert sorted(series("task10/join", "y", "label")) == [(0, yellow, "March"), (1, green, "March")]
-    kept = [(hours, miles) for miles, hours in expected["task8/yellow"] if miles < 100 and hours < 10]
+    _, yellow, _, green, _ = expected["task10/join"][0]
+    month_bars = sorted(series("task10/join", "y", "label"))
+    assert month_bars == [(0, yellow, "March"), (1, green, "March")]
+    january = expected["task8/yellow"]
+    kept = [(hours, miles) for miles, hours in january if miles < 100 and hours < 10]
     assert_rows(series("task8/yellow_trimmed", "y"), kept)
 
     rates = [row[0] for row in expected["task6/yellow"] if row[0] is not None]
     assert len(set(series("task6/yellow"))) == len(rates)
     described = {row[0]: row[1:] for row in rows(figures.describe_series(points))}
     assert described.keys() == set(figures.SERIES)
-    assert described["task6/yellow"] == pytest.approx((len(rates), min(rates), max(rates), sum(rates)))
+    totals = (len(rates), min(rates), max(rates), sum(rates))
+    assert described["task6/yellow"] == pytest.approx(totals)
 
 
 def test_a_report_without_trips_still_has_all_datasets(spark, settings, tmp_path):

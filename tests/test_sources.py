@@ -29,7 +29,8 @@ def test_zone_names_survive_csv_exactly(spark, zones, tmp_path):
 
 
 def test_awkward_text_survives_csv_exactly(spark, tmp_path):
-    texts = ['"', '""', '"a"', 'a",', "\\", '\\"', " ", "\t", "#a", "a\r\nb", "a\rb", "\n", "null", "😀"]
+    texts = ['"', '""', '"a"', 'a",', "\\", '\\"', "#a", "null", "😀"]
+    texts += [" ", "\t", "\n", "a\r\nb", "a\rb"]
     written = local_frame(spark, [(text, text) for text in texts], {"a": "string", "b": "string"})
     csv_files.write_csv(written, str(tmp_path / "texts"))
     assert_rows(csv_files.read_csv(spark, str(tmp_path / "texts"), multiline=True), rows(written))
@@ -37,7 +38,7 @@ def test_awkward_text_survives_csv_exactly(spark, tmp_path):
 
 def test_the_lookup_is_read_by_header_name(spark, tmp_path):
     lookup = tmp_path / "zones.csv"
-    lookup.write_bytes('\ufeffZONE,extra,service_zone,locationid,Borough\r\n"",x,N/A,7,\r\n'.encode())
+    lookup.write_text('ZONE,extra,service_zone,locationid,Borough\r\n"",x,N/A,7,\r\n', "utf-8-sig")
     assert rows(csv_files.read_zone_csv(spark, str(lookup))) == [(7, None, None, "N/A")]
 
 

@@ -141,7 +141,7 @@ def test_a_spell_stays_open_until_both_services_have_left_its_month(job):
         spells.start_busy_spells(job).awaitTermination()
         return rows(spells.read_busy_spells(job, include_open=False))
 
-    assert advance(YELLOW, "2023-01-31 23:40:00", "2023-02-01 00:00:00", "2023-05-01 09:00:00") == []
-    assert advance(GREEN, "2023-01-31 23:50:00", "2023-02-20 09:00:00") == []
+    assert not advance(YELLOW, "2023-01-31 23:40:00", "2023-02-01 00:00:00", "2023-05-01 09:00:00")
+    assert not advance(GREEN, "2023-01-31 23:50:00", "2023-02-20 09:00:00")
     finished = advance(GREEN, "2023-02-01 00:10:00", "2023-02-01 00:20:01", "2023-03-01 09:00:00")
     assert finished == [(1, datetime(2023, 1, 31, 23, 40), datetime(2023, 2, 1, 0, 10), 4)]
