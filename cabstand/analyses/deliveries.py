@@ -10,7 +10,7 @@ from cabstand.functions.times import parse_wall_clock
 from cabstand.operators import csv_lines
 from cabstand.operators.counting import count_by, sum_where, sums, trip_count
 from cabstand.operators.frames import union_tagged
-from cabstand.operators.materialize import broadcast_if_small
+from cabstand.operators.materialize import broadcast_if_small, checkpoint, join_hint
 
 # One bit per kind of CSV value, so that a bitwise or tells which kinds a column holds.
 _WHOLE, _DECIMAL, _TIME, _TEXT = 1, 2, 4, 8
@@ -112,12 +112,13 @@ def csv_schema_inference(lines: DataFrame) -> DataFrame:
     name, its first column counts.
     """
     numbered = csv_lines.file_headers(lines).withColumn("file_no", F.monotonically_increasing_id())
-    headers = broadcast_if_small(numbered)
+    headers = checkpoint(numbered)
+    shapes = headers.select("file_path", "file_no", "header_text", "field_count")
     line = F.col("line_text")
-    data = lines.join(headers, "file_path").where((line != "") & (line != F.col("header_text")))
+    data = lines.join(shapes.hint(join_hint(shapes)), "file_path")
     values = (
-        csv_lines.with_fields(data)
-        .where(F.array_size("fields") == F.array_size("names"))
+        csv_lines.with_fields(data.where((line != "") & (line != F.col("header_text"))))
+        .where(F.array_size("fields") == F.col("field_count"))
         .select("file_no", F.posexplode("fields").alias("place", "field"))
         .where(~F.col("field").isin("", '""'))
         .withColumn("value", unquote(F.col("field")))

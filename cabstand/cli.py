@@ -63,7 +63,8 @@ def _figures(spark: SparkSession, given: Namespace) -> None:
 
 def _ingest(spark: SparkSession, given: Namespace) -> None:
     """Sort raw CSV files into typed trips and quarantined lines."""
-    stored = ingest.ingest_csv_lines(csv_files.read_lines(spark, given.csv), given.output)
+    with csv_files.numbered_lines(spark, given.csv) as lines:
+        stored = ingest.ingest_csv_lines(lines, given.output)
     stored.quarantine.groupBy("reason").count().show(truncate=False)
 
 

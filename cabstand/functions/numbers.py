@@ -9,6 +9,9 @@ DECIMAL_PATTERN = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _SMALL_WHOLE_PATTERN = r"\A\d{1,9}(?:\.0)?\z"
 _ZERO_PATTERN = r"\A[+-]?[0.]++(?:[eE]|\z)"
 
+# Below this size a double holds every whole number exactly.
+_EXACT_DOUBLES = 2.0**53
+
 
 def is_finite(value: Column) -> Column:
     """False for infinities and for NaN, which Spark orders above infinity."""
@@ -40,6 +43,14 @@ def parse_whole(text: Column, data_type: str) -> Column:
     )
 
 
+def to_whole(value: Column, data_type: str) -> Column:
+    """Like a cast to ``data_type``, but ``1.0`` as text passes and 1.5 gives null."""
+    rough = value.try_cast("double")
+    return F.when(F.abs(rough) >= _EXACT_DOUBLES, value.try_cast(data_type)).when(
+        rough == F.rint(rough), rough.try_cast(data_type)
+    )
+
+
 def percent(part: Column, whole: Column) -> Column:
     return F.try_divide(part, whole) * 100
 
@@ -52,12 +63,13 @@ def percent_label(value: Column) -> Column:
 def round_down(value: Column, step: float) -> Column:
     """The multiple of ``step`` at or below ``value``, also beyond the range of ``floor``."""
     steps = value / step
-    return F.when(F.abs(steps) < 2.0**53, F.floor(steps)).otherwise(steps) * step
+    return F.when(F.abs(steps) < _EXACT_DOUBLES, F.floor(steps)).otherwise(steps) * step
 
 
 def log_band(value: Column, unit: float, per_doubling: int) -> Column:
     """Number bands that widen with the value: 0 around zero, negative for negative values."""
-    return (F.signum(value) * F.log2(1 + F.abs(value) / unit) * per_doubling).try_cast("int")
+    doublings = F.log2(F.abs(value) + unit) - math.log2(unit)
+    return (F.signum(value) * doublings * per_doubling).try_cast("int")
 
 
 def is_outside(value: Column, lower: Column, upper: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cabstand.functions import trip
 from cabstand.operators.cleaning import clean
 from cabstand.operators.counting import trip_count
-from cabstand.operators.materialize import broadcast_if_small
+from cabstand.operators.materialize import checkpoint, join_hint
 from cabstand.operators.zones import enrich
 from cabstand.sources.stored_table import LEDGER, StoredTable
 
@@ -39,15 +39,17 @@ def load_deliveries(
     A stop costs at most the work on ``months_per_commit`` months. A late trip is added to the
     partition of its pickup month as a new file, so nothing stored is read or rewritten.
     """
-    pending = broadcast_if_small(pending_deliveries(table, rows))
+    pending = checkpoint(pending_deliveries(table, rows))
+    hint = join_hint(pending)
     months = sorted(row.file_month for row in pending.select("file_month").distinct().collect())
     steps = [months[at : at + months_per_commit] for at in range(0, len(months), months_per_commit)]
     if not steps and not table.commits():
+        # A first load creates the table even if it brings nothing.
         steps = [[]]
     for step in steps:
         in_step = F.col("file_month").isin(step)
         deliveries = pending.where(in_step)
-        fresh = rows.where(in_step).join(deliveries, list(DELIVERY), "left_semi")
+        fresh = rows.where(in_step).join(deliveries.hint(hint), list(DELIVERY), "left_semi")
         trips = enrich(clean(fresh), zones).select("*", trip.pickup_month())
         table.append(trips, "load", partition_by=PARTITIONS, ledger=deliveries)
         logger.info("loaded the deliveries of %s into %s", list(map(str, step)), table.folder)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cabstand.analyses.deliveries import newest_revisions
 from cabstand.operators.cleaning import clean
-from cabstand.operators.materialize import broadcast_if_small
+from cabstand.operators.materialize import broadcast_if_small, checkpoint, join_hint
 from cabstand.sources.stored_table import LEDGER, StoredTable
 
 _ISSUE = ["source_file", "revision"]
@@ -30,9 +30,11 @@ def apply_revisions(table: StoredTable, rows: DataFrame) -> None:
         stored = stored_revisions(table).withColumnRenamed("revision", "stored")
         issues = issues.join(stored, "source_file", "left")
         issues = issues.where("stored IS NULL OR revision > stored").drop("stored")
-    issues = broadcast_if_small(issues)
-    if not table.commits() or not issues.isEmpty():
-        table.append(clean(rows.join(issues, _ISSUE, "left_semi")), "revisions", ledger=issues)
+    issues = checkpoint(issues)
+    if table.commits() and issues.isEmpty():
+        return
+    fresh = rows.join(issues.hint(join_hint(issues)), _ISSUE, "left_semi")
+    table.append(clean(fresh), "revisions", ledger=issues)
 
 
 def store_originals(table: StoredTable, rows: DataFrame) -> None:

@@ -4,6 +4,7 @@ Parsing CSV is by far the dearest step, so it happens once. The few columns that
 are held as Parquet for the length of the run.
 """
 
+import logging
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from cabstand.schema import GREEN, SERVICES, TRIP_IDENTITY, YELLOW
 from cabstand.sources.csv_files import read_csv_folder, read_zone_csv
 from cabstand.sources.object_store import ObjectStore
 
+logger = logging.getLogger(__name__)
+
 _ANALYSED_COLUMNS = (*TRIP_IDENTITY, "passenger_count")
 _END_PREFIXES = {"pickup": "pu", "dropoff": "do"}
 
@@ -108,6 +111,7 @@ def publish_report(run: ReportRun, settings: ReportSettings) -> Report:
     located = {service: enrich(trips, zones) for service, trips in by_service.items()}
     with staged(union_all(by_service.values()).select(*_ANALYSED_COLUMNS)) as trips:
         run.publish(build_datasets(trips, zones, settings.periods))
+        logger.info("published %d datasets in %s", len(DATASETS), run.folder)
         return Report(run, checkpoint(table_shapes(located, trips)))
 
 

@@ -2,7 +2,8 @@
 
 Each aspect of a trip is judged in a context: a fare among trips of about that distance, an hour
 among pickups in that zone. Its surprise is the logarithm of how much rarer it is there than the
-most common value, as in the histogram-based outlier score (Goldstein and Dengel, 2012).
+most common value, as in the histogram-based outlier score (Goldstein and Dengel, 2012). Rarity
+cannot tell the odd from the absurd, so measures also count how many bands they lie off that value.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cabstand.functions import trip
 from cabstand.functions.numbers import log_band
-from cabstand.operators.counting import trip_count
+from cabstand.operators.counting import busiest_first, trip_count
 from cabstand.operators.frames import join_null_safe
 from cabstand.operators.materialize import broadcast_if_small, checkpoint
 from cabstand.operators.zones import enrich
@@ -43,9 +44,13 @@ def _grouping_id(cell: tuple[str, ...]) -> int:
 
 def _surprises(counts: DataFrame, aspect: str) -> DataFrame:
     cell = ASPECTS[aspect]
-    most_common = F.max("trip_count").over(Window.partitionBy(*cell[:-1]))
-    surprise = F.log(most_common / F.col("trip_count")).alias(f"{aspect}_surprise")
-    return counts.where(F.col("grouping") == _grouping_id(cell)).select(*cell, surprise)
+    judged, context = F.col(cell[-1]), Window.partitionBy(*cell[:-1])
+    commonest = context.orderBy(*busiest_first(cell[-1]))
+    surprise = F.log(F.first("trip_count").over(commonest) / F.col("trip_count"))
+    if cell[-1].endswith("_band"):
+        surprise += F.abs(judged - F.first(judged).over(commonest))
+    own = counts.where(F.col("grouping") == _grouping_id(cell))
+    return own.select(*cell, surprise.alias(f"{aspect}_surprise"))
 
 
 def score_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:

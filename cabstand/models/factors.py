@@ -33,11 +33,6 @@ class Factor:
     level: Column
     levels: int
 
-    def as_category(self, name: str) -> Column:
-        """The level, marked so that Spark ML need not scan the rows to count the levels."""
-        category = {"type": "nominal", "num_vals": self.levels}
-        return self.level.alias(name, metadata={"ml_attr": category})
-
 
 def service_factor() -> Factor:
     return Factor((F.col("service_color") == YELLOW).cast("int"), 2)
@@ -69,16 +64,23 @@ class FactorModel:
         return total
 
 
+def _with_every_level(cells: DataFrame, factors: Mapping[str, Factor]) -> DataFrame:
+    """Declare all levels, and give each a nearly weightless cell, as the exact solver needs."""
+    levels = [(F.col("id") % factor.levels).cast("int") for factor in factors.values()]
+    rows = cells.sparkSession.range(0, max(factor.levels for factor in factors.values()), 1, 1)
+    cells = cells.union(rows.select(*levels, F.lit(1e-6), F.lit(0.5)))
+    for name, factor in factors.items():
+        category = {"type": "nominal", "num_vals": factor.levels}
+        cells = cells.withMetadata(name, {"ml_attr": category})
+    return cells
+
+
 def fit_factors(
     trips: DataFrame, factors: Mapping[str, Factor], label: Column, family: str
 ) -> FactorModel:
     """Fit a ``"gaussian"`` or ``"binomial"`` model of ``label``. Without trips, its total is 0."""
-    levels = [factor.as_category(name) for name, factor in factors.items()]
-    cells = checkpoint(
-        trips.select(*levels, label.alias("label"))
-        .groupBy(*factors)
-        .agg(trip_count(), F.avg("label").alias("label"))
-    )
+    levels = [factor.level.alias(name) for name, factor in factors.items()]
+    cells = checkpoint(trips.groupBy(*levels).agg(trip_count(), F.avg(label).alias("label")))
     total_trips = cells.agg(F.sum("trip_count")).first()[0]
     if not total_trips:
         return FactorModel(0.0, {})
@@ -91,7 +93,7 @@ def fit_factors(
             family=family, weightCol="trip_count", regParam=_PRIOR_TRIPS / total_trips, tol=1e-3
         ),
     ]
-    fitted = Pipeline(stages=stages).fit(cells).stages[-1]
+    fitted = Pipeline(stages=stages).fit(_with_every_level(cells, factors)).stages[-1]
     remaining, effects = fitted.coefficients.toArray().tolist(), {}
     for name, factor in factors.items():
         effects[name], remaining = remaining[: factor.levels], remaining[factor.levels :]

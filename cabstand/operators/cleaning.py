@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions import trip
-from cabstand.functions.numbers import is_non_negative, parse_whole
+from cabstand.functions.numbers import is_non_negative, to_whole
 from cabstand.functions.times import parse_wall_clock
 from cabstand.operators.frames import quoted, union_all, with_columns_once
 from cabstand.periods import Period
@@ -34,7 +34,7 @@ def service_of(raw: DataFrame) -> str:
 
 def _cast(value: Column, data_type: str) -> Column:
     if data_type in ("int", "bigint"):
-        return parse_whole(value.cast("string"), data_type)
+        return to_whole(value, data_type)
     return value.try_cast(data_type)
 
 

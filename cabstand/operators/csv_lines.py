@@ -11,7 +11,7 @@ from cabstand.functions.csv_text import split_fields, unquote
 from cabstand.functions.numbers import parse_decimal, parse_whole
 from cabstand.operators.cleaning import DATETIME_NAMES, failed_checks, with_times
 from cabstand.operators.frames import aliased, with_columns_once
-from cabstand.operators.materialize import broadcast_if_small
+from cabstand.operators.materialize import broadcast_if_small, checkpoint, join_hint
 from cabstand.schema import COLUMN_TYPES, DATETIME_COLUMNS, MEASURES, OPTIONAL_COLUMNS
 
 # The verdicts on a line. One that fails a cleaning check gets that check's name instead.
@@ -26,9 +26,10 @@ ACCEPTED = "accepted"
 def file_headers(lines: DataFrame) -> DataFrame:
     """Each file's lowest-numbered line: ``header_no``, ``header_text`` and lower-case ``names``.
 
-    ``service_color`` is the service whose datetimes the header names, or null.
+    ``field_count`` counts the names. ``service_color`` is the service whose datetimes are among
+    them, or null.
     """
-    firsts = broadcast_if_small(lines.groupBy("file_path").agg(F.min("line_no").alias("line_no")))
+    firsts = checkpoint(lines.groupBy("file_path").agg(F.min("line_no").alias("line_no")))
     # A literal bound reaches the scan, which then skips all pages but the start of each file.
     bound = firsts.agg(F.max("line_no")).first()[0]
     names = F.transform(split_fields(F.col("line_text")), lambda name: F.lower(unquote(name)))
@@ -38,14 +39,14 @@ def file_headers(lines: DataFrame) -> DataFrame:
     ]
     return (
         lines.where(F.col("line_no") <= bound)
-        .join(firsts, ["file_path", "line_no"], "left_semi")
+        .join(firsts.hint(join_hint(firsts)), ["file_path", "line_no"], "left_semi")
         .select(
             "file_path",
             F.col("line_no").alias("header_no"),
             F.col("line_text").alias("header_text"),
             names.alias("names"),
         )
-        .withColumn("service_color", F.coalesce(*services))
+        .withColumns({"field_count": F.array_size("names"), "service_color": F.coalesce(*services)})
     )
 
 
@@ -87,7 +88,7 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
         "file_path",
         "header_no",
         "service_color",
-        F.array_size("names").alias("field_count"),
+        "field_count",
         F.struct(*aliased(places)).alias("places"),
     )
     texts = {name: unquote(F.get("fields", F.col(f"places.{name}"))) for name in places}

@@ -17,7 +17,8 @@ def _moves(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     """The walk's ``chance`` to go from ``source`` to ``target``, with random jumps led via a hub.
 
     The hub takes two moves per node where direct jumps would take all pairs, and it leaves the
-    proportions among the real nodes as they are. Every node also gets a move to itself.
+    proportions among the real nodes as they are. A move from every node to itself, never taken,
+    lets a step see the score that it replaces.
     """
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     along_edges = edges.join(outflow, "source").select(
@@ -74,7 +75,10 @@ def page_rank(
 
 
 def _double(walks: DataFrame) -> DataFrame:
-    """Continue each walk with the walk that starts where it ends."""
+    """Continue each walk with the walk that starts where it ends.
+
+    ``lowest`` is the lowest node on the whole walk, and ``label`` that on its second half.
+    """
     onward = walks.select(
         F.col("node").alias("end"), F.col("end").alias("far_end"), F.col("lowest").alias("label")
     )

@@ -6,7 +6,7 @@ Everything goes to the shared folder that the cluster names in ``spark.checkpoin
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +38,11 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder in the shared one, for the length of a block."""
+    return filesystem.scratch_folder(spark, shared_folder(spark))
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and cut its lineage."""
     shared_folder(frame.sparkSession)
@@ -47,10 +52,9 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 @contextmanager
 def staged(frame: DataFrame) -> Iterator[DataFrame]:
     """Hold ``frame`` as Parquet while the block runs, so each pass reads only its own columns."""
-    spark = frame.sparkSession
-    with filesystem.scratch_folder(spark, shared_folder(spark)) as scratch:
-        frame.write.parquet(f"{scratch}/rows")
-        yield spark.read.schema(frame.schema).parquet(f"{scratch}/rows")
+    with scratch(frame.sparkSession) as folder:
+        frame.write.parquet(f"{folder}/rows")
+        yield frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -64,11 +68,16 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= int(limit)
 
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Compute one side of a join, measure it, and broadcast it only if it is within the limit.
+def join_hint(frame: DataFrame) -> str:
+    """How to join ``frame`` to the trips: by broadcast only if it is measured to fit.
 
     Spark cannot foresee that an aggregate of the trips is small, and would shuffle the trips to
     meet it. Beyond the limit that shuffle does happen, and adaptive execution splits its hot keys.
     """
+    return "broadcast" if fits_broadcast(frame) else "merge"
+
+
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Compute one side of a join and give it its :func:`join_hint`."""
     pinned = checkpoint(frame)
-    return pinned.hint("broadcast" if fits_broadcast(pinned) else "merge")
+    return pinned.hint(join_hint(pinned))

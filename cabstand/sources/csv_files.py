@@ -2,7 +2,8 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 from cabstand.functions.numbers import parse_whole
 from cabstand.operators.counting import running_total
 from cabstand.operators.frames import quoted, union_all
-from cabstand.operators.materialize import broadcast_if_small, checkpoint
+from cabstand.operators.materialize import broadcast_if_small, staged
 from cabstand.sources import filesystem
 
 # Quotes are doubled inside a quoted field, and white space is part of a value.
@@ -79,26 +80,30 @@ def write_single_csv(summary: DataFrame, path: str, order: Sequence[Column | str
     write_csv(summary.repartition(1).sortWithinPartitions(*order), path)
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+@contextmanager
+def numbered_lines(spark: SparkSession, folder: str) -> Iterator[DataFrame]:
     """Every line below ``folder``, unparsed: ``file_path``, ``line_no`` from 1 and ``line_text``.
 
-    Paths are relative to the folder. A large file is read in blocks by many tasks, and the line
-    counts of the blocks before each one turn its serial numbers into line numbers.
+    Paths are relative to the folder. The text is read once and staged while the block runs.
     """
-    lines = checkpoint(
-        spark.read.text(folder, recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("file_uri"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
-        )
+    text = spark.read.text(folder, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_uri"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line_text"),
     )
+    prefix = unquote(urlsplit(filesystem.full_uri(spark, folder)).path).rstrip("/") + "/"
+    with staged(text) as lines:
+        yield _number_lines(lines, prefix)
+
+
+def _number_lines(lines: DataFrame, prefix: str) -> DataFrame:
+    """A large file is read in blocks. The sizes of the earlier ones say where a block starts."""
     blocks = lines.groupBy("file_uri", "block").agg(
         F.count("*").alias("size"), F.min("serial").alias("first")
     )
     lines_before = running_total("size", ["file_uri"], "block") - F.col("size")
     path = F.url_decode(F.replace(F.parse_url("file_uri", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
-    prefix = unquote(urlsplit(filesystem.full_uri(spark, folder)).path).rstrip("/") + "/"
     blocks = blocks.select(
         "file_uri",
         "block",

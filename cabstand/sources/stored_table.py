@@ -86,13 +86,9 @@ class StoredTable:
             raise RuntimeError(f"{self.folder} changed since this commit began; run it again")
         filesystem.create_file(self.spark, f"{self.folder}/commits/{name}")
 
-    def read(self, part: str = ROWS) -> DataFrame:
-        """The table's rows or its ledger."""
-        return self._read(self._live_commits(), part).drop(_COMMIT)
-
-    def last_ledger(self) -> DataFrame:
-        """The ledger of the newest commit alone, for a job that writes all of it every time."""
-        return self._read(self.commits()[-1:], LEDGER).drop(_COMMIT)
+    def read(self, part: str = ROWS, commits: Sequence[str] = ()) -> DataFrame:
+        """The table's rows or its ledger; only what ``commits`` wrote, if any are named."""
+        return self._read(commits or self._live_commits(), part).drop(_COMMIT)
 
     def read_newest(self, keys: Sequence[str]) -> DataFrame:
         """The last row written for each key, which makes every append an upsert."""

@@ -2,7 +2,7 @@
 
 A session window would sort all of a hot zone's pickups in one task and hide its open sessions.
 Here pickups first shrink to slots as long as the gap, inside which no spell can break, and only
-slots are chained. Finished spells are the table's rows; open ones travel in its ledger.
+slots are chained. Finished spells are the table's rows; open ones are its newest ledger.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cabstand.functions import times
 from cabstand.operators.counting import running_total, sums, trip_count
 from cabstand.operators.materialize import checkpoint
-from cabstand.sources.stored_table import StoredTable
+from cabstand.sources.stored_table import LEDGER, StoredTable
 from cabstand.streaming.job import StreamJob
 
 GAP_SECS = 600
@@ -78,8 +78,8 @@ def extend_spells(
     if table.has(label):
         return
     pieces = _slots(trips, services)
-    if table.commits():
-        pieces = pieces.unionByName(table.last_ledger())
+    if commits := table.commits():
+        pieces = pieces.unionByName(table.read(LEDGER, commits[-1:]))
     spells = checkpoint(_chain(pieces, services))
     months = spells.agg(*(F.trunc(F.max(service), "month") for service in services)).first()
     is_over = F.lit(False)
@@ -100,5 +100,8 @@ def start_busy_spells(job: StreamJob) -> StreamingQuery:
 
 def read_busy_spells(job: StreamJob, include_open: bool = True) -> DataFrame:
     """The finished spells and, unless told otherwise, the open ones as they stand."""
-    finished = job.table.read()
-    return finished.unionByName(_reported(job.table.last_ledger())) if include_open else finished
+    commits = job.table.commits()
+    finished = job.table.read(commits=commits)
+    if not include_open:
+        return finished
+    return finished.unionByName(_reported(job.table.read(LEDGER, commits[-1:])))

@@ -24,9 +24,12 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
+def _fetched(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def rows(table: DataFrame | pa.Table) -> list[tuple]:
-    arrow = table.toArrow() if isinstance(table, DataFrame) else table
-    return list(zip(*(column.to_pylist() for column in arrow.columns)))
+    return list(zip(*(column.to_pylist() for column in _fetched(table).columns)))
 
 
 def exactly(query: str, folder: str) -> list[tuple]:
@@ -59,9 +62,9 @@ def assert_rows(
     assert len(found) == len(wanted), f"{len(found)} rows should be {len(wanted)}"
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(table: DataFrame | pa.Table, sql: str, folder: str) -> None:
     """The same column names, types and rows."""
-    actual, expected = frame.toArrow(), run_sql(sql, folder)
+    actual, expected = _fetched(table), run_sql(sql, folder)
     assert actual.schema.names == expected.schema.names, actual.schema.names
     assert actual.schema.types == expected.schema.types, actual.schema.types
     assert_rows(rows(actual), rows(expected))

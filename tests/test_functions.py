@@ -91,6 +91,12 @@ def test_whole_numbers_must_be_whole_and_fit(spark, data_type, bits):
     assert parsed == [by_hand.whole(text, bits) for text in NUMBER_TEXTS]
 
 
+def test_casting_to_whole_numbers_neither_cuts_fractions_nor_blurs_large_ids(spark):
+    texts = ["1.0", "1.0E7", "9007199254740993", "1.5", "NaN", "Infinity", "1e30", "two", None]
+    cast = evaluate(spark, lambda text: numbers.to_whole(text, "bigint"), texts)
+    assert cast == [1, 10**7, 2**53 + 1, *[None] * 6]
+
+
 def test_every_short_csv_line_splits_as_by_hand(spark):
     lines = ["".join(line) for size in range(8) for line in itertools.product('a,"', repeat=size)]
     lines += ['"' + 'long, ""text"" ' * 5000 + '",end', "," * 20_000 + '"x"', '"' + "open," * 9000]

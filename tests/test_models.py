@@ -136,8 +136,7 @@ def test_solo_chances_rank_well_and_are_calibrated(spark, medium_tables):
     assert chance.mean() == pytest.approx(alone.mean(), abs=0.03)
 
 
-@pytest.mark.parametrize("training", [[], [trip()] * 3], ids=["no trips", "equal trips"])
-@pytest.mark.parametrize(
+each_model = pytest.mark.parametrize(
     ("fit", "predict", "column", "limit"),
     [
         (duration.fit_duration_model, duration.predict_duration, "predicted_secs", 1e6),
@@ -146,6 +145,25 @@ def test_solo_chances_rank_well_and_are_calibrated(spark, medium_tables):
     ],
     ids=["duration", "fare", "solo"],
 )
+
+
+@each_model
+def test_predictions_depend_neither_on_row_order_nor_on_the_answer(
+    spark, awkward_tables, zones, fit, predict, column, limit
+):
+    trips = read_trips(spark, awkward_tables)
+    answers = {"predicted_secs": "secs", "expected_fare": "fare_amount"}
+    answer = answers.get(column, "passenger_count")
+    first, second = (
+        rows(predict(fit(training, zones), cleaned(spark, [later]), zones).select(column))
+        for training, later in ((trips, trip()), (trips.repartition(5), trip(**{answer: 7})))
+    )
+    assert_rows(first, second)
+    assert 0 < first[0][0] < limit
+
+
+@each_model
+@pytest.mark.parametrize("training", [[], [trip()] * 3], ids=["no trips", "equal trips"])
 def test_predictions_stay_in_range_whatever_was_seen(
     spark, zones, training, fit, predict, column, limit
 ):
@@ -229,6 +247,21 @@ def test_planted_oddities_score_in_the_top_two_percent_for_the_right_reason(spar
     assert planted == {reason: (reason, True) for reason in changes}
 
 
+def test_the_scores_find_what_limits_picked_by_eye_find(spark, medium_tables):
+    scored = models.trip_anomaly_scores(spark, medium_tables).toArrow().to_pandas()
+    hours = (scored.dropoff_ts - scored.pickup_ts).dt.total_seconds() / 3600
+    dear_and_short = (scored.fare_amount > 50) & (scored.trip_distance < 1)
+    beyond_limits = dear_and_short | (hours < 0) | (hours >= 10) | (scored.trip_distance >= 100)
+    assert scored.anomaly_score.rank(pct=True)[beyond_limits].min() > 0.95
+
+
+def test_of_equally_rare_fares_the_wilder_scores_higher(spark, zones):
+    fares = [10.0, 30.0, 900.0, 1.7e308]
+    trips = cleaned(spark, [trip()] * 20 + [trip(fare_amount=amount) for amount in fares])
+    scores = dict(rows(anomaly.score_trips(trips, zones).select("fare_amount", "anomaly_score")))
+    assert scores[10.0] == 0 < scores[30.0] < scores[900.0] < scores[1.7e308]
+
+
 def test_every_awkward_trip_gets_a_finite_score(spark, awkward_tables):
     scores = rows(models.trip_anomaly_scores(spark, awkward_tables).select("anomaly_score"))
     assert len(scores) == read_trips(spark, awkward_tables).count()

@@ -1,5 +1,8 @@
 """Every plan that has SQL beside it gives the rows of that SQL."""
 
+from collections.abc import Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from cabstand.plans.catalog import all_plans, plan_sql
@@ -23,19 +26,38 @@ ROWS_WITHOUT_TRIPS = {
 }
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_the_given_tables(spark, medium_tables, name):
-    assert_matches_sql(PLANS[name](spark, medium_tables), plan_sql(PLANS[name]), medium_tables)
+def run_side_by_side(spark, folder: str, names: Iterable[str]) -> dict[str, Future]:
+    """Small plans spend their time in planning, so running several at once is much quicker."""
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            name: pool.submit(lambda plan: plan(spark, folder).toArrow(), PLANS[name])
+            for name in names
+        }
+
+
+@pytest.fixture(scope="module", params=["medium_tables", "awkward_tables"])
+def tables(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, tables) -> dict[str, Future]:
+    return run_side_by_side(spark, tables, WITH_SQL)
+
+
+@pytest.fixture(scope="module")
+def results_without_trips(spark, empty_tables) -> dict[str, Future]:
+    return run_side_by_side(spark, empty_tables, PLANS)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables(spark, awkward_tables, name):
-    assert_matches_sql(PLANS[name](spark, awkward_tables), plan_sql(PLANS[name]), awkward_tables)
+def test_a_plan_gives_the_rows_of_its_sql(results, tables, name):
+    assert_matches_sql(results[name].result(), plan_sql(PLANS[name]), tables)
 
 
 @pytest.mark.parametrize("name", PLANS)
-def test_on_empty_tables(spark, empty_tables, name):
-    assert len(PLANS[name](spark, empty_tables).collect()) == ROWS_WITHOUT_TRIPS.get(name, 0)
+def test_on_empty_tables(results_without_trips, name):
+    assert results_without_trips[name].result().num_rows == ROWS_WITHOUT_TRIPS.get(name, 0)
 
 
 @pytest.mark.parametrize(

@@ -72,8 +72,9 @@ def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path):
     for name, lines in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_text("\n".join(lines) + "\n")
-    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        numbered = rows(csv_files.read_lines(spark, str(folder)))
+    small_blocks = overriding(spark, {"spark.sql.files.maxPartitionBytes": "1000"})
+    with small_blocks, csv_files.numbered_lines(spark, str(folder)) as frame:
+        numbered = rows(frame)
     expected = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
     assert_rows(numbered, expected)
 
