@@ -27,7 +27,6 @@ from cabstand.operators.counting import (
     running_total,
     service_counts,
     sums,
-    top_k,
     total_within,
     trip_count,
 )
@@ -255,16 +254,14 @@ def peak_trips_in_progress(trips: DataFrame) -> DataFrame:
     Trips that last no time, or too long to be believed, are left out.
     """
     day = ["service_color", "day"]
-    under_way = (
+    highest_then_earliest = F.col("under_way") * SECONDS_PER_DAY - F.col("second")
+    peak_ts = times.from_seconds(F.max_by("second", highest_then_earliest))
+    return (
         _fleet_changes(trips)
         .withColumn("day", times.start_of(F.col("second"), SECONDS_PER_DAY))
-        .withColumn("peak_trips", running_total("change", day, "second"))
-        .where("peak_trips > 0")
-    )
-    peak_ts = times.from_seconds(F.col("second"))
-    return top_k(under_way, 1, busiest_first("second", count="peak_trips"), within=day).select(
-        "service_color",
-        F.to_date(peak_ts).alias("trip_date"),
-        "peak_trips",
-        peak_ts.alias("peak_ts"),
+        .withColumn("under_way", running_total("change", day, "second"))
+        .where("under_way > 0")
+        .groupBy(*day)
+        .agg(F.max("under_way").alias("peak_trips"), peak_ts.alias("peak_ts"))
+        .select("service_color", F.to_date("peak_ts").alias("trip_date"), "peak_trips", "peak_ts")
     )

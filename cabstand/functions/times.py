@@ -4,6 +4,8 @@ Meters record local time without a zone, so times are held as ``timestamp_ntz``
 depends on the session time zone. A time in the hour that a clock change skips stays as written.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,6 +45,11 @@ def start_of(seconds: Column, length: int) -> Column:
     return seconds - F.pmod(seconds, F.lit(length))
 
 
+def date_literal(day: date) -> Column:
+    """Like ``lit``, which fails for the very early dates that a broken meter may report."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def days_in_month(day: Column) -> Column:
     return F.dayofmonth(F.last_day(day))
 

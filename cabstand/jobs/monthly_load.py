@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions import trip
+from cabstand.functions.times import date_literal
 from cabstand.operators.cleaning import clean
 from cabstand.operators.counting import trip_count
 from cabstand.operators.materialize import checkpoint, join_hint
@@ -47,7 +48,7 @@ def load_deliveries(
         # A first load creates the table even if it brings nothing.
         steps = [[]]
     for step in steps:
-        in_step = F.col("file_month").isin(step)
+        in_step = F.col("file_month").isin([date_literal(month) for month in step])
         deliveries = pending.where(in_step)
         fresh = rows.where(in_step).join(deliveries.hint(hint), list(DELIVERY), "left_semi")
         trips = enrich(clean(fresh), zones).select("*", trip.pickup_month())

@@ -5,17 +5,17 @@ once Spark has put its ``_SUCCESS`` marker beside it.
 """
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabstand.jobs.datasets import BUSIEST_MONTH, DATASETS
 from cabstand.operators.frames import local_frame, union_all, union_tagged
 from cabstand.schema import ddl
+from cabstand.session import run_side_by_side
 from cabstand.sources import filesystem
 from cabstand.sources.csv_files import read_csv, write_csv, write_single_csv
 
@@ -23,8 +23,6 @@ from cabstand.sources.csv_files import read_csv, write_csv, write_single_csv
 RUN_PREFIX = "cw_out_"
 STAMP_FORMAT = "%d-%m-%Y_%H-%M-%S"
 
-_PARALLEL_WRITES = 8
-
 
 @dataclass(frozen=True)
 class ReportRun:
@@ -59,12 +57,9 @@ class ReportRun:
     def publish(self, frames: Mapping[str, DataFrame]) -> None:
         """Write frames, keyed by dataset and with their columns in the order of its headers.
 
-        A summary becomes one ordered file, and a list of trips a file per task. Most writes are
-        too small to fill a cluster, so several run side by side.
+        A summary becomes one ordered file, and a list of trips a file per task.
         """
-        write = inheritable_thread_target(self.spark)(self._write)
-        with ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
-            list(pool.map(write, frames, frames.values()))
+        run_side_by_side(self.spark, [partial(self._write, *entry) for entry in frames.items()])
 
     def _write(self, dataset: str, frame: DataFrame) -> None:
         layout, path = DATASETS[dataset], f"{self.folder}/{dataset}"

@@ -4,20 +4,22 @@ Trips that agree in all factors are fitted as one weighted cell, so the fit stop
 trips. Predictions are array lookups in a column expression.
 """
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.functions import trip
 from cabstand.operators.counting import trip_count
 from cabstand.operators.materialize import checkpoint
 from cabstand.schema import LOCATION_COLUMNS, YELLOW
+from cabstand.sources import filesystem
 
 # Every effect is pulled towards zero as if this many more trips had shown none.
 _PRIOR_TRIPS = 5
@@ -56,6 +58,14 @@ class FactorModel:
     intercept: float
     effects: dict[str, list[float]]
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a JSON file. Fails if ``path`` exists."""
+        filesystem.create_file(spark, path, json.dumps(asdict(self)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "FactorModel":
+        return cls(**json.loads(filesystem.read_file(spark, path)))
+
     def total(self, factors: Mapping[str, Factor]) -> Column:
         """The intercept plus the effects that apply to a trip."""
         total = F.lit(self.intercept)

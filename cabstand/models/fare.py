@@ -4,9 +4,10 @@ Overcharges are what the model is meant to expose, so it must not learn from the
 fitted under Huber's loss, and a flat fare needs over two thirds of its journey's trips.
 """
 
+import json
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.functions import trip
@@ -17,14 +18,21 @@ from cabstand.operators.frames import per_key
 from cabstand.operators.materialize import broadcast_if_small, checkpoint
 from cabstand.operators.zones import enrich
 from cabstand.schema import ROUTE, SERVICES
+from cabstand.sources import filesystem
 
 _METERED = ("trip_distance", "trip_duration_secs")
 
 # A fare within this many dollars of the tariff counts as metered.
 _METER_SLACK = 1.0
 
+# Huber's fit does not mind how far out an outlier lies, but its sums would overflow.
+_ABSURD_FARE = 1e9
+
 # Flat fares are set between one zone, like an airfield, and a whole service zone.
-_JOURNEYS = (("pulocationid", "dropoff_service_zone"), ("pickup_service_zone", "dolocationid"))
+_JOURNEYS = {
+    "outward": ["pulocationid", "dropoff_service_zone"],
+    "inward": ["pickup_service_zone", "dolocationid"],
+}
 _FLAT_FARE_MIN_TRIPS = 5
 
 
@@ -33,7 +41,18 @@ class FareModel:
     """Per service the dollars per trip, mile and second; per kind of journey its flat fares."""
 
     tariffs: dict[str, list[float]]
-    flat_fares: dict[tuple[str, str], DataFrame]
+    flat_fares: dict[str, DataFrame]
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the flat fares as Parquet and the tariffs as JSON. Fails if they exist."""
+        for kind, fares in self.flat_fares.items():
+            fares.write.parquet(f"{folder}/{kind}")
+        filesystem.create_file(spark, f"{folder}/tariffs.json", json.dumps(self.tariffs))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "FareModel":
+        tariffs = json.loads(filesystem.read_file(spark, f"{folder}/tariffs.json"))
+        return cls(tariffs, {kind: spark.read.parquet(f"{folder}/{kind}") for kind in _JOURNEYS})
 
 
 def _fit_tariffs(examples: DataFrame) -> dict[str, list[float]]:
@@ -52,9 +71,9 @@ def _metered_fare(tariffs: dict[str, list[float]]) -> Column:
     return F.greatest(fare, F.lit(0.0))
 
 
-def _flat_fares(charges: DataFrame, journey: tuple[str, str]) -> DataFrame:
+def _flat_fares(charges: DataFrame, journey: list[str]) -> DataFrame:
     counts = charges.dropna(subset=journey).groupBy(*journey, "flat_fare").agg(*sums("trip_count"))
-    return broadcast_if_small(
+    return (
         counts.withColumn("journey_trips", total_within("trip_count", *journey))
         .where("flat_fare IS NOT NULL AND 3 * trip_count > 2 * journey_trips")
         .where(F.col("trip_count") >= _FLAT_FARE_MIN_TRIPS)
@@ -64,20 +83,25 @@ def _flat_fares(charges: DataFrame, journey: tuple[str, str]) -> DataFrame:
 
 def fit_fare_model(trips: DataFrame, zones: DataFrame) -> FareModel:
     """Learn from the plausible ones among ``trips``."""
-    examples = trips.where(trip.is_plausible()).select("*", trip.duration_secs())
+    examples = (
+        trips.where(trip.is_plausible())
+        .select("*", trip.duration_secs())
+        .withColumn("fare_amount", F.least("fare_amount", F.lit(_ABSURD_FARE)))
+    )
     tariffs = _fit_tariffs(examples)
     fare = F.rint(F.col("fare_amount") * 100) / 100
     unmetered = F.when(F.abs(fare - _metered_fare(tariffs)) > _METER_SLACK, fare)
     charges = checkpoint(enrich(count_by(examples, *ROUTE, unmetered.alias("flat_fare")), zones))
-    return FareModel(tariffs, {journey: _flat_fares(charges, journey) for journey in _JOURNEYS})
+    flat_fares = {kind: _flat_fares(charges, journey) for kind, journey in _JOURNEYS.items()}
+    return FareModel(tariffs, flat_fares)
 
 
 def predict_fare(model: FareModel, trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``expected_fare``, which ignores the trip's own fare, and the ``excess_fare`` over it."""
     priced = enrich(trips, zones).withColumn("expected_fare", _metered_fare(model.tariffs))
-    for journey, fares in model.flat_fares.items():
+    for kind, fares in model.flat_fares.items():
         priced = (
-            priced.join(fares, list(journey), "left")
+            priced.join(broadcast_if_small(fares), _JOURNEYS[kind], "left")
             .withColumn("expected_fare", F.coalesce("flat_fare", "expected_fare"))
             .drop("flat_fare")
         )

@@ -5,6 +5,7 @@ fixed in the unit of the target. Each pass over the points is one aggregate that
 of sums per group.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,8 +15,12 @@ from pyspark.sql import functions as F
 
 from cabstand.operators.frames import per_key
 
+logger = logging.getLogger(__name__)
+
 _MAX_PASSES = 300
+_MAX_IDLE_STEPS = 12
 _TOLERANCE = 1e-10
+_LOSS_NOISE = 1e-13
 
 
 @dataclass(frozen=True)
@@ -56,18 +61,26 @@ class _Search:
     trial: np.ndarray
     best: _Fit | None = None
     caution: float = 1.0
-    done: bool = False
+    idle_steps: int = 0
 
     def advance(self, fit: _Fit) -> None:
         if self.best is None:
             self.best = fit
-        elif fit.loss <= self.best.loss * (1 + 1e-13) or self.caution == 1:
+        elif fit.loss <= self.best.loss * (1 + _LOSS_NOISE) or self.caution == 1:
+            gained = fit.loss < self.best.loss * (1 - _LOSS_NOISE)
+            self.idle_steps = 0 if gained else self.idle_steps + 1
             self.best, self.caution = fit, max(self.caution / 8, 1e-10)
         else:
             self.caution = min(self.caution * 4, 1)
         self.trial = self.best.step(self.caution)
+
+    @property
+    def done(self) -> bool:
+        """Whether the points' pulls cancel out, or doubles are too coarse to get any closer."""
+        if self.best is None:
+            return False
         balanced = np.all(np.abs(self.best.pull) <= _TOLERANCE * self.best.greatest_pull)
-        self.done = balanced or np.allclose(self.trial, self.best.coefficients, rtol=1e-14, atol=0)
+        return balanced or self.idle_steps >= _MAX_IDLE_STEPS
 
 
 def _loss_sums(terms: Sequence[Column], threshold: float) -> list[Column]:
@@ -105,7 +118,7 @@ def fit_huber(
     for _ in range(_MAX_PASSES):
         trials = {name: each.trial.tolist() for name, each in searches.items() if not each.done}
         if not trials:
-            return {name: each.best.coefficients.tolist() for name, each in searches.items()}
+            break
         residual = F.col(target) - linear(per_key(key, trials), terms[1:])
         fitted = points.withColumn("residual", residual)
         sums = fitted.groupBy(key, inlier).agg(*aggregates).collect()
@@ -114,7 +127,9 @@ def fit_huber(
                 searches[group].advance(_Fit.of(searches[group].trial, own))
             else:
                 del searches[group]
-    raise ArithmeticError(f"the fit of {target} did not settle in {_MAX_PASSES} passes")
+    else:
+        logger.warning("the fit of %s did not settle in %d passes", target, _MAX_PASSES)
+    return {name: each.best.coefficients.tolist() for name, each in searches.items()}
 
 
 def linear(coefficients: Column, features: Sequence[Column]) -> Column:

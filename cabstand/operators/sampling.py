@@ -15,7 +15,8 @@ from cabstand.operators.frames import join_null_safe, with_overall
 from cabstand.operators.materialize import broadcast_if_small
 from cabstand.operators.ordering import with_row_index
 
-_BUCKETS_PER_DRAW = 64
+# More buckets mean more counts in a stratified sample's first pass, and fewer rows in its second.
+_BUCKETS_PER_DRAW = 32
 
 
 def _with_ticket(frame: DataFrame, seed: int) -> DataFrame:

@@ -6,6 +6,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cabstand.functions.times import date_literal
+
 
 @dataclass(frozen=True)
 class Period:
@@ -37,11 +39,8 @@ class Period:
         return Period(*(day.replace(year=day.year + shift) for day in (self.first, self.last)))
 
     def covers(self, day: Column) -> Column:
-        return day.between(*self._ends())
+        return day.between(date_literal(self.first), date_literal(self.last))
 
     def dates(self) -> Column:
         """Every date of the period, as an array."""
-        return F.sequence(*self._ends())
-
-    def _ends(self) -> list[Column]:
-        return [F.lit(day.isoformat()).cast("date") for day in (self.first, self.last)]
+        return F.sequence(date_literal(self.first), date_literal(self.last))

@@ -1,10 +1,14 @@
-"""Session settings. The library runs in any session; the command line builds its own."""
+"""Working with a session. The library runs in any; the command line builds its own."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_PARALLEL_ACTIONS = 8
+
 _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -36,3 +40,11 @@ def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def run_side_by_side(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
+    """Run Spark actions that are each too small to fill the cluster; raise the first failure."""
+    # Wrapping each action on its own gives every thread its own copy of the job's properties.
+    wrapped = [inheritable_thread_target(spark)(action) for action in actions]
+    with ThreadPoolExecutor(_PARALLEL_ACTIONS) as pool:
+        list(pool.map(lambda action: action(), wrapped))

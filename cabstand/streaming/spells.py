@@ -84,7 +84,7 @@ def extend_spells(
     months = spells.agg(*(F.trunc(F.max(service), "month") for service in services)).first()
     is_over = F.lit(False)
     if all(months):
-        frontier = F.lit(min(months).isoformat()).cast("timestamp_ntz")
+        frontier = times.date_literal(min(months)).cast("timestamp_ntz")
         is_over = times.seconds_between(F.col("last_pickup_ts"), frontier) > GAP_SECS
     table.append(_reported(spells.where(is_over)), label, ledger=spells.where(~is_over))
 

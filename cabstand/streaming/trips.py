@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cabstand.defaults import EXTREME_FARE_PER_MILE
 from cabstand.functions import trip
+from cabstand.functions.times import date_literal
 from cabstand.operators.materialize import checkpoint, fits_broadcast
 from cabstand.operators.zones import attach_zone, enrich
 from cabstand.schema import TRIP_IDENTITY
@@ -46,7 +47,7 @@ def start_fare_alerts(job: StreamJob, zones: DataFrame) -> StreamingQuery:
 def _possible_copies(table: StoredTable, arrived: DataFrame) -> DataFrame:
     """The stored trips of the batch's months or, if it is small, of its very pickup times."""
     times = checkpoint(arrived.select("pickup_month", "pickup_ts").distinct())
-    months = [row.pickup_month for row in times.select("pickup_month").distinct().collect()]
+    months = [date_literal(month) for (month,) in times.select("pickup_month").distinct().collect()]
     stored = table.read().where(F.col("pickup_month").isin(months))
     if fits_broadcast(times):
         return stored.join(F.broadcast(times), "pickup_ts", "left_semi")

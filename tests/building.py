@@ -125,6 +125,7 @@ _EDGE_TIMES = [
     "2024-02-29 12:00:00",
     "1969-12-31 23:50:00",
     "1500-03-01 12:00:00",
+    "0001-01-02 12:00:00",
     "9999-06-01 12:00:00",
 ]
 _BAD_TIMES = [None, "", "soon", "2023-02-30 10:00:00", "2023-01-02T10:00:00", "2023-01-02 10:00"]

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabstand.models import anomaly, clusters, duration, fare, forecast, robust, solo
+from cabstand.models.factors import FactorModel
 from cabstand.plans import models
 from cabstand.plans.catalog import with_shared_views
 from cabstand.schema import GREEN, YELLOW
@@ -109,13 +110,15 @@ def test_expected_fares_quarter_the_error_of_the_median(spark, medium_tables):
     assert np.median(np.abs(excess)) <= 0.25 * baseline
 
 
-def test_the_fare_model_learns_tariff_and_flat_fares_but_not_overcharges(spark, zones):
+def test_a_saved_fare_model_knows_tariff_and_flat_fares_but_no_overcharges(spark, zones, tmp_path):
     dice = random.Random(1)
     rides = [(dice.randrange(1, 40) / 4, 60 * dice.randrange(2, 50)) for _ in range(400)]
     metered = [trip(secs=s, trip_distance=d, fare_amount=3 + 2 * d + s / 120) for d, s in rides]
     from_airfield = [row | {"pulocationid": 3, "fare_amount": 70.0} for row in metered[:8]]
-    overcharged = [row | {"fare_amount": 90_000.0} for row in metered[:5]]
+    overcharged = [trip(fare_amount=amount) for amount in (90.0, 9e4, 9e4, 1e308, 1e308)]
     model = fare.fit_fare_model(cleaned(spark, metered + from_airfield + overcharged), zones)
+    model.save(spark, str(tmp_path))
+    model = fare.FareModel.load(spark, str(tmp_path))
     later = [trip(pulocationid=zone, dolocationid=1, fare_amount=500.0) for zone in (1, 3, None)]
     priced = fare.predict_fare(model, cleaned(spark, later), zones)
     expected = [(1, 12.0), (3, 70.0), (None, 12.0)]
@@ -136,6 +139,12 @@ def test_solo_chances_rank_well_and_are_calibrated(spark, medium_tables):
     assert chance.mean() == pytest.approx(alone.mean(), abs=0.03)
 
 
+def test_a_saved_factor_model_loads_unchanged(spark, awkward_tables, zones, tmp_path):
+    model = duration.fit_duration_model(read_trips(spark, awkward_tables), zones)
+    model.save(spark, str(tmp_path / "duration.json"))
+    assert FactorModel.load(spark, str(tmp_path / "duration.json")) == model
+
+
 each_model = pytest.mark.parametrize(
     ("fit", "predict", "column", "limit"),
     [

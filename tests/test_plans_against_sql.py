@@ -26,7 +26,7 @@ ROWS_WITHOUT_TRIPS = {
 }
 
 
-def run_side_by_side(spark, folder: str, names: Iterable[str]) -> dict[str, Future]:
+def run_plans(spark, folder: str, names: Iterable[str]) -> dict[str, Future]:
     """Small plans spend their time in planning, so running several at once is much quicker."""
     with ThreadPoolExecutor(4) as pool:
         return {
@@ -42,12 +42,12 @@ def tables(request) -> str:
 
 @pytest.fixture(scope="module")
 def results(spark, tables) -> dict[str, Future]:
-    return run_side_by_side(spark, tables, WITH_SQL)
+    return run_plans(spark, tables, WITH_SQL)
 
 
 @pytest.fixture(scope="module")
 def results_without_trips(spark, empty_tables) -> dict[str, Future]:
-    return run_side_by_side(spark, empty_tables, PLANS)
+    return run_plans(spark, empty_tables, PLANS)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
