@@ -14,6 +14,7 @@ from cabstand.functions import trip
 from cabstand.functions.times import date_literal
 from cabstand.operators.cleaning import clean
 from cabstand.operators.counting import trip_count
+from cabstand.operators.frames import require_no_nulls
 from cabstand.operators.materialize import checkpoint, join_hint
 from cabstand.operators.zones import enrich
 from cabstand.sources.stored_table import LEDGER, StoredTable
@@ -41,6 +42,7 @@ def load_deliveries(
     partition of its pickup month as a new file, so nothing stored is read or rewritten.
     """
     pending = checkpoint(pending_deliveries(table, rows))
+    require_no_nulls(pending)
     hint = join_hint(pending)
     months = sorted(row.file_month for row in pending.select("file_month").distinct().collect())
     steps = [months[at : at + months_per_commit] for at in range(0, len(months), months_per_commit)]

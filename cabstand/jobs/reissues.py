@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cabstand.analyses.deliveries import newest_revisions
 from cabstand.operators.cleaning import clean
+from cabstand.operators.frames import require_no_nulls
 from cabstand.operators.materialize import broadcast_if_small, checkpoint, join_hint
 from cabstand.sources.stored_table import LEDGER, StoredTable
 
@@ -31,6 +32,7 @@ def apply_revisions(table: StoredTable, rows: DataFrame) -> None:
         issues = issues.join(stored, "source_file", "left")
         issues = issues.where("stored IS NULL OR revision > stored").drop("stored")
     issues = checkpoint(issues)
+    require_no_nulls(issues)
     if table.commits() and issues.isEmpty():
         return
     fresh = rows.join(issues.hint(join_hint(issues)), _ISSUE, "left_semi")

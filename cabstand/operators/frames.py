@@ -69,6 +69,12 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def require_no_nulls(keys: DataFrame) -> None:
+    """Fail on a null among join keys, whose rows would otherwise go missing without a word."""
+    if not keys.where(" OR ".join(f"{quoted(name)} IS NULL" for name in keys.columns)).isEmpty():
+        raise ValueError(f"every row needs a value in each of {keys.columns}")
+
+
 def stringify(frame: DataFrame) -> DataFrame:
     """Turn every column into text, keeping names, order and nulls."""
     return frame.select(*(F.col(quoted(name)).cast("string").alias(name) for name in frame.columns))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.operators.frames import rows_of, union_all, with_overall
-from cabstand.operators.materialize import broadcast_if_small, checkpoint
+from cabstand.operators.materialize import broadcast_if_small, checkpoint, join_hint
 
 _HUB = "hub"
 _STEPS_PER_CHECKPOINT = 8
@@ -127,10 +127,14 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     cost = (F.shiftleft(F.col("length").cast("bigint"), _EDGE_COUNT_BITS) + 1).alias("cost")
     steps = checkpoint(edges.where("source != target").select("source", "target", cost))
     onward = steps.toDF("target", "next_target", "next_cost")
+    hint = join_hint(onward)
     paths = improved = steps
+    # Spark would size the tasks by the paths, but the work is in the many ways to extend each.
+    tasks = edges.sparkSession.sparkContext.defaultParallelism
     while not improved.isEmpty():
         longer = (
-            improved.join(onward, "target")
+            improved.repartition(tasks, "source")
+            .join(onward.hint(hint), "target")
             .where("source != next_target")
             .selectExpr("source", "next_target AS target", "cost + next_cost AS cost")
         )

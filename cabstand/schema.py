@@ -36,7 +36,8 @@ COLUMN_TYPES = {
 ONLY_IN = {"airport_fee": YELLOW, "ehail_fee": GREEN, "trip_type": GREEN}
 
 # The columns of a clean trip of either service, in their usual order.
-TRIP_COLUMNS = ("service_color", "vendorid", "pickup_ts", "dropoff_ts", *list(COLUMN_TYPES)[1:])
+_LEADING_COLUMNS = ("service_color", "vendorid", "pickup_ts", "dropoff_ts")
+TRIP_COLUMNS = (*_LEADING_COLUMNS, *(name for name in COLUMN_TYPES if name not in _LEADING_COLUMNS))
 
 MEASURES = ("trip_distance", "fare_amount")
 LOCATION_COLUMNS = {"pickup": "pulocationid", "dropoff": "dolocationid"}

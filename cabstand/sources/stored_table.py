@@ -1,4 +1,4 @@
-"""A Parquet table that changes by whole commits, so that a stopped job leaves no half a change.
+"""A Parquet table that changes by whole commits, so a stopped job never leaves half a change.
 
 ::
 
@@ -63,9 +63,12 @@ class StoredTable:
         partition_by: Sequence[str] = (),
         ledger: DataFrame | None = None,
     ) -> None:
-        """Add ``rows``, and the ``ledger`` entries that go with them, all or nothing."""
+        """Add ``rows``, and the ``ledger`` entries that go with them, all or nothing.
+
+        Columns match by name. One that only the table or only ``rows`` has is null in the other.
+        """
         name = self._next_name(_ADDS, label)
-        self._write(rows, name, ROWS, partition_by)
+        self._write(self._with_stored_columns(rows), name, ROWS, partition_by)
         if ledger is not None:
             self._write(ledger, name, LEDGER)
         self.finish(name)
@@ -118,6 +121,15 @@ class StoredTable:
     def _part_folder(self, name: str, part: str) -> str:
         return f"{self.folder}/{part}/{_COMMIT}={name}"
 
+    def _schema(self, name: str, part: str) -> StructType:
+        return load_schema(self.spark, f"{self._part_folder(name, part)}/_schema.json")
+
+    def _with_stored_columns(self, rows: DataFrame) -> DataFrame:
+        commits = self.commits()
+        stored = self._schema(commits[-1], ROWS) if commits else []
+        absent = [field for field in stored if field.name not in rows.columns]
+        return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
+
     def _write(
         self, frame: DataFrame, name: str, part: str, partition_by: Sequence[str] = ()
     ) -> None:
@@ -132,6 +144,6 @@ class StoredTable:
         folders = [self._part_folder(name, part) for name in commits]
         if not folders:
             raise FileNotFoundError(f"nothing has been committed to {self.folder}")
-        schema = load_schema(self.spark, f"{folders[-1]}/_schema.json").add(_COMMIT, "string")
+        schema = self._schema(commits[-1], part).add(_COMMIT, "string")
         reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{part}")
         return reader.parquet(*folders)

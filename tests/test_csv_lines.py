@@ -66,7 +66,7 @@ def service_of(names: list[str]) -> str | None:
     return next((s for s, pair in DATETIME_COLUMNS.items() if set(pair) <= set(names)), None)
 
 
-def judge(names: list[str], line: str) -> tuple[str, tuple | None]:
+def classify(names: list[str], line: str) -> tuple[str, tuple | None]:
     fields, service = by_hand.csv_fields(line), service_of(names)
     if not line:
         return "empty", None
@@ -85,14 +85,14 @@ def judge(names: list[str], line: str) -> tuple[str, tuple | None]:
 
 
 def test_ingest_stores_accepted_trips_and_quarantines_the_rest(lines, tmp_path):
-    judged = [
-        (path, line, *judge(names, line))
+    classified = [
+        (path, line, *classify(names, line))
         for path, _, names, body in files_of(lines)
         for line in body
     ]
     stored = ingest_csv_lines(lines, str(tmp_path / "ingested"))
-    assert_rows(stored.trips, [(path, *trip) for path, _, _, trip in judged if trip])
-    turned_away = [(path, line) for path, line, _, trip in judged if line and not trip]
+    assert_rows(stored.trips, [(path, *trip) for path, _, _, trip in classified if trip])
+    turned_away = [(path, line) for path, line, _, trip in classified if line and not trip]
     assert_rows(stored.quarantine.select("file_path", "line_text"), turned_away)
 
 
@@ -114,7 +114,7 @@ def test_the_quarantine_says_why(spark, tmp_path):
 def test_the_audit_accounts_for_every_line(lines):
     expected = []
     for path, _, names, body in files_of(lines):
-        classes = Counter(judge(names, line)[0] for line in body)
+        classes = Counter(classify(names, line)[0] for line in body)
         counts = [classes[name] for name in ("empty", "malformed", "accepted", "unclean")]
         expected.append((path, service_of(names), len(body), *counts))
     assert_rows(csv_file_audit(lines), expected)

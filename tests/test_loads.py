@@ -55,6 +55,15 @@ def test_loading_nothing_gives_an_empty_table(spark, zones, table):
     assert rows(monthly_load.load_summary(table)) == []
 
 
+def test_rows_without_a_file_name_are_refused_rather_than_lost(spark, zones, table):
+    nameless = delivered(spark, [trip(), trip(source_file=None)])
+    with pytest.raises(ValueError, match="source_file"):
+        monthly_load.load_deliveries(table, nameless, zones)
+    with pytest.raises(ValueError, match="source_file"):
+        reissues.store_originals(table, nameless)
+    assert not table.commits()
+
+
 def test_daily_counts_merge_a_delivery_once(spark, awkward_tables, table, stop_at_commit):
     trips = read_trips(spark, awkward_tables)
     rest = trips.where(f"NOT {FIRST_HALF}")

@@ -10,11 +10,12 @@ from pyspark.errors import AnalysisException
 
 from cabstand.jobs import figures
 from cabstand.jobs.datasets import DATASETS
-from cabstand.jobs.report import ReportSettings, run_report
+from cabstand.jobs.report import ReportPeriods, ReportSettings, build_datasets, run_report
 from cabstand.jobs.runs import ReportRun, list_runs, manifest, read_summaries
 from cabstand.operators.cleaning import of_service
 from cabstand.plans import demand, fares, preparation, travel
 from cabstand.schema import SERVICES
+from tests.building import cleaned, trip
 from tests.comparing import assert_rows, rows
 
 HEADERS = {
@@ -144,6 +145,13 @@ def test_a_restart_leaves_the_stopped_run_alone(spark, settings, expected, tmp_p
     )
 
 
+def test_another_year_moves_only_the_dated_analyses(spark, zones):
+    trips = cleaned(spark, [trip("2023-01-05 10:00:00"), trip("2024-01-05 10:00:00", secs=1800)])
+    frames = build_datasets(trips, zones, ReportPeriods().in_year(2024))
+    assert rows(frames["task8/yellow"]) == [(2.0, 0.5)]
+    assert rows(frames["task2/pu_yellow"]) == [("Alder", 2)]
+
+
 def test_swapped_service_folders_are_refused(spark, settings, tmp_path):
     swapped = replace(settings, yellow_folder=settings.green_folder, output_root=str(tmp_path))
     with pytest.raises(ValueError, match="should hold yellow trips"):

@@ -124,6 +124,12 @@ def test_a_stored_table_appends_upserts_and_replaces(spark, table):
     assert [Path(folder).exists() for folder in table.unused_folders()] == [True, True]
 
 
+def test_a_stored_table_keeps_columns_that_a_later_commit_lacks(spark, table):
+    table.append(spark.sql("SELECT 1 AS id, 'old' AS note"), "first")
+    table.append(spark.sql("SELECT 2.5d AS fee, 2 AS id"), "second")
+    assert_rows(table.read().select("id", "note", "fee"), [(1, "old", None), (2, None, 2.5)])
+
+
 def test_an_unfinished_commit_stays_invisible(spark, table, stop_at_commit):
     table.append(entries(spark), "empty", ["key"], ledger=entries(spark, ("kept", 0)))
     with stop_at_commit(1):

@@ -11,8 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabstand.analyses import boroughs, timeline
+from cabstand.operators.materialize import BROADCAST_LIMIT_SETTING
 from cabstand.operators.zones import attach_zone, enrich
 from cabstand.schema import GREEN, SERVICES, TRIP_IDENTITY, YELLOW
+from cabstand.session import overriding
 from cabstand.streaming import counts, spells, trips
 from cabstand.streaming.job import StreamJob
 from tests.building import awkward_trips, cleaned, trip, trip_table
@@ -80,8 +82,10 @@ def test_alerts_are_raised_once(job, zones, all_trips):
     assert_rows(alerts.select("fare_amount", "trip_distance", *alerts.columns[-2:]), expected)
 
 
-def test_copies_are_dropped_however_late(job, all_trips):
-    feed(job, lambda: trips.start_distinct_trips(job))
+@pytest.mark.parametrize("broadcast_limit", ["1000000", "0"])
+def test_copies_are_dropped_however_late(job, all_trips, broadcast_limit):
+    with overriding(job.spark, {BROADCAST_LIMIT_SETTING: broadcast_limit}):
+        feed(job, lambda: trips.start_distinct_trips(job))
     assert_rows(trips.read_distinct_trips(job), set(rows(all_trips.select(*TRIP_IDENTITY))))
 
 
@@ -124,6 +128,25 @@ def test_each_timely_trip_falls_in_four_windows(job, zones, all_trips):
     assert_rows(counts.read_sliding_demand(job), expected)
 
 
+def test_a_silent_service_is_not_overtaken_by_the_other(job, zones):
+    months = [(GREEN, 1), (YELLOW, 1), (YELLOW, 5), (YELLOW, 8), (YELLOW, 11), (GREEN, 1)]
+    for service, month in months:
+        deliver(job, service, [trip(f"2023-{month:02}-01 00:00:00")])
+        counts.start_sliding_demand(job, zones).awaitTermination()
+    earliest = min(rows(counts.read_sliding_demand(job)))
+    assert earliest == (datetime(2022, 12, 31, 23, 15), "Alder", 3, 30.0)
+
+
+def test_windows_of_past_months_leave_the_state_but_not_the_table(job, zones):
+    for month in (1, 4, 7):
+        for service in SERVICES:
+            deliver(job, service, [trip(f"2023-{month:02}-15 12:00:00")])
+        query = counts.start_sliding_demand(job, zones)
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 2 * 4
+    assert counts.read_sliding_demand(job).count() == 3 * 4
+
+
 def test_spells_do_not_depend_on_batch_borders(job, all_trips):
     feed(job, lambda: spells.start_busy_spells(job), in_month_order=True)
     runs = defaultdict(list)
