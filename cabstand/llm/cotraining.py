@@ -75,22 +75,28 @@ def _held_out(labels: np.ndarray) -> np.ndarray:
     return rank % _HELD_OUT_ONE_IN == 2
 
 
-def _fit(labelled: pa.Table, lessons: list[pa.Table], settings: CoTraining) -> QualityModel:
-    """Train each view on true labels and the other view's lessons; calibrate on the held-out."""
+def _examples(view: str, tables: list[pa.Table]) -> tuple[np.ndarray, np.ndarray]:
+    features = [view_matrix(view, table[view].combine_chunks()) for table in tables]
+    return np.vstack(features), np.concatenate([table["label"].to_numpy() for table in tables])
+
+
+def _fit(
+    labelled: pa.Table, lessons: list[pa.Table], settings: CoTraining, earlier: QualityModel | None
+) -> QualityModel:
+    """Train each view on true labels and the other view's lessons; calibrate on the held-out.
+
+    A view that the lessons have made worse on the held-out labels stays as it was ``earlier``.
+    """
     held_out = _held_out(labelled["label"].to_numpy())
-    tuning, labels = labelled.filter(held_out), labelled["label"].to_numpy()[held_out]
     views, log_odds, taught = {}, [], {}
     for view, teacher in zip(VIEWS, reversed(VIEWS)):
         learnt = [lesson.filter(lesson["teacher"].to_numpy() == teacher) for lesson in lessons]
-        parts = [labelled.filter(~held_out), *learnt]
-        training = pa.concat_tables(
-            [part.select([view, "label"]) for part in parts], promote_options="default"
-        )
-        features = view_matrix(view, training[view].combine_chunks())
-        raw = fit_logistic(features, training["label"].to_numpy(), _RIDGE[view])
-        unseen = view_matrix(view, tuning[view].combine_chunks())
+        raw = fit_logistic(*_examples(view, [labelled.filter(~held_out), *learnt]), _RIDGE[view])
+        unseen, labels = _examples(view, [labelled.filter(held_out)])
         (slope,), shift = fit_calibration(raw.log_odds(unseen)[:, None], labels)
         views[view] = Logistic(slope * raw.weights, float(slope * raw.bias + shift))
+        if earlier and earlier.views[view].loss(unseen, labels) < views[view].loss(unseen, labels):
+            views[view] = earlier.views[view]
         log_odds.append(views[view].log_odds(unseen))
         taught[teacher] = sum(map(len, learnt))
     blend = fit_calibration(np.column_stack(log_odds), labels)
@@ -156,7 +162,7 @@ def _train(
     quotas = {True: scale * good, False: scale * (len(labelled) - good)}
 
     lessons, used = [], known.select(KEY)
-    model = _fit(labelled, lessons, settings)
+    model = _fit(labelled, lessons, settings, None)
     for number in range(settings.rounds):
         offers = store(_confident(worded, model, settings.confidence).join(used, KEY, "left_anti"))
         drawn = store(_draw(offers, quotas, [settings.seed, number]))
@@ -164,7 +170,7 @@ def _train(
             break
         lessons.append(with_views(drawn))
         used = used.union(drawn.select(KEY))
-        model = _fit(labelled, lessons, settings)
+        model = _fit(labelled, lessons, settings, model)
     return model
 
 

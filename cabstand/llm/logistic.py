@@ -14,6 +14,10 @@ class Logistic(NamedTuple):
     def log_odds(self, features: np.ndarray) -> np.ndarray:
         return features @ self.weights + self.bias
 
+    def loss(self, features: np.ndarray, targets: np.ndarray) -> float:
+        odds = self.log_odds(features)
+        return float(np.sum(np.logaddexp(0, odds) - targets * odds))
+
 
 def fit_logistic(features: np.ndarray, targets: np.ndarray, ridge: float) -> Logistic:
     """Newton's method with step halving. The ridge makes the optimum unique, so it settles."""
@@ -21,8 +25,7 @@ def fit_logistic(features: np.ndarray, targets: np.ndarray, ridge: float) -> Log
     penalty = np.append(np.full(features.shape[1], ridge), ridge / 100)
 
     def loss(theta: np.ndarray) -> float:
-        odds = design @ theta
-        return np.sum(np.logaddexp(0, odds) - targets * odds) + penalty @ theta**2 / 2
+        return Logistic(theta, 0.0).loss(design, targets) + penalty @ theta**2 / 2
 
     theta = np.zeros(design.shape[1])
     while True:
