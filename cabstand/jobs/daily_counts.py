@@ -33,13 +33,13 @@ def merge_delivery(table: StoredTable, trips: DataFrame, delivery: str) -> bool:
     The first delivery starts the table. A later one writes only the keys that it touches, with
     their new totals, however far back its late trips reach.
     """
-    label = f"delivery-{delivery}"
+    label, head = f"delivery-{delivery}", table.head()
     if table.has(label):
         return False
-    if not table.commits():
-        table.append(_count(trips, initial=True), label)
+    if not head.rows:
+        table.append(_count(trips, initial=True), label, after=head)
         return True
-    sides = {"stored": read_daily_counts(table), "new": _count(trips, initial=False)}
+    sides = {"stored": table.read_newest(KEY, head), "new": _count(trips, initial=False)}
     touched = (
         union_tagged(sides, "side")
         .groupBy(*KEY)
@@ -50,5 +50,5 @@ def merge_delivery(table: StoredTable, trips: DataFrame, delivery: str) -> bool:
         )
         .where("touched")
     )
-    table.append(touched.drop("touched"), label)
+    table.merge_recent(table.append(touched.drop("touched"), label, after=head), KEY)
     return True

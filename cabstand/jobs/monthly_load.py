@@ -17,7 +17,7 @@ from cabstand.operators.counting import trip_count
 from cabstand.operators.frames import require_no_nulls
 from cabstand.operators.materialize import checkpoint, join_hint
 from cabstand.operators.zones import enrich
-from cabstand.sources.stored_table import LEDGER, StoredTable
+from cabstand.sources.stored_table import LEDGER, Commit, StoredTable
 
 logger = logging.getLogger(__name__)
 
@@ -25,12 +25,12 @@ DELIVERY = ("service_color", "source_file", "file_month")
 PARTITIONS = ("service_color", "pickup_month")
 
 
-def pending_deliveries(table: StoredTable, rows: DataFrame) -> DataFrame:
+def pending_deliveries(table: StoredTable, rows: DataFrame, at: Commit) -> DataFrame:
     """The deliveries among ``rows`` that the table's ledger does not list."""
     offered = rows.select(*DELIVERY).distinct()
-    if not table.commits():
+    if not at.rows:
         return offered
-    return offered.join(table.read(LEDGER), list(DELIVERY), "left_anti")
+    return offered.join(table.read(LEDGER, at), list(DELIVERY), "left_anti")
 
 
 def load_deliveries(
@@ -41,12 +41,13 @@ def load_deliveries(
     A stop costs at most the work on ``months_per_commit`` months. A late trip is added to the
     partition of its pickup month as a new file, so nothing stored is read or rewritten.
     """
-    pending = checkpoint(pending_deliveries(table, rows))
+    head = table.head()
+    pending = checkpoint(pending_deliveries(table, rows, head))
     require_no_nulls(pending)
     hint = join_hint(pending)
     months = sorted(row.file_month for row in pending.select("file_month").distinct().collect())
     steps = [months[at : at + months_per_commit] for at in range(0, len(months), months_per_commit)]
-    if not steps and not table.commits():
+    if not steps and not head.rows:
         # A first load creates the table even if it brings nothing.
         steps = [[]]
     for step in steps:
@@ -54,7 +55,7 @@ def load_deliveries(
         deliveries = pending.where(in_step)
         fresh = rows.where(in_step).join(deliveries.hint(hint), list(DELIVERY), "left_semi")
         trips = enrich(clean(fresh), zones).select("*", trip.pickup_month())
-        table.append(trips, "load", partition_by=PARTITIONS, ledger=deliveries)
+        head = table.append(trips, "load", PARTITIONS, ledger=deliveries, after=head)
         logger.info("loaded the deliveries of %s into %s", list(map(str, step)), table.folder)
     return months
 

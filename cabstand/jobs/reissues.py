@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 
 from cabstand.analyses.deliveries import newest_revisions
 from cabstand.operators.cleaning import clean
+from cabstand.operators.counting import trip_count
 from cabstand.operators.frames import require_no_nulls
 from cabstand.operators.materialize import broadcast_if_small, checkpoint, join_hint
-from cabstand.sources.stored_table import LEDGER, StoredTable
+from cabstand.sources.stored_table import LEDGER, Commit, StoredTable
 
 _ISSUE = ["source_file", "revision"]
 
 
-def stored_revisions(table: StoredTable) -> DataFrame:
+def stored_revisions(table: StoredTable, at: Commit | None = None) -> DataFrame:
     """The ``revision`` that the table holds of each ``source_file``."""
-    return newest_revisions(table.read(LEDGER))
+    return newest_revisions(table.read(LEDGER, at))
 
 
 def apply_revisions(table: StoredTable, rows: DataFrame) -> None:
@@ -26,17 +27,17 @@ def apply_revisions(table: StoredTable, rows: DataFrame) -> None:
 
     The revision is chosen before cleaning, so one without a clean trip still empties its file.
     """
-    issues = newest_revisions(rows)
-    if table.commits():
-        stored = stored_revisions(table).withColumnRenamed("revision", "stored")
+    issues, head = newest_revisions(rows), table.head()
+    if head.rows:
+        stored = stored_revisions(table, head).withColumnRenamed("revision", "stored")
         issues = issues.join(stored, "source_file", "left")
         issues = issues.where("stored IS NULL OR revision > stored").drop("stored")
     issues = checkpoint(issues)
     require_no_nulls(issues)
-    if table.commits() and issues.isEmpty():
+    if head.rows and issues.isEmpty():
         return
     fresh = rows.join(issues.hint(join_hint(issues)), _ISSUE, "left_semi")
-    table.append(clean(fresh), "revisions", ledger=issues)
+    table.append(clean(fresh), "revisions", ledger=issues, after=head)
 
 
 def store_originals(table: StoredTable, rows: DataFrame) -> None:
@@ -44,7 +45,28 @@ def store_originals(table: StoredTable, rows: DataFrame) -> None:
     apply_revisions(table, rows.withColumn("revision", F.lit(0)))
 
 
-def read_current_trips(table: StoredTable) -> DataFrame:
+def read_current_trips(table: StoredTable, at: Commit | None = None) -> DataFrame:
     """The trips of every file's newest revision."""
-    superseded = table.read(LEDGER).join(stored_revisions(table), _ISSUE, "left_anti")
-    return table.read().join(broadcast_if_small(superseded), _ISSUE, "left_anti")
+    at = at or table.head()
+    superseded = table.read(LEDGER, at).join(stored_revisions(table, at), _ISSUE, "left_anti")
+    return table.read(at=at).join(broadcast_if_small(superseded), _ISSUE, "left_anti")
+
+
+def compact_trips(table: StoredTable) -> None:
+    """Rewrite the table without its replaced revisions. A stop partway changes nothing."""
+    head = table.head()
+    table.compact(rows=read_current_trips(table, head), after=head)
+
+
+def file_summary(table: StoredTable) -> DataFrame:
+    """What the table holds of each file that it has a record of, also one without clean trips."""
+    head = table.head()
+    held = read_current_trips(table, head).groupBy("source_file")
+    totals = held.agg(
+        trip_count(),
+        F.sum("fare_amount").alias("fare_sum"),
+        F.min("pickup_ts").alias("first_pickup_ts"),
+        F.max("pickup_ts").alias("last_pickup_ts"),
+    )
+    files = stored_revisions(table, head).join(totals, "source_file", "left")
+    return files.fillna(0, ["trip_count", "fare_sum"])

@@ -1,18 +1,16 @@
 """The few file operations that Spark has no DataFrame call for.
 
 They go through Hadoop with the session's settings, so they work on every path that Spark can read.
-Nothing here replaces a file, and only :func:`scratch_folder` removes one, which it made itself.
+Nothing here replaces a file.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-_PARALLEL_REQUESTS = 32
-
 
 def _settings(spark: SparkSession):
     return spark._jsparkSession.sessionState().newHadoopConf()
@@ -42,10 +40,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The existing paths that match a Hadoop pattern."""
+    filesystem, location = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in filesystem.globStatus(location) or ()]
+
+
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a small new file. Fails if the path is taken."""
+    """Write a small new file. Raises ``FileExistsError`` if the path is taken."""
     filesystem, location = _resolve(spark, path)
-    with closing(filesystem.create(location, False)) as stream:
+    try:
+        stream = filesystem.create(location, False)
+    except Py4JJavaError as error:
+        if filesystem.exists(location):
+            raise FileExistsError(path) from error
+        raise
+    with closing(stream):
         stream.write(text.encode())
 
 
@@ -55,21 +65,10 @@ def read_file(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def first_lines(spark: SparkSession, paths: Sequence[str]) -> list[str | None]:
-    """Each file's first line that is not blank, or None. The rest of the file is not fetched."""
-    settings, hadoop, io = _settings(spark), spark._jvm.org.apache.hadoop, spark._jvm.java.io
-    to_location, decode, buffer = hadoop.fs.Path, io.InputStreamReader, io.BufferedReader
-    codecs = hadoop.io.compress.CompressionCodecFactory(settings)
-
-    def first_line(path: str) -> str | None:
-        location = to_location(path)
-        codec = codecs.getCodec(location)
-        with closing(location.getFileSystem(settings).open(location)) as stream:
-            reader = buffer(decode(codec.createInputStream(stream) if codec else stream, "UTF-8"))
-            return next((line for line in iter(reader.readLine, None) if line.strip()), None)
-
-    with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
-        return list(pool.map(first_line, paths))
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has itself named and made in this run."""
+    filesystem, location = _resolve(spark, folder)
+    filesystem.delete(location, True)
 
 
 @contextmanager
@@ -81,4 +80,4 @@ def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     try:
         yield scratch
     finally:
-        filesystem.delete(location, True)
+        remove_own_folder(spark, scratch)

@@ -2,18 +2,18 @@
 
 ::
 
-    <table>/rows/commit=<name>/...     the data of each attempt
-    <table>/commits/<name>             an empty marker, created last
+    <table>/rows/commit=<number>-<attempt>/...   the data of each attempt
+    <table>/commits/<number>                     created last; names the attempts that now count
 
-Readers see only the attempts that have a marker. No file is ever rewritten or removed, so this
-holds on object stores without atomic renames too. A table takes one writer at a time.
+Of two writers that build on the same commit, only one can create the next marker, and the other
+fails. A reader needs only the newest marker, so a long history costs nothing. No file is ever
+rewritten or renamed, so this holds on object stores too.
 """
 
 import json
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
-from urllib.parse import quote
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,11 +25,6 @@ ROWS = "rows"
 LEDGER = "ledger"
 
 _COMMIT = "commit"
-_ADDS, _REPLACES = "adds", "replaces"
-
-
-def _path_safe(label: str) -> str:
-    return quote(label, safe="").replace("%", "+")
 
 
 def save_schema(frame: DataFrame, path: str) -> None:
@@ -41,20 +36,49 @@ def load_schema(spark: SparkSession, path: str) -> StructType:
     return StructType.fromJson(json.loads(filesystem.read_file(spark, path)))
 
 
+@dataclass(frozen=True)
+class Commit:
+    """The table's state after a commit; by default that of a table without one.
+
+    ``rows`` and ``ledger`` name the attempts that count, oldest first. ``rows`` also says how many
+    appends each one holds.
+    """
+
+    number: int = -1
+    label: str | None = None
+    rows: dict[str, int] = field(default_factory=dict)
+    ledger: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """The table in ``folder``. Beside its rows, a commit may keep what its job must remember."""
 
     spark: SparkSession
     folder: str
-
-    def commits(self) -> list[str]:
-        """The finished commits, oldest first, each named ``<number>-<attempt>-<kind>-<label>``."""
-        return filesystem.list_names(self.spark, f"{self.folder}/commits")
+    _written: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
+
+    def commits(self) -> range:
+        """The numbers of all commits, found by bisection instead of by listing them."""
+        taken, free = -1, 0
+        while filesystem.exists(self.spark, self._marker(free)):
+            taken, free = free, 4 * free + 1
+        while free - taken > 1:
+            middle = (taken + free) // 2
+            exists = filesystem.exists(self.spark, self._marker(middle))
+            taken, free = (middle, free) if exists else (taken, middle)
+        return range(free)
+
+    def head(self) -> Commit:
+        """The current state. A job that decides by what is stored passes it on as ``after``."""
+        numbers = self.commits()
+        return replace(next(self._newest_first(numbers), Commit()), number=len(numbers) - 1)
 
     def has(self, label: str) -> bool:
-        """Whether a commit with this label has finished."""
-        return any(name.split("-", 3)[3] == _path_safe(label) for name in self.commits())
+        """Whether any commit has this label. Streams need only look at that of the head."""
+        return any(commit.label == label for commit in self._newest_first(self.commits()))
 
     def append(
         self,
@@ -62,88 +86,146 @@ class StoredTable:
         label: str,
         partition_by: Sequence[str] = (),
         ledger: DataFrame | None = None,
-    ) -> None:
+        sort_by: Sequence[str] = (),
+        after: Commit | None = None,
+    ) -> Commit:
         """Add ``rows``, and the ``ledger`` entries that go with them, all or nothing.
 
         Columns match by name. One that only the table or only ``rows`` has is null in the other.
         """
-        name = self._next_name(_ADDS, label)
-        self._write(self._with_stored_columns(rows), name, ROWS, partition_by)
-        if ledger is not None:
-            self._write(ledger, name, LEDGER)
-        self.finish(name)
-
-    def replace(self, rows: DataFrame, label: str) -> None:
+        head = after or self.head()
+        stored = self._schema(list(head.rows)[-1], ROWS) if head.rows else []
+        absent = [column for column in stored if column.name not in rows.columns]
+        nulls = {column.name: F.lit(None).cast(column.dataType) for column in absent}
+        base = replace(head, label=label, partition_by=partition_by, sort_by=sort_by)
+        return self._commit(base, rows.withColumns(nulls), ledger)
+
+    def replace(self, rows: DataFrame, label: str) -> Commit:
         """Make ``rows`` the table's whole content. Readers no longer open the earlier commits."""
-        name = self._next_name(_REPLACES, label)
-        self._write(rows, name, ROWS)
-        self.finish(name)
+        return self._commit(Commit(self.head().number, label), rows)
 
-    def compact(self, keys: Sequence[str]) -> None:
-        """Rewrite a table of upserts as one commit with the newest row of each key."""
-        self.replace(self.read_newest(keys), "compaction")
+    def compact(
+        self, keys: Sequence[str] = (), rows: DataFrame | None = None, after: Commit | None = None
+    ) -> Commit:
+        """Rewrite rows and ledger as one commit, in as few files as their size allows.
 
-    def finish(self, name: str) -> None:
+        Repeated rows stay. With ``keys``, only the newest row of each does. A job that knows better
+        which rows still count gives them as ``rows``.
+        """
+        head = after or self.head()
+        rows = self._merged(head.rows, keys) if rows is None else rows
+        ledger = self.read(LEDGER, head).hint("rebalance") if head.ledger else None
+        rows = rows if head.partition_by else rows.hint("rebalance")
+        emptied = replace(head, rows={}, ledger=())
+        return self._commit(emptied, rows, ledger, sum(head.rows.values()))
+
+    def merge_recent(self, head: Commit, keys: Sequence[str] = (), fan_in: int = 16) -> Commit:
+        """Whenever the last ``fan_in`` attempts are of one size, rewrite them as one.
+
+        Called after every append, this keeps the folders to read, and the times that any row is
+        rewritten, logarithmic in the number of appends. ``keys`` is as for :meth:`compact`.
+        """
+        while len(head.rows) >= fan_in:
+            attempts = list(head.rows.items())
+            older, recent = dict(attempts[:-fan_in]), dict(attempts[-fan_in:])
+            if len(set(recent.values())) > 1:
+                break
+            rows = self._merged(recent, keys)
+            head = self._commit(replace(head, rows=older), rows, appends=sum(recent.values()))
+        return head
+
+    def finish(self, commit: Commit) -> None:
         """Make a written attempt visible, unless another writer has got in first."""
-        if len(self.commits()) != int(name.partition("-")[0]):
-            raise RuntimeError(f"{self.folder} changed since this commit began; run it again")
-        filesystem.create_file(self.spark, f"{self.folder}/commits/{name}")
-
-    def read(self, part: str = ROWS, commits: Sequence[str] = ()) -> DataFrame:
-        """The table's rows or its ledger; only what ``commits`` wrote, if any are named."""
-        return self._read(commits or self._live_commits(), part).drop(_COMMIT)
-
-    def read_newest(self, keys: Sequence[str]) -> DataFrame:
+        state = json.dumps(asdict(commit))
+        try:
+            filesystem.create_file(self.spark, self._marker(commit.number), state)
+        except FileExistsError as taken:
+            raise RuntimeError(f"{self.folder} changed since this commit began; retry") from taken
+
+    def read(self, part: str = ROWS, at: Commit | None = None) -> DataFrame:
+        """The table's rows or its ledger, now or ``at`` an earlier commit."""
+        return self._read(getattr(at or self.head(), part), part).drop(_COMMIT)
+
+    def read_partitions(self, values: Iterable[str], at: Commit) -> DataFrame:
+        """The rows with these values of the first partition column. No other file is listed."""
+        wanted = f"{at.partition_by[0]}={{{','.join(values)}}}"
+        patterns = (f"{self._part_folder(attempt, ROWS)}/{wanted}" for attempt in at.rows)
+        folders = [path for pattern in patterns for path in filesystem.glob(self.spark, pattern)]
+        return self._read(at.rows, ROWS, folders).drop(_COMMIT)
+
+    def read_newest(self, keys: Sequence[str], at: Commit | None = None) -> DataFrame:
         """The last row written for each key, which makes every append an upsert."""
-        rows = self._read(self._live_commits(), ROWS)
-        number = F.substring_index(_COMMIT, "-", 1).cast("bigint")
-        values = [name for name in rows.columns if name not in (*keys, _COMMIT)]
-        return rows.groupBy(*keys).agg(*(F.max_by(name, number).alias(name) for name in values))
+        return self._merged((at or self.head()).rows, keys)
 
     def unused_folders(self) -> list[str]:
         """Replaced commits and abandoned attempts, which may be cleared while no job is running."""
-        live = {f"{_COMMIT}={name}" for name in self._live_commits()}
+        head = self.head()
         return [
             f"{self.folder}/{part}/{name}"
             for part in (ROWS, LEDGER)
             for name in filesystem.list_names(self.spark, f"{self.folder}/{part}")
-            if name not in live
+            if name.startswith(f"{_COMMIT}=") and name.partition("=")[2] not in getattr(head, part)
         ]
 
-    def _next_name(self, kind: str, label: str) -> str:
-        return f"{len(self.commits()):010d}-{uuid.uuid4().hex[:12]}-{kind}-{_path_safe(label)}"
-
-    def _live_commits(self) -> list[str]:
-        names = self.commits()
-        replacing = [at for at, name in enumerate(names) if name.split("-")[2] == _REPLACES]
-        return names[max(replacing, default=0) :]
-
-    def _part_folder(self, name: str, part: str) -> str:
-        return f"{self.folder}/{part}/{_COMMIT}={name}"
-
-    def _schema(self, name: str, part: str) -> StructType:
-        return load_schema(self.spark, f"{self._part_folder(name, part)}/_schema.json")
-
-    def _with_stored_columns(self, rows: DataFrame) -> DataFrame:
-        commits = self.commits()
-        stored = self._schema(commits[-1], ROWS) if commits else []
-        absent = [field for field in stored if field.name not in rows.columns]
-        return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
-
-    def _write(
-        self, frame: DataFrame, name: str, part: str, partition_by: Sequence[str] = ()
-    ) -> None:
-        if partition_by:
+    def remove_own_unused(self) -> list[str]:
+        """Remove the :meth:`unused_folders` that this very object wrote, and return the others."""
+        unused = self.unused_folders()
+        for folder in self._written.intersection(unused):
+            filesystem.remove_own_folder(self.spark, folder)
+        return [folder for folder in unused if folder not in self._written]
+
+    def _marker(self, number: int) -> str:
+        return f"{self.folder}/commits/{number:010d}"
+
+    def _newest_first(self, numbers: range) -> Iterator[Commit]:
+        """A writer that died while creating its marker left it empty, and changed nothing."""
+        markers = (filesystem.read_file(self.spark, self._marker(n)) for n in reversed(numbers))
+        return (Commit(**json.loads(text)) for text in markers if text)
+
+    def _part_folder(self, attempt: str, part: str) -> str:
+        return f"{self.folder}/{part}/{_COMMIT}={attempt}"
+
+    def _schema(self, attempt: str, part: str) -> StructType:
+        return load_schema(self.spark, f"{self._part_folder(attempt, part)}/_schema.json")
+
+    def _commit(
+        self, base: Commit, rows: DataFrame, ledger: DataFrame | None = None, appends: int = 1
+    ) -> Commit:
+        attempt = f"{base.number + 1:010d}-{uuid.uuid4().hex[:12]}"
+        commit = replace(base, number=base.number + 1, rows=base.rows | {attempt: appends})
+        if base.partition_by:
             # Gathers the few rows of a small partition into one file, and splits a large one.
-            frame = frame.hint("rebalance", *partition_by)
-        folder = self._part_folder(name, part)
+            rows = rows.hint("rebalance", *base.partition_by)
+        if base.sort_by:
+            rows = rows.sortWithinPartitions(*base.partition_by, *base.sort_by)
+        self._write(rows, self._part_folder(attempt, ROWS), base.partition_by)
+        if ledger is not None:
+            self._write(ledger, self._part_folder(attempt, LEDGER))
+            commit = replace(commit, ledger=[*base.ledger, attempt])
+        self.finish(commit)
+        return commit
+
+    def _write(self, frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+        self._written.add(folder)
         frame.write.partitionBy(*partition_by).parquet(folder)
         save_schema(frame, f"{folder}/_schema.json")
 
-    def _read(self, commits: Sequence[str], part: str) -> DataFrame:
-        folders = [self._part_folder(name, part) for name in commits]
-        if not folders:
-            raise FileNotFoundError(f"nothing has been committed to {self.folder}")
-        schema = self._schema(commits[-1], part).add(_COMMIT, "string")
+    def _read(
+        self, attempts: Iterable[str], part: str, folders: list[str] | None = None
+    ) -> DataFrame:
+        attempts = list(attempts)
+        if not attempts:
+            raise FileNotFoundError(f"{self.folder} has no committed {part}")
+        if folders is None:
+            folders = [self._part_folder(attempt, part) for attempt in attempts]
+        schema = self._schema(attempts[-1], part).add(_COMMIT, "string")
         reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{part}")
         return reader.parquet(*folders)
+
+    def _merged(self, attempts: Iterable[str], keys: Sequence[str]) -> DataFrame:
+        rows = self._read(attempts, ROWS)
+        if not keys:
+            return rows.drop(_COMMIT)
+        number = F.substring_index(_COMMIT, "-", 1).cast("bigint")
+        values = [name for name in rows.columns if name not in (*keys, _COMMIT)]
+        return rows.groupBy(*keys).agg(*(F.max_by(name, number).alias(name) for name in values))

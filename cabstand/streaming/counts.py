@@ -1,5 +1,7 @@
 """Streams that keep counts current. Their state follows boroughs and the calendar, not trips."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,6 +10,7 @@ from cabstand.analyses.timeline import daily_counts, flag_days_by_month
 from cabstand.functions import times
 from cabstand.operators.counting import trip_count
 from cabstand.operators.zones import attach_zone, trip_ends
+from cabstand.sources.stored_table import StoredTable
 from cabstand.streaming.job import StreamJob
 
 WINDOW_KEY = ("window_start", "pickup_borough")
@@ -36,6 +39,11 @@ def start_daily_anomalies(job: StreamJob) -> StreamingQuery:
     )
 
 
+def upsert_windows(table: StoredTable, windows: DataFrame, label: str) -> None:
+    """Store changed windows, and every so often drop the versions that they have replaced."""
+    table.merge_recent(table.append(windows, label), WINDOW_KEY)
+
+
 def start_sliding_demand(
     job: StreamJob, zones: DataFrame, length: str = "1 hour", step: str = "15 minutes"
 ) -> StreamingQuery:
@@ -51,7 +59,7 @@ def start_sliding_demand(
         .withColumn("window_start", times.from_seconds(F.unix_seconds("window.start")))
         .select(*WINDOW_KEY, "trip_count", "fare_sum")
     )
-    return job.for_each_batch(windows, "update", job.table.append)
+    return job.for_each_batch(windows, "update", partial(upsert_windows, job.table))
 
 
 def read_sliding_demand(job: StreamJob) -> DataFrame:

@@ -2,10 +2,11 @@
 
 A session window would sort all of a hot zone's pickups in one task and hide its open sessions.
 Here pickups first shrink to slots as long as the gap, inside which no spell can break, and only
-slots are chained. Finished spells are the table's rows; open ones are its newest ledger.
+slots are chained. Finished spells are the table's rows; open ones are its ledger.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,22 +72,24 @@ def _reported(spells: DataFrame) -> DataFrame:
 def extend_spells(
     table: StoredTable, trips: DataFrame, label: str, services: Sequence[str]
 ) -> None:
-    """Merge a batch into the open spells, once per ``label``, and store those that are over.
+    """Merge a batch into the open spells, unless it was the last one, and store those that end.
 
     A spell is over when it is out of reach of the earliest month that any service still delivers.
     """
-    if table.has(label):
+    head = table.head()
+    if head.label == label:
         return
     pieces = _slots(trips, services)
-    if commits := table.commits():
-        pieces = pieces.unionByName(table.read(LEDGER, commits[-1:]))
+    if head.ledger:
+        pieces = pieces.unionByName(table.read(LEDGER, head))
     spells = checkpoint(_chain(pieces, services))
     months = spells.agg(*(F.trunc(F.max(service), "month") for service in services)).first()
     is_over = F.lit(False)
     if all(months):
         frontier = times.date_literal(min(months)).cast("timestamp_ntz")
         is_over = times.seconds_between(F.col("last_pickup_ts"), frontier) > GAP_SECS
-    table.append(_reported(spells.where(is_over)), label, ledger=spells.where(~is_over))
+    over, still_open = _reported(spells.where(is_over)), spells.where(~is_over)
+    table.merge_recent(table.append(over, label, ledger=still_open, after=replace(head, ledger=())))
 
 
 def start_busy_spells(job: StreamJob) -> StreamingQuery:
@@ -100,8 +103,8 @@ def start_busy_spells(job: StreamJob) -> StreamingQuery:
 
 def read_busy_spells(job: StreamJob, include_open: bool = True) -> DataFrame:
     """The finished spells and, unless told otherwise, the open ones as they stand."""
-    commits = job.table.commits()
-    finished = job.table.read(commits=commits)
+    head = job.table.head()
+    finished = job.table.read(at=head)
     if not include_open:
         return finished
-    return finished.unionByName(_reported(job.table.read(LEDGER, commits[-1:])))
+    return finished.unionByName(_reported(job.table.read(LEDGER, head)))

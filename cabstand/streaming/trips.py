@@ -6,11 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cabstand.defaults import EXTREME_FARE_PER_MILE
 from cabstand.functions import trip
-from cabstand.functions.times import date_literal
 from cabstand.operators.materialize import checkpoint, fits_broadcast
 from cabstand.operators.zones import attach_zone, enrich
 from cabstand.schema import TRIP_IDENTITY
-from cabstand.sources.stored_table import StoredTable
+from cabstand.sources.stored_table import Commit, StoredTable
 from cabstand.streaming.job import StreamJob
 
 
@@ -44,11 +43,18 @@ def start_fare_alerts(job: StreamJob, zones: DataFrame) -> StreamingQuery:
     return job.append_to_files(fare_alerts(job.trips(), zones), ["service_color"])
 
 
-def _possible_copies(table: StoredTable, arrived: DataFrame) -> DataFrame:
-    """The stored trips of the batch's months or, if it is small, of its very pickup times."""
-    times = checkpoint(arrived.select("pickup_month", "pickup_ts").distinct())
-    months = [date_literal(month) for (month,) in times.select("pickup_month").distinct().collect()]
-    stored = table.read().where(F.col("pickup_month").isin(months))
+def possible_copies(table: StoredTable, at: Commit, arrived: DataFrame) -> DataFrame:
+    """The stored trips of the batch's dates or, if it is small, of its very pickup times.
+
+    Files are sorted by time, so most of the batch's latest day, the one being filled, is skipped.
+    """
+    day, time = F.col("pickup_date").cast("string"), F.col("pickup_ts")
+    earliest = dict(arrived.groupBy(day).agg(F.min(time).cast("string")).collect())
+    stored = table.read_partitions(earliest, at)
+    if earliest:
+        midnight, first = (F.lit(text).cast("timestamp_ntz") for text in max(earliest.items()))
+        stored = stored.where((time < midnight) | (time >= first))
+    times = arrived.select(time).distinct()
     if fits_broadcast(times):
         return stored.join(F.broadcast(times), "pickup_ts", "left_semi")
     return stored
@@ -56,20 +62,22 @@ def _possible_copies(table: StoredTable, arrived: DataFrame) -> DataFrame:
 
 def append_unseen(table: StoredTable, trips: DataFrame, label: str) -> None:
     """Add the distinct ones among ``trips`` that the table lacks. Doing it twice adds nothing."""
-    arrived = trips.select(*TRIP_IDENTITY, trip.pickup_month())
+    head, arrived = table.head(), checkpoint(trips.select(*TRIP_IDENTITY, trip.pickup_date()))
     sightings = arrived.withColumn("stored", F.lit(False))
-    if table.commits():
-        earlier = _possible_copies(table, arrived).withColumn("stored", F.lit(True))
+    if head.rows:
+        earlier = possible_copies(table, head, arrived).withColumn("stored", F.lit(True))
         sightings = sightings.unionByName(earlier)
     distinct = sightings.groupBy(*arrived.columns).agg(F.bool_or("stored").alias("stored"))
-    table.append(distinct.where("NOT stored").drop("stored"), label, partition_by=["pickup_month"])
+    unseen = distinct.where("NOT stored").drop("stored")
+    head = table.append(unseen, label, ["pickup_date"], sort_by=["pickup_ts"], after=head)
+    table.merge_recent(head)
 
 
 def start_distinct_trips(job: StreamJob) -> StreamingQuery:
     """Append each trip when it is first seen, however much later a copy comes.
 
     No watermark could ever let go of a trip, so streaming state would grow into a second copy of
-    the table. The table itself is the memory instead, and a batch reads only the months it touches.
+    the table. The table itself is the memory instead, and a batch reads only the dates it touches.
     """
     return job.for_each_batch(
         job.trips().select(*TRIP_IDENTITY),

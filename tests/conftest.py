@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cabstand.session import build_session
-from cabstand.sources.stored_table import StoredTable
+from cabstand.sources.stored_table import Commit, StoredTable
 from tests import building
 
 
@@ -28,6 +28,8 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 def _given_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
@@ -78,10 +80,10 @@ def stop_at_commit(monkeypatch):
 
     @contextmanager
     def stopping(number: int):
-        def finish_or_die(table: StoredTable, name: str) -> None:
-            if len(table.commits()) == number:
+        def finish_or_die(table: StoredTable, commit: Commit) -> None:
+            if commit.number == number:
                 raise KeyboardInterrupt
-            finish(table, name)
+            finish(table, commit)
 
         with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
             patch.setattr(StoredTable, "finish", finish_or_die)

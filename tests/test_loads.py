@@ -128,3 +128,20 @@ def test_the_quarantine_keeps_rows_whole(spark, tmp_path):
     quarantine_rejected(offered, str(tmp_path / "quarantine"))
     stored = spark.read.parquet(str(tmp_path / "quarantine"))
     assert rows(stored.select(*offered.columns)) == rows(offered.where("fare_amount < 0"))
+
+
+def test_compacting_reissues_changes_nothing_that_a_reader_sees(spark, table, stop_at_commit):
+    for name in ("original", "newer"):
+        reissues.apply_revisions(table, issue(spark, name))
+    before = rows(reissues.read_current_trips(table))
+    with stop_at_commit(2):
+        reissues.compact_trips(table)
+    assert_rows(reissues.read_current_trips(table), before)
+    reissues.compact_trips(table)
+    table.remove_own_unused()
+    reissues.apply_revisions(table, issue(spark, "original"))
+
+    assert_rows(reissues.read_current_trips(table), before)
+    assert table.read().count() == 4 and len(list(Path(table.folder).rglob("*.parquet"))) == 2
+    files = [("a", 2, 2, 12.0), ("A", 0, 1, 2.0), ("new", 1, 1, 7.0), ("emptied", 2, 0, 0.0)]
+    assert_rows([row[:4] for row in rows(reissues.file_summary(table))], files)

@@ -168,3 +168,21 @@ def test_a_spell_stays_open_until_both_services_have_left_its_month(job):
     assert not advance(GREEN, "2023-01-31 23:50:00", "2023-02-20 09:00:00")
     finished = advance(GREEN, "2023-02-01 00:10:00", "2023-02-01 00:20:01", "2023-03-01 09:00:00")
     assert finished == [(1, datetime(2023, 1, 31, 23, 40), datetime(2023, 2, 1, 0, 10), 4)]
+
+
+def test_a_batch_reads_the_stored_trips_of_no_other_day(spark, table):
+    week = [trip(f"2023-01-0{day} 10:0{minute}:00") for day in range(1, 8) for minute in range(5)]
+    trips.append_unseen(table, cleaned(spark, week), "week")
+    batch = cleaned(spark, week[10:12]).withColumn("pickup_date", F.to_date("pickup_ts"))
+    candidates = trips.possible_copies(table, table.head(), batch)
+    folders = {Path(file).parent.name for file in candidates.inputFiles()}
+    assert folders == {"pickup_date=2023-01-03"} and candidates.count() == 2
+    trips.append_unseen(table, cleaned(spark, [trip("2023-05-01 10:00:00")]), "a new day")
+    assert table.read().count() == 36
+
+
+def test_replaced_versions_of_a_window_do_not_pile_up(spark, table):
+    for version in range(16):
+        window = spark.sql(f"SELECT 0 AS window_start, 'Alder' AS pickup_borough, {version} AS n")
+        counts.upsert_windows(table, window, f"batch-{version}")
+    assert rows(table.read()) == [(0, "Alder", 15)]
