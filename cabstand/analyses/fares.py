@@ -39,9 +39,9 @@ def high_fare_short_by_day(
     fare_over: float = HIGH_FARE,
     miles_under: float = SHORT_MILES,
 ) -> DataFrame:
-    """How many dear short trips were picked up in ``period``, by day of the month, in order."""
+    """How many dear short trips were picked up on each date of ``period``, in order."""
     flagged = high_fare_short_trips(in_period(trips, period), fare_over, miles_under)
-    return count_by(flagged, trip.pickup_day()).orderBy("pickup_day")
+    return count_by(flagged, trip.pickup_date(), trip.pickup_day()).orderBy("pickup_date")
 
 
 def high_fare_short_hotspots(

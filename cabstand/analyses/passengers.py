@@ -9,11 +9,15 @@ from cabstand.operators.zones import enrich
 from cabstand.schema import ROUTE
 
 
-def _shares(trips: DataFrame) -> DataFrame:
-    counts = count_by(trips, "service_color", "passenger_count")
+def with_shares(counts: DataFrame) -> DataFrame:
+    """Add to the trips per service and passenger count their percentage of the service's."""
     return counts.withColumn("percent_pass_count", percent_within("service_color"))
 
 
+def _shares(trips: DataFrame) -> DataFrame:
+    return with_shares(count_by(trips, "service_color", "passenger_count"))
+
+
 def passenger_share(trips: DataFrame) -> DataFrame:
     """The percentage of each service's trips by passenger count, the most common first.
 

@@ -26,13 +26,18 @@ def table_shapes(tables: Mapping[str, DataFrame], trips: DataFrame) -> DataFrame
     Only the schemas of ``tables`` are used. Rows are counted in ``trips``, which may be a narrower
     copy of them all.
     """
+    return shapes_from_counts(tables, count_by(trips, "service_color"))
+
+
+def shapes_from_counts(tables: Mapping[str, DataFrame], counts: DataFrame) -> DataFrame:
+    """:func:`table_shapes` where each service's ``trip_count`` is already known."""
     schemas = {}
     for service, table in tables.items():
         own = table.drop("service_color")
         schemas[service] = table_schema(own).withColumn("column_count", F.lit(len(own.columns)))
     return (
         union_tagged(schemas, "service_color")
-        .join(count_by(trips, "service_color"), "service_color", "left")
+        .join(counts, "service_color", "left")
         .select(
             "service_color",
             "position",

@@ -30,8 +30,9 @@ from cabstand.operators.counting import (
     total_within,
     trip_count,
 )
-from cabstand.operators.frames import rows_of
+from cabstand.operators.frames import local_frame, rows_of, union_all
 from cabstand.periods import Period
+from cabstand.schema import SERVICES
 
 
 @dataclass(frozen=True)
@@ -54,26 +55,35 @@ class Band:
 STANDARD_BAND = Band()
 
 
+def _count_months(trips: DataFrame, by_year: bool) -> DataFrame:
+    year = [F.year("pickup_ts").alias("pickup_year")] if by_year else []
+    return trips.groupBy(*year, trip.pickup_month_number()).agg(*service_counts())
+
+
+def _served_by_both(months: DataFrame) -> DataFrame:
+    total = F.col("count_yellow") + F.col("count_green")
+    return months.where("count_yellow > 0 AND count_green > 0").withColumn("total_trips", total)
+
+
 def monthly_service_counts(trips: DataFrame, by_year: bool = False) -> DataFrame:
     """Yellow and green trips side by side, for each month number in which both have some.
 
     The same month of different years is pooled, unless ``by_year`` adds ``pickup_year``.
     """
-    year = [F.year("pickup_ts").alias("pickup_year")] if by_year else []
-    return (
-        trips.groupBy(*year, trip.pickup_month_number())
-        .agg(*service_counts())
-        .where("count_yellow > 0 AND count_green > 0")
-        .withColumn("total_trips", F.col("count_yellow") + F.col("count_green"))
-    )
+    return _served_by_both(_count_months(trips, by_year))
 
 
 def busiest_month(trips: DataFrame, by_year: bool = False) -> DataFrame:
     """The row of :func:`monthly_service_counts` with most trips, the earliest on a tie, named."""
-    year = ["pickup_year"] if by_year else []
+    return busiest_of(_count_months(trips, by_year))
+
+
+def busiest_of(months: DataFrame) -> DataFrame:
+    """:func:`busiest_month` where each month's trips are already counted per service."""
+    year = ["pickup_year"] if "pickup_year" in months.columns else []
     month = F.col("pickup_month")
     return (
-        monthly_service_counts(trips, by_year)
+        _served_by_both(months)
         .orderBy(*busiest_first(*year, "pickup_month", count="total_trips"))
         .limit(1)
         .select(
@@ -123,21 +133,32 @@ def daily_anomalies(
 
 
 def service_outages(
-    trips: DataFrame, period: Period = REPORT_YEAR, min_hours: int = 6
+    trips: DataFrame,
+    period: Period = REPORT_YEAR,
+    min_hours: int = 6,
+    services: Sequence[str] = SERVICES,
 ) -> DataFrame:
-    """The silences of ``min_hours`` or more between two successive pickups of a service.
+    """The stretches of ``min_hours`` or more in ``period`` in which a service picked nobody up.
 
     They point to a lost file or a stoppage, which daily counts show only if it fills a whole day.
-    No such silence fits inside a clock hour, so only each hour's first and last pickup are sorted.
+    The period's ends bound a silence as pickups do, so one of ``services`` without any trip is
+    silent throughout. No silence fits inside a clock hour, so only each hour's ends are sorted.
     """
     if min_hours < 1:
         raise ValueError(f"silences are found from one hour up, not from {min_hours}")
-    in_order = Window.partitionBy("service_color").orderBy("silent_until")
-    silence = times.seconds_between(F.col("silent_from"), F.col("silent_until")) / SECONDS_PER_HOUR
-    return (
+    hours = (
         in_period(trips, period)
         .groupBy("service_color", trip.pickup_date(), trip.pickup_hour())
         .agg(F.min("pickup_ts").alias("silent_until"), F.max("pickup_ts").alias("last_pickup_ts"))
+    )
+    first_day = times.date_literal(period.first)
+    ends = (F.date_add(first_day, days).cast("timestamp_ntz") for days in (0, period.days))
+    listed = local_frame(trips.sparkSession, [*zip(services)], {"service_color": "string"})
+    bounds = rows_of(*({"silent_until": end, "last_pickup_ts": end} for end in ends))
+    in_order = Window.partitionBy("service_color").orderBy("silent_until", "last_pickup_ts")
+    silence = times.seconds_between(F.col("silent_from"), F.col("silent_until")) / SECONDS_PER_HOUR
+    return (
+        union_all([hours, listed.select("*", bounds)])
         .withColumn("silent_from", F.lag("last_pickup_ts").over(in_order))
         .select("service_color", "silent_from", "silent_until", silence.alias("silent_hours"))
         .where(F.col("silent_hours") >= min_hours)

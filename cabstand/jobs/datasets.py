@@ -30,6 +30,10 @@ class Layout:
     def first_column(self) -> str:
         return next(iter(self.columns))
 
+    @property
+    def count_column(self) -> str:
+        return "total_trips" if "total_trips" in self.columns else "count"
+
     def sort_keys(self) -> list[Column]:
         if self.order is RowOrder.BUSIEST_FIRST:
             return busiest_first(*(name for name in self.columns if name != "count"), count="count")

@@ -1,53 +1,40 @@
 """The trip report: from two CSV folders and the zone lookup to 16 published CSV datasets.
 
 Parsing CSV is by far the dearest step, so it happens once. The few columns that the analyses need
-are held as Parquet for the length of the run.
+are held as Parquet for the length of the run. All undated counts come from one pass over those,
+and each dated analysis reads only its own month.
 """
 
 import logging
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand import defaults
-from cabstand.analyses import boroughs, durations, fares, passengers, timeline
-from cabstand.analyses.quality import table_shapes
+from cabstand.analyses.quality import shapes_from_counts
 from cabstand.jobs.datasets import DATASETS
+from cabstand.jobs.named_analyses import Analyses, ReportPeriods
 from cabstand.jobs.runs import ReportRun
-from cabstand.operators.cleaning import clean, normalize, of_service, service_of
-from cabstand.operators.frames import union_all
-from cabstand.operators.materialize import checkpoint, staged
+from cabstand.operators.cleaning import clean, normalize, of_service
 from cabstand.operators.zones import enrich
-from cabstand.periods import Period
-from cabstand.schema import GREEN, SERVICES, TRIP_IDENTITY, YELLOW
-from cabstand.sources.csv_files import read_csv_folder, read_zone_csv
+from cabstand.schema import GREEN, SERVICES, YELLOW
+from cabstand.session import run_side_by_side
+from cabstand.sources.csv_files import read_zone_csv
+from cabstand.sources.csv_folders import CsvFolder
+from cabstand.sources.csv_trips import staged_trips
 from cabstand.sources.object_store import ObjectStore
 
 logger = logging.getLogger(__name__)
 
-_ANALYSED_COLUMNS = (*TRIP_IDENTITY, "passenger_count")
 _END_PREFIXES = {"pickup": "pu", "dropoff": "do"}
 
 
-@dataclass(frozen=True)
-class ReportPeriods:
-    """The pickup dates of the four analyses that do not look at all trips."""
-
-    high_fare: Period = defaults.HIGH_FARE_PERIOD
-    anomalies: Period = defaults.ANOMALY_PERIOD
-    fare_per_mile: Period = defaults.FARE_PER_MILE_PERIOD
-    durations: Period = defaults.DURATION_PERIOD
-
-    def in_year(self, year: int) -> "ReportPeriods":
-        return ReportPeriods(**{name: period.in_year(year) for name, period in vars(self).items()})
-
-
 @dataclass(frozen=True)
 class ReportSettings:
     """Where the report reads and writes. Without a ``stamp``, a run is stamped with its start.
 
-    Set ``multiline`` if quoted fields of the trip files may hold line breaks.
+    Without ``multiline``, a record with a line break in a quoted field is set aside as broken.
     """
 
     yellow_folder: str
@@ -55,64 +42,66 @@ class ReportSettings:
     zone_file: str
     output_root: str
     stamp: str | None = None
-    multiline: bool = False
+    multiline: bool = True
     periods: ReportPeriods = ReportPeriods()
 
 
 @dataclass(frozen=True)
 class Report:
-    """The published run, and the schema and size of each service's cleaned, located trips."""
+    """The published run, the schema and size of each service's located trips, and what was lost."""
 
     run: ReportRun
     shapes: DataFrame
+    lines_set_aside: int
 
 
-def build_datasets(
-    trips: DataFrame, zones: DataFrame, periods: ReportPeriods
-) -> dict[str, DataFrame]:
-    """The content of every dataset, by path. Counts that several of them share are taken once."""
-    yellow = of_service(trips, YELLOW)
-    borough_counts = checkpoint(boroughs.trips_by_borough(trips, zones))
-    top_boroughs = boroughs.top_boroughs(borough_counts)
+def build_datasets(analyses: Analyses) -> dict[str, DataFrame]:
+    """The content of every dataset, by path."""
     frames = {
-        "task3/yellow": fares.high_fare_short_by_day(yellow, periods.high_fare),
-        "task5/yellow": timeline.daily_anomalies(yellow, periods.anomalies),
-        "task6/yellow": fares.fare_per_mile(yellow, periods.fare_per_mile),
-        "task8/yellow": durations.duration_distance(yellow, periods.durations),
-        "task9/union": boroughs.top_service_boroughs(borough_counts).drop("position"),
-        "task10/join": timeline.busiest_month(trips).drop("month_name"),
+        "task3/yellow": analyses.high_fare_short_by_day(),
+        "task5/yellow": analyses.daily_anomalies(),
+        "task6/yellow": analyses.fare_per_mile(),
+        "task8/yellow": analyses.duration_distance(),
+        "task9/union": analyses.top_service_boroughs().drop("position"),
+        "task10/join": analyses.busiest_month().drop("month_name"),
     }
+    by_borough = {"task2": analyses.trips_by_borough(), "task4": analyses.top_boroughs()}
+    shares = analyses.passenger_share()
     for service in SERVICES:
-        shares = passengers.passenger_share(of_service(trips, service))
-        frames[f"task7/{service}"] = shares.drop("service_color")
-        for task, counts in (("task2", borough_counts), ("task4", top_boroughs)):
+        frames[f"task7/{service}"] = of_service(shares, service).drop("service_color")
+        for task, counts in by_borough.items():
             for end, prefix in _END_PREFIXES.items():
                 rows = of_service(counts, service).where(F.col("trip_end") == end)
                 frames[f"{task}/{prefix}_{service}"] = rows.select("borough", "trip_count")
     return {dataset: frames[dataset] for dataset in DATASETS}
 
 
-def read_clean_trips(spark: SparkSession, settings: ReportSettings) -> dict[str, DataFrame]:
-    """Each service's clean trips with all their columns. Fails if the folders are mixed up."""
-    trips = {}
-    for service, folder in ((YELLOW, settings.yellow_folder), (GREEN, settings.green_folder)):
-        raw = read_csv_folder(spark, folder, settings.multiline)
-        if service_of(raw) != service:
-            raise ValueError(f"{folder} should hold {service} trips but holds {service_of(raw)}")
-        trips[service] = clean(normalize(raw))
-    return trips
+def _open_service(spark: SparkSession, folder: str, service: str) -> CsvFolder:
+    files = CsvFolder.open(spark, folder)
+    found = sorted({layout.service_color for layout in files.layouts} - {None})
+    if found != [service]:
+        raise ValueError(f"{folder} should hold {service} trips but holds {found or 'none'}")
+    return files
 
 
 def publish_report(run: ReportRun, settings: ReportSettings) -> Report:
     """Read the inputs, run every analysis and publish the results as ``run``."""
     run.require_unused()
-    zones = read_zone_csv(run.spark, settings.zone_file)
-    by_service = read_clean_trips(run.spark, settings)
-    located = {service: enrich(trips, zones) for service, trips in by_service.items()}
-    with staged(union_all(by_service.values()).select(*_ANALYSED_COLUMNS)) as trips:
-        run.publish(build_datasets(trips, zones, settings.periods))
-        logger.info("published %d datasets in %s", len(DATASETS), run.folder)
-        return Report(run, checkpoint(table_shapes(located, trips)))
+    paths = {YELLOW: settings.yellow_folder, GREEN: settings.green_folder}
+    openings = [partial(_open_service, run.spark, path, service) for service, path in paths.items()]
+    zones, *folders = run_side_by_side(
+        run.spark, [partial(read_zone_csv, run.spark, settings.zone_file), *openings]
+    )
+    located = {
+        service: enrich(clean(normalize(files.without_rows())), zones)
+        for service, files in zip(paths, folders)
+    }
+    with staged_trips(folders, settings.periods.all(), settings.multiline) as staged:
+        analyses = Analyses(staged.trips, zones, settings.periods)
+        run.publish(build_datasets(analyses))
+    logger.info("published %s; %d lines set aside", run.folder, staged.lines_set_aside)
+    shapes = shapes_from_counts(located, analyses.trips_by_service())
+    return Report(run, shapes, staged.lines_set_aside)
 
 
 def run_report(spark: SparkSession, settings: ReportSettings) -> Report:

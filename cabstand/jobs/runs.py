@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabstand.jobs.datasets import BUSIEST_MONTH, DATASETS
+from cabstand.jobs.datasets import DATASETS
 from cabstand.operators.frames import local_frame, union_all, union_tagged
 from cabstand.schema import ddl
 from cabstand.session import run_side_by_side
@@ -90,7 +90,7 @@ def read_summaries(run: ReportRun) -> DataFrame:
     summaries = {
         dataset: run.read(dataset).select(
             F.col(layout.first_column).cast("string").alias("label"),
-            F.col("total_trips" if layout is BUSIEST_MONTH else "count").alias("trip_count"),
+            F.col(layout.count_column).alias("trip_count"),
         )
         for dataset, layout in DATASETS.items()
         if layout.is_summary

@@ -87,6 +87,11 @@ def non_negative(rows: DataFrame, columns: Sequence[str] = MEASURES) -> DataFram
     return rows.where(reduce(and_, (is_non_negative(F.col(name)) for name in columns)))
 
 
+def pickup_text_in(period: Period) -> Column:
+    """Whether a normalized row, if its pickup is valid, was picked up in ``period``."""
+    return F.col("pickup_text").between(f"{period.first} 00:00:00", f"{period.last} 23:59:59")
+
+
 def clean(rows: DataFrame, period: Period | None = None) -> DataFrame:
     """The clean trips among normalized rows, optionally only those picked up in ``period``.
 
@@ -94,8 +99,7 @@ def clean(rows: DataFrame, period: Period | None = None) -> DataFrame:
     where it reaches the file scan and spares all other rows the parsing.
     """
     if period:
-        first, last = f"{period.first} 00:00:00", f"{period.last} 23:59:59"
-        rows = rows.where(F.col("pickup_text").between(first, last))
+        rows = rows.where(pickup_text_in(period))
     return valid_timestamps(non_negative(rows))
 
 

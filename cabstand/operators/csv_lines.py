@@ -4,13 +4,16 @@ The input has ``file_path``, ``line_no`` and ``line_text``. Headers travel to th
 reverse, so one huge file is parsed by as many tasks as read it.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.csv_text import split_fields, unquote
 from cabstand.functions.numbers import parse_decimal, parse_whole
-from cabstand.operators.cleaning import DATETIME_NAMES, failed_checks, with_times
-from cabstand.operators.frames import aliased, with_columns_once
+from cabstand.functions.times import parse_wall_clock
+from cabstand.operators.cleaning import DATETIME_NAMES, failed_checks
+from cabstand.operators.frames import aliased, rows_of, with_columns_once
 from cabstand.operators.materialize import broadcast_if_small, checkpoint, join_hint
 from cabstand.schema import COLUMN_TYPES, DATETIME_COLUMNS, MEASURES, OPTIONAL_COLUMNS
 
@@ -23,6 +26,17 @@ UNKNOWN_LAYOUT = "unknown_layout"
 ACCEPTED = "accepted"
 
 
+def _with_names(headers: DataFrame) -> DataFrame:
+    names = F.transform(split_fields(F.col("header_text")), lambda name: F.lower(unquote(name)))
+    services = [
+        F.when(F.array_contains("names", pickup) & F.array_contains("names", dropoff), service)
+        for service, (pickup, dropoff) in DATETIME_COLUMNS.items()
+    ]
+    return headers.withColumn("names", names).withColumns(
+        {"field_count": F.array_size("names"), "service_color": F.coalesce(*services)}
+    )
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
     """Each file's lowest-numbered line: ``header_no``, ``header_text`` and lower-case ``names``.
 
@@ -32,21 +46,10 @@ def file_headers(lines: DataFrame) -> DataFrame:
     firsts = checkpoint(lines.groupBy("file_path").agg(F.min("line_no").alias("line_no")))
     # A literal bound reaches the scan, which then skips all pages but the start of each file.
     bound = firsts.agg(F.max("line_no")).first()[0]
-    names = F.transform(split_fields(F.col("line_text")), lambda name: F.lower(unquote(name)))
-    services = [
-        F.when(F.array_contains("names", pickup) & F.array_contains("names", dropoff), service)
-        for service, (pickup, dropoff) in DATETIME_COLUMNS.items()
-    ]
-    return (
+    return _with_names(
         lines.where(F.col("line_no") <= bound)
         .join(firsts.hint(join_hint(firsts)), ["file_path", "line_no"], "left_semi")
-        .select(
-            "file_path",
-            F.col("line_no").alias("header_no"),
-            F.col("line_text").alias("header_text"),
-            names.alias("names"),
-        )
-        .withColumns({"field_count": F.array_size("names"), "service_color": F.coalesce(*services)})
+        .selectExpr("file_path", "line_no AS header_no", "line_text AS header_text")
     )
 
 
@@ -63,6 +66,24 @@ def _places() -> dict[str, Column]:
     return {name: (place - 1).cast("int") for name, place in places.items()}
 
 
+def with_layout(headers: DataFrame) -> DataFrame:
+    """Describe each ``header_text`` as :func:`file_headers` does, and add the needed ``places``."""
+    return _with_names(headers).withColumn("places", F.struct(*aliased(_places())))
+
+
+def parse_number(name: str, text: Column) -> Column:
+    """The value of the numeric trip column ``name``; null unless the text is a fitting decimal."""
+    return parse_decimal(text) if name in MEASURES else parse_whole(text, COLUMN_TYPES[name])
+
+
+def with_trip_values(records: DataFrame, places: Mapping[str, Column]) -> DataFrame:
+    """Add the typed values that the analyses need, from those ``places`` among the ``fields``."""
+    texts = {name: unquote(F.get("fields", place)) for name, place in places.items()}
+    numbers = {name: parse_number(name, F.col(name)) for name in (*OPTIONAL_COLUMNS, *MEASURES)}
+    times = {parsed: parse_wall_clock(F.col(text)) for text, parsed in DATETIME_NAMES.items()}
+    return records.withColumns(texts).select(*records.columns, rows_of(numbers | times))
+
+
 def _verdict() -> Column:
     verdict = (
         F.when(F.col("line_no") == F.col("header_no"), HEADER)
@@ -83,20 +104,8 @@ def with_fields(lines: DataFrame) -> DataFrame:
 
 def parse_trip_lines(lines: DataFrame) -> DataFrame:
     """Every line with its typed values, its ``verdict`` and its file's service and header line."""
-    places = _places()
-    layouts = file_headers(lines).select(
-        "file_path",
-        "header_no",
-        "service_color",
-        "field_count",
-        F.struct(*aliased(places)).alias("places"),
-    )
-    texts = {name: unquote(F.get("fields", F.col(f"places.{name}"))) for name in places}
-    numbers = {name: parse_whole(F.col(name), COLUMN_TYPES[name]) for name in OPTIONAL_COLUMNS}
-    numbers |= {name: parse_decimal(F.col(name)) for name in MEASURES}
+    layouts = with_layout(file_headers(lines)).drop("header_text", "names")
+    places = {name: F.col(f"places.{name}") for name in layouts.schema["places"].dataType.names}
     bound = with_fields(lines.join(broadcast_if_small(layouts), "file_path"))
-    return (
-        with_times(bound.withColumns(texts).withColumns(numbers))
-        .withColumn("verdict", _verdict())
-        .drop("field_count", "places", "fields", *DATETIME_NAMES)
-    )
+    judged = with_trip_values(bound, places).withColumn("verdict", _verdict())
+    return judged.drop("field_count", "places", "fields")

@@ -42,9 +42,9 @@ def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
-def run_side_by_side(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
-    """Run Spark actions that are each too small to fill the cluster; raise the first failure."""
+def run_side_by_side(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
+    """Run actions that are each too small to fill the cluster, and return their results."""
     # Wrapping each action on its own gives every thread its own copy of the job's properties.
     wrapped = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(_PARALLEL_ACTIONS) as pool:
-        list(pool.map(lambda action: action(), wrapped))
+        return list(pool.map(lambda action: action(), wrapped))

@@ -1,7 +1,5 @@
-"""Headered CSV files: trip folders, the zone lookup, raw lines and written results."""
+"""Headered CSV files: the zone lookup, raw lines and written results."""
 
-import re
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from urllib.parse import unquote, urlsplit
@@ -12,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from cabstand.functions.numbers import parse_whole
 from cabstand.operators.counting import running_total
-from cabstand.operators.frames import quoted, union_all
+from cabstand.operators.frames import quoted
 from cabstand.operators.materialize import broadcast_if_small, staged
 from cabstand.sources import filesystem
 
@@ -24,9 +22,6 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Spark takes these characters in a path for a pattern unless they are escaped.
-_WILDCARD = re.compile(r"[\\*?\[\]{}]")
-
 # The lookup file's headers, and the names that the library gives those columns.
 ZONE_HEADERS = {
     "LocationID": "locationid",
@@ -51,24 +46,6 @@ def read_csv(
     return spark.read.csv(path, schema=schema, multiLine=multiline, enforceSchema=False, **_DIALECT)
 
 
-def read_csv_folder(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
-    """Read all files below ``folder`` as text, binding each file's columns by its own header.
-
-    Headers may differ in order, case and presence of columns. Names come back in lower case, and
-    a column that a file lacks is null. Only the headers are read ahead, to group the files.
-    """
-    uris = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
-    paths = sorted(map(unquote, uris))
-    paths_by_header = defaultdict(list)
-    for path, header in zip(paths, filesystem.first_lines(spark, paths)):
-        if header:
-            paths_by_header[header].append(_WILDCARD.sub(r"\\\g<0>", path))
-    if not paths_by_header:
-        raise FileNotFoundError(f"no CSV file with a header in {folder}")
-    groups = [read_csv(spark, group, multiline=multiline) for group in paths_by_header.values()]
-    return union_all(group.toDF(*map(str.lower, group.columns)) for group in groups)
-
-
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write a dataset in parallel, a file per task. Fails if ``path`` exists."""
     writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -76,8 +53,8 @@ def write_csv(frame: DataFrame, path: str) -> None:
 
 
 def write_single_csv(summary: DataFrame, path: str, order: Sequence[Column | str]) -> None:
-    """Write a small table as one ordered file. Fails if ``path`` exists."""
-    write_csv(summary.repartition(1).sortWithinPartitions(*order), path)
+    """Write a small or aggregated table as one ordered file. Fails if ``path`` exists."""
+    write_csv(summary.coalesce(1).sortWithinPartitions(*order), path)
 
 
 @contextmanager

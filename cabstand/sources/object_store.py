@@ -51,9 +51,14 @@ class ObjectStore:
         }
 
     def configure(self, spark: SparkSession) -> None:
-        """Let ``spark`` read and write both buckets."""
+        """Let ``spark`` use both buckets. Checkpoints go by the context's settings, so set both."""
         for option, value in self.hadoop_options().items():
             spark.conf.set(option, value)
+            spark.sparkContext._jsc.hadoopConfiguration().set(option, value)
+
+    def startup_settings(self) -> dict[str, str]:
+        """The options for a session yet to start, which opens its checkpoint folder at once."""
+        return {f"spark.hadoop.{option}": value for option, value in self.hadoop_options().items()}
 
     def input_path(self, key: str) -> str:
         return f"s3a://{self.input_bucket}/{key.strip('/')}"

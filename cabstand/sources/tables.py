@@ -1,4 +1,7 @@
-"""A data folder: one Parquet file or folder per table, named ``<table>.parquet``."""
+"""A data folder: one file or folder per table, named ``<table>.parquet``.
+
+The trips and the zone lookup may instead be headered CSV, named ``<table>.csv``.
+"""
 
 from collections.abc import Sequence
 
@@ -7,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cabstand.operators.cleaning import clean, normalize
 from cabstand.periods import Period
 from cabstand.schema import SERVICES
+from cabstand.sources import filesystem
+from cabstand.sources.csv_files import read_zone_csv
+from cabstand.sources.csv_trips import read_csv_deliveries
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -15,6 +21,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_raw(spark: SparkSession, folder: str, service: str) -> DataFrame:
     """One service's trips exactly as delivered."""
+    if filesystem.exists(spark, as_csv := f"{folder}/{service}_trips.csv"):
+        return read_csv_deliveries(spark, as_csv, service)
     return read_table(spark, folder, f"{service}_trips")
 
 
@@ -34,4 +42,6 @@ def read_trips(
 
 
 def read_zones(spark: SparkSession, folder: str) -> DataFrame:
+    if filesystem.exists(spark, as_csv := f"{folder}/zone_lookup.csv"):
+        return read_zone_csv(spark, as_csv)
     return read_table(spark, folder, "zone_lookup")

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cabstand.plans.catalog import with_shared_views
+from cabstand.session import overriding
 
 TABLES = ("yellow_trips", "green_trips", "yellow_reissues", "trip_csv_lines", "zone_lookup")
 
@@ -74,3 +75,12 @@ def physical_plan(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain("formatted")
     return printed.getvalue()
+
+
+def scanned_rows(frame: DataFrame) -> int:
+    """Run a frame that scans one table, and count the rows that come out of the scan."""
+    one_go = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "1"}
+    with overriding(frame.sparkSession, one_go):
+        frame.collect()
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.longMetric("numOutputRows").value()

@@ -10,11 +10,13 @@ from pyspark.errors import AnalysisException
 
 from cabstand.jobs import figures
 from cabstand.jobs.datasets import DATASETS
-from cabstand.jobs.report import ReportPeriods, ReportSettings, build_datasets, run_report
+from cabstand.jobs.named_analyses import Analyses, ReportPeriods
+from cabstand.jobs.report import ReportSettings, build_datasets, run_report
 from cabstand.jobs.runs import ReportRun, list_runs, manifest, read_summaries
 from cabstand.operators.cleaning import of_service
 from cabstand.plans import demand, fares, preparation, travel
 from cabstand.schema import SERVICES
+from cabstand.session import overriding
 from tests.building import cleaned, trip
 from tests.comparing import assert_rows, rows
 
@@ -36,12 +38,14 @@ HEADERS = {
 @pytest.fixture(scope="module")
 def settings(awkward_csv, tmp_path_factory) -> ReportSettings:
     inputs = (f"{awkward_csv}/{name}" for name in ("yellow", "green", "zones.csv"))
-    return ReportSettings(*inputs, str(tmp_path_factory.mktemp("published")), multiline=True)
+    return ReportSettings(*inputs, str(tmp_path_factory.mktemp("published")))
 
 
 @pytest.fixture(scope="module")
 def report(spark, settings):
-    return run_report(spark, settings)
+    """A run in which each file, line breaks in its notes and all, is split among several tasks."""
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "30000"}):
+        return run_report(spark, settings)
 
 
 @pytest.fixture(scope="module")
@@ -147,7 +151,7 @@ def test_a_restart_leaves_the_stopped_run_alone(spark, settings, expected, tmp_p
 
 def test_another_year_moves_only_the_dated_analyses(spark, zones):
     trips = cleaned(spark, [trip("2023-01-05 10:00:00"), trip("2024-01-05 10:00:00", secs=1800)])
-    frames = build_datasets(trips, zones, ReportPeriods().in_year(2024))
+    frames = build_datasets(Analyses(trips, zones, ReportPeriods().in_year(2024)))
     assert rows(frames["task8/yellow"]) == [(2.0, 0.5)]
     assert rows(frames["task2/pu_yellow"]) == [("Alder", 2)]
 

@@ -1,11 +1,13 @@
 import gzip
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
 from cabstand.operators.frames import local_frame
 from cabstand.session import overriding
-from cabstand.sources import csv_files
+from cabstand.sources import csv_files, filesystem
+from cabstand.sources.csv_folders import read_csv_folder
 from cabstand.sources.object_store import ObjectStore
 from cabstand.sources.stored_table import LEDGER, StoredTable
 from tests.building import ZONES
@@ -62,7 +64,7 @@ def test_each_file_of_a_folder_is_bound_by_its_own_header(spark, tmp_path):
     (tmp_path / "2023" / "swapped 100% [2].csv").write_text("\nB,A\n4,3\n")
     (tmp_path / "wider.csv.gz").write_bytes(gzip.compress(b"c,a\n6,5\n"))
     (tmp_path / "empty.csv").touch()
-    text = csv_files.read_csv_folder(spark, str(tmp_path)).select("a", "b", "c")
+    text = read_csv_folder(spark, str(tmp_path)).select("a", "b", "c")
     assert_rows(text, [("1", "2", None), ("3", "4", None), ("5", None, "6")])
 
 
@@ -147,3 +149,56 @@ def test_a_writer_that_was_overtaken_fails(spark, table):
     with pytest.raises(RuntimeError, match="changed since"):
         Overtaken(spark, table.folder).append(entries(spark, ("slower", 1)), "slower")
     assert rows(table.read()) == [("faster", 1)]
+
+
+def test_of_two_writers_that_read_the_same_state_the_second_fails(spark, table):
+    seen_by_both = table.head()
+    table.append(entries(spark, ("a", 1)), "load", after=seen_by_both)
+    with pytest.raises(RuntimeError, match="changed since"):
+        table.append(entries(spark, ("a", 1)), "load", after=seen_by_both)
+    assert rows(table.read()) == [("a", 1)]
+
+
+def test_a_marker_that_was_never_filled_changes_nothing(spark, table):
+    table.append(entries(spark, ("a", 1)), "first")
+    Path(table.folder, "commits", "0000000001").touch()
+    assert table.append(entries(spark, ("b", 2)), "second").number == 2
+    assert_rows(table.read(), [("a", 1), ("b", 2)])
+
+
+def test_compaction_keeps_repeats_partitions_and_the_ledger(spark, table):
+    for number in range(2):
+        table.append(entries(spark, ("a", 1)), "load", ["key"], entries(spark, ("file", number)))
+    table.compact()
+    assert table.remove_own_unused() == table.unused_folders() == []
+    assert rows(table.read()) == [(1, "a")] * 2
+    assert_rows(table.read(LEDGER), [("file", 0), ("file", 1)])
+    assert len(list(Path(table.folder).glob("rows/*/key=a/*.parquet"))) == 1
+
+
+def test_what_an_earlier_run_wrote_is_listed_but_never_removed(spark, table):
+    StoredTable(spark, table.folder).append(entries(spark, ("a", 1)), "earlier run")
+    table.compact()
+    (left,) = table.remove_own_unused()
+    assert Path(left).exists()
+
+
+def test_merging_keeps_the_folders_few_and_the_newest_rows(spark, table):
+    for number in range(6):
+        head = table.append(entries(spark, ("all", number), (f"only {number}", 0)), str(number))
+        head = table.merge_recent(head, ["key"], fan_in=2)
+    assert list(head.rows.values()) == [4, 2] and table.head().label == "5"
+    assert_rows(table.read_newest(["key"]), [("all", 5), *((f"only {n}", 0) for n in range(6))])
+
+
+def test_a_commit_after_ten_thousand_takes_a_few_probes_and_no_listing(spark, table, monkeypatch):
+    table.append(entries(spark, ("a", 1)), "first")
+    markers = Path(table.folder, "commits")
+    text = (markers / "0000000000").read_text()
+    for number in range(1, 10_000):
+        (markers / f"{number:010d}").write_text(text)
+    spies = {name: Mock(wraps=getattr(filesystem, name)) for name in ("exists", "read_file")}
+    for name, spy in (spies | {"list_names": None}).items():
+        monkeypatch.setattr(filesystem, name, spy)
+    assert table.append(entries(spark, ("b", 2)), "late").number == 10_000
+    assert spies["exists"].call_count < 25 and spies["read_file"].call_count == 2
