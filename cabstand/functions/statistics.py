@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Values beyond the first are counted in the second, a power of two, so their squares stay finite.
+HUGE, HUGE_UNIT = 2.0**400, 2.0**600
+
 
 def varies(value: Column) -> Column:
     """Whether a group has two different values. A merged variance is too noisy to tell."""
@@ -10,8 +13,13 @@ def varies(value: Column) -> Column:
 
 
 def pearson(x: Column, y: Column) -> Column:
-    spread = F.stddev_pop(x) * F.stddev_pop(y)
-    return F.when(varies(x) & varies(y), F.try_divide(F.covar_pop(x, y), spread))
+    """Pearson's r, for any finite ``x`` and a ``y`` that is not ``HUGE``."""
+
+    def correlation(of: Column) -> Column:
+        return F.try_divide(F.covar_pop(of, y), F.stddev_pop(of) * F.stddev_pop(y))
+
+    r = F.when(F.max(F.abs(x)) > HUGE, correlation(x / HUGE_UNIT)).otherwise(correlation(x))
+    return F.when(varies(x) & varies(y), r)
 
 
 def slope(x: Column, y: Column) -> Column:

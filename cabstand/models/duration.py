@@ -4,30 +4,35 @@ The model learns the logarithm of the pace, in seconds per mile. Rush hours and
 multiply the time instead of adding to it, and a meter left running weighs little.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.defaults import LONG_MILES
 from cabstand.functions import trip
 from cabstand.functions.numbers import log_band
 from cabstand.models import factors
 from cabstand.models.factors import Factor, FactorModel
-from cabstand.operators.zones import flag_listed
 
 # The guess that the model corrects: this pace, over the distance plus a stretch for boarding.
 _USUAL_SECS_PER_MILE = 240
 _BOARDING_MILES = 0.5
 
-_DISTANCE_LEVELS = 40
+# Distance bands start this wide and widen so that this many span a doubling.
+_BAND_MILES, _BANDS_PER_DOUBLING = 0.1, 4
 
 
-def _factors() -> dict[str, Factor]:
-    distance = log_band(F.col("trip_distance"), unit=0.1, per_doubling=4)
+def _factors(zone_ids: list[int]) -> dict[str, Factor]:
+    # Nothing longer is ever learnt from, so a longer trip is scored at the pace of the last band.
+    miles = F.least("trip_distance", F.lit(LONG_MILES))
+    bands = int(_BANDS_PER_DOUBLING * math.log2(1 + LONG_MILES / _BAND_MILES)) + 1
     return {
         "service": factors.service_factor(),
         "hour": factors.hour_factor(),
-        "distance": Factor(F.least(distance, F.lit(_DISTANCE_LEVELS - 1)), _DISTANCE_LEVELS),
-        "pickup": factors.zone_factor("pickup"),
-        "dropoff": factors.zone_factor("dropoff"),
+        "distance": Factor(log_band(miles, _BAND_MILES, _BANDS_PER_DOUBLING), bands),
+        "pickup": factors.zone_factor("pickup", zone_ids),
+        "dropoff": factors.zone_factor("dropoff", zone_ids),
     }
 
 
@@ -37,12 +42,14 @@ def _first_guess() -> Column:
 
 def fit_duration_model(trips: DataFrame, zones: DataFrame) -> FactorModel:
     """Learn from the plausible ones among ``trips``."""
-    examples = flag_listed(trips.where(trip.is_plausible()), zones)
+    zone_ids = factors.listed_ids(zones)
+    examples = factors.with_zone_levels(trips.where(trip.is_plausible()), zones, zone_ids)
     slowness = F.log(trip.duration_secs() / _first_guess())
-    return factors.fit_factors(examples, _factors(), slowness, "gaussian")
+    return factors.fit_factors(examples, _factors(zone_ids), slowness, "gaussian", zone_ids)
 
 
 def predict_duration(model: FactorModel, trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``predicted_secs``, from the trip's service, pickup time, distance and zones alone."""
-    predicted = _first_guess() * F.exp(model.total(_factors()))
-    return flag_listed(trips, zones).select(*trips.columns, predicted.alias("predicted_secs"))
+    predicted = _first_guess() * F.exp(model.total(_factors(model.zone_ids)))
+    placed = factors.with_zone_levels(trips, zones, model.zone_ids)
+    return placed.select(*trips.columns, predicted.alias("predicted_secs"))

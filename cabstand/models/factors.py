@@ -5,7 +5,7 @@ trips. Predictions are array lookups in a column expression.
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -17,15 +17,17 @@ from pyspark.sql import functions as F
 
 from cabstand.functions import trip
 from cabstand.operators.counting import trip_count
+from cabstand.operators.frames import local_frame
 from cabstand.operators.materialize import checkpoint
+from cabstand.operators.zones import only_listed
 from cabstand.schema import LOCATION_COLUMNS, YELLOW
 from cabstand.sources import filesystem
 
 # Every effect is pulled towards zero as if this many more trips had shown none.
 _PRIOR_TRIPS = 5
 
-# Zones whose ids differ by a multiple of this share their effect.
-_ZONE_LEVELS = 300
+# The most effects that Spark's exact solver takes. A larger model is refused, never folded.
+_MAX_LEVELS = 4096
 
 
 @dataclass(frozen=True)
@@ -45,18 +47,39 @@ def hour_factor() -> Factor:
     return Factor(trip.weekend().cast("int") * 24 + trip.pickup_hour(), 48)
 
 
-def zone_factor(end: str) -> Factor:
-    """The zone at one end, for trips from ``flag_listed``. Null and unlisted ids share level 0."""
-    level = F.pmod(LOCATION_COLUMNS[end], F.lit(_ZONE_LEVELS)).cast("int") + 1
-    return Factor(F.when(F.col(f"{end}_listed"), level).otherwise(0), _ZONE_LEVELS + 1)
+def listed_ids(zones: DataFrame) -> list[int]:
+    """The lookup's ids in order, each of which gets a level of its own."""
+    ids = sorted(row.locationid for row in zones.select("locationid").take(_MAX_LEVELS + 1))
+    if len(ids) > _MAX_LEVELS:
+        raise ValueError(f"a model takes at most {_MAX_LEVELS} levels, and the zones are more")
+    return ids
+
+
+def with_zone_levels(trips: DataFrame, zones: DataFrame, zone_ids: Sequence[int]) -> DataFrame:
+    """Add ``pickup_level`` and ``dropoff_level``: a listed zone's place among the ids, from 1."""
+    places = [(zone, at) for at, zone in enumerate(zone_ids, 1)]
+    levels = local_frame(trips.sparkSession, places, {"zone": "bigint", "level": "int"})
+    levels = only_listed(levels, zones, "zone")
+    for end, name in LOCATION_COLUMNS.items():
+        trips = trips.join(F.broadcast(levels.toDF(name, f"{end}_level")), name, "left")
+    return trips
+
+
+def zone_factor(end: str, zone_ids: Sequence[int]) -> Factor:
+    """The zone at one end, after :func:`with_zone_levels`. Null and unlisted ids share level 0."""
+    return Factor(F.coalesce(f"{end}_level", F.lit(0)), len(zone_ids) + 1)
 
 
 @dataclass(frozen=True)
 class FactorModel:
-    """An intercept and, per factor, the effect of each level. An unseen level has none."""
+    """An intercept, the effect of each factor's levels, and the zones that those levels stand for.
+
+    An unseen level has no effect.
+    """
 
     intercept: float
     effects: dict[str, list[float]]
+    zone_ids: list[int]
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as a JSON file. Fails if ``path`` exists."""
@@ -86,14 +109,16 @@ def _with_every_level(cells: DataFrame, factors: Mapping[str, Factor]) -> DataFr
 
 
 def fit_factors(
-    trips: DataFrame, factors: Mapping[str, Factor], label: Column, family: str
+    trips: DataFrame, factors: Mapping[str, Factor], label: Column, family: str, zone_ids: list[int]
 ) -> FactorModel:
     """Fit a ``"gaussian"`` or ``"binomial"`` model of ``label``. Without trips, its total is 0."""
+    if (needed := sum(factor.levels for factor in factors.values())) > _MAX_LEVELS:
+        raise ValueError(f"a model takes at most {_MAX_LEVELS} levels, not {needed}")
     levels = [factor.level.alias(name) for name, factor in factors.items()]
     cells = checkpoint(trips.groupBy(*levels).agg(trip_count(), F.avg(label).alias("label")))
     total_trips = cells.agg(F.sum("trip_count")).first()[0]
     if not total_trips:
-        return FactorModel(0.0, {})
+        return FactorModel(0.0, {}, zone_ids)
 
     vectors = [f"{name}_vector" for name in factors]
     stages = [
@@ -107,4 +132,4 @@ def fit_factors(
     remaining, effects = fitted.coefficients.toArray().tolist(), {}
     for name, factor in factors.items():
         effects[name], remaining = remaining[: factor.levels], remaining[factor.levels :]
-    return FactorModel(fitted.intercept, effects)
+    return FactorModel(fitted.intercept, effects, zone_ids)

@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.functions import trip
-from cabstand.functions.numbers import round_down
+from cabstand.functions.numbers import is_finite, round_down
 from cabstand.models.huber import fit_huber, linear
 from cabstand.operators.counting import count_by, sums, total_within, trip_count
 from cabstand.operators.frames import per_key
-from cabstand.operators.materialize import broadcast_if_small, checkpoint
+from cabstand.operators.materialize import broadcast_if_small, checkpoint, staged
 from cabstand.operators.zones import enrich
-from cabstand.schema import ROUTE, SERVICES
+from cabstand.schema import MEASURES, ROUTE, SERVICES
 from cabstand.sources import filesystem
 
 _METERED = ("trip_distance", "trip_duration_secs")
@@ -25,9 +25,6 @@ _METERED = ("trip_distance", "trip_duration_secs")
 # A fare within this many dollars of the tariff counts as metered.
 _METER_SLACK = 1.0
 
-# Huber's fit does not mind how far out an outlier lies, but its sums would overflow.
-_ABSURD_FARE = 1e9
-
 # Flat fares are set between one zone, like an airfield, and a whole service zone.
 _JOURNEYS = {
     "outward": ["pulocationid", "dropoff_service_zone"],
@@ -67,7 +64,7 @@ def _fit_tariffs(examples: DataFrame) -> dict[str, list[float]]:
 
 
 def _metered_fare(tariffs: dict[str, list[float]]) -> Column:
-    fare = linear(per_key("service_color", tariffs), [F.col("trip_distance"), trip.duration_secs()])
+    fare = linear(per_key("service_color", tariffs), list(map(F.col, _METERED)))
     return F.greatest(fare, F.lit(0.0))
 
 
@@ -83,22 +80,22 @@ def _flat_fares(charges: DataFrame, journey: list[str]) -> DataFrame:
 
 def fit_fare_model(trips: DataFrame, zones: DataFrame) -> FareModel:
     """Learn from the plausible ones among ``trips``."""
-    examples = (
-        trips.where(trip.is_plausible())
-        .select("*", trip.duration_secs())
-        .withColumn("fare_amount", F.least("fare_amount", F.lit(_ABSURD_FARE)))
-    )
-    tariffs = _fit_tariffs(examples)
-    fare = F.rint(F.col("fare_amount") * 100) / 100
-    unmetered = F.when(F.abs(fare - _metered_fare(tariffs)) > _METER_SLACK, fare)
-    charges = checkpoint(enrich(count_by(examples, *ROUTE, unmetered.alias("flat_fare")), zones))
+    columns = "service_color", *ROUTE, *MEASURES, trip.duration_secs()
+    cents = F.rint(F.col("fare_amount") * 100)
+    fare = F.when(is_finite(cents), cents / 100).otherwise(F.col("fare_amount"))
+    with staged(trips.where(trip.is_plausible()).select(*columns)) as examples:
+        tariffs = _fit_tariffs(examples)
+        unmetered = F.when(F.abs(fare - _metered_fare(tariffs)) > _METER_SLACK, fare)
+        counts = count_by(examples, *ROUTE, unmetered.alias("flat_fare"))
+        charges = checkpoint(enrich(counts, zones))
     flat_fares = {kind: _flat_fares(charges, journey) for kind, journey in _JOURNEYS.items()}
     return FareModel(tariffs, flat_fares)
 
 
 def predict_fare(model: FareModel, trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``expected_fare``, which ignores the trip's own fare, and the ``excess_fare`` over it."""
-    priced = enrich(trips, zones).withColumn("expected_fare", _metered_fare(model.tariffs))
+    timed = trips.withColumn("trip_duration_secs", trip.duration_secs())
+    priced = enrich(timed, zones).withColumn("expected_fare", _metered_fare(model.tariffs))
     for kind, fares in model.flat_fares.items():
         priced = (
             priced.join(broadcast_if_small(fares), _JOURNEYS[kind], "left")

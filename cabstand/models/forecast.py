@@ -4,7 +4,9 @@ The level lies halfway between the zone's long-run and recent mean, since a busy
 tends to fade. A quiet zone has too few trips to show a rhythm of its own and borrows the city's.
 """
 
-from pyspark.sql import DataFrame, Window
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.analyses.timeline import zone_daily_pickups
@@ -19,12 +21,26 @@ _RECENT_DAYS = 28
 _RHYTHM_PRIOR_TRIPS = 500
 
 
-def _weekday_means(past: DataFrame, history: Period) -> DataFrame:
-    """Per zone and weekday, the usual, recent and latest count. A freak day is toned down."""
-    busy_day = F.percentile("trip_count", 0.95).over(Window.partitionBy("locationid"))
+class FreakDays(NamedTuple):
+    """A past day counts as at most ``factor`` times its zone's ``quantile`` day, plus ``margin``.
+
+    Otherwise one festival, or one file sent many times, would lift its weekday for months.
+    """
+
+    quantile: float = 0.95
+    factor: float = 2
+    margin: float = 3
+
+    def toned_down(self) -> Column:
+        busy_day = F.percentile("trip_count", self.quantile).over(Window.partitionBy("locationid"))
+        return F.least("trip_count", self.factor * busy_day + self.margin)
+
+
+def _weekday_means(past: DataFrame, history: Period, freak_days: FreakDays | None) -> DataFrame:
+    """Per zone and weekday, the usual, recent and latest count."""
     age = F.datediff(F.lit(history.last), "pickup_date")
     return (
-        past.withColumn("toned", F.least("trip_count", 2 * busy_day + 3))
+        past.withColumn("toned", freak_days.toned_down() if freak_days else F.col("trip_count"))
         .groupBy("locationid", "weekday")
         .agg(
             F.sum("toned").alias("seen"),
@@ -55,10 +71,12 @@ def zone_demand_forecast(
     zones: DataFrame,
     history: Period = FORECAST_HISTORY,
     days: int = FORECAST_DAYS,
+    freak_days: FreakDays | None = FreakDays(),
 ) -> DataFrame:
     """Every zone's ``forecast_trips`` for the ``days`` after ``history``, beside what happened.
 
     ``naive_trips`` is the yardstick: the count on the same weekday of the history's last week.
+    Without ``freak_days``, every past day counts in full.
     """
     if history.days < 7:
         raise ValueError("a forecast needs at least a week of history")
@@ -66,7 +84,8 @@ def zone_demand_forecast(
     daily = zone_daily_pickups(trips, zones, Period(history.first, future.last))
     series = checkpoint(daily.withColumn("weekday", F.weekday("pickup_date")))
     day = F.col("pickup_date")
-    forecasts = _weekday_forecasts(_weekday_means(series.where(history.covers(day)), history))
+    past = series.where(history.covers(day))
+    forecasts = _weekday_forecasts(_weekday_means(past, history, freak_days))
     return (
         series.where(future.covers(day))
         .join(forecasts, ["locationid", "weekday"])

@@ -2,10 +2,9 @@
 
 Spark ML's Huber regression estimates a scale and so moves the threshold. Here the threshold stays
 fixed in the unit of the target. Each pass over the points is one aggregate that returns a handful
-of sums per group.
+of sums per group. No sum grows with an outlier's distance, so targets may be of any size.
 """
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,20 +14,20 @@ from pyspark.sql import functions as F
 
 from cabstand.operators.frames import per_key
 
-logger = logging.getLogger(__name__)
-
-_MAX_PASSES = 300
-_MAX_IDLE_STEPS = 12
 _TOLERANCE = 1e-10
-_LOSS_NOISE = 1e-13
+_ROUNDING = 16 * np.finfo(float).eps
+
+
+class UnsettledFit(RuntimeError):
+    """The passes ran out before a minimum was reached."""
 
 
 @dataclass(frozen=True)
 class _Fit:
-    """Some coefficients, and how the loss behaves around them."""
+    """Some coefficients, how much worse they are than the best so far, and the loss around them."""
 
     coefficients: np.ndarray
-    loss: float
+    loss_change: float
     pull: np.ndarray
     greatest_pull: np.ndarray
     inlier_curvature: np.ndarray
@@ -41,17 +40,26 @@ class _Fit:
         flat = np.zeros((len(coefficients), len(coefficients)))
         return cls(
             coefficients,
-            sum(row.loss for row in sums),
+            sum(row.loss_change for row in sums),
             np.sum([row.pull for row in sums], axis=0),
             np.sum([row.greatest_pull for row in sums], axis=0),
             curvature.get(True, flat),
             curvature.get(False, flat),
         )
 
+    @property
+    def settled(self) -> bool:
+        """Whether the points' pulls cancel out, as far as rounded coefficients let them."""
+        noise = _ROUNDING * np.abs(self.inlier_curvature) @ np.abs(self.coefficients)
+        return bool(np.all(np.abs(self.pull) <= _TOLERANCE * self.greatest_pull + noise))
+
     def step(self, caution: float) -> np.ndarray:
         """Reweighted least squares at a caution of 1, which never fails; Newton's step at 0."""
         curvature = self.inlier_curvature + caution * self.outlier_curvature
-        return self.coefficients + np.linalg.lstsq(curvature, self.pull, rcond=None)[0]
+        # Terms are brought to one scale, or the solver would take a small one for rounding noise.
+        scale = np.sqrt(np.where(curvature.diagonal() > 0, curvature.diagonal(), 1))
+        scaled = curvature / scale / scale[:, None]
+        return self.coefficients + np.linalg.lstsq(scaled, self.pull / scale, rcond=None)[0] / scale
 
 
 @dataclass
@@ -61,38 +69,36 @@ class _Search:
     trial: np.ndarray
     best: _Fit | None = None
     caution: float = 1.0
-    idle_steps: int = 0
 
     def advance(self, fit: _Fit) -> None:
         if self.best is None:
             self.best = fit
-        elif fit.loss <= self.best.loss * (1 + _LOSS_NOISE) or self.caution == 1:
-            gained = fit.loss < self.best.loss * (1 - _LOSS_NOISE)
-            self.idle_steps = 0 if gained else self.idle_steps + 1
+        elif fit.loss_change < 0 or self.caution == 1 or fit.settled:
             self.best, self.caution = fit, max(self.caution / 8, 1e-10)
         else:
             self.caution = min(self.caution * 4, 1)
         self.trial = self.best.step(self.caution)
 
     @property
-    def done(self) -> bool:
-        """Whether the points' pulls cancel out, or doubles are too coarse to get any closer."""
-        if self.best is None:
-            return False
-        balanced = np.all(np.abs(self.best.pull) <= _TOLERANCE * self.best.greatest_pull)
-        return balanced or self.idle_steps >= _MAX_IDLE_STEPS
+    def move(self) -> np.ndarray:
+        """From the best coefficients to those on trial."""
+        return self.trial - (self.best.coefficients if self.best else self.trial)
 
 
 def _loss_sums(terms: Sequence[Column], threshold: float) -> list[Column]:
-    residual, copies = F.col("residual"), F.col("trip_count")
-    size = F.abs(residual)
-    capped = F.least(size, F.lit(threshold))
-    weight = copies * threshold / F.greatest(size, F.lit(threshold))
+    def capped(value: Column) -> Column:
+        return F.greatest(F.least(value, F.lit(threshold)), F.lit(-threshold))
+
+    residual, shift, copies = F.col("residual"), F.col("shift"), F.col("trip_count")
+    now, before = capped(residual), capped(residual + shift)
+    # A point that stays beyond the threshold changes the loss by the shift alone, however far out.
+    bend = F.when(now != before, (now - before) * (residual + shift - (now + before) / 2))
+    weight = copies * threshold / F.greatest(F.abs(residual), F.lit(threshold))
     greatest_pull = (F.sum(copies * F.abs(term)) * threshold for term in terms)
     curvature = (F.array(*(F.sum(weight * one * other) for other in terms)) for one in terms)
     return [
-        F.sum(copies * capped * (size - capped / 2)).alias("loss"),
-        F.array(*(F.sum(weight * residual * term) for term in terms)).alias("pull"),
+        F.sum(copies * (bend.otherwise(0.0) - now * shift)).alias("loss_change"),
+        F.array(*(F.sum(copies * now * term) for term in terms)).alias("pull"),
         F.array(*greatest_pull).alias("greatest_pull"),
         F.array(*curvature).alias("curvature"),
     ]
@@ -105,30 +111,34 @@ def fit_huber(
     features: Sequence[str],
     target: str,
     threshold: float,
+    max_passes: int = 300,
 ) -> dict[str, list[float]]:
     """For each of ``groups`` that has points: the intercept, then a coefficient per feature.
 
     A point stands for ``trip_count`` trips. ``points`` is read once per pass, so it should be
-    aggregated and checkpointed.
+    aggregated and checkpointed. Each search starts level at its group's median. The coefficients
+    returned always minimise the loss; otherwise :class:`UnsettledFit` is raised.
     """
     terms = [F.lit(1.0), *map(F.col, features)]
     aggregates = _loss_sums(terms, threshold)
     inlier = (F.abs("residual") <= threshold).alias("inlier")
-    searches = {group: _Search(np.zeros(len(terms))) for group in groups}
-    for _ in range(_MAX_PASSES):
-        trials = {name: each.trial.tolist() for name, each in searches.items() if not each.done}
-        if not trials:
-            break
-        residual = F.col(target) - linear(per_key(key, trials), terms[1:])
-        fitted = points.withColumn("residual", residual)
+    searches = {
+        group: _Search(np.array([median, *[0] * len(features)], dtype=float))
+        for group, median in points.groupBy(key).agg(F.percentile_approx(target, 0.5)).collect()
+        if group in groups
+    }
+    unsettled, passes = searches, 0
+    while unsettled:
+        if (passes := passes + 1) > max_passes:
+            raise UnsettledFit(f"the fit of {target} did not settle in {max_passes} passes")
+        trials = per_key(key, {name: each.trial.tolist() for name, each in unsettled.items()})
+        moves = per_key(key, {name: each.move.tolist() for name, each in unsettled.items()})
+        residual, shift = F.col(target) - linear(trials, terms[1:]), linear(moves, terms[1:])
+        fitted = points.withColumns({"residual": residual, "shift": shift})
         sums = fitted.groupBy(key, inlier).agg(*aggregates).collect()
-        for group in trials:
-            if own := [row for row in sums if row[key] == group]:
-                searches[group].advance(_Fit.of(searches[group].trial, own))
-            else:
-                del searches[group]
-    else:
-        logger.warning("the fit of %s did not settle in %d passes", target, _MAX_PASSES)
+        for group, search in unsettled.items():
+            search.advance(_Fit.of(search.trial, [row for row in sums if row[key] == group]))
+        unsettled = {name: each for name, each in unsettled.items() if not each.best.settled}
     return {name: each.best.coefficients.tolist() for name, each in searches.items()}
 
 

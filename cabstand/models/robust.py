@@ -75,23 +75,28 @@ class _Clipping:
     lower: float = -math.inf
     upper: float = math.inf
     centre: float = 0.0
+    unit: float = 1.0
     history: list[_Spread] = field(default_factory=list)
 
     def advance(self, moments: Row) -> bool:
-        """Take the remaining ratios' moments around ``centre``; tell whether to measure again."""
+        """Take the moments around ``centre`` in ``unit``; tell whether to measure again."""
         if moments.least == moments.greatest:
             self.history.append(_Spread(moments.trip_count, moments.least, 0.0))
             return False
-        mean, offset_squared = self.centre + moments.offset, moments.offset * moments.offset
+        unit = statistics.HUGE_UNIT if moments.greatest > statistics.HUGE else 1.0
+        if unit != self.unit:
+            self.centre, self.unit = 0.0, unit
+            return True
+        mean, offset_squared = self.centre + moments.offset * unit, moments.offset * moments.offset
         variance = max(moments.square - offset_squared, 0.0)
         # Around a far centre the variance is a small difference of large numbers, and unreliable.
         too_far = offset_squared > 1000 * variance and mean != self.centre
         self.centre = mean
         if too_far:
             return True
-        self.history.append(_Spread(moments.trip_count, mean, math.sqrt(variance)))
+        self.history.append(_Spread(moments.trip_count, mean, math.sqrt(variance) * unit))
         # The slack keeps a ratio that lies exactly on the limit, whatever the last bit says.
-        reach = self.sigmas * math.sqrt(variance) * (1 + 1e-12)
+        reach = self.sigmas * self.history[-1].stddev * (1 + 1e-12)
         self.lower, self.upper = max(self.lower, mean - reach), min(self.upper, mean + reach)
         return moments.least < self.lower or moments.greatest > self.upper
 
@@ -107,7 +112,7 @@ def fare_per_mile_clipped_mean(trips: DataFrame, sigmas: float = 3) -> DataFrame
     rated = trips.where(F.col("trip_distance") > 0)
     histogram = checkpoint(count_by(rated, "service_color", trip.fare_per_mile()))
     ratio, copies, interval = F.col("fare_per_mile"), F.col("trip_count"), F.col("interval")
-    remains, offset = ratio.between(interval[0], interval[1]), ratio - interval[2]
+    remains, offset = ratio.between(interval[0], interval[1]), (ratio - interval[2]) / interval[3]
     moments = [
         *sums("trip_count"),
         (F.sum(copies * offset) / F.sum(copies)).alias("offset"),
@@ -119,7 +124,7 @@ def fare_per_mile_clipped_mean(trips: DataFrame, sigmas: float = 3) -> DataFrame
     clippings = {service: _Clipping(sigmas) for service in SERVICES}
     unsettled = clippings
     while unsettled:
-        intervals = {key: [cut.lower, cut.upper, cut.centre] for key, cut in unsettled.items()}
+        intervals = {key: [at.lower, at.upper, at.centre, at.unit] for key, at in unsettled.items()}
         remaining = histogram.withColumn("interval", per_key("service_color", intervals))
         measured = remaining.where(remains).groupBy("service_color").agg(*moments).collect()
         unsettled = {

@@ -5,25 +5,26 @@ from pyspark.sql import functions as F
 
 from cabstand.models import factors
 from cabstand.models.factors import Factor, FactorModel
-from cabstand.operators.zones import flag_listed
 
 
-def _factors() -> dict[str, Factor]:
+def _factors(zone_ids: list[int]) -> dict[str, Factor]:
     return {
         "service": factors.service_factor(),
         "hour": factors.hour_factor(),
-        "pickup": factors.zone_factor("pickup"),
+        "pickup": factors.zone_factor("pickup", zone_ids),
     }
 
 
 def fit_solo_model(trips: DataFrame, zones: DataFrame) -> FactorModel:
     """Learn from those of ``trips`` that have a passenger count."""
-    examples = flag_listed(trips.where("passenger_count IS NOT NULL"), zones)
+    zone_ids = factors.listed_ids(zones)
+    examples = factors.with_zone_levels(trips.where("passenger_count IS NOT NULL"), zones, zone_ids)
     solo = (F.col("passenger_count") == 1).cast("double")
-    return factors.fit_factors(examples, _factors(), solo, "binomial")
+    return factors.fit_factors(examples, _factors(zone_ids), solo, "binomial", zone_ids)
 
 
 def predict_solo(model: FactorModel, trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``solo_probability``, from the trip's service, pickup time and pickup zone alone."""
-    chance = 1 / (1 + F.exp(-model.total(_factors())))
-    return flag_listed(trips, zones).select(*trips.columns, chance.alias("solo_probability"))
+    chance = 1 / (1 + F.exp(-model.total(_factors(model.zone_ids))))
+    placed = factors.with_zone_levels(trips, zones, model.zone_ids)
+    return placed.select(*trips.columns, chance.alias("solo_probability"))

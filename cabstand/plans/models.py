@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.defaults import SCORING_PERIOD, TRAINING_PERIOD
+from cabstand.defaults import FORECAST_DAYS, FORECAST_HISTORY, SCORING_PERIOD, TRAINING_PERIOD
 from cabstand.functions import trip
 from cabstand.models import anomaly, clusters, duration, fare, forecast, robust, solo
+from cabstand.operators.cleaning import clean, pickup_text_in
+from cabstand.periods import Period
 from cabstand.schema import ROUTE, TRIP_IDENTITY
-from cabstand.sources.tables import read_trips, read_zones
+from cabstand.sources.tables import read_rows, read_trips, read_zones
 
 
 def _later_plausible_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,16 +53,17 @@ def solo_trip_model(spark: SparkSession, folder: str) -> DataFrame:
     """Later trips, and all without a passenger count, with the chance of a single passenger."""
     zones = read_zones(spark, folder)
     model = solo.fit_solo_model(read_trips(spark, folder, period=TRAINING_PERIOD), zones)
-    not_learned = SCORING_PERIOD.covers(trip.pickup_date()) | F.col("passenger_count").isNull()
-    others = read_trips(spark, folder).where(not_learned)
-    return solo.predict_solo(
-        model, others.select("service_color", "pickup_ts", *ROUTE, "passenger_count"), zones
-    )
+    not_learned = pickup_text_in(SCORING_PERIOD) | F.col("passenger_count").isNull()
+    others = clean(read_rows(spark, folder).where(not_learned))
+    columns = "service_color", "pickup_ts", *ROUTE, "passenger_count"
+    return solo.predict_solo(model, others.select(*columns), zones)
 
 
 def zone_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Every zone's forecast pickups for 1 to 14 December 2023, beside what happened."""
-    return forecast.zone_demand_forecast(read_trips(spark, folder), read_zones(spark, folder))
+    period = Period(FORECAST_HISTORY.first, FORECAST_HISTORY.following(FORECAST_DAYS).last)
+    trips = read_trips(spark, folder, period=period)
+    return forecast.zone_demand_forecast(trips, read_zones(spark, folder))
 
 
 def zone_demand_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 from fractions import Fraction
 
 import numpy as np
@@ -10,13 +11,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cabstand.models import anomaly, clusters, duration, fare, forecast, robust, solo
+from cabstand.models import anomaly, clusters, duration, fare, forecast, huber, robust, solo
 from cabstand.models.factors import FactorModel
 from cabstand.plans import models
 from cabstand.plans.catalog import with_shared_views
 from cabstand.schema import GREEN, YELLOW
 from cabstand.sources.tables import read_trips, read_zones
-from tests.building import cleaned, trip
+from tests.building import cleaned, trip, zone_table
 from tests.comparing import assert_matches_sql, assert_rows, exactly, rows
 
 LATER = "pickup_ts >= '2023-11-01'"
@@ -29,7 +30,8 @@ def clip_exactly(ratios: list[float]) -> tuple:
         count = kept.total()
         mean = sum(value * copies for value, copies in kept.items()) / count
         variance = sum((value - mean) ** 2 * copies for value, copies in kept.items()) / count
-        spreads.append((count, float(mean), float(variance) ** 0.5))
+        stddev = (Decimal(variance.numerator) / variance.denominator).sqrt()
+        spreads.append((count, float(mean), float(stddev)))
         kept = Counter({v: copies for v, copies in kept.items() if (v - mean) ** 2 <= 9 * variance})
     return *spreads[0][:2], *spreads[-1], len(spreads) - 1
 
@@ -51,6 +53,7 @@ def test_the_clipped_mean_matches_exact_arithmetic(spark, request, tables):
         pytest.param([0.1] * 9 + [0.7], id="exactly on the limit"),
         pytest.param([0.1] * 10 + [0.7], id="just beyond the limit"),
         pytest.param([5.0, 6.0, 7.0] * 9 + [1e15], id="huge outlier"),
+        pytest.param([5.0, 6.0, 7.0] * 9 + [1e200], id="too large to square"),
         pytest.param([1e9, 1e9 + 1, 1e9 + 2] * 9 + [0.0], id="far from zero"),
     ],
 )
@@ -275,3 +278,20 @@ def test_every_awkward_trip_gets_a_finite_score(spark, awkward_tables):
     scores = rows(models.trip_anomaly_scores(spark, awkward_tables).select("anomaly_score"))
     assert len(scores) == read_trips(spark, awkward_tables).count()
     assert all(0 <= score < 100 for (score,) in scores)
+
+
+def test_every_zone_of_a_large_lookup_has_its_own_effect_also_once_saved(spark, tmp_path):
+    zones = spark.createDataFrame(zone_table([(n, "", "", "") for n in (*range(999), 2**40)]))
+    riders = {1: [1, 1], 301: [2, 2], 2**40: [1, 2]}
+    seen = [trip(pulocationid=zone, passenger_count=n) for zone in riders for n in riders[zone]]
+    solo.fit_solo_model(cleaned(spark, seen * 100), zones).save(spark, f"{tmp_path}/solo.json")
+    model = FactorModel.load(spark, f"{tmp_path}/solo.json")
+    scored = solo.predict_solo(model, cleaned(spark, seen), zones)
+    chances = dict(rows(scored.select("pulocationid", "solo_probability")))
+    assert chances == pytest.approx({1: 1.0, 301: 0.0, 2**40: 0.5}, abs=0.1)
+
+
+def test_a_fit_that_has_not_settled_is_not_returned(spark):
+    points = spark.range(50).selectExpr("'a' AS g", "id AS x", "id * id AS y", "1 AS trip_count")
+    with pytest.raises(huber.UnsettledFit, match="2 passes"):
+        huber.fit_huber(points, "g", ["a"], ["x"], "y", threshold=1.0, max_passes=2)
