@@ -1,5 +1,8 @@
 """Graph algorithms as repeated joins. Each cuts its lineage with checkpoints as it goes."""
 
+import math
+
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,6 +46,37 @@ def _moves(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     return along_edges.unionByName(via_hub)
 
 
+def _walk(moves: DataFrame, scores: DataFrame) -> DataFrame:
+    """Each node's ``trail``: its score before and after each of a few more steps."""
+    inflow = F.sum(F.element_at("trail", -1) * F.col("chance"))
+    stays = F.col("source") == F.col("target")
+    trails = scores.select("source", F.array("score").alias("trail"))
+    for taken in range(_STEPS_PER_CHECKPOINT):
+        past = (F.max(F.when(stays, F.col("trail")[at])) for at in range(taken + 1))
+        arrivals = moves.join(trails, "source").groupBy(F.col("target").alias("source"))
+        trails = arrivals.agg(F.array(*past, inflow).alias("trail"))
+    return trails
+
+
+def _extrapolate(trails: DataFrame) -> tuple[DataFrame, float]:
+    """The blend of a trail's scores that a step changes least, and a bound on that change.
+
+    This is reduced rank extrapolation. Only the products of the steps' changes leave Spark.
+    """
+    trail, steps = F.col("trail"), range(_STEPS_PER_CHECKPOINT)
+    changes = [trail[at + 1] - trail[at] for at in steps]
+    products = F.array(*(F.array(*(F.sum(one * other) for one in changes)) for other in changes))
+    gram, total, nodes = trails.agg(products, F.sum(trail[0]), F.count("*")).first()
+    if not nodes or not np.trace(gram):
+        return trails.select("source", trail[0].alias("score")), 0.0
+    gram = np.array(gram) + np.diag(np.diagonal(gram) * 1e-13 + np.trace(gram) * 1e-26)
+    weights = np.linalg.solve(gram, np.ones(len(steps)))
+    weights /= weights.sum()
+    score = sum(weight * trail[at + 1] for at, weight in zip(steps, weights.tolist()))
+    change = math.sqrt(nodes * abs(weights @ gram @ weights)) / total
+    return trails.select("source", score.alias("score")), change
+
+
 def page_rank(
     nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float = 1e-10
 ) -> DataFrame:
@@ -55,18 +89,10 @@ def page_rank(
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie strictly between 0 and 1, not {damping}")
     moves = broadcast_if_small(_moves(nodes, edges, damping))
-    node = F.col("target").alias("source")
-    inflow = F.sum(F.col("score") * F.col("chance")).alias("score")
-    previous = F.max(F.when(F.col("source") == F.col("target"), F.col("score"))).alias("previous")
-    change = F.sum(F.abs(F.col("score") - F.col("previous"))) / F.sum("score")
-
     scores = checkpoint(moves.select("source", F.lit(1.0).alias("score")).distinct())
-    while True:
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            scores = moves.join(scores, "source").groupBy(node).agg(inflow, previous)
-        scores = checkpoint(scores)
-        if (scores.agg(change).first()[0] or 0) < tolerance:
-            break
+    change = math.inf
+    while change >= tolerance:
+        scores, change = _extrapolate(checkpoint(_walk(moves, scores)))
     real = with_overall(scores.where(F.col("source") != _HUB), "total", F.sum("score"))
     return real.select(
         F.col("source").try_cast(nodes.schema["node"].dataType).alias("node"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.operators.counting import running_total
-from cabstand.operators.materialize import checkpoint
+from cabstand.operators.materialize import checkpoint, staged
 
 RANGE = "_range"
 SERIAL = "_serial"
@@ -34,9 +34,11 @@ def with_row_index(
     ``frame`` is computed once. A row's place in it breaks ties, so that a huge run of equal rows
     is spread over many ranges like any other rows.
     """
-    ranged = _pin_places(frame)
     if order:
-        ranged = split_by_range(ranged, [*order, SERIAL])
+        with staged(frame.withColumn(SERIAL, F.monotonically_increasing_id())) as placed:
+            ranged = split_by_range(placed, [*order, SERIAL])
+    else:
+        ranged = _pin_places(frame)
     sizes = ranged.groupBy(RANGE).agg(F.count("*").alias("size"), F.min(SERIAL).alias("first"))
     rows_before = running_total("size", [], RANGE) - F.col("size")
     # One row per shuffle partition, however many rows are numbered.
