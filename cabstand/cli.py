@@ -1,6 +1,7 @@
 """Clean, report on, load and follow cab trips with Apache Spark."""
 
 import argparse
+import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -8,7 +9,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from cabstand.defaults import REPORT_YEAR
-from cabstand.jobs import daily_counts, figures, ingest, monthly_load, reissues, report, runs
+from cabstand.jobs import (
+    daily_counts,
+    figures,
+    ingest,
+    monthly_load,
+    named_analyses,
+    reissues,
+    report,
+    run_checks,
+    runs,
+)
 from cabstand.operators.cleaning import normalize
 from cabstand.plans.catalog import all_plans
 from cabstand.schema import GREEN, YELLOW
@@ -45,22 +56,58 @@ def _report(spark: SparkSession, given: Namespace) -> None:
     else:
         published = report.run_report(spark, settings)
     published.shapes.orderBy("service_color", "position").show(_SHOWN_ROWS, truncate=False)
-    print(f"published {published.run.folder}")
+    print(f"published {published.run.folder}; {published.lines_set_aside} lines set aside")
+
+
+def _analyse(spark: SparkSession, given: Namespace) -> None:
+    """Run just one of the report's analyses on CSV folders."""
+    periods = report.ReportPeriods().in_year(given.year)
+    done = named_analyses.run_analyses(
+        spark, [given.name], given.csv, given.zones, given.output, periods, given.multiline
+    )
+    done.results[given.name].show(_SHOWN_ROWS, truncate=False)
+    print(f"saved {given.output}/{given.name}; {done.lines_set_aside} lines set aside")
+
+
+def _located(spark: SparkSession, given: Namespace, path: str) -> str:
+    """``path`` itself or, with ``--object-store``, that key of the output bucket."""
+    if not given.object_store:
+        return path
+    store = ObjectStore.from_environment()
+    store.configure(spark)
+    return store.output_path(path)
+
+
+def _published(spark: SparkSession, given: Namespace, stamp: str) -> runs.ReportRun:
+    return runs.ReportRun(spark, _located(spark, given, given.root), stamp)
 
 
 def _runs(spark: SparkSession, given: Namespace) -> None:
     """List the report's runs and how far each one got."""
-    for run in runs.list_runs(spark, given.root):
+    for run in runs.list_runs(spark, _located(spark, given, given.root)):
         print(f"{run.stamp}: {len(run.finished_datasets())} datasets finished")
 
 
 def _figures(spark: SparkSession, given: Namespace) -> None:
     """Save the points behind a run's figures."""
-    run = runs.ReportRun(spark, given.root, given.stamp)
-    points = figures.write_figure_points(run, given.output)
+    run, output = _published(spark, given, given.stamp), _located(spark, given, given.output)
+    points = figures.write_figure_points(run, output)
     figures.describe_series(points).orderBy("series").show(_SHOWN_ROWS, truncate=False)
 
 
+def _check(spark: SparkSession, given: Namespace) -> None:
+    """Show a run's extreme fares and missing passenger counts, and save half of its fares."""
+    run, output = _published(spark, given, given.stamp), _located(spark, given, given.output)
+    findings = run_checks.check_run(run, output)
+    findings.orderBy("finding", "fare_per_mile", ascending=False).show(_SHOWN_ROWS, truncate=False)
+
+
+def _compare(spark: SparkSession, given: Namespace) -> None:
+    """Show the summary rows that differ between two runs."""
+    old, new = (_published(spark, given, stamp) for stamp in (given.old, given.new))
+    run_checks.compare_runs(old, new).orderBy("dataset", "label").show(_SHOWN_ROWS, truncate=False)
+
+
 def _ingest(spark: SparkSession, given: Namespace) -> None:
     """Sort raw CSV files into typed trips and quarantined lines."""
     with csv_files.numbered_lines(spark, given.csv) as lines:
@@ -91,6 +138,13 @@ def _reissue(spark: SparkSession, given: Namespace) -> None:
         reissues.store_originals(table, rows)
 
 
+def _compact(spark: SparkSession, given: Namespace) -> None:
+    """Rewrite a table of reissued trips without replaced rows, and list the folders left unused."""
+    table = StoredTable(spark, given.table)
+    reissues.compact_trips(table)
+    print(*table.unused_folders(), sep="\n")
+
+
 def _stream(spark: SparkSession, given: Namespace) -> None:
     """Run a streaming job over the folders in which trip files arrive."""
     inboxes = {YELLOW: given.yellow, GREEN: given.green}
@@ -106,11 +160,13 @@ def _stream(spark: SparkSession, given: Namespace) -> None:
 
 def _query(spark: SparkSession, given: Namespace) -> None:
     """Run a ready-made query on a data folder."""
-    result = all_plans()[given.name](spark, given.data)
-    if given.output:
-        result.write.parquet(given.output)
+    plan = all_plans()[given.name]
+    if given.output and "output" in inspect.signature(plan).parameters:
+        plan(spark, given.data, output=given.output)
+    elif given.output:
+        plan(spark, given.data).write.parquet(given.output)
     else:
-        result.show(_SHOWN_ROWS, truncate=False)
+        plan(spark, given.data).show(_SHOWN_ROWS, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -119,30 +175,45 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, run: Callable, **required: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run)
+        added.set_defaults(run=run, object_store=False)
         for option, meaning in required.items():
             added.add_argument(f"--{option}", required=True, help=meaning)
         return added
 
-    data = "folder with yellow_trips.parquet, green_trips.parquet and zone_lookup.parquet"
+    data = "folder with yellow_trips, green_trips and zone_lookup, each as .parquet or .csv"
     root, table, new = "folder that holds the runs", "folder of the stored table", "a new folder"
     services = {YELLOW: "folder of yellow trip files", GREEN: "folder of green trip files"}
 
     publish = command("report", _report, **services, zones="zone lookup CSV file", output=root)
     publish.add_argument("--stamp", help="names the run; the default is the current time")
-    publish.add_argument(
-        "--year", type=int, default=REPORT_YEAR.first.year, help="year of the dated analyses"
-    )
-    publish.add_argument("--multiline", action="store_true", help="fields may hold line breaks")
-    publish.add_argument(
-        "--object-store", action="store_true", help="paths are keys in the environment's buckets"
-    )
-    command("runs", _runs, root=root)
-    command("figures", _figures, root=root, stamp="the run's stamp", output=new)
+    analyse = command("analyse", _analyse, zones="zone lookup CSV file", output="results folder")
+    analyse.add_argument("name", choices=named_analyses.NAMES)
+    analyse.add_argument("--csv", action="append", required=True, help="trip folder; may repeat")
+    for reading in (publish, analyse):
+        reading.add_argument(
+            "--year", type=int, default=REPORT_YEAR.first.year, help="year of the dated analyses"
+        )
+        reading.add_argument(
+            "--multiline",
+            action=argparse.BooleanOptionalAction,
+            default=True,
+            help="whether quoted fields may hold line breaks",
+        )
+    for on_runs in (
+        publish,
+        command("runs", _runs, root=root),
+        command("figures", _figures, root=root, stamp="the run's stamp", output=new),
+        command("check", _check, root=root, stamp="the run's stamp", output=new),
+        command("compare", _compare, root=root, old="one run's stamp", new="the other's stamp"),
+    ):
+        on_runs.add_argument(
+            "--object-store", action="store_true", help="take paths as keys in the buckets"
+        )
     command("ingest", _ingest, csv="folder of raw CSV files", output=new)
     command("load", _load, data=data, table=table)
     command("merge-counts", _merge_counts, data=data, table=table, delivery="the delivery's name")
     command("reissue", _reissue, trips="Parquet trips, with or without a revision", table=table)
+    command("compact", _compact, table=table)
 
     stream = command("stream", _stream, **services, output="folder for table and checkpoint")
     stream.add_argument("name", choices=[*_STREAMS, *_STREAMS_WITH_ZONES])
@@ -163,4 +234,5 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     given = _parser().parse_args(arguments)
     logging.basicConfig()
     logging.getLogger(__package__).setLevel(logging.INFO)
-    given.run(spark or build_session(), given)
+    settings = ObjectStore.from_environment().startup_settings() if given.object_store else {}
+    given.run(spark or build_session(settings), given)

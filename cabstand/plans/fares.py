@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabstand.analyses import fares
+from cabstand.analyses import fares, revenue
 from cabstand.defaults import FARE_PER_MILE_PERIOD, HIGH_FARE_PERIOD
 from cabstand.operators.materialize import new_work_folder
 from cabstand.schema import TRIP_IDENTITY, YELLOW
 from cabstand.sources.csv_files import read_csv, write_csv
-from cabstand.sources.tables import read_trips, read_zones
+from cabstand.sources.tables import read_rows, read_trips, read_zones
 
 
 def _rated_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,7 +21,8 @@ def filter_high_fare_short(spark: SparkSession, folder: str) -> DataFrame:
 
 def high_fare_short_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Yellow trips over 50 dollars and under one mile on each day of the first week of 2023."""
-    return fares.high_fare_short_by_day(read_trips(spark, folder, [YELLOW], HIGH_FARE_PERIOD))
+    days = fares.high_fare_short_by_day(read_trips(spark, folder, [YELLOW], HIGH_FARE_PERIOD))
+    return days.drop("pickup_date")
 
 
 def high_fare_short_hotspots(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,3 +73,13 @@ def route_fare_outliers(spark: SparkSession, folder: str) -> DataFrame:
 def green_yellow_fare_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Each green fare beside the most recent yellow fare on the same route."""
     return fares.green_yellow_fare_comparison(read_trips(spark, folder))
+
+
+def monthly_revenue_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Each service's monthly fares, tips, tolls and surcharges by payment type."""
+    return revenue.monthly_revenue_statement(read_trips(spark, folder))
+
+
+def net_monthly_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly trips and fares without repeated and cancelled trips, beside the gross figures."""
+    return revenue.net_monthly_trips(read_rows(spark, folder))

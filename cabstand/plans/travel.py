@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabstand.analyses import durations, estimates, routes
+from cabstand.analyses import durations, estimates, routes, sharing
 from cabstand.defaults import DURATION_PERIOD
 from cabstand.schema import YELLOW
 from cabstand.sources.tables import read_trips, read_zones
@@ -48,6 +48,11 @@ def route_travel_times(spark: SparkSession, folder: str) -> DataFrame:
     return routes.route_travel_times(read_trips(spark, folder))
 
 
+def shareable_solo_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Per route, the one-passenger trips that could have shared a cab, and the rides saved."""
+    return sharing.shareable_solo_trips(read_trips(spark, folder))
+
+
 def zone_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Zones scored by where a cab ends up if it keeps taking the next fare."""
     return routes.zone_flow_rank(read_trips(spark, folder), read_zones(spark, folder))

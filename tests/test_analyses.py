@@ -1,6 +1,6 @@
 """Limits, ties and row order, on rows few enough to check by eye."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from cabstand.analyses import boroughs, durations, fares, passengers, quality, timeline
 from cabstand.periods import Period
@@ -48,7 +48,8 @@ def test_high_fare_limits_are_strict_and_days_are_ordered(spark):
         trip(fare_amount=50.0, trip_distance=0.5),
         trip(fare_amount=60.0, trip_distance=1.0),
     ]
-    assert rows(fares.high_fare_short_by_day(cleaned(spark, trips))) == [(1, 1), (7, 1)]
+    days = fares.high_fare_short_by_day(cleaned(spark, trips))
+    assert rows(days) == [(date(2023, 1, 1), 1, 1), (date(2023, 1, 7), 7, 1)]
 
 
 def test_a_day_on_the_edge_of_the_band_is_ordinary_and_empty_days_lower_the_mean(spark):
@@ -119,3 +120,32 @@ def test_the_profile_tells_huge_ids_apart_but_not_the_two_zeros(spark):
     profile = quality.column_profile(raw).where("row_count > 0")
     distinct = dict(rows(profile.select("column_name", "distinct_count")))
     assert (distinct["pulocationid"], distinct["fare_amount"]) == (2, 1)
+
+
+def test_outages_reach_to_the_ends_of_the_period(spark):
+    february = (datetime(2023, 2, 1) + timedelta(hours=3 * step) for step in range(8 * 28 + 1))
+    missed, nearly = datetime(2023, 2, 10, 3), datetime(2023, 2, 20, 3)
+    pickups = [time for time in february if time not in (missed, nearly)]
+    trips = cleaned(spark, [*map(trip, map(str, pickups)), trip("2023-02-20 00:00:01")])
+    assert_rows(
+        timeline.service_outages(trips, Period.of("2023-01-01", "2023-03-31")),
+        [
+            ("yellow", datetime(2023, 1, 1), datetime(2023, 2, 1), 31 * 24.0),
+            ("yellow", datetime(2023, 2, 10), datetime(2023, 2, 10, 6), 6.0),
+            ("yellow", datetime(2023, 3, 1), datetime(2023, 4, 1), 31 * 24.0),
+            ("green", datetime(2023, 1, 1), datetime(2023, 4, 1), 90 * 24.0),
+        ],
+    )
+
+
+def test_the_same_day_of_two_months_is_counted_apart(spark):
+    dear = [trip(f"2023-0{month}-05 10:00:00", fare_amount=60.0) for month in (1, 2, 2)]
+    period = Period.of("2023-01-01", "2023-02-28")
+    days = fares.high_fare_short_by_day(cleaned(spark, dear), period, miles_under=3)
+    assert rows(days) == [(date(2023, 1, 5), 5, 1), (date(2023, 2, 5), 5, 2)]
+
+
+def test_a_distance_too_large_to_square_still_correlates(spark):
+    rides = [trip(secs=600), trip(secs=600), trip(secs=900, trip_distance=1e200)]
+    scopes = durations.correlation(durations.duration_distance(cleaned(spark, rides)))
+    assert_rows(scopes, [("all", 3, 1.0), ("trimmed", 2, None)])

@@ -3,10 +3,12 @@ import pytest
 from cabstand.cli import main
 from cabstand.jobs.reissues import read_current_trips
 from cabstand.plans import demand, quality
+from cabstand.session import overriding
 from cabstand.sources.stored_table import StoredTable
 from cabstand.sources.tables import read_raw, read_trips
 from tests.building import trip, write_tables
 from tests.comparing import assert_rows, rows
+from tests.test_sources import ENVIRONMENT
 
 
 @pytest.fixture
@@ -26,6 +28,29 @@ def test_report_runs_and_figures(run, awkward_csv, tmp_path):
     assert run("runs", root=tmp_path) == "today: 16 datasets finished\n"
     printed = run("figures", root=tmp_path, stamp="today", output=tmp_path / "points")
     assert "task8/yellow_trimmed" in printed
+    assert "half_sample" in run("check", root=tmp_path, stamp="today", output=tmp_path / "half")
+    assert "task" not in run("compare", root=tmp_path, old="today", new="today")
+
+
+def test_the_same_through_the_environments_buckets(run, spark, awkward_csv, tmp_path, monkeypatch):
+    for name, value in ENVIRONMENT.items():
+        monkeypatch.setenv(name, value)
+    # Folders are mounted as the buckets, so paths and settings take their route but no request.
+    mounts = {
+        "fs.s3a.impl": "org.apache.hadoop.fs.viewfs.ViewFileSystemOverloadScheme",
+        "fs.viewfs.mounttable.deliveries.link./in": f"file://{awkward_csv}",
+        "fs.viewfs.mounttable.reports.link./out": f"file://{tmp_path}",
+        "mapreduce.outputcommitter.factory.scheme.s3a": "",
+    }
+    keys = {"yellow": "in/yellow", "green": "in/green", "zones": "in/zones.csv"}
+    with overriding(spark, mounts):
+        printed = run("report", "--object-store", **keys, output="out", stamp="today")
+        assert "published s3a://reports/out/cw_out_today" in printed
+        assert run("runs", "--object-store", root="out") == "today: 16 datasets finished\n"
+        run("figures", "--object-store", root="out", stamp="today", output="out/points")
+    assert (tmp_path / "points" / "_SUCCESS").exists()
+    for_checkpoints = spark.sparkContext._jsc.hadoopConfiguration()
+    assert for_checkpoints.get("fs.s3a.bucket.reports.endpoint") == "store.invalid:9000"
 
 
 def test_ingest_reads_real_files(run, tmp_path):
@@ -69,3 +94,21 @@ def test_query_shows_or_saves_a_plan(run, spark, small_tables, tmp_path):
     run("query", "top_boroughs", data=small_tables, output=tmp_path / "top")
     saved = spark.read.parquet(str(tmp_path / "top"))
     assert_rows(saved, rows(demand.top_boroughs(spark, small_tables)))
+
+
+def test_output_reaches_a_query_that_stores_something_itself(run, small_tables, tmp_path):
+    run("query", "fare_per_mile_half_sample", data=small_tables, output=tmp_path / "half")
+    assert {file.suffix for file in (tmp_path / "half").glob("part-*")} == {".csv"}
+
+
+def test_query_and_analyse_take_csv(run, spark, awkward_tables, awkward_csv, tmp_path):
+    names = {"yellow": "yellow_trips", "green": "green_trips", "zones.csv": "zone_lookup"}
+    for name, table in names.items():
+        (tmp_path / f"{table}.csv").symlink_to(f"{awkward_csv}/{name}")
+    run("query", "top_boroughs", data=tmp_path, output=tmp_path / "queried")
+    folders = (f"--csv={awkward_csv}/{service}" for service in ("yellow", "green"))
+    zones = f"{awkward_csv}/zones.csv"
+    assert "set aside" in run("analyse", "top_boroughs", *folders, zones=zones, output=tmp_path)
+    expected = rows(demand.top_boroughs(spark, awkward_tables))
+    for saved in ("queried", "top_boroughs"):
+        assert_rows(spark.read.parquet(str(tmp_path / saved)), expected)

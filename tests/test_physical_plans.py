@@ -24,6 +24,9 @@ BUDGETS = {
     "trip_plausibility_audit": (1, 1),
     "trip_column_profile": (1, 2),
     "fare_reversals": (1, 2),
+    "monthly_revenue_statement": (1, 1),
+    "net_monthly_trips": (1, 2),
+    "shareable_solo_trips": (1, 4),
     "peak_trips_in_progress": (1, 2),
     "zone_hourly_net_flow": (1, 2),
     "zone_daily_anomalies": (1, 2),

@@ -12,13 +12,14 @@ from tests.comparing import assert_matches_sql
 PLANS = all_plans()
 WITH_SQL = [name for name, plan in PLANS.items() if plan_sql(plan)]
 
-# The plans that give rows even without a trip: one per zone, day, column or scope.
+# The plans that give rows even without a trip: one per service, zone, day, column or scope.
 ROWS_WITHOUT_TRIPS = {
     "enriched_trips_shape": 26 + 27,
     "mean_daily_trips": 1,
     "mean_fare_per_mile": 1,
     "duration_distance_correlation": 2,
     "trip_column_profile": 10,
+    "service_outages": 2,
     "zone_demand_trend": 10 * 365,
     "zone_demand_forecast": 10 * 14,
     "zone_flow_rank": 10,
