@@ -1,7 +1,7 @@
 """A forgiving element tree for web pages, which knows page furniture from content."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -40,11 +40,16 @@ _FURNITURE_ROLES = _names(
 )
 _FURNITURE_WORDS = _names(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead footer sidebar"
-    " related share social notice cookie cookies consent banner popup modal newsletter subscribe"
-    " ad ads advert adverts advertisement sponsor sponsored promo comment comments replies"
+    " aside related share social notice cookie cookies consent gdpr banner popup modal newsletter"
+    " subscribe signup login ad ads advert adverts advertisement advertising sponsor sponsored"
+    " promo comment comments reply replies respond"
 )
 # A class like "has-sidebar" or "tag-social" describes an element without naming it.
 _DESCRIBING = _names("has with without no is tag category")
+# With one of these, as in "entry-header", a header is the article's own.
+_ARTICLE_WORDS = _names("article entry post story")
+# An element with a headline and this share of a page's text is its layout, however it is named.
+_WRAPPER_SHARE = 0.8
 
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -60,6 +65,7 @@ class Element:
     number: int
     parent: "Element | None" = None
     block: "Element | None" = None
+    classes: str = ""
     is_link: bool = False
     in_article: bool = False
     unseen: bool = False
@@ -76,6 +82,7 @@ def _is_marked(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
             parts = [part.lower() for part in _NAME_PARTS.findall(name)]
             if _DESCRIBING.isdisjoint(parts):
                 labels |= _FURNITURE_WORDS.intersection(parts)
+                in_article = in_article or not _ARTICLE_WORDS.isdisjoint(parts)
     return bool(labels - {"header"} if in_article else labels)
 
 
@@ -97,6 +104,7 @@ class Page(HTMLParser):
         cut_off = _TAG_START.search(html, html.rfind(">") + 1)
         self.feed(_ENDLESS_REFERENCE.sub("\ufffd", html[: cut_off.start()] if cut_off else html))
         self.close()
+        self._unmark_bulk_around_headline()
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Skip ``<![...]>`` as browsers do; the inherited method raises on most of them."""
@@ -112,6 +120,23 @@ class Page(HTMLParser):
         for element in self._open["form"] + self._open["div"]:
             element.marked = False
 
+    def _unmark_bulk_around_headline(self) -> None:
+        """Where no tag declares the article, a headline with most of the page's text does."""
+        wrappers = set()
+        for element in reversed(self.elements[1:]):
+            if element.tag == "h1" or element in wrappers:
+                wrappers.add(element.parent)
+        suspects = [each for each in wrappers if each.marked and each.tag in CONTAINERS]
+        if not suspects or any(element.in_article for element in self.elements):
+            return
+        chars = Counter()
+        for element, text in filter(None, self.pieces):
+            chars[element] += 0 if element.is_link else len(text.strip())
+        for element in reversed(self.elements[1:]):
+            chars[element.parent] += chars[element]
+        for element in suspects:
+            element.marked = chars[element] < _WRAPPER_SHARE * chars[self.elements[0]]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "head", "body", "meta", "link"):
             return
@@ -129,6 +154,7 @@ class Page(HTMLParser):
             self._unmark_wrappers()
         element = Element(tag, len(self.elements), parent)
         element.block = element if tag in _BLOCKS else parent.block
+        element.classes = attributes.get("class", "")
         element.is_link = tag == "a" and "href" in attributes
         element.in_article = parent.in_article or tag in ("article", "main")
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))

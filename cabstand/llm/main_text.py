@@ -18,7 +18,7 @@ from cabstand.llm.arrays import Batches, text_slices
 from cabstand.llm.columns import whole_text
 from cabstand.llm.html_tree import CONTAINERS, HEADINGS, PROSE, Page
 
-# Another subtree continues the article only if its density sum is this share of the greatest.
+# A subtree elsewhere continues the article only if its density sum is this share of the greatest.
 _CONTINUATION_SHARE = 0.3
 # A sparse block inside the article is a menu if this share of its text is links.
 _MENU_LINK_SHARE = 0.8
@@ -33,6 +33,7 @@ class Node:
     parent: "Node | None" = None
     linked: bool = False
     furniture: bool = False
+    classes: str = ""
     own_chars: int = 0
     plain_chars: int = 0
     link_chars: int = 0
@@ -50,6 +51,13 @@ class Node:
             yield node
             node = node.parent
 
+    def continues(self, article: "Node") -> bool:
+        """Whether this looks like ``article``, and is weighty or a section right beside it."""
+        own, other = ((node.tag, node.classes, node.own_chars > 0) for node in (self, article))
+        is_section = self.parent is article.parent and (self.tag == "section" or self.classes != "")
+        is_weighty = self.density_sum >= _CONTINUATION_SHARE * article.density_sum
+        return own == other and (is_section or is_weighty)
+
 
 def composite_density(
     plain_chars: int, link_chars: int, tags: int, link_tags: int, body_link_share: float
@@ -67,7 +75,7 @@ def _count(page: Page) -> list[Node]:
     for element in page.elements[1:]:
         parent = nodes[element.parent.number]
         linked, furniture = parent.linked or element.is_link, parent.furniture or element.marked
-        nodes.append(Node(element.tag, parent, linked, furniture))
+        nodes.append(Node(element.tag, parent, linked, furniture, element.classes))
     for element, text in filter(None, page.pieces):
         node, length = nodes[element.number], len(text.strip())
         if node.furniture:
@@ -108,17 +116,21 @@ def measure(page: Page) -> list[Node]:
     return nodes
 
 
-def _declared_article(nodes: list[Node], best: Node) -> Node | None:
-    """The ``article`` element around the maximum-sum subtree, or else the only one inside it."""
-    inside = {best}
-    for node in nodes:
-        if node.parent in inside:
-            inside.add(node)
-    for tag in ("article", "main"):
-        around = [node for node in best.path() if node.tag == tag]
-        within = [node for node in inside if node.tag == tag and node.plain_chars]
-        if around or len(within) == 1:
-            return (around or within)[0]
+def _declared(tag: str, best: Node, inside: list[Node]) -> Node | None:
+    """The element with this tag around the maximum-sum subtree, or else the only one inside it."""
+    within = [node for node in inside if node.tag == tag]
+    only = within[0] if len(within) == 1 else None
+    return next((node for node in best.path() if node.tag == tag), only)
+
+
+def _headed(best: Node, inside: list[Node]) -> Node | None:
+    """The smallest container in the subtree that has a headline and over half of its text."""
+    with_headline = set()
+    for node in reversed(inside):
+        if node.tag == "h1" or node in with_headline:
+            if node.tag in CONTAINERS and 2 * node.plain_chars > best.plain_chars:
+                return node
+            with_headline.add(node.parent)
     return None
 
 
@@ -128,19 +140,34 @@ def _dense_subtrees(nodes: list[Node], best: Node, threshold: float) -> set[Node
     for node in nodes:
         if node.parent in reached and node.density >= threshold:
             reached.add(node)
-            if node.peak and node.peak.density_sum >= _CONTINUATION_SHARE * best.density_sum:
+            if node.peak and node.peak.continues(best):
                 chosen.add(node.peak)
+    chosen -= set(best.path()) - {best}
     # Headlines and leads often stand beside the container of the paragraphs.
     parents = {node.parent for node in chosen}
-    beside = (node for node in nodes if node.tag in PROSE and node.parent in parents)
-    return chosen | {node for node in beside if node in reached or node.tag in HEADINGS}
+    prose = {node for node in reached if node.tag in PROSE}
+    prose |= {node for node in nodes if node.tag in HEADINGS}
+    if best.parent is not nodes[0]:
+        prose |= {node.parent for node in nodes if node.tag == "h1"}
+    return chosen | {node for node in prose if node.parent in parents}
+
+
+def _article(nodes: list[Node], best: Node, threshold: float) -> set[Node]:
+    """The maximum-sum subtree, fitted to the article's bounds where the page shows them."""
+    subtree = {best}
+    for node in nodes:
+        if node.parent in subtree:
+            subtree.add(node)
+    inside = [node for node in nodes if node in subtree and node.plain_chars]
+    headed = _headed(best, inside)
+    declared = _declared("article", best, inside) or not headed and _declared("main", best, inside)
+    return {declared} if declared else _dense_subtrees(nodes, headed or best, threshold)
 
 
 def _content(nodes: list[Node]) -> set[Node]:
     best = nodes[0].peak
     threshold = min(node.density for node in best.path())
-    article = _declared_article(nodes, best)
-    content = {article} if article else _dense_subtrees(nodes, best, threshold)
+    content = _article(nodes, best, threshold)
     for node in nodes:
         mostly_links = node.link_chars > _MENU_LINK_SHARE * (node.link_chars + node.plain_chars)
         is_menu = mostly_links and node.density < threshold and node.tag in _MENU_TAGS

@@ -35,6 +35,12 @@ LAYOUTS = {
     f"<p hidden>No</p>{''.join(PARAGRAPHS[1:])}{LINKS}<!-- note --></article>",
     "wrapped in furniture": f'<form><div class="sidebar-layout"><main>{STORY}</main>'
     f'<div class="sidebar">{CHATTER}</div></div></form>',
+    "wrapped without any tag": f'<div class="sidebar-layout"><div>{STORY}</div>'
+    f'<div class="sidebar">{CHATTER}</div></div>',
+    "meaningless classes": f'<div class="a1">{BLOCKS[4]}</div><div class="b2">{STORY}</div>'
+    f'<div class="c3"><p>{BLOCKS[3]}</p><p><a href="/reader">A reader</a></p></div>{LINKS}',
+    "headline in a box": f'{LINKS}<div><div class="entry-header">{HEADLINE}</div>'
+    + "".join(f'<div class="text">{paragraph}</div>' for paragraph in PARAGRAPHS),
     "line breaks only": f"{LINKS}<div>{'<br> <br>'.join(BLOCKS)}</div>",
     "nothing closed": f"<title>Site</title><article>{HEADLINE}<p><b>{'<p>'.join(BLOCKS[1:])}<a hr",
 }
