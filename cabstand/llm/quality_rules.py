@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.llm.columns import KEY, WORD, document_key, let, whole_text, words
+from cabstand.llm.sketches import QuantileSketch
 from cabstand.llm.tables import lookup, without
-from cabstand.operators.materialize import checkpoint
+from cabstand.operators.materialize import broadcast_if_small, checkpoint
 
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -52,14 +53,14 @@ class QualityRules:
 
     Fences lie ``spreads`` interquartile ranges plus the signal's slack beyond the quartiles. A
     language and source with fewer than ``min_group`` documents borrows its language's fences, and
-    a language that small the corpus's. The sketches' rank error is 1 / ``accuracy``.
+    a language that small the corpus's.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     spreads: float = 3.0
     min_group: int = 30
-    accuracy: int = 2000
+    sketch: QuantileSketch = QuantileSketch()
     signals: tuple[Signal, ...] = SIGNALS
 
 
@@ -107,49 +108,58 @@ def text_counts(docs: DataFrame) -> DataFrame:
     counts = {
         "n_words": F.size(tokens),
         "word_chars": F.length(F.array_join(tokens, "")),
-        "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
+        "n_symbols": F.regexp_count("marks", F.lit("[#*$%&|<>]")),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": let(tokens, _repeat_words),
         "n_lines": F.size(lines),
-        "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-        "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\s\p{M}]")),
+        "n_capitals": F.regexp_count("marks", F.lit(r"\p{Lu}")),
+        "n_non_letters": F.regexp_count("marks", F.lit(r"[^\p{L}\p{M}]")),
     }
     group = [F.col(name).cast("string") for name in _GROUP]
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    # Most characters are in none of the counted classes, and are thus looked at only once.
+    marks = F.regexp_replace(text, r"[a-z\x20\x09-\x0D]+", "")
     return (
         docs.select(document_key(docs, *_GROUP).alias(KEY), *group, whole_text())
-        .withColumns({"tokens": words(text), "lines": worded_lines})
+        .withColumns({"tokens": words(text), "lines": worded_lines, "marks": marks})
         .select(KEY, *_GROUP, *(count.cast("long").alias(name) for name, count in counts.items()))
     )
 
 
-def _fence(signal: Signal, rules: QualityRules) -> Column:
-    quartiles = F.percentile_approx(signal.value(), [0.25, 0.75], rules.accuracy)
-    reach = rules.spreads * (quartiles[1] - quartiles[0]) + signal.slack
-    low = quartiles[0] - reach if signal.two_sided else F.lit(0.0)
-    return F.struct(low.alias("low"), (quartiles[1] + reach).alias("high")).alias(signal.name)
+def _fences(sketches: DataFrame, keys: list[str], rules: QualityRules) -> DataFrame:
+    """Merge the sketches of each of ``keys``, and give its ``n_docs`` and ``fences``."""
+
+    def fence(signal: Signal) -> Column:
+        own = F.col("signal") == signal.name
+        first, third = (F.max(F.when(own, F.col("quantiles")[at])) for at in range(2))
+        reach = rules.spreads * (third - first) + signal.slack
+        low = first - reach if signal.two_sided else F.lit(0.0)
+        return F.struct(low.alias("low"), (third + reach).alias("high")).alias(signal.name)
+
+    merged = rules.sketch.merge(sketches, [*keys, "signal"])
+    quartiles = rules.sketch.quantiles(merged, [*keys, "signal"], [0.25, 0.75])
+    return quartiles.groupBy(*keys).agg(
+        F.max("count").alias("n_docs"), F.struct(*map(fence, rules.signals)).alias("fences")
+    )
 
 
 def adaptive_fences(counts: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Per ``group`` of language and source: its ``n_docs``, and ``fences`` for every signal.
 
-    Each task sketches its own rows at all three levels, and only the sketches are shuffled and
-    merged, so a dominant source costs no more than a small one.
+    Each task sketches its own rows and only bucket counts are shuffled, so a dominant source costs
+    no more than a small one. The sketches of languages and of the corpus are merged from those.
     """
-    fences = F.struct(*(_fence(signal, rules) for signal in rules.signals))
-    levels = checkpoint(
-        counts.rollup(*_GROUP).agg(
-            F.grouping_id().alias("level"), F.count("*").alias("n_docs"), fences.alias("fences")
-        )
-    )
+    signals = [signal.value().alias(signal.name) for signal in rules.signals]
+    values = counts.unpivot(list(_GROUP), signals, "signal", "value")
+    sketches = checkpoint(rules.sketch.build(values, [*_GROUP, "signal"], F.col("value")))
     trusted = F.when(F.col("n_docs") >= rules.min_group, F.col("fences"))
     language = F.struct("lang").alias("language")
-    groups = levels.where("level = 0").select(
+    groups = _fences(sketches, list(_GROUP), rules).select(
         F.struct(*_GROUP).alias("group"), language, "n_docs", trusted.alias("own")
     )
-    languages = levels.where("level = 1").select(language, trusted.alias("borrowed"))
-    corpus = levels.where("level = 3").select("fences").scalar()
-    return groups.join(languages, "language").select(
+    languages = _fences(sketches, ["lang"], rules).select(language, trusted.alias("borrowed"))
+    corpus = _fences(sketches, [], rules).select("fences").scalar()
+    return groups.join(broadcast_if_small(languages), "language").select(
         "group", "n_docs", F.coalesce("own", "borrowed", corpus).alias("fences")
     )
 

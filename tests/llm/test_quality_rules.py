@@ -2,9 +2,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from cabstand.llm.quality_rules import judge_quality
+from cabstand.llm.sketches import QuantileSketch
+from cabstand.operators.frames import local_frame
 from tests.comparing import assert_rows, rows
 from tests.llm.corpus import Doc, frame_of, odd_docs, prose, words_of
 
@@ -82,3 +85,13 @@ def test_all_other_documents_stay_unless_they_fail_the_base_rules(judged):
 
 def test_no_documents_give_no_verdicts(spark):
     assert rows(judge_quality(frame_of(spark, []))) == []
+
+
+def test_merged_sketches_give_every_quantile_within_their_error(spark):
+    values = [0.0] * 300 + np.random.default_rng(1).lognormal(0, 3, 3000).tolist()
+    parts = [(at % 7, value) for at, value in enumerate(values)]
+    frame = local_frame(spark, parts, {"part": "int", "value": "double"})
+    sketch, shares = QuantileSketch(relative_error=0.01), [0.05, 0.25, 0.5, 0.75, 1.0]
+    merged = sketch.merge(sketch.build(frame, ["part"], frame["value"]), [])
+    exact = np.quantile(values, shares, method="inverted_cdf")
+    assert rows(sketch.quantiles(merged, [], shares)) == [(3300, pytest.approx(exact, rel=0.01))]
