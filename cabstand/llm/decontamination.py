@@ -3,6 +3,10 @@
 Seed and extend, as in sequence search. Short word n-grams that are rare in the corpus join
 passages of documents to items, and only those passages are aligned with their item. Words are
 runs of letters and digits, compared without case, so layout and punctuation hide nothing.
+
+An item that was copied a million times has no rare n-gram left. But two n-grams of an item seldom
+follow each other by chance, however common each is. Such pairs are *telling* and always seed, as
+do the n-grams of an item too short to have a pair.
 """
 
 from dataclasses import dataclass
@@ -16,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.llm.alignment import MATCH, align
-from cabstand.llm.arrays import Batches, text_slices
+from cabstand.llm.arrays import Batches, scramble, text_slices
 from cabstand.llm.columns import KEY, KEY_FIELD, document_key, keyed_texts, whole_text
 from cabstand.llm.tables import Store, without, workspace
 from cabstand.llm.word_hashes import Words, folding, scan_words
@@ -25,7 +29,8 @@ from cabstand.operators.materialize import broadcast_if_small, checkpoint
 _AT_PUNCTUATION = folding("".join(chr(code) for code in range(128) if not chr(code).isalnum()))
 _OTHER_PUNCTUATION = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 
-_SIEVE_BITS_PER_GRAM = 1024
+_MAX_PAIR_GAP = 5
+_SIEVE_BITS_PER_GRAM = 512
 _MAX_SIEVE_BITS = 2**28
 
 
@@ -40,7 +45,7 @@ class Leak:
 
     min_share: float = 0.5
     min_words: int = 8
-    enough_words: int = 40
+    enough_words: int = 13
     seed_words: int = 3
     rare_count: int = 20
     rare_one_in: int = 2000
@@ -51,13 +56,33 @@ def _words(texts: pa.Array) -> Words:
     return scan_words(plain, _AT_PUNCTUATION)
 
 
+def _pairs(
+    words: Words, first: np.ndarray, grams: np.ndarray, distance: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each n-gram combined with the next one that starts at least ``distance`` words later."""
+    later = first.searchsorted(first + distance)
+    own = np.flatnonzero(later < len(first))
+    text_end = words.bounds[words.bounds.searchsorted(first[own], "right")]
+    own = own[first[later[own]] < text_end]
+    return first[own], scramble(grams[own]) ^ grams[later[own]]
+
+
 def _item_grams(batches: Batches, length: int) -> Batches:
     for batch in text_slices(batches, column="item_text"):
         words = _words(batch["item_text"])
-        first, grams = words.ngrams(length)
-        rows = words.rows()[first]
-        columns = [batch["item"].take(rows), np.diff(words.bounds)[rows], grams.view(np.int64)]
-        yield pa.record_batch(columns, ["item", "n_words", "gram"])
+        singles = words.ngrams(length)
+        pairs = (_pairs(words, *singles, length + gap) for gap in range(_MAX_PAIR_GAP + 1))
+        for kind, (first, grams) in enumerate([singles, *pairs]):
+            rows = words.rows()[first]
+            n_words = np.diff(words.bounds)[rows]
+            yield pa.record_batch(
+                {
+                    "item": batch["item"].take(rows),
+                    "n_words": n_words,
+                    "gram": grams.view(np.int64),
+                    "telling": (kind > 0) | (n_words < 2 * length),
+                }
+            )
 
 
 def _sieve(grams: DataFrame) -> np.ndarray:
@@ -75,30 +100,34 @@ def _sieve(grams: DataFrame) -> np.ndarray:
 
 def _hits(batches: Batches, sieve: Broadcast, length: int) -> Batches:
     cells = sieve.value
+
+    def sifted(first: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        codes = grams.view(np.int64)
+        passed = np.flatnonzero(cells[codes >> 6 & len(cells) - 1] >> (codes & 63) & 1)
+        return first[passed], grams[passed]
+
     for batch in text_slices(batches):
         words = _words(batch["text"])
-        first, grams = words.ngrams(length)
-        grams = grams.view(np.int64)
-        passed = np.flatnonzero(cells[grams >> 6 & len(cells) - 1] >> (grams & 63) & 1)
-        rows = words.bounds.searchsorted(first[passed], "right") - 1
-        offsets = words.characters(rows, words.starts[first[passed]])
-        yield pa.record_batch({KEY: batch[KEY].take(rows), "gram": grams[passed], "at": offsets})
+        singles = sifted(*words.ngrams(length))
+        first, grams = map(np.concatenate, zip(singles, sifted(*_pairs(words, *singles, length))))
+        rows = words.bounds.searchsorted(first, "right") - 1
+        at = words.characters(rows, words.starts[first])
+        yield pa.record_batch({KEY: batch[KEY].take(rows), "gram": grams.view(np.int64), "at": at})
 
 
-def _seeds(grams: DataFrame, hits: DataFrame, rare_limit: int) -> DataFrame:
-    """Each item's n-grams that occur in the corpus, without its common ones.
-
-    An item that was copied a million times has nothing but common n-grams. So it gives up only its
-    commonest, never more than a third as many as a copy must have words, and is still found.
-    """
+def _seeds(grams: DataFrame, hits: DataFrame, n_docs: int, leak: Leak) -> DataFrame:
+    """The n-grams that would join few passages, and the telling ones that few items share."""
     in_corpus = hits.groupBy("gram").agg(F.count("*").alias("n_hits"))
     in_items = grams.groupBy("gram").agg(F.count("*").alias("n_items"))
-    joins = F.col("n_hits") * F.col("n_items")
-    rank = F.row_number().over(Window.partitionBy("item").orderBy(joins.desc(), "gram"))
+    rare = F.col("n_hits") * F.col("n_items") <= max(leak.rare_count, n_docs // leak.rare_one_in)
+    # Items from one template share most of their seeds; each is left at least its least shared.
+    sharers = F.when(F.col("telling"), F.col("n_items"))
+    least_shared = F.min(sharers).over(Window.partitionBy("item"))
     return (
-        grams.join(in_corpus.join(in_items, "gram"), "gram")
-        .withColumn("rank", rank)
-        .where((joins <= rare_limit) | (3 * F.col("rank") > F.col("needed")))
+        grams.join(in_items, "gram")
+        .withColumn("most_items", F.greatest(least_shared, F.lit(leak.rare_count)))
+        .join(in_corpus, "gram")
+        .where(rare | F.expr("telling AND n_items <= most_items"))
         .select("gram", "item", "reach", "needed")
     )
 
@@ -110,7 +139,7 @@ def _passages(texts: DataFrame, items: DataFrame, leak: Leak, store: Store) -> D
     grams = store(
         items.mapInArrow(
             partial(_item_grams, length=leak.seed_words),
-            "item struct<digest: long, chars: int>, n_words long, gram long",
+            "item struct<digest: long, chars: int>, n_words long, gram long, telling boolean",
         )
         .distinct()
         .withColumns({"needed": needed, "reach": 2 * F.col("item.chars") + 100})
@@ -121,7 +150,7 @@ def _passages(texts: DataFrame, items: DataFrame, leak: Leak, store: Store) -> D
             partial(_hits, sieve=sieve, length=leak.seed_words), f"{KEY_FIELD}, gram long, at long"
         )
     )
-    seeds = _seeds(grams, hits, max(leak.rare_count, texts.count() // leak.rare_one_in))
+    seeds = _seeds(grams, hits, texts.count(), leak)
     reach = F.col("reach")
     clusters = (
         hits.join(broadcast_if_small(seeds), "gram")

@@ -44,6 +44,8 @@ CASES = {
     "edited": (amid(edited(DICE, ITEMS[1], 8)), [1]),
     "paraphrased": (amid(every_fourth_replaced(ITEMS[1])), [1]),
     "long excerpt": (amid(words(3, 100, 150)), [3]),
+    "thirteen words": (amid(words(3, 200, 213)), [3]),
+    "twelve words": (amid(words(3, 300, 312)), []),
     "two items": (amid(ITEMS[4]) + " " + amid(ITEMS[2]), [2, 4]),
     "nameless item": (amid(ITEMS[None]), [None]),
     "at the far end": (f"{prose(DICE, 60_000)} {ITEMS[1]}", [1]),
@@ -52,6 +54,7 @@ CASES = {
     "same words in another order": (amid(words(1, 3) + " " + words(1, None, None, -1)), []),
 }
 COPIED_EVERYWHERE = [Doc(1000 + n, amid(every_fourth_replaced(ITEMS[5]))) for n in range(150)]
+COPIED_EVERYWHERE += [Doc(1500 + n, amid(ITEMS[4])) for n in range(30)]
 CLEAN = [Doc(2000 + n, amid(STOCK_PHRASE)) for n in range(100)] + odd_docs()
 DOCS = [Doc(n, text) for n, (text, _) in enumerate(CASES.values())] + COPIED_EVERYWHERE + CLEAN
 
