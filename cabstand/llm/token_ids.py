@@ -14,8 +14,12 @@ from cabstand.llm.arrays import Batches, blobs, text_slices, value_bytes
 from cabstand.llm.chunks import REMEMBERED_CHUNKS, SLICE_BYTES, split_chunks
 from cabstand.llm.columns import KEY, KEY_FIELD, keyed_texts
 
-# How byte-level BPE vocabularies split a text before merging.
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE vocabularies split a text before merging. White space is first taken in blocks,
+# which changes no match but keeps a very long run of it from overflowing the matcher's stack.
+_SPLIT = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+    r"|(?>\s{2048}(?=\s\s))*\s+(?!\S)|\s+"
+)
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from tiktoken import Encoding
 
 from cabstand.llm.chunks import tokenizer_file
 from cabstand.llm.feistel import Feistel
@@ -18,6 +19,9 @@ from tests.llm.test_token_counts import DELICATE
 
 LAYOUT = Layout(sequence_length=64, shard_sequences=1500, key=7)
 
+# The published split pattern of byte-level BPE vocabularies.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 
 @pytest.mark.parametrize("size", [1, 2, 3, 4, 5, 17, 1000, 4096, 4097])
 def test_the_permutation_is_one_to_one_and_can_be_undone(size):
@@ -45,6 +49,7 @@ def docs() -> list[Doc]:
     dice = random.Random(1)
     texts = [prose(dice, dice.randint(1, 90)) for _ in range(60)]
     texts += ["".join(dice.choices(DELICATE, k=60)) for _ in range(200)]
+    texts += ["\n" * count + end for count in range(2046, 2052) for end in ("", "a", " a")]
     return [*map(Doc, range(len(texts)), texts), *odd_docs()]
 
 
@@ -72,10 +77,16 @@ def stored_documents(folder: str, index: list[tuple]) -> list[tuple]:
 
 
 def test_every_row_comes_back_with_the_librarys_tokens(written, docs, vocabulary):
-    encode = vocabulary.encoding().encode_ordinary
+    library = Encoding("usual", pat_str=SPLIT, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    encode = library.encode_ordinary
     assert_rows(stored_documents(*written), [(doc.doc_id, encode(doc.text or "")) for doc in docs])
 
 
+def test_millions_of_spaces_do_not_overflow_the_matcher(vocabulary):
+    encoding, text = vocabulary.encoding(), " " * 1_500_000 + "a"
+    assert encoding.decode(encoding.encode_ordinary(text)) == text
+
+
 def test_the_index_addresses_every_slot_at_a_fixed_stride(written):
     folder, index = written
     shards = [path.read_bytes() for path in sorted(Path(folder).glob("*.bin"))]
