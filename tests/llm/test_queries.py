@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from cabstand.llm import queries
+from cabstand.llm.__main__ import main
 from cabstand.llm.chunks import tokenizer_file
 from tests.comparing import assert_rows, rows
 from tests.llm.corpus import Doc
@@ -76,3 +77,11 @@ def test_source_mix(spark, small_tables, docs):
     plan = rows(queries.source_mix(spark, small_tables))
     assert_rows([row[:4] for row in plan], targets_by_hand(docs))
     assert_on_target(plan)
+
+
+def test_the_command_line_saves_scores_and_shards(spark, small_tables, docs, tmp_path):
+    for name in ("quality_scores", "training_sequences"):
+        main([name, f"--data={small_tables}", f"--output={tmp_path}/{name}.parquet"], spark)
+    assert_rows(table(tmp_path, "quality_scores", "doc_id"), [doc[:1] for doc in docs])
+    index = pq.read_table(f"{tmp_path}/training_sequences.parquet/index")
+    assert set(sum(index["doc_ids"].to_pylist(), [])) == {doc.doc_id for doc in docs}
