@@ -9,7 +9,9 @@ lines are brought together, and joined where they turn out to be one record.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
+from threading import Lock
 
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,14 +28,24 @@ _A_TASK_PER_BLOCK = {
     "spark.sql.files.openCostInBytes": str(2**40),
     "spark.sql.files.maxPartitionNum": str(2**31 - 1),
 }
+# Those settings are the whole session's, so one thread must not restore them under another.
+_PLANNING = Lock()
 
 
-def _header_of_block(lines: Iterator[Row]) -> Iterator[tuple[int, str]]:
-    """The file and first line with text of a block that starts its file. No more of it is read."""
-    with_text = (line for line in lines if line.block or line.raw.strip())
-    for file, block, raw in islice(with_text, 1):
-        if not block:
-            yield file, raw.removesuffix("\r")
+def _headers(lines: DataFrame) -> RDD:
+    """Each file's hash and first line with text. No block is read any further than that.
+
+    No DataFrame operation leaves a block after its first line, so this one step is an RDD's.
+    """
+
+    def first_of_block(rows: Iterator[Row]) -> Iterator[tuple[int, str]]:
+        with_text = (row for row in rows if row.block or row.raw.strip())
+        for file, block, raw in islice(with_text, 1):
+            if not block:
+                yield file, raw.removesuffix("\r")
+
+    with _PLANNING, overriding(lines.sparkSession, _A_TASK_PER_BLOCK):
+        return lines.select("file", "block", "raw").rdd.mapPartitions(first_of_block)
 
 
 def opens_or_closes_quote() -> Column:
@@ -56,14 +68,12 @@ class CsvFolder:
         """Fetch the headers. Executors do that, and send back only the distinct ones."""
         lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("file_uri"),
+            F.xxhash64("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("raw"),
         )
-        file = F.xxhash64("file_uri")
-        # No DataFrame operation leaves a block after its first line, so this one step is an RDD's.
-        with overriding(spark, _A_TASK_PER_BLOCK):
-            headers = lines.select(file, "block", "raw").rdd.mapPartitions(_header_of_block)
+        headers = _headers(lines)
         uses = sorted(headers.values().countByValue().items())
         if not uses:
             raise FileNotFoundError(f"no CSV file with a header in {folder}")
@@ -73,8 +83,7 @@ class CsvFolder:
             lines = lines.withColumn("layout", F.lit(0))
         else:
             files = headers.toDF("file bigint, header_text string").join(layouts, "header_text")
-            files = broadcast_if_small(files.select("file", "layout"))
-            lines = lines.join(files, file == F.col("file"))
+            lines = lines.join(broadcast_if_small(files.select("file", "layout")), "file")
         return cls(lines.select(*LINE_COLUMNS), with_layout(layouts).collect())
 
     @property

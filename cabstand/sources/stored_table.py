@@ -69,6 +69,9 @@ class StoredTable:
             middle = (taken + free) // 2
             exists = filesystem.exists(self.spark, self._marker(middle))
             taken, free = (middle, free) if exists else (taken, middle)
+        markers = [] if free else filesystem.list_names(self.spark, f"{self.folder}/commits")
+        if not all(name.isdigit() for name in markers):
+            raise ValueError(f"{self.folder} has commit markers of another format; load it anew")
         return range(free)
 
     def head(self) -> Commit:

@@ -1,8 +1,10 @@
 import random
+from unittest.mock import Mock
 
 import numpy as np
 
 from cabstand.analyses.routes import zone_flow_rank
+from cabstand.operators import graphs
 from cabstand.operators.frames import local_frame
 from cabstand.operators.graphs import linked_groups, page_rank, shortest_paths
 from cabstand.sources.tables import read_trips
@@ -28,7 +30,8 @@ def test_page_rank_with_a_cycle_a_loop_and_dead_ends(spark):
     assert_rows(scores, enumerate(stationary(weights, 0.5).tolist()), tolerance=1e-8)
 
 
-def test_zone_flow_rank_solves_the_walk_over_listed_zones(spark, awkward_tables, zones):
+def test_zone_flow_rank_solves_the_walk_in_few_steps(spark, awkward_tables, zones, monkeypatch):
+    monkeypatch.setattr(graphs, "_walk", walk := Mock(wraps=graphs._walk))
     trips, ids = read_trips(spark, awkward_tables), [zone[0] for zone in ZONES]
     weights = np.zeros((len(ids), len(ids)), dtype=int)
     for origin, destination in rows(trips.select("pulocationid", "dolocationid")):
@@ -37,6 +40,7 @@ def test_zone_flow_rank_solves_the_walk_over_listed_zones(spark, awkward_tables,
     columns = (stationary(weights, 0.85), weights.sum(axis=1), weights.sum(axis=0))
     expected = zip(ids, *(column.tolist() for column in columns))
     assert_rows(zone_flow_rank(trips, zones), expected, tolerance=1e-8)
+    assert walk.call_count <= 4
 
 
 def test_long_chains_and_cycles_each_form_one_group(spark):

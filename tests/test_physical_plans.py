@@ -1,9 +1,12 @@
 """Properties of the plans that matter only at scale, where no test can see them fail."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
+from cabstand.models import forecast
+from cabstand.operators import ordering
 from cabstand.plans.catalog import all_plans
 from tests.comparing import physical_plan
 
@@ -68,3 +71,20 @@ def test_each_datetime_is_parsed_once_and_the_lookup_is_broadcast(spark, small_t
     plan = physical_plan(PLANS["trip_plausibility_audit"](spark, small_tables))
     assert plan.count("as timestamp_ntz") == 2
     assert operators(plan).count("BroadcastHashJoin") == 2
+
+
+def test_the_solo_model_skips_its_training_trips_before_parsing_them(spark, small_tables):
+    plan = physical_plan(PLANS["solo_trip_model"](spark, small_tables))
+    assert re.search(r"PushedFilters: .*tpep_pickup_datetime,2023-11-01", plan)
+
+
+def test_the_forecast_passes_its_period_to_the_scan(spark, small_tables, monkeypatch):
+    monkeypatch.setattr(forecast, "zone_demand_forecast", lambda trips, zones: trips)
+    plan = physical_plan(PLANS["zone_demand_forecast"](spark, small_tables))
+    assert re.search(r"PushedFilters: .*tpep_pickup_datetime,2023-12-14", plan)
+
+
+def test_numbering_rows_leaves_one_checkpoint(spark, small_tables, monkeypatch):
+    monkeypatch.setattr(ordering, "checkpoint", checkpoint := Mock(wraps=ordering.checkpoint))
+    PLANS["fare_per_mile_indexed"](spark, small_tables)
+    assert checkpoint.call_count == 1

@@ -202,3 +202,10 @@ def test_a_commit_after_ten_thousand_takes_a_few_probes_and_no_listing(spark, ta
         monkeypatch.setattr(filesystem, name, spy)
     assert table.append(entries(spark, ("b", 2)), "late").number == 10_000
     assert spies["exists"].call_count < 25 and spies["read_file"].call_count == 2
+
+
+def test_a_table_with_markers_of_another_format_is_not_taken_for_empty(table):
+    Path(table.folder, "commits").mkdir(parents=True)
+    Path(table.folder, "commits", "0000000000-0a1b2c-adds-load").touch()
+    with pytest.raises(ValueError, match="another format"):
+        table.unused_folders()
