@@ -4,12 +4,13 @@ from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tiktoken import Encoding
 
 from cabstand.llm.chunks import tokenizer_file
 from cabstand.llm.feistel import Feistel
-from cabstand.llm.shard_files import Manifest, read_sequences
+from cabstand.llm.shard_files import Manifest, read_sequences, write_shards
 from cabstand.llm.token_ids import Vocabulary
 from cabstand.llm.training_order import Layout, write_training_set
 from cabstand.session import overriding
@@ -109,6 +110,19 @@ def test_row_order_partitions_and_waves_change_nothing(spark, docs, vocabulary,
     assert sorted(rows(write_training_set(frame, str(tmp_path), vocabulary, at_once))) == written[1]
 
 
+def test_a_task_that_dies_leaves_no_shard_and_its_retries_agree(tmp_path):
+    manifest = Manifest(3, sequence_length=1, shard_sequences=3, key=0, dtype="<u2", end_id=9)
+    same = {"shard": [0], "position": [0], "doc_id": [1], "ids": [b"ab"]}
+    pieces = [pa.record_batch(same | {"slot": [n], "sequence": [n]}) for n in range(3)]
+    dying = write_shards(pieces, str(tmp_path), manifest)
+    next(dying)
+    dying.close()
+    assert not list(tmp_path.glob("*.bin"))
+    for _ in range(2):
+        list(write_shards(pieces, str(tmp_path), manifest))
+        assert [shard.read_bytes() for shard in tmp_path.glob("*.bin")] == [b"ababab"]
+
+
 def test_a_large_vocabulary_takes_four_bytes_a_token(spark, tmp_path):
     vocabulary = Vocabulary({bytes([byte]): 70_000 + byte for byte in range(256)})
     write_training_set(frame_of(spark, [Doc(1, "ab")]), str(tmp_path), vocabulary, Layout(3))
