@@ -11,23 +11,25 @@ Each line first tries only its likeliest partners. The few lines that this leave
 all of theirs, so no match is missed and no group of copies is expanded into all its pairs.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cabstand.llm import postings
 from cabstand.llm.columns import KEY, KEY_FIELD, document_key, keyed_texts, let, lower_ascii, words
-from cabstand.llm.tables import Store, lookup, workspace
+from cabstand.llm.tables import Store, workspace
 from cabstand.operators.materialize import broadcast_if_small
 
 _WORDS_PER_BUCKET = 100_000
 _MIN_BUCKETS = 2048
+_LIST = ["lanes", "token"]
 _PARCEL_FIELDS = "lanes long, bucket long, parcel binary"
 
 
@@ -49,10 +51,10 @@ class LineMatch:
 
 def _place() -> Column:
     """What makes a line earlier: its document's id, null last, and then its number."""
-    return F.struct(F.col("key.doc_id").isNull().alias("nameless"), KEY, "line_no")
+    return F.struct(F.col("key.doc_id").isNull().alias("nameless"), KEY, "line_no").alias("place")
 
 
-def _map_padded(frame: DataFrame, step: partial, fields: str) -> DataFrame:
+def _map_padded(frame: DataFrame, step: Callable, fields: str) -> DataFrame:
     schema = StructType.fromDDL(fields)
     return frame.mapInArrow(partial(step, schema=to_arrow_schema(schema)), schema)
 
@@ -109,6 +111,19 @@ def _verify(
     )
 
 
+def _all_candidates(probes: DataFrame, backlog: DataFrame, plan: postings.Plan) -> DataFrame:
+    """Cut the probes' lists anew, now by their true length, and send each probe to every part."""
+    needed = broadcast_if_small(probes.select(*_LIST).distinct())
+    parts = F.ceil(F.count("*") / plan.max_list).alias("parts")
+    cuts = broadcast_if_small(backlog.join(needed, _LIST, "left_semi").groupBy(*_LIST).agg(parts))
+    listed = backlog.join(cuts, _LIST).withColumn("part", F.pmod("bag", "parts") + 1)
+    visits = probes.join(cuts, _LIST).withColumn("part", F.explode(F.sequence(F.lit(1), "parts")))
+    meeting = visits.unionByName(listed.withColumn("probe", F.lit(False)))
+    return _by_bucket(meeting.withColumn("bucket", F.xxhash64("token", "part"))).mapInArrow(
+        partial(postings.all_candidates, plan=plan), "bag long, other long"
+    )
+
+
 def _near_copies(
     texts: DataFrame, firsts: DataFrame, plan: postings.Plan, store: Store
 ) -> DataFrame:
@@ -125,35 +140,26 @@ def _near_copies(
     settled = verify(probed.where("other IS NOT NULL"))
 
     backlog = probed.where("other IS NULL")
-    in_doubt = backlog.where("probe").join(settled, "bag", "left_anti").drop("bucket")
-    list_parts = backlog.select("lanes", "token", "bucket").distinct()
-    visits = in_doubt.join(list_parts, ["lanes", "token"])
-    listed = backlog.withColumn("probe", F.lit(False))
-    remaining = _by_bucket(visits.unionByName(listed)).mapInArrow(
-        partial(postings.all_candidates, plan=plan), "bag long, other long"
-    )
+    in_doubt = store(backlog.where("probe").join(settled, "bag", "left_anti"))
+    remaining = _all_candidates(in_doubt, backlog, plan)
     return settled.union(verify(remaining)).select("place")
 
 
 def _later_matches(texts: DataFrame, match: LineMatch, store: Store) -> DataFrame:
-    indexed = store(
-        _map_padded(
-            texts,
-            partial(postings.index_lines),
-            f"{KEY_FIELD}, line_no int, bag long, check long, bucket long, parcel binary",
-        )
-    )
+    line_fields = f"{KEY_FIELD}, line_no int, bag long, check long, repeat boolean"
+    indexed = store(_map_padded(texts, postings.index_lines, f"{line_fields}, {_PARCEL_FIELDS}"))
     plan = _plan(indexed.where("bag IS NULL").select("bucket", "parcel"), match)
-    lines = indexed.where("bag IS NOT NULL").select(
-        F.struct("bag", "check").alias("words"), _place().alias("place")
-    )
-    distinct = store(
-        lines.groupBy("words").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-    )
+
     # Lines of the very same words need no join: all but the first go, and it stands in for them.
-    repeats = lookup(lines, distinct.where("copies > 1"), "words", "copies").where("place > first")
-    firsts = distinct.select("words.bag", F.col("first").alias("place"))
-    return repeats.select("place").union(_near_copies(texts, firsts, plan, store))
+    in_order = F.col("key.doc_id").asc_nulls_last(), "key.digest", "line_no"
+    is_first = F.rank().over(Window.partitionBy("bag", "check").orderBy(*in_order)) == 1
+    lines = store(indexed.where("NOT repeat").select("bag", _place(), is_first.alias("is_first")))
+    return (
+        indexed.where("repeat")
+        .select(_place())
+        .union(lines.where("NOT is_first").select("place"))
+        .union(_near_copies(texts, lines.where("is_first"), plan, store))
+    )
 
 
 def remove_repeated_lines(docs: DataFrame, match: LineMatch = LineMatch()) -> DataFrame:

@@ -43,6 +43,7 @@ _BLOCK_BYTES = 2**18
 # The 64-bit words of a signature, by the most tokens that the shorter line of a pair has.
 _SIGNATURE_LANES, _SIZE_LIMITS = (2, 8, 32), (160, 640)
 
+_BUFFERED_LINES = 2**18
 _BUFFERED_POSTINGS = 2**19
 _PAIRS_AT_ONCE = 2**17
 _LAST_DOC = 2**63 - 1
@@ -113,14 +114,37 @@ def _bags(hashes: np.ndarray, words: Words) -> np.ndarray:
     return np.add.reduceat(hashes, words.bounds[:-1])
 
 
+def _mark_repeats(held: list[pa.RecordBatch]) -> dict[str, pa.Array]:
+    """Add whether these lines include an earlier one of the same words."""
+    lines = pa.concat_batches(held)
+    ids, digests = lines["key"].flatten()
+    where = ids.is_null(), ids.fill_null(0), digests, lines["line_no"]
+    keys = [np.asarray(column) for column in (lines["bag"], lines["check"], *where)]
+    order = np.lexsort(keys[::-1])
+    keys = [key[order] for key in keys]
+    place = np.cumsum(begins_run(*keys))
+    repeat = np.empty(len(order), dtype=bool)
+    repeat[order] = place > np.maximum.accumulate(place * begins_run(*keys[:2]))
+    return dict(zip(lines.column_names, lines.columns), repeat=repeat)
+
+
 def index_lines(batches: Batches, schema: pa.Schema) -> Batches:
-    """A row for each line with its ``bag`` and a ``check`` on it, then parcels of token counts."""
-    counts = np.zeros(SLOTS, np.uint32)
+    """A row for each line with its ``bag`` and a ``check`` on it, then parcels of token counts.
+
+    A line that the task itself can tell to be a ``repeat`` need not be shuffled, so a line that is
+    everywhere travels about once per task.
+    """
+    counts, held = np.zeros(SLOTS, np.uint32), []
     for keys, numbers, words in _line_blocks(batches):
         np.add.at(counts, (words.hashes >> 64 - _SLOT_BITS).view(np.int64), np.uint32(1))
         bag = _bags(words.hashes, words).view(np.int64)
         check = _bags(scramble(words.hashes), words).view(np.int64)
-        yield _padded(schema, {"key": keys, "line_no": numbers, "bag": bag, "check": check})
+        held.append(pa.record_batch({"key": keys, "line_no": numbers, "bag": bag, "check": check}))
+        if sum(map(len, held)) >= _BUFFERED_LINES:
+            yield _padded(schema, _mark_repeats(held))
+            held = []
+    if held:
+        yield _padded(schema, _mark_repeats(held))
     slots = np.flatnonzero(counts)
     records = np.empty(len(slots), _COUNT)
     records["slot"], records["count"] = slots, counts[slots]
