@@ -6,12 +6,9 @@ A line that is a whole record by its file's header is parsed where it is read. O
 lines are brought together, and joined where they turn out to be one record.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
 from threading import Lock
 
-from pyspark import RDD
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +16,7 @@ from cabstand.functions.csv_text import split_fields, unquote
 from cabstand.operators.counting import running_total
 from cabstand.operators.csv_lines import with_layout
 from cabstand.operators.frames import local_frame, with_columns_once
-from cabstand.operators.materialize import broadcast_if_small
+from cabstand.operators.materialize import broadcast_if_small, checkpoint
 from cabstand.session import overriding
 
 LINE_COLUMNS = ("file_uri", "block", "serial", "layout", "raw")
@@ -32,20 +29,26 @@ _A_TASK_PER_BLOCK = {
 _PLANNING = Lock()
 
 
-def _headers(lines: DataFrame) -> RDD:
-    """Each file's hash and first line with text. No block is read any further than that.
+def _line_text() -> Column:
+    raw = F.col("raw")
+    return F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)
 
-    No DataFrame operation leaves a block after its first line, so this one step is an RDD's.
-    """
 
-    def first_of_block(rows: Iterator[Row]) -> Iterator[tuple[int, str]]:
-        with_text = (row for row in rows if row.block or row.raw.strip())
-        for file, block, raw in islice(with_text, 1):
-            if not block:
-                yield file, raw.removesuffix("\r")
+def _first_row_of_each_task(frame: DataFrame) -> DataFrame:
+    """The first half of ``limit(1)``, for which the DataFrame API has no call of its own."""
+    spark = frame.sparkSession
+    sql = spark._jvm.org.apache.spark.sql
+    one = sql.catalyst.expressions.Literal(1, sql.types.DataTypes.IntegerType)
+    plan = sql.catalyst.plans.logical.LocalLimit(one, frame._jdf.logicalPlan())
+    return DataFrame(sql.classic.Dataset.ofRows(spark._jsparkSession, plan), spark)
+
 
+def _headers(lines: DataFrame) -> DataFrame:
+    """Each ``file`` with its first line of text. No block is read beyond one such line."""
+    worth_reading = lines.where((F.col("block") > 0) | F.col("raw").rlike(r"\S"))
+    firsts = _first_row_of_each_task(worth_reading).where("block = 0")
     with _PLANNING, overriding(lines.sparkSession, _A_TASK_PER_BLOCK):
-        return lines.select("file", "block", "raw").rdd.mapPartitions(first_of_block)
+        return checkpoint(firsts.select("file", _line_text().alias("header_text")))
 
 
 def opens_or_closes_quote() -> Column:
@@ -74,7 +77,7 @@ class CsvFolder:
             F.col("value").alias("raw"),
         )
         headers = _headers(lines)
-        uses = sorted(headers.values().countByValue().items())
+        uses = sorted(headers.groupBy("header_text").count().collect())
         if not uses:
             raise FileNotFoundError(f"no CSV file with a header in {folder}")
         columns = {"layout": "int", "header_text": "string", "files": "bigint"}
@@ -82,7 +85,7 @@ class CsvFolder:
         if len(uses) == 1:
             lines = lines.withColumn("layout", F.lit(0))
         else:
-            files = headers.toDF("file bigint, header_text string").join(layouts, "header_text")
+            files = headers.join(layouts, "header_text")
             lines = lines.join(broadcast_if_small(files.select("file", "layout")), "file")
         return cls(lines.select(*LINE_COLUMNS), with_layout(layouts).collect())
 
@@ -109,11 +112,9 @@ class CsvFolder:
 
     def split(self, lines: DataFrame) -> DataFrame:
         """Add ``line_text``, its ``fields``, and whether these are a ``whole`` record."""
-        raw = F.col("raw")
-        text = F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)
         field_count = self.by_layout([layout.field_count for layout in self.layouts], "int")
         fields = split_fields(F.col("line_text"))
-        split = with_columns_once(lines.withColumn("line_text", text), {"fields": fields})
+        split = with_columns_once(lines.withColumn("line_text", _line_text()), {"fields": fields})
         whole = (F.array_size("fields") == field_count) & (F.col("line_text") != "")
         return split.withColumn("whole", F.coalesce(whole, F.lit(False)))
 
