@@ -15,13 +15,17 @@ Store = Callable[[DataFrame], DataFrame]
 
 HOT_KEYS = 10_000
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FRUGAL = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches of whole texts would otherwise take several times 64 MB outside the heap, per task.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**23),
+}
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Add ``frame`` to the table at ``path`` and read that. Its shuffle files are freed at once."""
     spark = frame.sparkSession
-    with overriding(spark, _FREE_SHUFFLE_FILES):
+    with overriding(spark, _FRUGAL):
         frame.write.parquet(path, mode="append", compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
 
