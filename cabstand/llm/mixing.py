@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.llm.columns import KEY, document_key, let, uniform, whole_text, words
-from cabstand.llm.tables import Store, lookup, workspace
+from cabstand.llm.tables import Store, lookup, without, workspace
 from cabstand.operators.materialize import checkpoint
 from cabstand.operators.ordering import with_row_index
 
@@ -105,9 +105,9 @@ def _play_level(entrants: DataFrame, seed: Column) -> DataFrame:
 
 
 def _extra_copies(units: DataFrame, most_units: int, mix: Mix, store: Store) -> DataFrame:
-    """The keys whose fractional copy is rounded up."""
-    room = F.col("words") * _MASS_PER_WORD
-    mass = F.round(F.col("rate") % 1 * room).cast("long")
+    """The keys whose last fractional copy is rounded up."""
+    room = F.col("size") * _MASS_PER_WORD
+    mass = F.round(F.col("owed") % 1 * room).cast("long")
     lot = F.xxhash64(F.lit(mix.seed), KEY)
     entrants = units.where(mass > 0).select(
         "origin",
@@ -124,7 +124,11 @@ def _extra_copies(units: DataFrame, most_units: int, mix: Mix, store: Store) ->
 
 
 def _plan(docs: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
-    """One row per distinct document, with its ``n_rows`` in ``docs`` and ``copies`` of each."""
+    """Per distinct document: its ``n_rows``, their ``copies``, and the ``n_extra`` with one more.
+
+    Rows of one document are equally large, so their meetings need no lots: the fractions add up to
+    whole copies and one remainder, and only that enters the tree.
+    """
     size = F.size(words(whole_text())).cast("long").alias("size")
     sized = docs.select(document_key(docs, "source").alias(KEY), _origin(), size)
     with workspace(docs.sparkSession) as store:
@@ -138,20 +142,31 @@ def _plan(docs: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
         )
         rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
         targets = _with_targets(sources, mix).withColumn("rate", rate)
-        units = lookup(units, targets, "origin", "n_units")
+        owed = F.col("rate") % 1 * F.col("n_rows")
+        units = lookup(units, targets, "origin", "n_units").withColumn("owed", owed)
         extra = _extra_copies(units, sources.agg(F.max("n_units")).first()[0] or 0, mix, store)
-        copies = F.floor("rate") + F.coalesce("extra", F.lit(0))
+        copies = F.floor("rate").alias("copies")
+        n_extra = (F.floor("owed") + F.coalesce("extra", F.lit(0))).alias("n_extra")
         return checkpoint(
             units.join(extra.withColumn("extra", F.lit(1)), KEY, "left").select(
-                KEY, "origin.*", "n_rows", "size", "source_size", "target", copies.alias("copies")
+                KEY, "origin.*", "n_rows", "size", "source_size", "target", copies, n_extra
             )
         )
 
 
-def _repeated(frame: DataFrame, row: Column, times: Column) -> DataFrame:
-    """The fields of the struct ``row``, ``times`` times over."""
-    turns = F.explode(F.when(times > 0, F.sequence(F.lit(1), times)))
-    return frame.select(row.alias("row"), turns).select("row.*")
+def _with_repeats(single: DataFrame, rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Add the ``rows`` of the ``repeated`` documents, and give every row its final ``copies``.
+
+    Numbered in the order of their keys, a document's rows leave every remainder by ``n_rows`` once.
+    That picks exactly ``n_extra`` of them without bringing them together in a task.
+    """
+    if not repeated.isEmpty():
+        variant = F.xxhash64(F.struct(*rows.columns).cast("string"))
+        members = lookup(rows, repeated, KEY, "n_rows").where("n_rows IS NOT NULL")
+        numbered = with_row_index(members.withColumn("variant", variant), [KEY, "variant"])
+        picked = (F.col("row_index") % F.col("n_rows") < F.col("n_extra")).cast("long")
+        single = single.union(numbered.withColumn("n_extra", picked).select(single.columns))
+    return single.withColumn("copies", F.col("copies") + F.col("n_extra"))
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
@@ -163,17 +178,22 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
     The result depends on the rows and the seed, not on their order or partitioning.
 
     Null and empty texts have size zero, and long ones are counted whole. The null source is a
-    source; one without a positive weight gives nothing. Null ids pass through. Rows equal in id,
-    text and source all count and are rounded together, as one larger document. No rows give no
-    rows, and other columns are ignored.
+    source; one without a positive weight gives nothing. Null ids pass through. Repeated rows all
+    count and are rounded one by one, so their ``copies`` may differ by one. No rows give no rows,
+    and other columns are ignored.
     """
+    plan, keys = _plan(docs, weights, mix), docs.select(document_key(docs, "source").alias(KEY))
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    row = F.struct("key.doc_id", "size", "source_size", "target", taken, "source", "copies")
-    return _repeated(_plan(docs, weights, mix), row, F.col("n_rows"))
+    return _with_repeats(plan.where("n_rows = 1"), keys, plan.where("n_rows > 1")).select(
+        "key.doc_id", "size", "source_size", "target", taken, "source", "copies"
+    )
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """Each row of ``docs``, with all its columns, as often as :func:`plan_mix` says."""
-    plan = _plan(docs, weights, mix).select(KEY, "copies")
-    planned = docs.join(plan, document_key(docs, "source") == plan[KEY])
-    return _repeated(planned, F.struct(docs["*"]), plan["copies"])
+    plan = _plan(docs, weights, mix).select(KEY, "n_rows", "copies", "n_extra")
+    rows = docs.select(document_key(docs, "source").alias(KEY), F.struct(docs["*"]).alias("row"))
+    repeated = plan.where("n_rows > 1")
+    single = without(rows, rows[KEY], repeated).join(plan, KEY)
+    turns = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
+    return _with_repeats(single, rows, repeated).select("row", turns).select("row.*")

@@ -82,6 +82,17 @@ def test_long_and_short_documents_have_the_same_chance_and_unweighted_ones_none(
     assert chances == {1: 0, 2: pytest.approx(0.3, abs=0.03), 40: pytest.approx(0.3, abs=0.003)}
 
 
+def test_a_row_repeated_many_times_does_not_throw_its_source_off_target(spark):
+    docs = [Doc(0, "w " * 10)] * 1000 + [Doc(n, "w " * 7) for n in range(1, 2001)]
+    frame = frame_of(spark, docs)
+    weights, mix = cyclic_weights(frame, [1]), Mix(budget=1.4005)
+    plan = rows(plan_mix(frame, weights, mix))
+    assert_on_target(plan)
+    assert sum(copies for doc_id, *_, copies in plan if doc_id == 0) in (1400, 1401)
+    expected = [(doc_id,) for doc_id, *_, copies in plan for _ in range(copies)]
+    assert_rows(mix_sources(frame, weights, mix).select("doc_id"), expected)
+
+
 def test_no_documents_give_no_plan(spark):
     nothing = frame_of(spark, [])
     assert rows(plan_mix(nothing, cyclic_weights(nothing, [1]))) == []
