@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.llm.columns import KEY
-from cabstand.operators.materialize import broadcast_if_small, scratch
+from cabstand.operators.materialize import broadcast_if_small, checkpoint, scratch
 from cabstand.session import overriding
 
 Store = Callable[[DataFrame], DataFrame]
@@ -44,24 +44,18 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
 def lookup(rows: DataFrame, table: DataFrame, key: str, frequency: str | None = None) -> DataFrame:
     """Left-join ``table``, which is stored and has one row per ``key``, however skewed ``rows`` is.
 
-    The ``HOT_KEYS`` most frequent keys are answered by a broadcast, and their rows are scattered
-    in the shuffle that answers the others. So no key brings a task more than 1 / ``HOT_KEYS`` of
-    the rows. ``frequency`` may name a column of ``table`` that spares counting the keys.
+    The ``HOT_KEYS`` most frequent keys are answered by a broadcast where their rows lie, and only
+    the other rows are shuffled. So no key brings a task more than 1 / ``HOT_KEYS`` of the rows.
+    ``frequency`` may name a column of ``table`` that spares counting the keys.
     """
     values = [name for name in table.columns if name != key]
     if table.count() <= HOT_KEYS:
         return rows.join(F.broadcast(table), key, "left").select(*rows.columns, *values)
     counted = table if frequency else table.join(rows.groupBy(key).count(), key)
     hottest = counted.orderBy(F.desc(frequency or "count"), key).limit(HOT_KEYS)
-    hot = hottest.select(key, F.struct(*values).alias("hot"))
-    cold = table.select(key, F.xxhash64(key).alias("salt"), F.struct(*values).alias("cold"))
-    salt = F.when(F.col("hot").isNull(), F.xxhash64(key)).otherwise(F.xxhash64(*rows.columns))
-    return (
-        rows.join(F.broadcast(hot), key, "left")
-        .withColumn("salt", salt)
-        .join(cold, [key, "salt"], "left")
-        .select(*rows.columns, *(F.coalesce("hot", "cold")[name].alias(name) for name in values))
-    )
+    hot = F.broadcast(checkpoint(hottest.select(key, *values)))
+    cold = rows.join(hot, key, "left_anti").join(table, key, "left")
+    return rows.join(hot, key).unionByName(cold).select(*rows.columns, *values)
 
 
 def without(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
