@@ -18,7 +18,7 @@ from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -86,9 +86,16 @@ def _first_masks(settings: SimHash) -> list[int]:
     ]
 
 
-def _finer_masks(mask: int, parts: int) -> list[int]:
-    free = [1 << bit for bit in range(64) if not mask >> bit & 1]
-    return [mask | _signed(sum(free[part::parts])) for part in range(parts)]
+def _finer_masks(mask: Column, parts: int) -> Column:
+    """``mask`` widened by each of ``parts`` even shares of the bits that it leaves free."""
+    bits = F.expr("transform(sequence(0, 63), place -> shiftleft(1L, place))")
+    free = F.filter(bits, lambda bit: mask.bitwiseAND(bit) == 0)
+
+    def widened(part: int) -> Column:
+        share = F.filter(free, lambda _, place: place % parts == part)
+        return F.aggregate(share, mask, lambda wider, bit: wider.bitwiseOR(bit))
+
+    return F.array(*map(widened, range(parts)))
 
 
 def _shards(fingerprints: DataFrame, settings: SimHash, store: Store) -> DataFrame:
@@ -97,8 +104,7 @@ def _shards(fingerprints: DataFrame, settings: SimHash, store: Store) -> DataFra
     A crowd of near copies overfills its shards. Their remaining bits are then cut into one part
     more than may differ, so a close pair agrees in a whole part, and each part makes a new shard.
     """
-    parts = settings.max_distance + 1
-    finer = F.udf(lambda mask: _finer_masks(mask, parts), "array<long>")
+    finer = _finer_masks(F.col("mask"), settings.max_distance + 1)
     shard = F.col("fingerprint").bitwiseAND(F.col("mask"))
 
     def dealt(frame: DataFrame) -> DataFrame:
@@ -112,7 +118,7 @@ def _shards(fingerprints: DataFrame, settings: SimHash, store: Store) -> DataFra
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, settled, members)
         settled.append(members.join(crowded, _SHARD, "left_anti"))
-        splits = crowded.withColumn("masks", finer("mask"))
+        splits = crowded.withColumn("masks", finer)
         members = store(dealt(members.join(splits, _SHARD)).distinct())
 
 
