@@ -29,7 +29,7 @@ SOURCE_WEIGHTS = (3, 1, 2)
 def simhash_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest id among its near duplicates."""
     classes = near_duplicate_classes(read_table(spark, folder, "documents"))
-    return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return classes.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
 def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
