@@ -4,6 +4,8 @@ Spark's ``from_csv`` needs the number of fields in advance and repairs broken qu
 Accounting for every delivered line takes the true number of fields and a verdict on the quoting.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,3 +27,13 @@ def unquote(field: Column) -> Column:
     """The text that one of the fields from :func:`split_fields` stands for."""
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def column_name(field: Column) -> Column:
+    """The lower-case name that a header's field stands for.
+
+    Spark takes seconds to load its Unicode case tables, so names in plain ASCII do without them.
+    """
+    name = unquote(field)
+    plain = F.translate(name, ascii_uppercase, ascii_lowercase)
+    return F.when(F.octet_length(field) == F.length(field), plain).otherwise(F.lower(name))

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.functions.csv_text import split_fields, unquote
+from cabstand.functions.csv_text import column_name, split_fields, unquote
 from cabstand.functions.numbers import parse_decimal, parse_whole
 from cabstand.functions.times import parse_wall_clock
 from cabstand.operators.cleaning import DATETIME_NAMES, failed_checks
@@ -27,7 +27,7 @@ ACCEPTED = "accepted"
 
 
 def _with_names(headers: DataFrame) -> DataFrame:
-    names = F.transform(split_fields(F.col("header_text")), lambda name: F.lower(unquote(name)))
+    names = F.transform(split_fields(F.col("header_text")), column_name)
     services = [
         F.when(F.array_contains("names", pickup) & F.array_contains("names", dropoff), service)
         for service, (pickup, dropoff) in DATETIME_COLUMNS.items()

@@ -77,17 +77,18 @@ class CsvFolder:
             F.col("value").alias("raw"),
         )
         headers = _headers(lines)
-        uses = sorted(headers.groupBy("header_text").count().collect())
-        if not uses:
+        uses = headers.groupBy("header_text").agg(F.count("*").alias("files"))
+        layouts = sorted(with_layout(uses).collect(), key=lambda layout: layout.header_text)
+        if not layouts:
             raise FileNotFoundError(f"no CSV file with a header in {folder}")
-        columns = {"layout": "int", "header_text": "string", "files": "bigint"}
-        layouts = local_frame(spark, [(at, *use) for at, use in enumerate(uses)], columns)
-        if len(uses) == 1:
+        if len(layouts) == 1:
             lines = lines.withColumn("layout", F.lit(0))
         else:
-            files = headers.join(layouts, "header_text")
-            lines = lines.join(broadcast_if_small(files.select("file", "layout")), "file")
-        return cls(lines.select(*LINE_COLUMNS), with_layout(layouts).collect())
+            texts = F.lit([layout.header_text for layout in layouts])
+            number = (F.array_position(texts, F.col("header_text")) - 1).cast("int")
+            files = headers.select("file", number.alias("layout"))
+            lines = lines.join(broadcast_if_small(files), "file")
+        return cls(lines.select(*LINE_COLUMNS), layouts)
 
     @property
     def names(self) -> list[str]:
@@ -122,16 +123,19 @@ class CsvFolder:
         """The whole records that several of the ``leftovers`` form together.
 
         Every stretch from one line with an open quote to the next is tried, so a line that was cut
-        short inside quotes swallows no other.
+        short inside quotes swallows no other. Quotes are counted block by block, so even a file of
+        nothing but such records is mended by many tasks.
         """
-        odd, place = F.col("odd"), ["block", "serial"]
-        in_file = Window.partitionBy("file_uri").orderBy(*place)
-        block_before, serial_before = (F.lag(name).over(in_file) for name in place)
-        apart = (F.col("block") == block_before) & (F.col("serial") > serial_before + 1)
+        odd, place, block = F.col("odd"), ["block", "serial"], ["file_uri", "block"]
+        marked = leftovers.withColumn("odd", opens_or_closes_quote().cast("int"))
+        earlier = running_total("odd", ["file_uri"], "block") - odd
+        blocks = marked.groupBy(*block).agg(F.sum(odd).alias("odd"))
+        serial_before = F.lag("serial").over(Window.partitionBy(*block).orderBy("serial"))
         parts = F.sort_array(F.collect_list(F.struct(*place, "raw")))
         stretches = (
-            leftovers.withColumns({"odd": opens_or_closes_quote().cast("int"), "apart": apart})
-            .withColumn("opened", running_total("odd", ["file_uri"], *place))
+            marked.join(blocks.select(*block, earlier.alias("earlier")), block)
+            .withColumn("apart", F.col("serial") > serial_before + 1)
+            .withColumn("opened", F.col("earlier") + running_total("odd", block, "serial"))
             .withColumn("stretch", F.explode(F.sequence(F.col("opened") - odd, "opened")))
             .where("stretch > 0")
             .groupBy("file_uri", "layout", "stretch")
@@ -148,7 +152,7 @@ class CsvFolder:
         split, columns = self.split(self.lines), ["file_uri", "layout", "line_text", "fields"]
         records = split.where("whole").select(*columns)
         if multiline:
-            mended = self.mend(split.where("NOT whole").select(*LINE_COLUMNS))
+            mended = self.mend(checkpoint(split.where("NOT whole").select(*LINE_COLUMNS)))
             records = records.union(mended.select(*columns))
         header = self.by_layout([layout.header_text for layout in self.layouts], "string")
         return records.where(F.col("line_text") != header)

@@ -1,6 +1,7 @@
 """Reading CSV folders in parallel. All files here, and their broken lines, are made up."""
 
 import csv
+import re
 from collections import defaultdict
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from cabstand.session import overriding
 from cabstand.sources.csv_folders import CsvFolder, read_csv_folder
 from cabstand.sources.csv_trips import ANALYSED_COLUMNS, staged_trips
 from cabstand.sources.tables import read_table
-from tests.comparing import assert_rows, exactly, rows, scanned_rows
+from tests.comparing import assert_rows, exactly, physical_plan, rows, scanned_rows
 
 HEADER = "note,tpep_pickup_datetime,tpep_dropoff_datetime,trip_distance,fare_amount,extra"
 TIMES = "2023-01-02 10:00:00,2023-01-02 10:10:00"
@@ -36,6 +37,22 @@ def test_one_file_is_read_by_many_tasks_and_no_line_break_loses_a_record(spark,
     assert len({row[3] for row in found if row[1] == "plain"}) > 5
 
 
+def test_a_file_of_only_longer_records_is_never_sorted_in_one_task(spark, tmp_path):
+    records = [(str(number), "up\ndown") for number in range(600)]
+    with (tmp_path / "tall.csv").open("w", newline="") as text:
+        csv.writer(text).writerows([("a", "b"), *records])
+    with in_blocks_of(spark, 1001):
+        found = read_csv_folder(spark, str(tmp_path))
+        assert_rows(found, records)
+    windows = re.findall(r"windowspecdefinition\(([^)]*serial)", physical_plan(found))
+    assert windows and all(re.match(r"file_uri#\d+, block#\d+L, serial", keys) for keys in windows)
+
+
+def test_header_names_are_lower_cased_in_any_script(spark, tmp_path):
+    (tmp_path / "names.csv").write_text('PULocationID,"GEBÜHR",ЗОНА\n1,2,3\n', encoding="utf-8")
+    assert read_csv_folder(spark, str(tmp_path)).columns == ["pulocationid", "gebühr", "зона"]
+
+
 def test_broken_lines_are_counted_and_swallow_nothing(spark, tmp_path):
     sound = [f",{TIMES},1,125.5,0", f'"a\n\nb",{TIMES},1,1.25E1,0', f'"c\nd",{TIMES},1,3,0']
     broken = [f",{TIMES},1,12", f",{TIMES},1,5f,0", f",{TIMES},1,5,0,0", '"cut sho', HEADER]
