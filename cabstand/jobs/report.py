@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.analyses.quality import shapes_from_counts
-from cabstand.jobs.datasets import DATASETS
 from cabstand.jobs.named_analyses import Analyses, ReportPeriods
 from cabstand.jobs.runs import ReportRun
 from cabstand.operators.cleaning import clean, normalize, of_service
 from cabstand.operators.zones import enrich
 from cabstand.schema import GREEN, SERVICES, YELLOW
-from cabstand.session import run_side_by_side
+from cabstand.session import meanwhile, run_side_by_side
 from cabstand.sources.csv_files import read_zone_csv
 from cabstand.sources.csv_folders import CsvFolder
 from cabstand.sources.csv_trips import staged_trips
@@ -56,16 +55,17 @@ class Report:
 
 
 def build_datasets(analyses: Analyses) -> dict[str, DataFrame]:
-    """The content of every dataset, by path."""
-    frames = {
-        "task3/yellow": analyses.high_fare_short_by_day(),
-        "task5/yellow": analyses.daily_anomalies(),
-        "task6/yellow": analyses.fare_per_mile(),
-        "task8/yellow": analyses.duration_distance(),
-        "task9/union": analyses.top_service_boroughs().drop("position"),
-        "task10/join": analyses.busiest_month().drop("month_name"),
-    }
-    by_borough = {"task2": analyses.trips_by_borough(), "task4": analyses.top_boroughs()}
+    """The content of every dataset, by path. Those that take longest to write come first."""
+    with meanwhile(analyses.trips.sparkSession, analyses.trips_by_borough) as counted:
+        frames = {
+            "task3/yellow": analyses.high_fare_short_by_day(),
+            "task5/yellow": analyses.daily_anomalies(),
+            "task6/yellow": analyses.fare_per_mile(),
+            "task8/yellow": analyses.duration_distance(),
+        }
+    by_borough = {"task2": counted.result(), "task4": analyses.top_boroughs()}
+    frames["task9/union"] = analyses.top_service_boroughs().drop("position")
+    frames["task10/join"] = analyses.busiest_month().drop("month_name")
     shares = analyses.passenger_share()
     for service in SERVICES:
         frames[f"task7/{service}"] = of_service(shares, service).drop("service_color")
@@ -73,7 +73,7 @@ def build_datasets(analyses: Analyses) -> dict[str, DataFrame]:
             for end, prefix in _END_PREFIXES.items():
                 rows = of_service(counts, service).where(F.col("trip_end") == end)
                 frames[f"{task}/{prefix}_{service}"] = rows.select("borough", "trip_count")
-    return {dataset: frames[dataset] for dataset in DATASETS}
+    return frames
 
 
 def _open_service(spark: SparkSession, folder: str, service: str) -> CsvFolder:
@@ -84,6 +84,14 @@ def _open_service(spark: SparkSession, folder: str, service: str) -> CsvFolder:
     return files
 
 
+def _located(folders: dict[str, CsvFolder], zones: DataFrame) -> dict[str, DataFrame]:
+    """Each service's located trips with all their columns, but no rows."""
+    return {
+        service: enrich(clean(normalize(files.without_rows())), zones)
+        for service, files in folders.items()
+    }
+
+
 def publish_report(run: ReportRun, settings: ReportSettings) -> Report:
     """Read the inputs, run every analysis and publish the results as ``run``."""
     run.require_unused()
@@ -92,15 +100,14 @@ def publish_report(run: ReportRun, settings: ReportSettings) -> Report:
     zones, *folders = run_side_by_side(
         run.spark, [partial(read_zone_csv, run.spark, settings.zone_file), *openings]
     )
-    located = {
-        service: enrich(clean(normalize(files.without_rows())), zones)
-        for service, files in zip(paths, folders)
-    }
-    with staged_trips(folders, settings.periods.all(), settings.multiline) as staged:
+    with (
+        meanwhile(run.spark, partial(_located, dict(zip(paths, folders)), zones)) as located,
+        staged_trips(folders, settings.periods.all(), settings.multiline) as staged,
+    ):
         analyses = Analyses(staged.trips, zones, settings.periods)
         run.publish(build_datasets(analyses))
     logger.info("published %s; %d lines set aside", run.folder, staged.lines_set_aside)
-    shapes = shapes_from_counts(located, analyses.trips_by_service())
+    shapes = shapes_from_counts(located.result(), analyses.trips_by_service())
     return Report(run, shapes, staged.lines_set_aside)
 
 

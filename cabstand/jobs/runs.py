@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabstand.jobs.datasets import DATASETS
-from cabstand.operators.frames import local_frame, union_all, union_tagged
+from cabstand.operators.frames import local_frame, union_tagged
 from cabstand.schema import ddl
 from cabstand.session import run_side_by_side
 from cabstand.sources import filesystem
@@ -23,6 +23,13 @@ from cabstand.sources.csv_files import read_csv, write_csv, write_single_csv
 RUN_PREFIX = "cw_out_"
 STAMP_FORMAT = "%d-%m-%Y_%H-%M-%S"
 
+_MANIFEST_COLUMNS = {
+    "run_folder": "string",
+    "dataset": "string",
+    "row_count": "bigint",
+    "run_complete": "boolean",
+}
+
 
 @dataclass(frozen=True)
 class ReportRun:
@@ -107,18 +114,10 @@ def list_runs(spark: SparkSession, root: str) -> list[ReportRun]:
 
 def manifest(spark: SparkSession, runs: list[ReportRun]) -> DataFrame:
     """A row per run and finished dataset: its stored ``row_count``, and if the run has all 16."""
-    entries, stored_rows = [], []
-    for run in runs:
-        finished = run.finished_datasets()
-        for dataset in finished:
-            stored_rows.append(run.read(dataset).select(F.lit(len(entries)).alias("entry")))
-            entries.append((len(entries), run.name, dataset, len(finished) == len(DATASETS)))
-    columns = {"entry": "int", "run_folder": "string", "dataset": "string", "complete": "boolean"}
-    listed = local_frame(spark, entries, columns)
-    counts = union_all([listed.select("entry").limit(0), *stored_rows]).groupBy("entry").count()
-    return listed.join(counts, "entry", "left").select(
-        "run_folder",
-        "dataset",
-        F.coalesce("count", F.lit(0)).alias("row_count"),
-        F.col("complete").alias("run_complete"),
-    )
+
+    def entry(run: ReportRun, dataset: str, finished: list[str]) -> tuple:
+        return run.name, dataset, run.read(dataset).count(), len(finished) == len(DATASETS)
+
+    listed = [(run, run.finished_datasets()) for run in runs]
+    counts = [partial(entry, run, name, finished) for run, finished in listed for name in finished]
+    return local_frame(spark, run_side_by_side(spark, counts), _MANIFEST_COLUMNS)

@@ -1,7 +1,7 @@
 """Working with a session. The library runs in any; the command line builds its own."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
@@ -42,6 +42,13 @@ def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], object]) -> Iterator[Future]:
+    """Run ``action`` beside the block, which ends only when both are done."""
+    with ThreadPoolExecutor(1) as pool:
+        yield pool.submit(inheritable_thread_target(spark)(action))
+
+
 def run_side_by_side(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Run actions that are each too small to fill the cluster, and return their results."""
     # Wrapping each action on its own gives every thread its own copy of the job's properties.

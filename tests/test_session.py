@@ -3,7 +3,7 @@ from threading import Barrier
 
 import pytest
 
-from cabstand.session import overriding, run_side_by_side
+from cabstand.session import meanwhile, overriding, run_side_by_side
 
 
 def test_overridden_settings_are_restored_even_after_a_failure(spark):
@@ -28,6 +28,13 @@ def test_actions_side_by_side_inherit_job_properties_without_sharing_them(spark)
     assert seen == {"a": ("reports", "a"), "b": ("reports", "b")}
 
 
+def test_an_action_runs_while_the_block_does_and_ends_with_it(spark):
+    both_ready = Barrier(2, timeout=30)
+    with meanwhile(spark, both_ready.wait) as other:
+        own = both_ready.wait()
+    assert other.done() and {own, other.result()} == {0, 1}
+
+
 def test_a_failed_action_fails_the_whole(spark):
     with pytest.raises(ZeroDivisionError):
         run_side_by_side(spark, [lambda: None, lambda: 1 / 0])
