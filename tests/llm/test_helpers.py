@@ -49,6 +49,18 @@ def test_a_lookup_spreads_its_hot_key_over_all_tasks(spark, monkeypatch):
     assert len(found) == 3000 and max(Counter(row[3] for row in found).values()) < 1200
 
 
+def test_a_lookup_leaves_identical_rows_apart_and_matches_nulls_inside_a_key(spark, monkeypatch):
+    monkeypatch.setattr(tables, "HOT_KEYS", 2)
+    asked = spark.range(0, 3000, 1, 6).selectExpr("struct(if(id < 2000, NULL, id) AS n) AS key")
+    table = spark.range(2500).selectExpr("struct(nullif(id, 0) AS n) AS key", "id AS value")
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with overriding(spark, unaided):
+        found = rows(tables.lookup(asked, table, "key").select("value", F.spark_partition_id()))
+    values, tasks = map(Counter, zip(*found))
+    assert values == {0: 2000, None: 500} | dict.fromkeys(range(2000, 2500), 1)
+    assert max(tasks.values()) <= 500
+
+
 def test_components_that_span_many_tasks(spark):
     chain, hub = list(range(150)), list(range(-120, -1))
     links = [*zip(chain, chain[1:]), *((hub[0], leaf) for leaf in hub), (500, 501), (501, 500)]
