@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.llm.alignment import MATCH, align
@@ -116,18 +116,14 @@ def _hits(batches: Batches, sieve: Broadcast, length: int) -> Batches:
 
 
 def _seeds(grams: DataFrame, hits: DataFrame, n_docs: int, leak: Leak) -> DataFrame:
-    """The n-grams that would join few passages, and the telling ones that few items share."""
+    """The n-grams that would join few passages, and all the telling ones."""
     in_corpus = hits.groupBy("gram").agg(F.count("*").alias("n_hits"))
     in_items = grams.groupBy("gram").agg(F.count("*").alias("n_items"))
     rare = F.col("n_hits") * F.col("n_items") <= max(leak.rare_count, n_docs // leak.rare_one_in)
-    # Items from one template share most of their seeds; each is left at least its least shared.
-    sharers = F.when(F.col("telling"), F.col("n_items"))
-    least_shared = F.min(sharers).over(Window.partitionBy("item"))
     return (
         grams.join(in_items, "gram")
-        .withColumn("most_items", F.greatest(least_shared, F.lit(leak.rare_count)))
         .join(in_corpus, "gram")
-        .where(rare | F.expr("telling AND n_items <= most_items"))
+        .where(rare | F.col("telling"))
         .select("gram", "item", "reach", "needed")
     )
 

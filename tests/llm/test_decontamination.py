@@ -92,6 +92,28 @@ def test_an_item_with_no_rare_seed_left_is_still_found_and_a_stock_phrase_is_not
     assert_rows(verdicts, expected + [(doc.doc_id, False) for doc in CLEAN])
 
 
+def leaked_items(spark, texts: list[str], items: list[str]) -> list[list[int]]:
+    """For each text, the places in ``items`` of those that it leaks."""
+    docs = frame_of(spark, [Doc(n, text) for n, text in enumerate(texts)])
+    leaks = find_leaks(docs, benchmark_of(spark, list(enumerate(items))))
+    return [list(item_ids) for _, item_ids in sorted(rows(leaks.select("doc_id", "leaks.item_id")))]
+
+
+def test_a_passage_or_template_leaks_all_the_items_that_share_it(spark):
+    # The questions and their copies are made up for the test.
+    dice = random.Random(2)
+    passage, template = prose(dice, 200), prose(dice, 10)
+    items = [f"{passage} {prose(dice, 10)}" for _ in range(21)]
+    items += [f"{template} {prose(dice, 8)}" for _ in range(400)]
+    thirteen, twelve = (" ".join(passage.split()[50:stop]) for stop in (63, 62))
+    texts = [amid(text) for text in (passage, thirteen, template, twelve)]
+    on_passage, on_template = list(range(21)), list(range(21, 421))
+    assert leaked_items(spark, texts, items) == [on_passage, on_passage, on_template, []]
+    docs = [Doc(n, text) for n, text in enumerate(texts)]
+    kept = drop_contaminated(frame_of(spark, docs), benchmark_of(spark, list(enumerate(items))))
+    assert_rows(kept, with_extras(docs[3:]))
+
+
 def test_without_items_or_documents(spark):
     kept = drop_contaminated(frame_of(spark, DOCS[:3]), benchmark_of(spark, []))
     assert_rows(kept, with_extras(DOCS[:3]))
