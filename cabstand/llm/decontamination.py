@@ -1,12 +1,12 @@
 """Finding benchmark items in training documents, also where they were edited or paraphrased.
 
-Seed and extend, as in sequence search. Short word n-grams that are rare in the corpus join
-passages of documents to items, and only those passages are aligned with their item. Words are
-runs of letters and digits, compared without case, so layout and punctuation hide nothing.
+Seed and extend, as in sequence search. Short word n-grams join passages of documents to items, and
+only those passages are aligned with their item. Words are runs of letters and digits, compared
+without case, so layout and punctuation hide nothing.
 
-An item that was copied a million times has no rare n-gram left. But two n-grams of an item seldom
-follow each other by chance, however common each is. Such pairs are *telling* and always seed, as
-do the n-grams of an item too short to have a pair.
+Every n-gram of an item seeds, however many documents or items hold it, so no document's verdict
+depends on the others. Items that share a seed meet its passages in groups instead of one by one,
+and a ceiling on the score spares aligning the passages that hold a seed by chance.
 """
 
 from dataclasses import dataclass
@@ -19,8 +19,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.llm.alignment import MATCH, align
-from cabstand.llm.arrays import Batches, scramble, text_slices
+from cabstand.llm.alignment import GAP, MATCH, MISMATCH, align
+from cabstand.llm.arrays import Batches, bounded_spans, expand_ranges, scramble, text_slices
 from cabstand.llm.columns import KEY, KEY_FIELD, document_key, keyed_texts, whole_text
 from cabstand.llm.tables import Store, without, workspace
 from cabstand.llm.word_hashes import Words, folding, scan_words
@@ -29,26 +29,30 @@ from cabstand.operators.materialize import broadcast_if_small, checkpoint
 _AT_PUNCTUATION = folding("".join(chr(code) for code in range(128) if not chr(code).isalnum()))
 _OTHER_PUNCTUATION = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 
-_MAX_PAIR_GAP = 5
+_ITEM_FIELD = "item struct<digest: long, chars: int>"
+
+_GROUP_CHARS = 2**14
+_ALIGNED_BYTES = 2**18
 _SIEVE_BITS_PER_GRAM = 512
 _MAX_SIEVE_BITS = 2**28
 
 
 @dataclass(frozen=True)
 class Leak:
-    """When a passage counts as a copy of an item, and which n-grams are rare enough to seed.
+    """When a passage counts as a copy of an item, and how many words in a row seed the search.
 
     The alignment must score as much as ``min_share`` of the item copied verbatim. ``min_words`` is
-    always asked for (all of a shorter item), and ``enough_words`` always suffices. An n-gram is
-    rare if it would join at most ``rare_count`` passages, or one per ``rare_one_in`` documents.
+    always asked for (all of a shorter item), and ``enough_words`` always suffices.
     """
 
     min_share: float = 0.5
     min_words: int = 8
     enough_words: int = 13
     seed_words: int = 3
-    rare_count: int = 20
-    rare_one_in: int = 2000
+
+    def needed_score(self, n_words: np.ndarray) -> np.ndarray:
+        share = np.minimum(np.ceil(self.min_share * n_words), self.enough_words)
+        return MATCH * np.maximum(share, np.minimum(n_words, self.min_words))
 
 
 def _words(texts: pa.Array) -> Words:
@@ -56,33 +60,12 @@ def _words(texts: pa.Array) -> Words:
     return scan_words(plain, _AT_PUNCTUATION)
 
 
-def _pairs(
-    words: Words, first: np.ndarray, grams: np.ndarray, distance: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each n-gram combined with the next one that starts at least ``distance`` words later."""
-    later = first.searchsorted(first + distance)
-    own = np.flatnonzero(later < len(first))
-    text_end = words.bounds[words.bounds.searchsorted(first[own], "right")]
-    own = own[first[later[own]] < text_end]
-    return first[own], scramble(grams[own]) ^ grams[later[own]]
-
-
 def _item_grams(batches: Batches, length: int) -> Batches:
     for batch in text_slices(batches, column="item_text"):
         words = _words(batch["item_text"])
-        singles = words.ngrams(length)
-        pairs = (_pairs(words, *singles, length + gap) for gap in range(_MAX_PAIR_GAP + 1))
-        for kind, (first, grams) in enumerate([singles, *pairs]):
-            rows = words.rows()[first]
-            n_words = np.diff(words.bounds)[rows]
-            yield pa.record_batch(
-                {
-                    "item": batch["item"].take(rows),
-                    "n_words": n_words,
-                    "gram": grams.view(np.int64),
-                    "telling": (kind > 0) | (n_words < 2 * length),
-                }
-            )
+        first, grams = words.ngrams(length)
+        items = batch["item"].take(words.rows()[first])
+        yield pa.record_batch({"item": items, "gram": grams.view(np.int64)})
 
 
 def _sieve(grams: DataFrame) -> np.ndarray:
@@ -100,86 +83,121 @@ def _sieve(grams: DataFrame) -> np.ndarray:
 
 def _hits(batches: Batches, sieve: Broadcast, length: int) -> Batches:
     cells = sieve.value
-
-    def sifted(first: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    for batch in text_slices(batches):
+        words = _words(batch["text"])
+        first, grams = words.ngrams(length)
         codes = grams.view(np.int64)
         passed = np.flatnonzero(cells[codes >> 6 & len(cells) - 1] >> (codes & 63) & 1)
-        return first[passed], grams[passed]
+        rows = words.bounds.searchsorted(first[passed], "right") - 1
+        at = words.characters(rows, words.starts[first[passed]])
+        yield pa.record_batch({KEY: batch[KEY].take(rows), "gram": codes[passed], "at": at})
 
-    for batch in text_slices(batches):
-        words = _words(batch["text"])
-        singles = sifted(*words.ngrams(length))
-        first, grams = map(np.concatenate, zip(singles, sifted(*_pairs(words, *singles, length))))
-        rows = words.bounds.searchsorted(first, "right") - 1
-        at = words.characters(rows, words.starts[first])
-        yield pa.record_batch({KEY: batch[KEY].take(rows), "gram": grams.view(np.int64), "at": at})
-
-
-def _seeds(grams: DataFrame, hits: DataFrame, n_docs: int, leak: Leak) -> DataFrame:
-    """The n-grams that would join few passages, and all the telling ones."""
-    in_corpus = hits.groupBy("gram").agg(F.count("*").alias("n_hits"))
-    in_items = grams.groupBy("gram").agg(F.count("*").alias("n_items"))
-    rare = F.col("n_hits") * F.col("n_items") <= max(leak.rare_count, n_docs // leak.rare_one_in)
+
+def _seeds(grams: DataFrame) -> DataFrame:
+    """Each n-gram with all the ``items`` that hold it, a row per ``group`` of them.
+
+    A group has items of like length, and about ``_GROUP_CHARS`` of their text. The n-grams of a
+    shared passage or template have the same groups, so its copies are cut out once per group.
+    """
+    sized = grams.withColumn("size", F.floor(F.log2("item.chars")))
+    parts = sized.groupBy("gram", "size").agg(
+        F.ceil(F.sum("item.chars") / _GROUP_CHARS).alias("n_parts")
+    )
     return (
-        grams.join(in_items, "gram")
-        .join(in_corpus, "gram")
-        .where(rare | F.col("telling"))
-        .select("gram", "item", "reach", "needed")
+        sized.join(parts, ["gram", "size"])
+        .groupBy("gram", "size", F.pmod("item.digest", "n_parts"))
+        .agg(
+            F.sort_array(F.collect_list("item")).alias("items"),
+            (2 * F.max("item.chars") + 100).alias("reach"),
+        )
+        .select("gram", F.xxhash64("items").alias("group"), "items", "reach")
     )
 
 
-def _passages(texts: DataFrame, items: DataFrame, leak: Leak, store: Store) -> DataFrame:
-    """The text around each cluster of an item's seeds, with room for a copy twice as wordy."""
-    share = F.least(F.ceil(leak.min_share * F.col("n_words")), F.lit(leak.enough_words))
-    needed = F.greatest(share, F.least("n_words", F.lit(leak.min_words)))
-    grams = store(
-        items.mapInArrow(
-            partial(_item_grams, length=leak.seed_words),
-            "item struct<digest: long, chars: int>, n_words long, gram long, telling boolean",
-        )
-        .distinct()
-        .withColumns({"needed": needed, "reach": 2 * F.col("item.chars") + 100})
+def _members(seeds: DataFrame, items: DataFrame) -> DataFrame:
+    """Each ``group`` with its items and their texts."""
+    return (
+        seeds.dropDuplicates(["group"])
+        .select("group", F.explode("items").alias("item"))
+        .join(items, "item")
+        .groupBy("group")
+        .agg(F.collect_list(F.struct("item", "item_text")).alias("members"))
     )
-    sieve = texts.sparkSession.sparkContext.broadcast(_sieve(grams))
+
+
+def _passages(texts: DataFrame, seeds: DataFrame, leak: Leak, store: Store) -> DataFrame:
+    """The text around each cluster of a group's seeds, with room for a copy twice as wordy."""
+    sieve = texts.sparkSession.sparkContext.broadcast(_sieve(seeds))
     hits = store(
         texts.mapInArrow(
             partial(_hits, sieve=sieve, length=leak.seed_words), f"{KEY_FIELD}, gram long, at long"
         )
     )
-    seeds = _seeds(grams, hits, texts.count(), leak)
     reach = F.col("reach")
     clusters = (
-        hits.join(broadcast_if_small(seeds), "gram")
-        .groupBy(KEY, "item", "needed", F.floor(F.col("at") / reach).alias("stretch"))
+        hits.join(broadcast_if_small(seeds.drop("items")), "gram")
+        .groupBy(KEY, "group", F.floor(F.col("at") / reach).alias("stretch"))
         .agg(
             F.greatest(F.min(F.col("at") - reach), F.lit(0)).alias("start"),
             F.max(F.col("at") + reach).alias("stop"),
         )
+        .drop("stretch")
     )
     passage = F.col("text").substr(F.col("start") + 1, F.col("stop") - F.col("start"))
     return texts.join(broadcast_if_small(clusters), KEY).select(
-        KEY, "item", "needed", "start", passage.alias("text")
+        KEY, "group", "start", passage.alias("text")
     )
 
 
-def _align_batches(batches: Batches) -> Batches:
-    for batch in text_slices(batches):
-        passages, items = _words(batch["text"]), _words(batch["item_text"])
+def _ceilings(items: Words, passages: Words, rows: np.ndarray) -> np.ndarray:
+    """For each item, a score that no alignment with its passage in ``rows`` can exceed.
+
+    It is that of the passage's best run of words if all that the item has anywhere were matches.
+    Words that collide in the table of the items' words can only raise it.
+    """
+    counts = np.diff(passages.bounds)[rows]
+    pairs = np.repeat(np.arange(len(rows)), counts)
+    salts = scramble(np.arange(len(rows), dtype=np.uint64))
+    held = np.zeros(32 << len(items.hashes).bit_length(), bool)
+    held[(items.hashes + salts[items.rows()]) & len(held) - 1] = True
+    words = passages.hashes[expand_ranges(passages.bounds[rows], counts)]
+    gains = np.where(held[(words + salts[pairs]) & len(held) - 1], MATCH, max(MISMATCH, GAP))
+    # Each pair starts below all earlier totals, so the running minimum starts anew there.
+    totals = np.cumsum(gains) - pairs * MATCH * counts.max()
+    ceilings = np.zeros(len(rows), np.int64)
+    np.maximum.at(ceilings, pairs, totals - np.minimum.accumulate(totals - gains))
+    return ceilings
+
+
+def _pair_slices(batches: Batches) -> Batches:
+    """Cut batches by the text that they align: each passage once per member of its group."""
+    for batch in batches:
+        sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
+        weights = sizes * pc.list_value_length(batch["members"]).to_numpy()
+        for span in bounded_spans(weights, _ALIGNED_BYTES):
+            yield batch[span]
+
+
+def _align_batches(batches: Batches, leak: Leak) -> Batches:
+    for batch in _pair_slices(batches):
+        members = batch["members"].flatten()
+        owners = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["members"]).to_numpy())
+        passages, items = _words(batch["text"]), _words(members.field("item_text"))
+        lengths = np.diff(items.bounds)
+        needed = leak.needed_score(lengths)
         found = []
-        for row, needed in enumerate(batch["needed"].to_pylist()):
-            item, passage = items.of(row), passages.of(row)
-            present = set(passage.tolist())
-            if sum(word in present for word in item.tolist()) >= needed:
-                alignment = align(item, passage)
-                if alignment.score >= MATCH * needed:
-                    found.append((row, len(item), *alignment))
-        rows, lengths, scores, starts, stops = np.array(found, np.int64).reshape(-1, 5).T
+        for pair in np.flatnonzero(_ceilings(items, passages, owners) >= needed):
+            alignment = align(items.of(pair), passages.of(owners[pair]))
+            if alignment.score >= needed[pair]:
+                found.append((pair, *alignment))
+        pairs, scores, starts, stops = np.array(found, np.int64).reshape(-1, 4).T
+        rows = owners[pairs]
         first_word, origin = passages.bounds[rows], batch["start"].to_numpy()[rows]
         yield pa.record_batch(
             {
                 KEY: batch[KEY].take(rows),
-                "item": batch["item"].take(rows),
-                "score": scores / (MATCH * lengths),
+                "item": members.field("item").take(pairs),
+                "score": scores / (MATCH * lengths[pairs]),
                 "start": origin + passages.characters(rows, passages.starts[first_word + starts]),
                 "stop": origin + passages.characters(rows, passages.ends[first_word + stops - 1]),
             }
@@ -192,13 +210,16 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, leak: Leak) -> DataFrame:
     named = benchmark.select("item_id", item.alias("item"), text.alias("item_text"))
     with workspace(docs.sparkSession) as store:
         items = store(named.drop("item_id").distinct())
-        aligned = (
-            _passages(keyed_texts(docs), items, leak, store)
-            .join(broadcast_if_small(items), "item")
+        grams = items.mapInArrow(
+            partial(_item_grams, length=leak.seed_words), f"{_ITEM_FIELD}, gram long"
+        )
+        seeds = store(_seeds(grams.distinct()))
+        aligned = store(
+            _passages(keyed_texts(docs), seeds, leak, store)
+            .join(broadcast_if_small(_members(seeds, items)), "group")
             .mapInArrow(
-                _align_batches,
-                f"{KEY_FIELD}, item struct<digest: long, chars: int>,"
-                " score double, start long, stop long",
+                partial(_align_batches, leak=leak),
+                f"{KEY_FIELD}, {_ITEM_FIELD}, score double, start long, stop long",
             )
         )
         ranking = F.struct(-F.col("score"), "start", "stop")
@@ -216,7 +237,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak()) -> Da
 
     ``benchmark`` has ``item_id`` and ``text`` and may be of any size. A leak is the best copy of
     one item: its ``item_id``, a ``score`` that is 1 for a whole verbatim copy, and the code points
-    from ``start`` up to ``stop``. Of equally good copies the first is given.
+    from ``start`` up to ``stop``. Of equally good copies the first is given. Copies are looked for
+    wherever a text has ``leak.seed_words`` consecutive words of the item.
 
     Texts of any length are searched whole. A null, empty or other text with fewer words than a
     seed matches nothing, on either side. Null ids pass through, repeated rows get equal results and

@@ -114,6 +114,19 @@ def test_a_passage_or_template_leaks_all_the_items_that_share_it(spark):
     assert_rows(kept, with_extras(docs[3:]))
 
 
+def test_one_intact_seed_is_enough_however_often_the_item_is_copied(spark):
+    # The item and its damaged copies are made up for the test.
+    item = prose(random.Random(3), 45)
+
+    def keeping(*also: int) -> str:
+        kept = (w if at % 3 < 2 or at in also else "other" for at, w in enumerate(item.split()))
+        return amid(" ".join(kept))
+
+    copies = [keeping(44), keeping(20), keeping(2, 38)]
+    assert leaked_items(spark, copies, [item]) == [[0]] * 3
+    assert leaked_items(spark, copies + [item] * 30, [item]) == [[0]] * 33
+
+
 def test_without_items_or_documents(spark):
     kept = drop_contaminated(frame_of(spark, DOCS[:3]), benchmark_of(spark, []))
     assert_rows(kept, with_extras(DOCS[:3]))
@@ -133,3 +146,22 @@ def best_score(item: list[int], passage: list[int]) -> int:
 def test_alignment_equals_the_full_matrix(item, passage):
     score, start, stop = align(np.array(item, np.uint64), np.array(passage, np.uint64))
     assert score == best_score(item, passage) == best_score(item, passage[start:stop])
+
+
+def test_leaks_equal_those_of_aligning_every_pair_that_shares_a_seed(spark):
+    # Made-up texts from so few words that every seed is common and shared.
+    dice = random.Random(4)
+    items = [dice.choices(range(5), k=dice.randint(3, 28)) for _ in range(30)]
+    texts = [dice.choices(range(7), k=dice.randint(0, 40)) for _ in range(60)]
+
+    def seeds(text: list[int]) -> set[tuple]:
+        return set(zip(text, text[1:], text[2:]))
+
+    def leaks(text: list[int], item: list[int]) -> bool:
+        needed = max(min((len(item) + 1) // 2, 13), min(len(item), 8))
+        return bool(seeds(text) & seeds(item)) and best_score(item, text) >= 2 * needed
+
+    expected = [[n for n, item in enumerate(items) if leaks(text, item)] for text in texts]
+    assert any(expected) and not all(expected)
+    spelled = ([" ".join(map(str, text)) for text in side] for side in (texts, items))
+    assert leaked_items(spark, *spelled) == expected
