@@ -7,7 +7,6 @@ lines are brought together, and joined where they turn out to be one record.
 """
 
 from dataclasses import dataclass
-from threading import Lock
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,38 +16,20 @@ from cabstand.operators.counting import running_total
 from cabstand.operators.csv_lines import with_layout
 from cabstand.operators.frames import local_frame, with_columns_once
 from cabstand.operators.materialize import broadcast_if_small, checkpoint
-from cabstand.session import overriding
 
 LINE_COLUMNS = ("file_uri", "block", "serial", "layout", "raw")
 
-_A_TASK_PER_BLOCK = {
-    "spark.sql.files.openCostInBytes": str(2**40),
-    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
-}
-# Those settings are the whole session's, so one thread must not restore them under another.
-_PLANNING = Lock()
-
 
 def _line_text() -> Column:
     raw = F.col("raw")
     return F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)
 
 
-def _first_row_of_each_task(frame: DataFrame) -> DataFrame:
-    """The first half of ``limit(1)``, for which the DataFrame API has no call of its own."""
-    spark = frame.sparkSession
-    sql = spark._jvm.org.apache.spark.sql
-    one = sql.catalyst.expressions.Literal(1, sql.types.DataTypes.IntegerType)
-    plan = sql.catalyst.plans.logical.LocalLimit(one, frame._jdf.logicalPlan())
-    return DataFrame(sql.classic.Dataset.ofRows(spark._jsparkSession, plan), spark)
-
-
 def _headers(lines: DataFrame) -> DataFrame:
-    """Each ``file`` with its first line of text. No block is read beyond one such line."""
-    worth_reading = lines.where((F.col("block") > 0) | F.col("raw").rlike(r"\S"))
-    firsts = _first_row_of_each_task(worth_reading).where("block = 0")
-    with _PLANNING, overriding(lines.sparkSession, _A_TASK_PER_BLOCK):
-        return checkpoint(firsts.select("file", _line_text().alias("header_text")))
+    """Each ``file`` with its first line of text."""
+    with_text = lines.where((F.col("block") == 0) & F.col("raw").rlike(r"\S"))
+    firsts = with_text.groupBy("file").agg(F.min_by("raw", "serial").alias("raw"))
+    return checkpoint(firsts.select("file", _line_text().alias("header_text")))
 
 
 def opens_or_closes_quote() -> Column:
@@ -124,7 +105,8 @@ class CsvFolder:
 
         Every stretch from one line with an open quote to the next is tried, so a line that was cut
         short inside quotes swallows no other. Quotes are counted block by block, so even a file of
-        nothing but such records is mended by many tasks.
+        nothing but such records is mended by many tasks. Text is gathered only for the stretches
+        that have both ends and skip no line.
         """
         odd, place, block = F.col("odd"), ["block", "serial"], ["file_uri", "block"]
         marked = leftovers.withColumn("odd", opens_or_closes_quote().cast("int"))
@@ -132,20 +114,28 @@ class CsvFolder:
         blocks = marked.groupBy(*block).agg(F.sum(odd).alias("odd"))
         serial_before = F.lag("serial").over(Window.partitionBy(*block).orderBy("serial"))
         parts = F.sort_array(F.collect_list(F.struct(*place, "raw")))
-        stretches = (
+        stretch = ["file_uri", "layout", "stretch"]
+        numbered = (
             marked.join(blocks.select(*block, earlier.alias("earlier")), block)
             .withColumn("apart", F.col("serial") > serial_before + 1)
             .withColumn("opened", F.col("earlier") + running_total("odd", block, "serial"))
             .withColumn("stretch", F.explode(F.sequence(F.col("opened") - odd, "opened")))
             .where("stretch > 0")
-            .groupBy("file_uri", "layout", "stretch")
+        )
+        unbroken = (
+            numbered.groupBy(*stretch)
             .agg(
-                F.array_join(parts["raw"], "\n").alias("raw"),
                 F.sum(odd).alias("ends"),
                 F.count_if(F.expr("apart AND stretch = opened - odd")).alias("gaps"),
             )
+            .where("ends = 2 AND gaps = 0")
+        )
+        joined = (
+            numbered.join(unbroken, stretch, "left_semi")
+            .groupBy(*stretch)
+            .agg(F.array_join(parts["raw"], "\n").alias("raw"))
         )
-        return self.split(stretches.where("ends = 2 AND gaps = 0")).where("whole")
+        return self.split(joined).where("whole")
 
     def records(self, multiline: bool = True) -> DataFrame:
         """The ``fields`` of every whole record that is not a header, with its ``file_uri``."""

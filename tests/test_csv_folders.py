@@ -4,6 +4,7 @@ import csv
 import re
 from collections import defaultdict
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +14,7 @@ from cabstand.jobs.ingest import ingest_csv_lines
 from cabstand.jobs.named_analyses import Analyses, ReportPeriods, run_analyses
 from cabstand.schema import SERVICES
 from cabstand.session import overriding
+from cabstand.sources import csv_folders
 from cabstand.sources.csv_folders import CsvFolder, read_csv_folder
 from cabstand.sources.csv_trips import ANALYSED_COLUMNS, staged_trips
 from cabstand.sources.tables import read_table
@@ -48,6 +50,32 @@ def test_a_file_of_only_longer_records_is_never_sorted_in_one_task(spark, tmp_pa
     assert windows and all(re.match(r"file_uri#\d+, block#\d+L, serial", keys) for keys in windows)
 
 
+def test_lines_that_can_form_no_record_are_never_gathered(spark, tmp_path, monkeypatch):
+    strays = ["stray"] * 50
+    lines = ["a,b", '1,"up', 'down"', '2,"cut', *strays, "3,whole", '4,"never closed', *strays]
+    (tmp_path / "broken.csv").write_text("\n".join(lines))
+    collect_list = F.collect_list
+
+    def refusing_strays(value):
+        refusal = F.raise_error("a stray line was gathered")
+        return collect_list(F.when(F.col("raw") == "stray", refusal).otherwise(value))
+
+    monkeypatch.setattr(F, "collect_list", refusing_strays)
+    assert_rows(read_csv_folder(spark, str(tmp_path)), [("1", "up\ndown"), ("3", "whole")])
+
+
+def test_headers_are_found_without_a_limit_per_task(spark, tmp_path, monkeypatch):
+    for number in range(12):
+        header = "b,a" if number % 2 else "a,b"
+        (tmp_path / f"{number}.csv").write_text("\n" * number + f"{header}\r\n1,2\r\nz,z\r\n")
+    stored = Mock(wraps=csv_folders.checkpoint)
+    monkeypatch.setattr(csv_folders, "checkpoint", stored)
+    with overriding(spark, {"spark.sql.files.maxPartitionNum": "1"}):
+        layouts = CsvFolder.open(spark, str(tmp_path)).layouts
+    assert [(layout.header_text, layout.files) for layout in layouts] == [("a,b", 6), ("b,a", 6)]
+    assert "LocalLimit" not in physical_plan(stored.call_args.args[0])
+
+
 def test_header_names_are_lower_cased_in_any_script(spark, tmp_path):
     (tmp_path / "names.csv").write_text('PULocationID,"GEBÜHR",ЗОНА\n1,2,3\n', encoding="utf-8")
     assert read_csv_folder(spark, str(tmp_path)).columns == ["pulocationid", "gebühr", "зона"]
