@@ -1,7 +1,7 @@
 """What all streaming jobs share: their inboxes, their checkpoint and their two kinds of sink."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from cabstand.functions import times, trip
 from cabstand.operators.cleaning import clean, normalize
 from cabstand.operators.frames import union_all
 from cabstand.schema import ddl, delivery_columns
-from cabstand.session import overriding
+from cabstand.session import copy_session, overriding
 from cabstand.sources import filesystem
 from cabstand.sources.stored_table import StoredTable, load_schema, save_schema
 
@@ -41,6 +41,16 @@ class StreamJob:
         """The output of a job that uses :meth:`for_each_batch`."""
         return StoredTable(self.spark, f"{self.folder}/table")
 
+    def with_open_files(self, per_task: int = 64) -> "StreamJob":
+        """The same job, whose tasks keep a file open for each partition that they write to.
+
+        Otherwise a task holds all its rows, uncompressed, to sort them by partition. It still sorts
+        those that follow once ``per_task`` files are open. Spark reads this limit from the session
+        at every batch, so the job gets a copy of the session, whose ``streams`` lists its query.
+        """
+        limit = {"spark.sql.maxConcurrentOutputFileWriters": str(per_task)}
+        return replace(self, spark=copy_session(self.spark, limit))
+
     def trips(self) -> DataFrame:
         """The stream of clean trips, for files that arrive in any order."""
         return union_all(map(self._arrivals, self.inboxes))
@@ -62,7 +72,10 @@ class StreamJob:
         )
 
     def append_to_files(self, stream: DataFrame, partition_by: Sequence[str]) -> StreamingQuery:
-        """Append to a Parquet table, whose own log keeps a repeated batch from showing twice."""
+        """Append to a Parquet table, whose own log keeps a repeated batch from showing twice.
+
+        Take ``stream`` from a job :meth:`with_open_files` to spare its tasks a sort.
+        """
         if not filesystem.exists(self.spark, f"{self.folder}/schema.json"):
             save_schema(stream, f"{self.folder}/schema.json")
         writer = stream.writeStream.format("parquet").option("path", f"{self.folder}/table")

@@ -15,6 +15,7 @@ from cabstand.streaming.job import StreamJob
 
 def start_enriched_trips(job: StreamJob, zones: DataFrame) -> StreamingQuery:
     """Append every clean trip, located at both ends. Read them with ``job.read_appended``."""
+    job = job.with_open_files()
     return job.append_to_files(enrich(job.trips(), zones), ["service_color", "file_month"])
 
 
@@ -40,6 +41,7 @@ def fare_alerts(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def start_fare_alerts(job: StreamJob, zones: DataFrame) -> StreamingQuery:
     """Append :func:`fare_alerts` as trips arrive. Read them with ``job.read_appended``."""
+    job = job.with_open_files()
     return job.append_to_files(fare_alerts(job.trips(), zones), ["service_color"])
 
 

@@ -3,7 +3,7 @@ from threading import Barrier
 
 import pytest
 
-from cabstand.session import meanwhile, overriding, run_side_by_side
+from cabstand.session import copy_session, meanwhile, overriding, run_side_by_side
 
 
 def test_overridden_settings_are_restored_even_after_a_failure(spark):
@@ -15,6 +15,16 @@ def test_overridden_settings_are_restored_even_after_a_failure(spark):
     assert spark.conf.getAll == before
 
 
+def test_a_copied_session_keeps_the_settings_and_adds_only_missing_ones(spark):
+    defaults = {"spark.cabstand.chosen": "default", "spark.cabstand.missing": "default"}
+    with overriding(spark, {"spark.cabstand.chosen": "own", "spark.sql.shuffle.partitions": "3"}):
+        copy = copy_session(spark, defaults)
+    assert [copy.conf.get(name) for name in defaults] == ["own", "default"]
+    assert copy.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.get("spark.cabstand.missing", None) is None
+    assert spark.getActiveSession().conf.getAll == spark.conf.getAll
+
+
 def test_actions_side_by_side_inherit_job_properties_without_sharing_them(spark):
     context, both_ready, seen = spark.sparkContext, Barrier(2, timeout=30), {}
 

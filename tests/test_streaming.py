@@ -1,5 +1,6 @@
 """Each stream, fed in several batches and restarted, ends where the batch answer is."""
 
+import re
 import uuid
 from collections import Counter, defaultdict
 from dataclasses import replace
@@ -72,6 +73,17 @@ def test_enriched_trips_are_stored_once(job, zones, all_trips):
     assert_rows(job.read_appended(), rows(enrich(all_trips, zones)))
 
 
+def test_enriched_trips_are_written_as_they_come_without_a_sort(job, zones):
+    settings = job.spark.conf.getAll
+    deliver(job, YELLOW, [trip(file_month=date(2023, month, 1)) for month in (3, 1, 2, 3, 1)])
+    trips.start_enriched_trips(job, zones).awaitTermination()
+    # The table's log lists a task's files in the order in which they were opened.
+    log = Path(job.folder, "table", "_spark_metadata", "0").read_text()
+    assert re.findall(r"service_color=yellow/file_month=2023-(\d+)", log) == ["03", "01", "02"]
+    assert job.read_appended().count() == 5
+    assert job.spark.conf.getAll == settings
+
+
 def test_alerts_are_raised_once(job, zones, all_trips):
     feed(job, lambda: trips.start_fare_alerts(job, zones))
     expected = []
