@@ -46,6 +46,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(location) or ()]
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below ``folder``."""
+    filesystem, location = _resolve(spark, folder)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small new file. Raises ``FileExistsError`` if the path is taken."""
     filesystem, location = _resolve(spark, path)

@@ -25,6 +25,7 @@ ROWS = "rows"
 LEDGER = "ledger"
 
 _COMMIT = "commit"
+_SMALL_FILE_BYTES = 32 * 2**20
 
 
 def save_schema(frame: DataFrame, path: str) -> None:
@@ -110,7 +111,7 @@ class StoredTable:
     def compact(
         self, keys: Sequence[str] = (), rows: DataFrame | None = None, after: Commit | None = None
     ) -> Commit:
-        """Rewrite rows and ledger as one commit, in as few files as their size allows.
+        """Rewrite rows and ledger as one commit, with small files joined into larger ones.
 
         Repeated rows stay. With ``keys``, only the newest row of each does. A job that knows better
         which rows still count gives them as ``rows``.
@@ -118,7 +119,7 @@ class StoredTable:
         head = after or self.head()
         rows = self._merged(head.rows, keys) if rows is None else rows
         ledger = self.read(LEDGER, head).hint("rebalance") if head.ledger else None
-        rows = rows if head.partition_by else rows.hint("rebalance")
+        rows = rows if head.partition_by else rows.coalesce(self._files_needed(head))
         emptied = replace(head, rows={}, ledger=())
         return self._commit(emptied, rows, ledger, sum(head.rows.values()))
 
@@ -191,6 +192,12 @@ class StoredTable:
     def _schema(self, attempt: str, part: str) -> StructType:
         return load_schema(self.spark, f"{self._part_folder(attempt, part)}/_schema.json")
 
+    def _files_needed(self, at: Commit) -> int:
+        """No more files than the rows have now, and so few that they are not small on average."""
+        folders = (self._part_folder(attempt, ROWS) for attempt in at.rows)
+        size = sum(filesystem.folder_bytes(self.spark, folder) for folder in folders)
+        return max(1, min(size // _SMALL_FILE_BYTES, len(self.read(at=at).inputFiles())))
+
     def _commit(
         self, base: Commit, rows: DataFrame, ledger: DataFrame | None = None, appends: int = 1
     ) -> Commit:

@@ -176,6 +176,27 @@ def test_compaction_keeps_repeats_partitions_and_the_ledger(spark, table):
     assert len(list(Path(table.folder).glob("rows/*/key=a/*.parquet"))) == 1
 
 
+def test_compaction_joins_small_files_without_a_shuffle(spark, table):
+    table.append(spark.range(0, 600, numPartitions=6), "load")
+    table.compact()
+    stored = [row.id for row in table.read().collect()]
+    runs = sorted(stored[start : start + 100] for start in range(0, len(stored), 100))
+    assert runs == [list(range(start, start + 100)) for start in range(0, 600, 100)]
+    assert len(table.read().inputFiles()) == 1
+
+
+@pytest.mark.parametrize(("fills", "files"), [(3, 3), (100, 6)])
+def test_compacted_files_follow_the_size_but_never_multiply(
+    spark, table, monkeypatch, fills, files
+):
+    table.append(spark.range(0, 600, numPartitions=6), "load")
+    size = filesystem.folder_bytes(spark, f"{table.folder}/rows")
+    monkeypatch.setattr("cabstand.sources.stored_table._SMALL_FILE_BYTES", size // fills)
+    table.compact(rows=table.read().repartition(12))
+    assert len(table.read().inputFiles()) == files
+    assert_rows(table.read(), [(number,) for number in range(600)])
+
+
 def test_what_an_earlier_run_wrote_is_listed_but_never_removed(spark, table):
     StoredTable(spark, table.folder).append(entries(spark, ("a", 1)), "earlier run")
     table.compact()
