@@ -46,10 +46,13 @@ def read_csv(
     return spark.read.csv(path, schema=schema, multiLine=multiline, enforceSchema=False, **_DIALECT)
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
-    """Write a dataset in parallel, a file per task. Fails if ``path`` exists."""
+def write_csv(frame: DataFrame, path: str, **options: str) -> None:
+    """Write a dataset in parallel, a file per task. Fails if ``path`` exists.
+
+    ``options`` go to Spark's writer, for example ``compression``.
+    """
     writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.csv(path, mode="errorifexists", **_DIALECT)
+    writer.options(**options).csv(path, mode="errorifexists", **_DIALECT)
 
 
 def write_single_csv(summary: DataFrame, path: str, order: Sequence[Column | str]) -> None:
