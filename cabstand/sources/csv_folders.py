trip_report_restart: fetch CSV headers from first lines only

Symptom: Every report run read all of its CSV text twice, once only to learn the headers.
Evidence: On 4.7 million trips, the header scans of the two runs read 9,400,024 of 35,221,012 rows and sorted each file's first block.
Fix: A task per file now stops at the first line of text. The full scan remains for folders whose files differ in their header or lack one.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1342 -> 1173 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 27.91 -> 14.97 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 6335 -> 5834 s, shuffle 0.00 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 167.37 -> 89.78 GB, longest task 30 -> 19 s, peak JVM execution memory of a task 235 -> 201 MB; with hot keys, at 1 GB of input CPU 1415 -> 1197 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 27.87 -> 14.96 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -8,7 +8,7 @@ lines are brought together, and joined where they turn out to be one record.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabstand.functions.csv_text import split_fields, unquote
@@ -16,18 +16,53 @@ from cabstand.operators.counting import running_total
 from cabstand.operators.csv_lines import with_layout
 from cabstand.operators.frames import local_frame, with_columns_once
 from cabstand.operators.materialize import broadcast_if_small, checkpoint
+from cabstand.session import copy_session, overriding
 
 LINE_COLUMNS = ("file_uri", "block", "serial", "layout", "raw")
 
+# With these, Spark neither splits a file nor packs several into one task.
+_FILE_PER_TASK = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+}
+
+
+def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_uri"),
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("raw"),
+    )
+
 
 def _line_text() -> Column:
     raw = F.col("raw")
     return F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)
 
 
+def _may_be_header() -> Column:
+    return (F.col("block") == 0) & F.col("raw").rlike(r"\S")
+
+
+def _common_header(spark: SparkSession, folder: str, file_count: int) -> str | None:
+    """The first line of text, if it is the same in all files. No file is read beyond that line.
+
+    The limit ends each file's task at that line, and the observation covers all tasks.
+    """
+    session, seen, text = copy_session(spark, {}), Observation(), _line_text()
+    all_agree = (F.count("*") == file_count) & (F.min(text) == F.max(text))
+    with overriding(session, _FILE_PER_TASK):
+        with_text = _read_lines(session, folder).where(_may_be_header())
+        with_text.observe(seen, F.when(all_agree, F.min(text)).alias("header")).limit(1).count()
+    return seen.get.get("header")
+
+
 def _headers(lines: DataFrame) -> DataFrame:
-    """Each ``file`` with its first line of text."""
-    with_text = lines.where((F.col("block") == 0) & F.col("raw").rlike(r"\S"))
+    """Each ``file`` with its first line of text. This takes a pass over all lines."""
+    with_text = lines.where(_may_be_header())
     firsts = with_text.groupBy("file").agg(F.min_by("raw", "serial").alias("raw"))
     return checkpoint(firsts.select("file", _line_text().alias("header_text")))
 
@@ -50,15 +85,14 @@ class CsvFolder:
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "CsvFolder":
         """Fetch the headers. Executors do that, and send back only the distinct ones."""
-        lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("file_uri"),
-            F.xxhash64("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("raw"),
-        )
-        headers = _headers(lines)
-        uses = headers.groupBy("header_text").agg(F.count("*").alias("files"))
+        lines = _read_lines(spark, folder)
+        file_count = len(lines.inputFiles())
+        if header := _common_header(spark, folder, file_count):
+            columns = {"header_text": "string", "files": "bigint"}
+            uses = local_frame(spark, [(header, file_count)], columns)
+        else:
+            headers = _headers(lines)
+            uses = headers.groupBy("header_text").agg(F.count("*").alias("files"))
         layouts = sorted(with_layout(uses).collect(), key=lambda layout: layout.header_text)
         if not layouts:
             raise FileNotFoundError(f"no CSV file with a header in {folder}")

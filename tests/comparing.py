@@ -2,13 +2,15 @@
 
 import io
 import math
-from collections.abc import Iterable
-from contextlib import redirect_stdout
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
+from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.plans.catalog import with_shared_views
 from cabstand.session import overriding
@@ -84,3 +86,27 @@ def scanned_rows(frame: DataFrame) -> int:
         frame.collect()
     scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
     return scan.longMetric("numOutputRows").value()
+
+
+@dataclass
+class Work:
+    stages: int = 0
+    rows_read: int = 0
+
+
+@contextmanager
+def counting_work(spark: SparkSession) -> Iterator[Work]:
+    """Once the block has ended, how many stages it ran and how many rows they read from files."""
+    work, tag, context = Work(), uuid.uuid4().hex, spark.sparkContext
+    context.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        context.removeJobTag(tag)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = engine.statusTracker().getJobIdsForTag(tag)
+    for number in {number for job in jobs for number in tracker.getJobInfo(job).stageIds}:
+        stage = engine.statusStore().lastStageAttempt(number)
+        work.stages += stage.numCompleteTasks() > 0
+        work.rows_read += stage.inputRecords()

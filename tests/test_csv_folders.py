@@ -18,7 +18,7 @@ from cabstand.sources import csv_folders
 from cabstand.sources.csv_folders import CsvFolder, read_csv_folder
 from cabstand.sources.csv_trips import ANALYSED_COLUMNS, staged_trips
 from cabstand.sources.tables import read_table
-from tests.comparing import assert_rows, exactly, physical_plan, rows, scanned_rows
+from tests.comparing import assert_rows, counting_work, exactly, physical_plan, rows, scanned_rows
 
 HEADER = "note,tpep_pickup_datetime,tpep_dropoff_datetime,trip_distance,fare_amount,extra"
 TIMES = "2023-01-02 10:00:00,2023-01-02 10:10:00"
@@ -76,6 +76,47 @@ def test_headers_are_found_without_a_limit_per_task(spark, tmp_path, monkeypatch
     assert "LocalLimit" not in physical_plan(stored.call_args.args[0])
 
 
+def test_files_with_one_header_are_opened_by_their_first_line_alone(spark, tmp_path):
+    for number, ending in enumerate(["\n", "\r\n", "\n"]):
+        (tmp_path / f"{number}.csv").write_text(ending.join(["a,b", *["1,2"] * 500]))
+    packed = {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.maxPartitionNum": "1"}
+    with overriding(spark, packed), counting_work(spark) as work:
+        layouts = CsvFolder.open(spark, str(tmp_path)).layouts
+        assert packed.items() <= spark.conf.getAll.items()
+    assert [(layout.header_text, layout.files) for layout in layouts] == [("a,b", 3)]
+    assert work.rows_read == 3
+
+
+@pytest.mark.parametrize(
+    ("content", "headers", "records"),
+    [
+        (b"", [("a,b", 9)], []),
+        (b" \n\r\n", [("a,b", 9)], []),
+        (b"a,b", [("a,b", 10)], []),
+        (b"\n \na,b\na,b\n,\n,", [("a,b", 10)], [(None, None)] * 2),
+        (b"\xef\xbb\xbfa,b\n3,4", [("a,b", 10)], [("3", "4")]),
+        (b"b,a\na,b", [("a,b", 9), ("b,a", 1)], [("b", "a")]),
+    ],
+)
+def test_one_odd_file_among_many_is_read_by_its_own_header(
+    spark, tmp_path, content, headers, records
+):
+    for number in range(9):
+        (tmp_path / f"{number}.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "odd.csv").write_bytes(content)
+    layouts = CsvFolder.open(spark, str(tmp_path)).layouts
+    assert [(layout.header_text, layout.files) for layout in layouts] == headers
+    assert_rows(read_csv_folder(spark, str(tmp_path)), [("1", "2")] * 9 + records)
+
+
+@pytest.mark.parametrize("contents", [[], [""], ["\n \n"]])
+def test_a_folder_without_any_header_is_refused(spark, tmp_path, contents):
+    for content in contents:
+        (tmp_path / "blank.csv").write_text(content)
+    with pytest.raises(FileNotFoundError, match="no CSV file with a header"):
+        CsvFolder.open(spark, str(tmp_path))
+
+
 def test_header_names_are_lower_cased_in_any_script(spark, tmp_path):
     (tmp_path / "names.csv").write_text('PULocationID,"GEBÜHR",ЗОНА\n1,2,3\n', encoding="utf-8")
     assert read_csv_folder(spark, str(tmp_path)).columns == ["pulocationid", "gebühr", "зона"]
