trip_report_restart: count a run's datasets in one query

Symptom: Listing the stored runs started a query with its own shuffle for every dataset.
Evidence: On 4.7 million trips, counting the 25 datasets took 50 of 112 stages and 25 of 40 exchanges.
Fix: The manifest stacks a run's finished datasets and counts them in one aggregate, still from the stored files.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1342 -> 1173 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 27.91 -> 14.97 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 6335 -> 5834 s, shuffle 0.00 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 167.37 -> 89.78 GB, longest task 30 -> 19 s, peak JVM execution memory of a task 235 -> 201 MB; with hot keys, at 1 GB of input CPU 1415 -> 1197 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 27.87 -> 14.96 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -112,12 +112,18 @@ def list_runs(spark: SparkSession, root: str) -> list[ReportRun]:
     return [ReportRun(spark, root, name.removeprefix(RUN_PREFIX)) for name in names]
 
 
-def manifest(spark: SparkSession, runs: list[ReportRun]) -> DataFrame:
-    """A row per run and finished dataset: its stored ``row_count``, and if the run has all 16."""
+def _manifest_rows(run: ReportRun) -> list[tuple]:
+    """All finished datasets are counted in one query."""
+    finished = run.finished_datasets()
+    if not finished:
+        return []
+    stored = union_tagged({name: run.read(name).select() for name in finished}, "dataset")
+    counts = stored.agg(*(F.count_if(F.col("dataset") == name) for name in finished)).first()
+    complete = len(finished) == len(DATASETS)
+    return [(run.name, name, count, complete) for name, count in zip(finished, counts)]
 
-    def entry(run: ReportRun, dataset: str, finished: list[str]) -> tuple:
-        return run.name, dataset, run.read(dataset).count(), len(finished) == len(DATASETS)
 
-    listed = [(run, run.finished_datasets()) for run in runs]
-    counts = [partial(entry, run, name, finished) for run, finished in listed for name in finished]
-    return local_frame(spark, run_side_by_side(spark, counts), _MANIFEST_COLUMNS)
+def manifest(spark: SparkSession, runs: list[ReportRun]) -> DataFrame:
+    """A row per run and finished dataset: its stored ``row_count``, and if the run has all 16."""
+    by_run = run_side_by_side(spark, [partial(_manifest_rows, run) for run in runs])
+    return local_frame(spark, [row for rows in by_run for row in rows], _MANIFEST_COLUMNS)

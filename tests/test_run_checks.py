@@ -6,8 +6,8 @@ import pytest
 
 from cabstand.jobs.datasets import DATASETS
 from cabstand.jobs.run_checks import check_run, compare_runs
-from cabstand.jobs.runs import ReportRun
-from tests.comparing import assert_rows
+from cabstand.jobs.runs import ReportRun, manifest
+from tests.comparing import assert_rows, counting_work
 
 
 def stored_run(spark, root: Path, stamp: str, lines: dict[str, list[str]]) -> ReportRun:
@@ -58,6 +58,19 @@ def test_a_check_lists_extremes_and_gaps_and_saves_half_the_fares(spark, tmp_pat
     assert_rows(check_run(run, f"{tmp_path}/half"), [extreme, extreme, missing, half])
 
 
+def test_a_manifest_counts_all_datasets_of_a_run_in_one_query(spark, tmp_path):
+    lines = {
+        "task2/pu_green": ["Alder,5", ",2", '"Two\nLines",1'],
+        "task6/yellow": [",9.5,3.0,0.0"] * 4,
+        "task8/yellow": [",", "2.0,0.5"],
+    }
+    runs = [stored_run(spark, tmp_path, "only", lines), ReportRun(spark, str(tmp_path), "absent")]
+    with counting_work(spark) as work:
+        listed = manifest(spark, runs)
+    assert_rows(listed, [(runs[0].name, name, len(lines.get(name, [])), True) for name in DATASETS])
+    assert (work.stages, work.rows_read) == (2, 9)
+
+
 def test_an_unfinished_run_is_refused(spark, tmp_path):
     absent = ReportRun(spark, str(tmp_path), "absent")
     with pytest.raises(FileNotFoundError, match="task2"):
