report_run_comparison: parse files that both runs share once

Symptom: The runs before and after a reissue each parsed and counted every trip, although only the reissued files differ.
Evidence: On 4.7 million trips, two parsing stages read 4,700,024 and 4,703,147 lines and took 59 of 97 CPU seconds, each followed by its own counting pass.
Fix: read_inputs stages and counts the paths of several runs together, each path once. Every run then selects its own part and still publishes all 16 datasets.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1597 -> 1151 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.05 -> 4.23 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 168 -> 117 MB; at 6 GB of input CPU 7027 -> 4758 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 60.29 -> 25.35 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 168 -> 117 MB; with hot keys, at 1 GB of input CPU 1507 -> 1171 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.99 -> 4.21 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 168 -> 117 MB.

@@ -53,13 +53,28 @@ class ReportPeriods:
         return ReportPeriods(**{name: period.in_year(year) for name, period in vars(self).items()})
 
 
+def count_undated(trips: DataFrame, *keys: str) -> DataFrame:
+    """Trips per service, ``keys`` and each ``kind`` of ``_COUNTED_BY``, from one pass."""
+    leading, columns = ["service_color", *keys], _COUNTED_BY.values()
+    kinds = (F.when(F.grouping(name) == 0, kind) for kind, name in _COUNTED_BY.items())
+    return (
+        trips.withColumn("pickup_month", trip.pickup_month_number())
+        .groupingSets([[*leading, name] for name in columns], *leading, *columns)
+        .agg(F.coalesce(*kinds).alias("kind"), trip_count())
+    )
+
+
 @dataclass(frozen=True)
 class Analyses:
-    """A method for each of ``NAMES``. The undated ones share one pass over the trips."""
+    """A method for each of ``NAMES``. The undated ones share one pass over the trips.
+
+    A caller that has made that pass with :func:`count_undated` hands over its ``undated_counts``.
+    """
 
     trips: DataFrame
     zones: DataFrame
     periods: ReportPeriods = ReportPeriods()
+    undated_counts: DataFrame | None = None
 
     @cached_property
     def _counts(self) -> DataFrame:
@@ -67,13 +82,9 @@ class Analyses:
 
         That leaves a few rows. In one partition, they are ranked and written without a shuffle.
         """
-        columns = _COUNTED_BY.values()
-        kinds = (F.when(F.grouping(name) == 0, kind) for kind, name in _COUNTED_BY.items())
+        counts = count_undated(self.trips) if self.undated_counts is None else self.undated_counts
         return checkpoint(
-            self.trips.withColumn("pickup_month", trip.pickup_month_number())
-            .groupingSets([["service_color", name] for name in columns], "service_color", *columns)
-            .agg(F.coalesce(*kinds).alias("kind"), trip_count())
-            .join(self.zones, F.coalesce(*ROUTE) == F.col("locationid"), "left")
+            counts.join(self.zones, F.coalesce(*ROUTE) == F.col("locationid"), "left")
             .groupBy("service_color", "kind", "borough", "passenger_count", "pickup_month")
             .agg(*sums("trip_count"))
         ).coalesce(1)

@@ -2,26 +2,31 @@
 
 Parsing CSV is by far the dearest step, so it happens once. The few columns that the analyses need
 are held as Parquet for the length of the run. All undated counts come from one pass over those,
-and each dated analysis reads only its own month.
+and each dated analysis reads only its own month. Runs over mostly the same files can share the
+parsing and counting; see :func:`read_inputs`.
 """
 
 import logging
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
+from dataclasses import dataclass, field, replace
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.analyses.quality import shapes_from_counts
-from cabstand.jobs.named_analyses import Analyses, ReportPeriods
+from cabstand.jobs.named_analyses import Analyses, ReportPeriods, count_undated
 from cabstand.jobs.runs import ReportRun
 from cabstand.operators.cleaning import clean, normalize, of_service
+from cabstand.operators.materialize import checkpoint
 from cabstand.operators.zones import enrich
 from cabstand.schema import GREEN, SERVICES, YELLOW
 from cabstand.session import meanwhile, run_side_by_side
 from cabstand.sources.csv_files import read_zone_csv
-from cabstand.sources.csv_folders import CsvFolder
-from cabstand.sources.csv_trips import staged_trips
+from cabstand.sources.csv_folders import CsvFolder, open_in_parts
+from cabstand.sources.csv_trips import FOLDER_NO, staged_trips
 from cabstand.sources.object_store import ObjectStore
 
 logger = logging.getLogger(__name__)
@@ -29,11 +34,21 @@ logger = logging.getLogger(__name__)
 _END_PREFIXES = {"pickup": "pu", "dropoff": "do"}
 
 
+@dataclass(frozen=True)
+class ReportInputs:
+    """The analyses of a run's trips, the columns of each service's, and what was lost."""
+
+    analyses: Analyses
+    located: dict[str, DataFrame]
+    lines_set_aside: int
+
+
 @dataclass(frozen=True)
 class ReportSettings:
     """Where the report reads and writes. Without a ``stamp``, a run is stamped with its start.
 
     Without ``multiline``, a record with a line break in a quoted field is set aside as broken.
+    A run that finds its very settings in ``already_read`` takes its inputs from there.
     """
 
     yellow_folder: str
@@ -43,6 +58,9 @@ class ReportSettings:
     stamp: str | None = None
     multiline: bool = True
     periods: ReportPeriods = ReportPeriods()
+    already_read: Mapping["ReportSettings", ReportInputs] = field(
+        default_factory=dict, compare=False, repr=False
+    )
 
 
 @dataclass(frozen=True)
@@ -76,39 +94,77 @@ def build_datasets(analyses: Analyses) -> dict[str, DataFrame]:
     return frames
 
 
-def _open_service(spark: SparkSession, folder: str, service: str) -> CsvFolder:
-    files = CsvFolder.open(spark, folder)
-    found = sorted({layout.service_color for layout in files.layouts} - {None})
-    if found != [service]:
-        raise ValueError(f"{folder} should hold {service} trips but holds {found or 'none'}")
-    return files
+def _open_service(
+    spark: SparkSession, folders: Sequence[str], service: str
+) -> dict[str, list[CsvFolder]]:
+    opened = open_in_parts(spark, folders)
+    for folder, parts in opened.items():
+        layouts = (layout for files in parts for layout in files.layouts)
+        found = sorted({layout.service_color for layout in layouts} - {None})
+        if found != [service]:
+            raise ValueError(f"{folder} should hold {service} trips but holds {found or 'none'}")
+    return opened
 
 
-def _located(folders: dict[str, CsvFolder], zones: DataFrame) -> dict[str, DataFrame]:
-    """Each service's located trips with all their columns, but no rows."""
+def _located(folders: dict[str, list[CsvFolder]], zones: DataFrame) -> dict[str, DataFrame]:
+    """Each folder's located trips with all their columns, but no rows."""
     return {
-        service: enrich(clean(normalize(files.without_rows())), zones)
-        for service, files in folders.items()
+        folder: enrich(clean(normalize(first.without_rows(*others))), zones)
+        for folder, (first, *others) in folders.items()
     }
 
 
-def publish_report(run: ReportRun, settings: ReportSettings) -> Report:
-    """Read the inputs, run every analysis and publish the results as ``run``."""
-    run.require_unused()
-    paths = {YELLOW: settings.yellow_folder, GREEN: settings.green_folder}
-    openings = [partial(_open_service, run.spark, path, service) for service, path in paths.items()]
-    zones, *folders = run_side_by_side(
-        run.spark, [partial(read_zone_csv, run.spark, settings.zone_file), *openings]
+@contextmanager
+def read_inputs(
+    spark: SparkSession, runs: Sequence[ReportSettings]
+) -> Iterator[dict[ReportSettings, ReportInputs]]:
+    """The inputs of each of ``runs``, to be given to them as ``already_read`` inside the block.
+
+    Trip folders may be Hadoop patterns. A path that several runs match is parsed and counted once.
+    """
+    if len({(run.zone_file, run.multiline) for run in runs}) != 1:
+        raise ValueError("runs that are read together need the same zone_file and multiline")
+    zones, yellow, green = run_side_by_side(
+        spark,
+        [
+            partial(read_zone_csv, spark, runs[0].zone_file),
+            partial(_open_service, spark, [run.yellow_folder for run in runs], YELLOW),
+            partial(_open_service, spark, [run.green_folder for run in runs], GREEN),
+        ],
     )
+    opened = yellow | green
+    parts = list(dict.fromkeys(chain(*opened.values())))
+    periods = list(dict.fromkeys(period for run in runs for period in run.periods.all()))
     with (
-        meanwhile(run.spark, partial(_located, dict(zip(paths, folders)), zones)) as located,
-        staged_trips(folders, settings.periods.all(), settings.multiline) as staged,
+        meanwhile(spark, partial(_located, opened, zones)) as located,
+        staged_trips(parts, periods, runs[0].multiline) as staged,
     ):
-        analyses = Analyses(staged.trips, zones, settings.periods)
-        run.publish(build_datasets(analyses))
-    logger.info("published %s; %d lines set aside", run.folder, staged.lines_set_aside)
-    shapes = shapes_from_counts(located.result(), analyses.trips_by_service())
-    return Report(run, shapes, staged.lines_set_aside)
+        counts, inputs = count_undated(staged.trips, FOLDER_NO), {}
+        if len(runs) > 1:
+            counts = checkpoint(counts)
+        for run in runs:
+            folders = {YELLOW: run.yellow_folder, GREEN: run.green_folder}
+            numbers = [parts.index(part) for folder in folders.values() for part in opened[folder]]
+            own = F.col(FOLDER_NO).isin(numbers)
+            inputs[run] = ReportInputs(
+                Analyses(staged.trips.where(own), zones, run.periods, counts.where(own)),
+                {service: located.result()[folder] for service, folder in folders.items()},
+                sum(staged.set_aside_by_folder[number] for number in numbers),
+            )
+        yield inputs
+
+
+def publish_report(run: ReportRun, settings: ReportSettings) -> Report:
+    """Read the inputs, run every analysis and publish the results as ``run``."""
+    run.require_unused()
+    given = settings.already_read
+    reading = nullcontext(given) if settings in given else read_inputs(run.spark, [settings])
+    with reading as read:
+        inputs = read[settings]
+        run.publish(build_datasets(inputs.analyses))
+    logger.info("published %s; %d lines set aside", run.folder, inputs.lines_set_aside)
+    shapes = shapes_from_counts(inputs.located, inputs.analyses.trips_by_service())
+    return Report(run, shapes, inputs.lines_set_aside)
 
 
 def run_report(spark: SparkSession, settings: ReportSettings) -> Report:

@@ -6,6 +6,8 @@ A line that is a whole record by its file's header is parsed where it is read. O
 lines are brought together, and joined where they turn out to be one record.
 """
 
+from collections.abc import Iterable
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
@@ -17,6 +19,7 @@ from cabstand.operators.csv_lines import with_layout
 from cabstand.operators.frames import local_frame, with_columns_once
 from cabstand.operators.materialize import broadcast_if_small, checkpoint
 from cabstand.session import copy_session, overriding
+from cabstand.sources import filesystem
 
 LINE_COLUMNS = ("file_uri", "block", "serial", "layout", "raw")
 
@@ -28,7 +31,7 @@ _FILE_PER_TASK = {
 }
 
 
-def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
+def _read_lines(spark: SparkSession, folder: str | list[str]) -> DataFrame:
     return spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_uri"),
         F.xxhash64("_metadata.file_path").alias("file"),
@@ -47,7 +50,7 @@ def _may_be_header() -> Column:
     return (F.col("block") == 0) & F.col("raw").rlike(r"\S")
 
 
-def _common_header(spark: SparkSession, folder: str, file_count: int) -> str | None:
+def _common_header(spark: SparkSession, folder: str | list[str], file_count: int) -> str | None:
     """The first line of text, if it is the same in all files. No file is read beyond that line.
 
     The limit ends each file's task at that line, and the observation covers all tasks.
@@ -72,7 +75,12 @@ def opens_or_closes_quote() -> Column:
     return F.regexp_count("raw", F.lit('"')) % 2 == 1
 
 
-@dataclass(frozen=True)
+def _column_names(layouts: Iterable[Row]) -> list[str]:
+    in_order = sorted(layouts, key=lambda layout: layout.header_text)
+    return list(dict.fromkeys(name for layout in in_order for name in layout.names or ()))
+
+
+@dataclass(frozen=True, eq=False)
 class CsvFolder:
     """The ``lines`` of all files below a folder, each with the number of its file's ``layout``.
 
@@ -83,7 +91,7 @@ class CsvFolder:
     layouts: list[Row]
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> "CsvFolder":
+    def open(cls, spark: SparkSession, folder: str | list[str]) -> "CsvFolder":
         """Fetch the headers. Executors do that, and send back only the distinct ones."""
         lines = _read_lines(spark, folder)
         file_count = len(lines.inputFiles())
@@ -108,11 +116,12 @@ class CsvFolder:
     @property
     def names(self) -> list[str]:
         """The lower-case column names of all headers."""
-        return list(dict.fromkeys(name for layout in self.layouts for name in layout.names or ()))
+        return _column_names(self.layouts)
 
-    def without_rows(self) -> DataFrame:
-        """All columns as text, for working out a schema."""
-        return local_frame(self.lines.sparkSession, [], dict.fromkeys(self.names, "string"))
+    def without_rows(self, *others: "CsvFolder") -> DataFrame:
+        """All columns as text, those of ``others`` included, for working out a schema."""
+        names = _column_names(layout for files in (self, *others) for layout in files.layouts)
+        return local_frame(self.lines.sparkSession, [], dict.fromkeys(names, "string"))
 
     def by_layout(self, values: list, data_type: str) -> Column:
         """The one of ``values``, which has an entry per layout, that goes with the line."""
@@ -182,6 +191,23 @@ class CsvFolder:
         return records.where(F.col("line_text") != header)
 
 
+def open_in_parts(spark: SparkSession, folders: Iterable[str]) -> dict[str, list[CsvFolder]]:
+    """The parts of each folder or Hadoop pattern. What several match is one part, opened once."""
+    parts = {folder: [] for folder in folders}
+    alone = {tuple(parts): list(parts)}
+    groups = filesystem.group_matches(spark, parts) if len(parts) > 1 else alone
+    for sharing, paths in groups.items():
+        # A part may hold no text, as long as each folder has another that does.
+        with suppress(FileNotFoundError):
+            files = CsvFolder.open(spark, paths)
+            for folder in sharing:
+                parts[folder].append(files)
+    for folder, opened in parts.items():
+        if not opened:
+            raise FileNotFoundError(f"no CSV file with a header in {folder}")
+    return parts
+
+
 def read_csv_folder(spark: SparkSession, folder: str, multiline: bool = True) -> DataFrame:
     """Read all files below ``folder`` as text, binding each file's columns by its own header.
 

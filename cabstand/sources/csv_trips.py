@@ -21,6 +21,9 @@ from cabstand.sources.csv_folders import LINE_COLUMNS, CsvFolder, opens_or_close
 
 ANALYSED_COLUMNS = (*TRIP_IDENTITY, "passenger_count")
 
+# A staged trip's folder, as its place among those that were staged together.
+FOLDER_NO = "folder_no"
+
 _STORED_MONTH = "stored_month"
 _LEFTOVER = "leftover"
 _LINE_WITH_TEXT = r"(?dm)^(?!\r?$)"
@@ -52,10 +55,14 @@ class StagedTrips:
     """Clean trips, and how many lines are neither part of one, nor empty, nor a file's header."""
 
     trips: DataFrame
-    lines_set_aside: int
+    set_aside_by_folder: list[int]
+
+    @property
+    def lines_set_aside(self) -> int:
+        return sum(self.set_aside_by_folder)
 
 
-def _judged(files: CsvFolder, records: DataFrame) -> DataFrame:
+def _judged(files: CsvFolder, number: int, records: DataFrame) -> DataFrame:
     layouts = files.layouts
     places = {
         name: files.by_layout([layout.places[name] for layout in layouts], "int")
@@ -63,7 +70,8 @@ def _judged(files: CsvFolder, records: DataFrame) -> DataFrame:
     }
     service = files.by_layout([layout.service_color for layout in layouts], "string")
     accepted = F.col("whole") & ~reduce(or_, failed_checks().values())
-    return with_trip_values(records, places).withColumns({"service_color": service, "ok": accepted})
+    added = {"service_color": service, "ok": accepted, FOLDER_NO: F.lit(number)}
+    return with_trip_values(records, places).withColumns(added)
 
 
 @contextmanager
@@ -72,7 +80,7 @@ def staged_trips(
 ) -> Iterator[StagedTrips]:
     """Read the text once, and hold the ``ANALYSED_COLUMNS`` as Parquet while the block runs.
 
-    Each service, and each month of ``periods``, gets files of its own; see :func:`picked_up_in`.
+    Each folder, service and month of ``periods`` gets files of its own; see :func:`picked_up_in`.
     Lines that may belong to a longer record are staged too, and mended from there.
     """
     spark, ok, month = folders[0].lines.sparkSession, F.col("ok"), trip.pickup_month()
@@ -80,16 +88,18 @@ def staged_trips(
     values = {name: F.col(name) for name in ANALYSED_COLUMNS} | {
         "service_color": F.when(ok, F.col("service_color")).otherwise(_LEFTOVER),
         _STORED_MONTH: F.when(ok & is_analysed, month),
+        FOLDER_NO: F.col(FOLDER_NO),
     }
     is_leftover = ~F.col("whole") & F.lit(multiline)
-    leftover = {name: F.when(is_leftover, F.col(name)) for name in (*LINE_COLUMNS, "folder_no")}
+    leftover = {name: F.when(is_leftover, F.col(name)) for name in LINE_COLUMNS}
+    is_refused = ~ok & (F.col("line_text") != "")
+    in_folder = {number: F.col(FOLDER_NO) == number for number in range(len(folders))}
     seen, mended = Observation(), Observation()
     lines = union_all(
-        _judged(files, files.split(files.lines)).withColumn("folder_no", F.lit(number))
-        for number, files in enumerate(folders)
+        _judged(files, number, files.split(files.lines)) for number, files in enumerate(folders)
     ).observe(
         seen,
-        F.count_if(~ok & (F.col("line_text") != "")).alias("refused"),
+        *(F.count_if(is_refused & own).alias(f"refused_{at}") for at, own in in_folder.items()),
         F.count_if(is_leftover & opens_or_closes_quote()).alias("quote_ends"),
     )
     rows = lines.where(ok | is_leftover).select(*aliased(values | leftover))
@@ -97,20 +107,25 @@ def staged_trips(
     with scratch(spark) as folder:
 
         def store(frame: DataFrame) -> DataFrame:
-            frame.write.partitionBy("service_color", _STORED_MONTH).parquet(folder, mode="append")
+            writer = frame.write.partitionBy("service_color", _STORED_MONTH, FOLDER_NO)
+            writer.parquet(folder, mode="append")
             return spark.read.schema(rows.schema).parquet(folder)
 
         stored = store(rows)
-        headers = sum(layout.files for files in folders for layout in files.layouts)
-        set_aside = seen.get["refused"] - headers
+        headers = [sum(layout.files for layout in files.layouts) for files in folders]
+        set_aside = [seen.get[f"refused_{at}"] - headers[at] for at in in_folder]
         if seen.get["quote_ends"] > 1:
             leftovers = stored.where(F.col("service_color") == _LEFTOVER)
             longer = union_all(
-                _judged(files, files.mend(leftovers.where(F.col("folder_no") == number)))
+                _judged(files, number, files.mend(leftovers.where(in_folder[number])))
                 for number, files in enumerate(folders)
             ).where(ok)
-            with_text = F.sum(F.regexp_count("raw", F.lit(_LINE_WITH_TEXT))).alias("lines")
-            stored = store(longer.observe(mended, with_text).select(*aliased(values)))
-            set_aside -= mended.get.get("lines") or 0
+            with_text = F.regexp_count("raw", F.lit(_LINE_WITH_TEXT))
+            used = (
+                F.sum(F.when(own, with_text)).alias(f"lines_{at}") for at, own in in_folder.items()
+            )
+            stored = store(longer.observe(mended, *used).select(*aliased(values)))
+            for at in in_folder:
+                set_aside[at] -= mended.get.get(f"lines_{at}") or 0
         trips = stored.where(F.col("service_color") != _LEFTOVER).select(*values)
         yield StagedTrips(trips, set_aside)

@@ -4,8 +4,10 @@ They go through Hadoop with the session's settings, so they work on every path t
 Nothing here replaces a file.
 """
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 
 from py4j.protocol import Py4JJavaError
@@ -46,6 +48,22 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(location) or ()]
 
 
+def group_matches(spark: SparkSession, patterns: Iterable[str]) -> dict[tuple[str, ...], list[str]]:
+    """The paths that Hadoop patterns match, under the patterns that match them.
+
+    Each path is escaped to match only itself. One below another match of its pattern is left out.
+    """
+    matched_by, groups = defaultdict(list), defaultdict(list)
+    for pattern in patterns:
+        paths = set(glob(spark, pattern))
+        for path in sorted(paths):
+            if paths.isdisjoint(path[: slash.start()] for slash in re.finditer("/", path)):
+                matched_by[path].append(pattern)
+    for path, matching in matched_by.items():
+        groups[tuple(matching)].append(re.sub(r"([\\{}\[\]*?])", r"\\\1", path))
+    return groups
+
+
 def folder_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files below ``folder``."""
     filesystem, location = _resolve(spark, folder)
