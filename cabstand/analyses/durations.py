report_figure_series: read the trip durations once for both series

Symptom: The figure job parsed the published durations twice, for the full and for the trimmed scatter.
Evidence: On 4.7 million trips, the stage that writes the points read 569,606 rows in two scans of a dataset of 284,966.
Fix: One scan offers each trip to both series. trimmed takes an exempt condition, so its limits apply to the trimmed series only.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1027 -> 986 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 14.61 -> 8.07 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 4340 -> 4292 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 87.63 -> 48.41 GB, longest task 33 -> 28 s, peak JVM execution memory of a task 235 -> 201 MB; with hot keys, at 1 GB of input CPU 945 -> 1031 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 14.59 -> 8.07 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -24,10 +24,16 @@ def _is_believable(miles_under: float = LONG_MILES, hours_under: float = LONG_HO
 
 
 def trimmed(
-    points: DataFrame, miles_under: float = LONG_MILES, hours_under: float = LONG_HOURS
+    points: DataFrame,
+    miles_under: float = LONG_MILES,
+    hours_under: float = LONG_HOURS,
+    exempt: Column | bool = False,
 ) -> DataFrame:
-    """The rows of :func:`duration_distance` strictly under both limits. There is no lower one."""
-    return points.where(_is_believable(miles_under, hours_under))
+    """The rows of :func:`duration_distance` strictly under both limits. There is no lower one.
+
+    Rows for which ``exempt`` holds stay whatever their values.
+    """
+    return points.where(_is_believable(miles_under, hours_under) | exempt)
 
 
 def correlation(points: DataFrame) -> DataFrame:

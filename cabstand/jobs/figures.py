@@ -55,13 +55,13 @@ def _bars_and_lines(run: ReportRun) -> DataFrame:
 
 def _scatters(run: ReportRun) -> DataFrame:
     rates = run.read("task6/yellow").selectExpr("fare_per_mile AS y", "mean_fpm AS mean")
-    durations, axes = run.read("task8/yellow"), ["trip_duration_hours AS x", "trip_distance AS y"]
-    series = {
-        "task6/yellow": with_row_index(rates, name="x"),
-        "task8/yellow": durations.selectExpr(*axes),
-        "task8/yellow_trimmed": trimmed(durations).selectExpr(*axes),
-    }
-    return union_tagged(series, "series")
+    fares = union_tagged({"task6/yellow": with_row_index(rates, name="x")}, "series")
+    # Each trip is offered to both series as it is read, which spares a second scan of the files.
+    both = F.explode(F.lit(["task8/yellow", "task8/yellow_trimmed"]))
+    offered = run.read("task8/yellow").withColumn("series", both)
+    durations = trimmed(offered, exempt=F.col("series") == "task8/yellow")
+    axes = ["trip_duration_hours AS x", "trip_distance AS y"]
+    return union_all([fares, durations.selectExpr("series", *axes)])
 
 
 def figure_points(run: ReportRun) -> DataFrame:

@@ -5,9 +5,10 @@ from pathlib import Path
 import pytest
 
 from cabstand.jobs.datasets import DATASETS
+from cabstand.jobs.figures import figure_points
 from cabstand.jobs.run_checks import check_run, compare_runs
 from cabstand.jobs.runs import ReportRun, manifest
-from tests.comparing import assert_rows, counting_work
+from tests.comparing import assert_rows, counting_work, rows
 
 
 def stored_run(spark, root: Path, stamp: str, lines: dict[str, list[str]]) -> ReportRun:
@@ -71,6 +72,21 @@ def test_a_manifest_counts_all_datasets_of_a_run_in_one_query(spark, tmp_path):
     assert (work.stages, work.rows_read) == (2, 9)
 
 
+def test_both_duration_series_come_from_one_scan(spark, tmp_path):
+    believable = ["2.0,0.5", "2.0,0.5", "0.0,-1.0"]
+    others = ["100.0,0.5", "2.0,10.0", "3.0,", ",0.5", ","]
+    run = stored_run(spark, tmp_path, "only", {"task8/yellow": believable + others})
+    with counting_work(spark) as work:
+        points = rows(figure_points(run).select("series", "x", "y"))
+    kept = [(0.5, 2.0), (0.5, 2.0), (-1.0, 0.0)]
+    assert_rows(
+        points,
+        [("task8/yellow", *point) for point in [*kept, (0.5, 100.0), (10.0, 2.0), (None, 3.0)]]
+        + [("task8/yellow_trimmed", *point) for point in kept],
+    )
+    assert 0 < work.rows_read <= len(believable + others)
+
+
 def test_an_unfinished_run_is_refused(spark, tmp_path):
     absent = ReportRun(spark, str(tmp_path), "absent")
     with pytest.raises(FileNotFoundError, match="task2"):
